@@ -1,0 +1,66 @@
+"""Where jobs put their tables, on any file system that Spark can reach.
+
+Nothing here overwrites or deletes stored data: every write goes to a path that doesn't exist yet.
+"""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barsignal.functions.sql import project
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary folder until Python exits.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master != "local" and not context.master.startswith(("local[", "local-cluster[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    temporary = tempfile.mkdtemp(prefix="barsignal-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/barsignal/{purpose}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows as a new Parquet table and return that table. Fails if the path exists."""
+    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    return project(df.sparkSession.read.schema(df.schema).parquet(path), *df.columns)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, into the shared folder, where losing an executor can't touch them."""
+    return store(df, new_folder(df.sparkSession, purpose))
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if the folder doesn't exist."""
+    file_system, path = _hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether the job that wrote a table finished, which Spark marks with a ``_SUCCESS`` file."""
+    file_system, marker = _hadoop_path(spark, f"{table}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def _hadoop_path(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

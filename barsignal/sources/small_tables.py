@@ -1,0 +1,21 @@
+"""Tables made from a few Python values, such as a fitted model or its history."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """The rows as a DataFrame. They travel as Arrow, so reading them starts no Python worker."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def doubles(*names: str) -> str:
+    """The DDL for columns of type double."""
+    return ", ".join(f"{name} double" for name in names)
