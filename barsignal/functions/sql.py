@@ -37,7 +37,7 @@ def columns(names: Iterable[str]) -> list[Column]:
 
 def derive(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace one column per formula."""
-    return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()}) if formulas else df
 
 
 def project(df: DataFrame, /, *names: str, **formulas: str) -> DataFrame:

@@ -6,7 +6,7 @@ from barsignal.functions.sql import derive, project
 from barsignal.operators.bars import BAR_VALUES
 from barsignal.operators.csv_lines import classify_lines, reject_report
 from barsignal.sources.folders import store
-from barsignal.sources.text_files import read_csv_lines
+from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, read_csv_lines
 
 
 def sorted_lines(lines: DataFrame) -> DataFrame:
@@ -14,13 +14,15 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
     return derive(classify_lines(lines), {"line_text": "if(kind = 'good', NULL, line_text)"})
 
 
-def load_csv_folder(spark: SparkSession, csv_folder: str, out: str) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, csv_folder: str, out: str, symbol_pattern: str = SYMBOL_IN_FILE_NAME
+) -> DataFrame:
     """Parse a folder of downloads in one pass and return the stored bars, each with its ``line_id``.
 
     ``out/kind=good`` holds the bars and ``out/kind=malformed`` the quarantine, with each line's file,
     number and text. Headers and blank lines have partitions of their own.
     """
-    stored = store(sorted_lines(read_csv_lines(spark, csv_folder)), out, partition_by=["kind"])
+    stored = store(sorted_lines(read_csv_lines(spark, csv_folder, symbol_pattern)), out, partition_by=["kind"])
     return project(stored.where("kind = 'good'"), "line_id", "symbol", "bar_date", *BAR_VALUES)
 
 

@@ -7,9 +7,9 @@ running one again, after a stop or by mistake, changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.functions.sql import derive, project
-from barsignal.operators.bars import BAR_KEY, BAR_SERIES, BAR_VALUES, PRICES, current_bars, finite_prices
+from barsignal.operators.bars import BAR_KEY, BAR_SERIES, BAR_VALUES, PRICES, current_bars
 from barsignal.operators.blocks import SeriesSpec
-from barsignal.operators.features import STANDARD, FeatureRecipe, feature_table
+from barsignal.operators.features import STANDARD, FeatureRecipe, feature_inputs, feature_table
 from barsignal.operators.series import after_changes
 from barsignal.sources.keyed_table import DELETED, KeyedTable
 from barsignal.sources.small_tables import doubles
@@ -70,7 +70,7 @@ class FeatureStore:
         Only symbols with updates are recomputed, and only from just before their earliest one.
         For bars read from a ``PriceHistory``, pass ``STORED_SERIES``.
         """
-        rows = after_changes(finite_prices(bars), updates, spec, *self.recipe.steps())
+        rows = after_changes(feature_inputs(bars), updates, spec, *self.recipe.steps())
         # Bars are never removed, so one that is still in the warm-up can't have had a row.
         changes = derive(rows.where("past_warmup"), {DELETED: f"NOT ({self.recipe.is_usable})"})
         self.table.write_changes(delivery, changes)

@@ -20,7 +20,7 @@ from barsignal.operators.splits import IS_TRAIN
 from barsignal.sources.folders import materialize, store
 from barsignal.sources.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS
-from barsignal.sources.text_files import write_log
+from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, write_log
 from barsignal.training.descent import GradientDescent
 from barsignal.training.epochs import DescentSettings, DescentState
 from barsignal.training.experiments import standard_trainers, train_and_test
@@ -48,12 +48,13 @@ def report_from_csv(
     out: str,
     recipe: FeatureRecipe = STANDARD,
     settings: DescentSettings = DescentSettings(),
+    symbol_pattern: str = SYMBOL_IN_FILE_NAME,
 ) -> DataFrame:
     """From a folder of CSV downloads to both standard models and their test scores, which it returns.
 
     Writes ``lines`` (bars and quarantine), ``models``, ``history``, ``logs`` and ``report`` in ``out``.
     """
-    rows = model_rows(as_price_bars(load_csv_folder(spark, csv_folder, f"{out}/lines")), recipe)
+    rows = model_rows(as_price_bars(load_csv_folder(spark, csv_folder, f"{out}/lines", symbol_pattern)), recipe)
     trainers = standard_trainers(settings, recipe.inputs)
     report = store(project(train_and_test(rows, trainers), *REPORT_COLUMNS), f"{out}/report")
 
@@ -110,8 +111,8 @@ def retrain_models(
         runs = [GradientDescent(settings, Objective(features), start) for start in starts]
         train(examples, runs)
         rows = [
-            (old.model_id, old.model_name, run.model.weights, run.model.bias, old.threshold, run.history[0].cost, run.cost)
-            for old, run in zip(models, runs)
+            (m.model_id, m.model_name, run.model.weights, run.model.bias, m.threshold, run.history[0].cost, run.cost)
+            for m, run in zip(models, runs)
             if run.history
         ]
         return small_table(spark, rows, schema).coalesce(1)

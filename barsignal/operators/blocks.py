@@ -12,13 +12,12 @@ back from a cut is certain to reach at least ``n`` rows back, however unevenly r
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignal.functions.sql import all_present, column_list, columns, derive, project, summarize
 from barsignal.operators.versions import newest_versions
+from barsignal.sources.small_tables import small_table, values_of
 
 #: Bounds the number of cut series and, roughly, of cuts: all that is collected or broadcast here.
 #: On larger inputs the blocks grow instead.
@@ -90,9 +89,9 @@ def into_blocks(df: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0
 
     long_series = None if spec.block_rows is None else _long_series(df, spec)
     if long_series:
-        names = F.broadcast(df.sparkSession.createDataFrame(long_series.select(keys)))
+        names = F.broadcast(small_table(df.sparkSession, long_series, project(df, *keys).schema))
         long_rows = project(df.join(names, keys, "semi"), *df.columns)
-        cuts = _choose_cuts(long_rows, spec, pc.sum(long_series["_rows"]).as_py(), before, after)
+        cuts = _choose_cuts(long_rows, spec, sum(long_series.values()), before, after)
         if spec.version:
             # Only a long series can hide a huge group of versions, which no cut could divide.
             long_rows = newest_versions(long_rows, spec.row_key, spec.version)
@@ -106,22 +105,22 @@ def into_blocks(df: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0
     return Blocks(rows, window, bool(long_series))
 
 
-def _long_series(df: DataFrame, spec: SeriesSpec) -> pa.Table:
-    """Keys and row counts of the series to cut; at most ``MAX_BLOCKS`` of them."""
+def _long_series(df: DataFrame, spec: SeriesSpec) -> dict[tuple, int]:
+    """The row counts of the series to cut, by key; at most ``MAX_BLOCKS`` of them."""
     sizes = summarize(df, spec.keys, {"_rows": "count(*)"})
     threshold = spec.block_rows
     while True:
-        found = sizes.where(f"_rows > {threshold}").limit(MAX_BLOCKS + 1).toArrow()
-        if found.num_rows <= MAX_BLOCKS:
-            return found
+        found = values_of(sizes.where(f"_rows > {threshold}").limit(MAX_BLOCKS + 1))
+        if len(found) <= MAX_BLOCKS:
+            return {series[:-1]: series[-1] for series in found}
         threshold *= 8
 
 
-def _choose_cuts(rows: DataFrame, spec: SeriesSpec, n_rows: int, before: int, after: int) -> pa.Table:
-    """Per series, the ascending list ``_cuts``.
+def _choose_cuts(rows: DataFrame, spec: SeriesSpec, n_rows: int, before: int, after: int) -> list[tuple]:
+    """Per series, its key followed by its ascending list of cuts, each ``[start, lead_in, run_out]``.
 
-    A new block begins at each cut's ``start``. It borrows the rows from ``lead_in`` up to there,
-    and lends its own rows below ``run_out`` to the block before it.
+    A new block begins at ``start``. It borrows the rows from ``lead_in`` up to there, and lends its
+    own rows below ``run_out`` to the block before it.
     """
     block_rows = max(spec.block_rows, n_rows // MAX_BLOCKS)
     wanted_marks = max(_MIN_MARKS_PER_BLOCK, _BLOCK_TO_OVERLAP * (before + after))
@@ -147,31 +146,31 @@ def _choose_cuts(rows: DataFrame, spec: SeriesSpec, n_rows: int, before: int, af
             "_run_out": f"lead(_start, {after}) {over}",
         },
     ).where(f"_mark_no % {marks_per_block} = 0 AND _run_out IS NOT NULL")
-    cut = "named_struct('start', _start, 'lead_in', _lead_in, 'run_out', _run_out)"
-    return summarize(cuts, spec.keys, {"_cuts": f"sort_array(collect_list({cut}))"}).toArrow()
+    in_order = "sort_array(collect_list(array(_start, _lead_in, _run_out)))"
+    return values_of(summarize(cuts, spec.keys, {"_cuts": in_order}))
 
 
-def _assign_blocks(rows: DataFrame, spec: SeriesSpec, cuts: pa.Table) -> DataFrame:
+def _assign_blocks(rows: DataFrame, spec: SeriesSpec, cut_series: list[tuple]) -> DataFrame:
     """Send each row to its own block and, near a cut, as a copy to the block next to it."""
-    if not cuts:
+    if not cut_series:
         return derive(rows, {BLOCK: "0", OWNED: "true"})
 
-    # All series' cuts lie end to end in one constant array. A row carries only its series' range
-    # in that array, never the cuts themselves.
+    # All series' cuts lie end to end in constant arrays, which are shipped once with the plan.
+    # A row carries only its series' range in those arrays, never the cuts themselves.
     spark = rows.sparkSession
-    counts = pc.list_value_length(cuts["_cuts"])
-    ends = pc.cumulative_sum(counts)
-    ranges = cuts.select(spec.keys).append_column("_first", pc.subtract(ends, counts))
-    ranges = spark.createDataFrame(ranges.append_column("_end", ends))
-    starts, lead_ins, run_outs = (
-        _constant_array(spark, field) for field in pc.list_flatten(cuts["_cuts"]).flatten()
-    )
+    cuts, ranges = [], []
+    for *key, own_cuts in cut_series:
+        ranges.append((*key, len(cuts), len(cuts) + len(own_cuts)))
+        cuts += own_cuts
+    ranges = small_table(spark, ranges, project(rows, *spec.keys, _first="0", _end="0").schema)
+    positions = project(rows, positions=f"array({spec.position})").schema
+    starts, lead_ins, run_outs = (small_table(spark, [(field,)], positions).scalar() for field in zip(*cuts))
 
     position, first, end, home = map(F.expr, (spec.position, "_first", "_end", "_home"))
     rows = rows.join(F.broadcast(ranges), list(spec.keys), "left")
     rows = derive(rows, {"_home": "coalesce(_first, 0)"})
     # Binary search, one projection per bit: move past every cut that starts at or before the row.
-    for bit in reversed(range(pc.max(counts).as_py().bit_length())):
+    for bit in reversed(range(max(len(series[-1]) for series in cut_series).bit_length())):
         further = home + (1 << bit)
         passed = (further <= end) & (F.get(starts, further - 1) <= position)
         rows = rows.withColumn("_home", F.when(passed, further).otherwise(home))
@@ -185,12 +184,6 @@ def _assign_blocks(rows: DataFrame, spec: SeriesSpec, cuts: pa.Table) -> DataFra
     return rows.drop("_first", "_end", "_home")
 
 
-def _constant_array(spark: SparkSession, values: pa.ChunkedArray) -> Column:
-    """An array that is shipped once with the plan and shared by all rows."""
-    one_list = pa.ListArray.from_arrays([0, len(values)], values.combine_chunks())
-    return spark.createDataFrame(pa.table({"values": one_list})).scalar()
-
-
 def _drop_superseded(rows: DataFrame, spec: SeriesSpec, window: str) -> DataFrame:
     """Keep the highest version at each position, in the sort that later windows reuse."""
     previous = f"lag({spec.position}) OVER ({window}, {column_list([spec.version])} DESC)"

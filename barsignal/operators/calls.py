@@ -39,10 +39,13 @@ def spells(signals: DataFrame, spec: SeriesSpec = CALL_SERIES) -> DataFrame:
         return pieces
 
     over = f"OVER (PARTITION BY {column_list(partition)} ORDER BY start_time)"
-    at_edge = f"{BLOCK} IS NOT NULL AND (lag(n_calls) {over} IS NULL OR lead(n_calls) {over} IS NULL)"
-    pieces = materialize(derive(pieces, {"at_edge": at_edge}).drop(BLOCK), "spells")
-    joined = _join_equal_neighbours(pieces.where("at_edge"), spec.keys)
-    return joined.unionByName(pieces.where("NOT at_edge").drop("at_edge"))
+    edges = {
+        "opens_block": f"{BLOCK} IS NOT NULL AND lag(n_calls) {over} IS NULL",
+        "closes_block": f"{BLOCK} IS NOT NULL AND lead(n_calls) {over} IS NULL",
+    }
+    pieces = materialize(derive(pieces, edges).drop(BLOCK), "spells")
+    joined = _join_equal_neighbours(pieces.where("opens_block OR closes_block"), spec.keys, adjoins="opens_block")
+    return joined.unionByName(pieces.where("NOT (opens_block OR closes_block)").drop(*edges))
 
 
 def buy_cutoffs(signals: DataFrame, buy_percents: Sequence[int] = (1, 5, 10, 25, 50)) -> DataFrame:
@@ -66,10 +69,10 @@ def daily_top_buys(
     return project(best, "model_id", "bar_date", "buy_rank", "symbol", "log_odds")
 
 
-def _join_equal_neighbours(pieces: DataFrame, partition: Sequence[str]) -> DataFrame:
-    """Merge successive spells that have the same prediction."""
+def _join_equal_neighbours(pieces: DataFrame, partition: Sequence[str], adjoins: str = "true") -> DataFrame:
+    """Merge each piece into the one before it, if it ``adjoins`` that one and has the same prediction."""
     window = f"PARTITION BY {column_list(partition)} ORDER BY start_time"
-    turns = derive(pieces, {"turns": f"prediction IS DISTINCT FROM lag(prediction) OVER ({window})"})
+    turns = derive(pieces, {"turns": f"NOT ({adjoins} AND prediction <=> lag(prediction) OVER ({window}))"})
     runs = derive(turns, {"spell_no": f"count_if(turns) OVER ({window} ROWS UNBOUNDED PRECEDING)"})
     spell = {
         "start_time": "min(start_time)",

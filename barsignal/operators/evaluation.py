@@ -12,7 +12,7 @@ from barsignal.functions.metrics import BUY_SCORES, OUTCOMES, outcome_counts, ou
 from barsignal.functions.numeric import share
 from barsignal.functions.sql import column_list, derive, literal, project, summarize
 from barsignal.operators.bars import BAR_KEY
-from barsignal.operators.frames import sum_name, trailing_sums
+from barsignal.operators.frames import total, trailing_totals
 from barsignal.operators.scoring import LogisticModel, predict_each
 from barsignal.operators.series import Step
 from barsignal.operators.splits import IS_TEST, IS_TRAIN
@@ -131,10 +131,9 @@ def rolling_f1(period: int = 50) -> Step:
     """A series step that adds ``n_pairs`` and ``buy_f1`` over each pair's latest ``period`` pairs."""
 
     def apply(pairs: DataFrame, window: str) -> DataFrame:
-        hits = derive(pairs, {cell: f"double({test})" for cell, test in outcome_tests().items()})
-        sums = trailing_sums(hits, window, OUTCOMES, [period])
-        counts = derive(sums, {cell: sum_name(cell, period) for cell in OUTCOMES})
-        return project(counts, *pairs.columns, n_pairs="bigint(tp + fp + fn + tn)", buy_f1=BUY_SCORES["buy_f1"])
+        totals = trailing_totals(pairs, window, [period], sums={}, counts=outcome_tests())
+        counts = derive(totals, {cell: total(cell, period) for cell in OUTCOMES})
+        return project(counts, *pairs.columns, n_pairs="tp + fp + fn + tn", buy_f1=BUY_SCORES["buy_f1"])
 
     return Step(apply, before=period - 1)
 

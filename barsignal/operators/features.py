@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barsignal.functions.sql import all_present, derive, project, summarize
-from barsignal.operators.bars import BAR_SERIES, BAR_VALUES, finite_prices
+from barsignal.operators.bars import BAR_SERIES, BAR_VALUES, PRICES, finite_prices
 from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.examples import numbered
 from barsignal.operators.indicators import PERIODS, indicator_bank, ma_name, rsi_name
@@ -88,8 +88,8 @@ class FeatureRecipe:
         return [
             lag_value("adj_close", 1),
             forward_return("adj_close", self.horizon),
-            direction_label(self.forward_return),
             *self.feature_steps(),
+            direction_label(self.forward_return),
         ]
 
     @property
@@ -102,8 +102,8 @@ class FeatureRecipe:
         """
         price_ratio, _, volume_ratio = indicators_of(max(self.periods))
         indicators = (price_ratio, volume_ratio, rsi_name("adj_close", min(self.periods)))
-        needed = (*BAR_VALUES, "past_adj_close", *self.primary_features, self.forward_return, *indicators)
-        return f"past_warmup AND {all_present(needed)}"
+        needed = ("past_adj_close", *self.primary_features, self.forward_return, *indicators)
+        return f"past_warmup AND is_complete AND {all_present(needed)}"
 
 
 def indicators_of(period: int) -> tuple[str, str, str]:
@@ -114,11 +114,20 @@ def indicators_of(period: int) -> tuple[str, str, str]:
 STANDARD = FeatureRecipe()
 
 
+def feature_inputs(bars: DataFrame) -> DataFrame:
+    """Bars as a recipe's steps take them: with finite prices only, and ``is_complete``.
+
+    No feature reads the other four prices, so only the fact that they exist goes through the shuffle.
+    """
+    checked = derive(finite_prices(bars), {"is_complete": all_present(BAR_VALUES)})
+    return checked.drop(*(price for price in PRICES if price != "adj_close"))
+
+
 def annotated_bars(
     bars: DataFrame, recipe: FeatureRecipe = STANDARD, spec: SeriesSpec = BAR_SERIES
 ) -> DataFrame:
     """Every bar, usable or not, with all features, its forward return, label and ``past_warmup``."""
-    return along_series(finite_prices(bars), spec, *recipe.steps())
+    return along_series(feature_inputs(bars), spec, *recipe.steps())
 
 
 def model_columns(rows: DataFrame, features: Sequence[str], spec: SeriesSpec = BAR_SERIES) -> DataFrame:
@@ -142,7 +151,7 @@ def train_test_rows(
     Rows that can't be scaled are dropped after the split, so they don't move its boundary.
     """
     rows = chronological_split(
-        finite_prices(bars), spec, *recipe.steps(), keep=recipe.is_usable, train_share=recipe.train_share
+        feature_inputs(bars), spec, *recipe.steps(), keep=recipe.is_usable, train_share=recipe.train_share
     )
     return scale_columns(rows.where(can_scale(recipe.model_features)), recipe.model_features, recipe.inputs)
 
@@ -165,7 +174,7 @@ def row_losses(bars: DataFrame, recipe: FeatureRecipe = STANDARD, spec: SeriesSp
     """Per series, how many bars reach the model and why the others don't; the first reason counts."""
     fates = {
         "warmup": "NOT past_warmup",
-        "missing_input": f"NOT {all_present(BAR_VALUES)}",
+        "missing_input": "NOT is_complete",
         "no_label": "buy_label IS NULL",
         "no_indicator": f"NOT ({recipe.is_usable})",
         "kept": "true",

@@ -1,13 +1,13 @@
-"""Sums over trailing row frames, at a cost that barely grows with the frame's length.
+"""Sums and counts over trailing row frames, at a cost that barely grows with the frame's length.
 
 Spark adds up a sliding frame afresh for every row, so a 200-row frame costs 200 additions. Here only
 short frames are summed that way. A longer one is tiled with shorter sums that earlier rows already
 hold: 200 rows are four sums of 50, and 50 rows are five sums of 10. Unlike a difference of running
 totals this never subtracts, so an outlier leaves no trace once it is out of the frame, and a frame
-of zeros sums to exactly zero.
+of zeros sums to exactly zero. Counts are exact anyway, so they do use running totals.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -18,42 +18,62 @@ _SMALLEST_TILE = 10
 _TILE_GROWTH = 5
 
 
-def sum_name(column: str, length: int) -> str:
-    """The name under which ``trailing_sums`` adds a sum."""
-    return f"{column}_sum{length}"
+def trailing_totals(
+    df: DataFrame, window: str, lengths: Iterable[int], sums: Mapping[str, str], counts: Mapping[str, str]
+) -> DataFrame:
+    """Add totals over each row's latest ``length`` rows, for each length; see ``total`` for their names.
 
-
-def trailing_sums(df: DataFrame, window: str, names: Iterable[str], lengths: Iterable[int]) -> DataFrame:
-    """Add each named column's sum over the latest ``length`` rows, for each length.
-
-    The columns must be doubles without nulls. Frames are shorter at the start of a partition.
-    The sums of the tiles are added as well.
+    ``sums`` names expressions to add up, in which null counts as 0, and ``counts`` names conditions
+    to count. Frames are shorter at the start of a partition. Scratch columns are added too.
     """
-    names, lengths = list(names), set(lengths)
+    lengths = set(lengths)
     if min(lengths) < 1:
         raise ValueError(f"a frame needs at least one row, not {min(lengths)}")
 
+    # One Spark window pass per layer. Each layer reads only the layers before it.
+    first, *later = _sum_layers(sums, lengths, window)
+    last = later.pop() if later else {}
+    for name, condition in counts.items():
+        so_far = quoted(f"_{name}_so_far")
+        first[f"_{name}_so_far"] = f"count_if({condition}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        last |= {_name(name, n): f"{so_far} - lag({so_far}, {n}, 0L) OVER ({window})" for n in sorted(lengths)}
+
+    terms = {_name(name, 0): f"coalesce(double({term}), 0D)" for name, term in sums.items()}
+    for layer in (terms, first, *later, last):
+        df = derive(df, layer)
+    return df
+
+
+def total(name: str, length: int) -> str:
+    """The column that holds a named sum or count over frames of this length."""
+    return quoted(_name(name, length))
+
+
+def _name(name: str, length: int) -> str:
+    """The name of a total; that of length 0 holds the row's own term."""
+    return f"_{name}_{length}"
+
+
+def _sum_layers(names: Collection[str], lengths: set[int], window: str) -> list[dict[str, str]]:
     if max(lengths) <= _LONGEST_PLAIN_FRAME:
-        sums = {sum_name(name, n): _plain_sum(name, n, window) for name in names for n in sorted(lengths)}
-        return derive(df, sums)
+        return [{_name(name, n): _plain_sum(name, n, window) for name in names for n in sorted(lengths)}]
 
     tile = _SMALLEST_TILE
     while tile * _TILE_GROWTH < max(lengths):
         tile *= _TILE_GROWTH
     tiled = {n for n in lengths if n > max(tile, _LONGEST_PLAIN_FRAME)}
     remainders = {n % tile for n in tiled} - {0}
-    df = trailing_sums(df, window, names, (lengths - tiled) | remainders | {tile})
-    sums = {sum_name(name, n): _tiled_sum(name, n, tile, window) for name in names for n in sorted(tiled)}
-    return derive(df, sums)
+    layer = {_name(name, n): _tiled_sum(name, n, tile, window) for name in names for n in sorted(tiled)}
+    return [*_sum_layers(names, (lengths - tiled) | remainders | {tile}, window), layer]
 
 
 def _plain_sum(name: str, length: int, window: str) -> str:
-    return f"sum({quoted(name)}) OVER ({window} ROWS {length - 1} PRECEDING)"
+    return f"sum({total(name, 0)}) OVER ({window} ROWS {length - 1} PRECEDING)"
 
 
 def _tiled_sum(name: str, length: int, tile: int, window: str) -> str:
     earlier_tiles = [
-        f"lag({quoted(sum_name(name, min(tile, length - offset)))}, {offset}, 0D) OVER ({window})"
+        f"lag({total(name, min(tile, length - offset))}, {offset}, 0D) OVER ({window})"
         for offset in range(tile, length, tile)
     ]
-    return " + ".join([quoted(sum_name(name, tile)), *earlier_tiles])
+    return " + ".join([total(name, tile), *earlier_tiles])

@@ -5,14 +5,14 @@ Nulls take a place in the frame but are left out of its sums and counts. Run the
 ``series.along_series``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from barsignal.functions.indicators import strength_index
+from barsignal.functions.indicators import strength_index, upward_part
 from barsignal.functions.numeric import difference
 from barsignal.functions.sql import derive, project, quoted
-from barsignal.operators.frames import sum_name, trailing_sums
+from barsignal.operators.frames import total, trailing_totals
 from barsignal.operators.series import Step
 
 #: The standard indicator periods, in rows.
@@ -23,9 +23,8 @@ def rolling_mean(periods: Mapping[str, int]) -> Step:
     """``mean<period>_<column>`` for each column and its period; null if the frame has no value."""
 
     def apply(df: DataFrame, window: str) -> DataFrame:
-        terms = _mean_terms(list(periods))
-        sums = trailing_sums(derive(df, terms), window, terms, periods.values())
-        return _with_only(df, sums, {f"mean{n}_{column}": _mean(column, n) for column, n in periods.items()})
+        totals = trailing_totals(df, window, periods.values(), *_mean_terms(periods))
+        return _with_only(df, totals, {f"mean{n}_{column}": _mean(column, n) for column, n in periods.items()})
 
     return Step(apply, before=max(periods.values()) - 1)
 
@@ -49,17 +48,21 @@ def indicator_bank(
     """``ma_ratio`` and ``rsi`` of several columns over several periods, sharing their sums."""
 
     def apply(df: DataFrame, window: str) -> DataFrame:
-        terms = _mean_terms(ma_columns) | _move_terms(rsi_columns)
+        sums, counts = _mean_terms(ma_columns)
         previous = {f"_{column}_previous": f"lag({quoted(column)}) OVER ({window})" for column in rsi_columns}
-        sums = trailing_sums(derive(derive(df, previous), terms), window, terms, periods)
+        for column, earlier in zip(rsi_columns, previous, strict=True):
+            change = difference(quoted(column), quoted(earlier))
+            sums |= {f"{column}_rises": upward_part(change), f"{column}_falls": upward_part(f"-{change}")}
+        totals = trailing_totals(derive(df, previous), window, periods, sums, counts)
+
         indicators = {}
         for n in periods:
             for column in ma_columns:
                 indicators[ma_name(column, n)] = f"try_divide({_mean(column, n)}, {quoted(column)})"
             for column in rsi_columns:
-                rises, falls = _sum(column, "rise", n), _sum(column, "fall", n)
+                rises, falls = total(f"{column}_rises", n), total(f"{column}_falls", n)
                 indicators[rsi_name(column, n)] = strength_index(rises, falls)
-        return _with_only(df, sums, indicators)
+        return _with_only(df, totals, indicators)
 
     # The oldest difference in a frame needs one row more than the frame holds.
     return Step(apply, before=max(periods) if rsi_columns else max(periods) - 1)
@@ -75,29 +78,14 @@ def rsi_name(column: str, period: int) -> str:
     return f"rsi{period}_{column}"
 
 
-def _mean_terms(names: Sequence[str]) -> dict[str, str]:
-    terms = {}
-    for column in names:
-        terms[f"_{column}_value"] = f"coalesce(double({quoted(column)}), 0D)"
-        terms[f"_{column}_count"] = f"double({quoted(column)} IS NOT NULL)"
-    return terms
-
-
-def _move_terms(names: Sequence[str]) -> dict[str, str]:
-    terms = {}
-    for column in names:
-        now, previous = quoted(column), quoted(f"_{column}_previous")
-        terms[f"_{column}_rise"] = f"greatest({difference(now, previous)}, 0D)"
-        terms[f"_{column}_fall"] = f"greatest({difference(previous, now)}, 0D)"
-    return terms
-
-
-def _sum(column: str, term: str, period: int) -> str:
-    return quoted(sum_name(f"_{column}_{term}", period))
+def _mean_terms(names: Collection[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """The sums and the counts behind the named columns' means."""
+    sums = {f"{column}_sum": quoted(column) for column in names}
+    return sums, {f"{column}_count": f"{quoted(column)} IS NOT NULL" for column in names}
 
 
 def _mean(column: str, period: int) -> str:
-    return f"try_divide({_sum(column, 'value', period)}, {_sum(column, 'count', period)})"
+    return f"try_divide({total(f'{column}_sum', period)}, {total(f'{column}_count', period)})"
 
 
 def _with_only(original: DataFrame, widened: DataFrame, formulas: Mapping[str, str]) -> DataFrame:

@@ -122,7 +122,7 @@ def run_summaries(logs: DataFrame, keep: Sequence[str] = ("run_id",)) -> DataFra
 
 
 def daily_run_totals(logs: DataFrame) -> DataFrame:
-    """Runs, failures and the best cost per day of ``saved_at``. Works on a stream of logs too."""
+    """Runs, failures and the best cost per day of ``saved_at``."""
     runs = derive(run_summaries(logs, keep=["saved_at"]), {"saved_date": day_of("saved_at")})
     totals = {
         "n_runs": "count(*)",

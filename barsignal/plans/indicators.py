@@ -22,7 +22,8 @@ def lag_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and price of the bar five rows after each bar."""
-    return _per_bar(spark, data_dir, windows.lead_value("bar_time", 5, "future_time"), windows.lead_value("adj_close", 5))
+    later_time = windows.lead_value("bar_time", 5, "future_time")
+    return _per_bar(spark, data_dir, later_time, windows.lead_value("adj_close", 5))
 
 
 def first_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's price difference, split into its upward and its downward part."""
-    return _per_bar(spark, data_dir, windows.first_difference("adj_close", "price_diff"), windows.gain_loss("adj_close"))
+    difference = windows.first_difference("adj_close", "price_diff")
+    return _per_bar(spark, data_dir, difference, windows.gain_loss("adj_close"))
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def values_of(small: DataFrame) -> list[tuple]:
+    """The rows of a table of bounded size, in a form that ``small_table`` turns back without loss."""
+    return [tuple(row.values()) for row in small.toArrow().to_pylist()]
+
+
 def doubles(*names: str) -> str:
     """The DDL for columns of type double."""
     return ", ".join(f"{name} double" for name in names)
+
+
+def bigints(*names: str) -> str:
+    """The DDL for columns of type bigint."""
+    return ", ".join(f"{name} bigint" for name in names)

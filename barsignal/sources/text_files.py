@@ -11,8 +11,8 @@ from barsignal.sources.small_tables import small_table
 #: Finds the symbol in the name of a download: ``ABC.csv``, or ``ABC_2024-01-31.csv`` for one of many.
 SYMBOL_IN_FILE_NAME = r"^(.*?)(?:_[0-9-]+)?\.csv"
 
-#: Finds the id in the path of a log: ``run_17.txt``, or the file in a folder ``run_17``.
-RUN_ID_IN_PATH = r".*/run_(-?[0-9]+)"
+#: Finds the id in the path of a log: ``run_17.txt``, or ``run_17/part-...`` as Spark writes it.
+RUN_ID_IN_PATH = r"/run_(-?[0-9]+)(?:\.|/part-)[^/]*$"
 
 #: CSV files up to this size are read in one piece; larger ones are split between tasks.
 WHOLE_FILE_BYTES = 16 << 20

@@ -10,10 +10,11 @@ from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.evaluation import CALL_KEY, align_predictions, current_calls, current_labels
 from barsignal.operators.logs import daily_run_totals
 from barsignal.sources.keyed_table import KeyedTable
-from barsignal.sources.small_tables import doubles
+from barsignal.sources.small_tables import bigints, doubles
 from barsignal.streaming.base import StreamJob
 
 _MONTH_KEY = ("model_name", "month_start")
+_RUN_COUNTS = ("n_runs", "n_empty", "n_diverged", "n_records")
 
 
 class MonthlyScores(StreamJob):
@@ -28,8 +29,7 @@ class MonthlyScores(StreamJob):
         bar = "symbol string, bar_time timestamp_ntz"
         calls = f"model_name string, {bar}, signal_id bigint, prediction int"
         labels = f"{bar}, example_id bigint, buy_label int"
-        counts = ", ".join(f"{cell} bigint" for cell in OUTCOMES)
-        scores = f"model_name string, month_start date, {counts}, {doubles(*BUY_SCORES)}"
+        scores = f"model_name string, month_start date, {bigints(*OUTCOMES)}, {doubles(*BUY_SCORES)}"
         self.calls = KeyedTable(spark, f"{folder}/calls", calls, CALL_KEY, version="signal_id")
         self.labels = KeyedTable(spark, f"{folder}/labels", labels, BAR_KEY, version="example_id")
         self.scores = KeyedTable(spark, f"{folder}/scores", scores, _MONTH_KEY)
@@ -69,12 +69,16 @@ class TrainingMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "saved_date date, n_runs bigint, n_empty bigint, n_diverged bigint, n_records bigint, best_cost double"
+        schema = f"saved_date date, {bigints(*_RUN_COUNTS)}, best_cost double"
         self.days = KeyedTable(spark, f"{folder}/days", schema, ["saved_date"])
 
     def result(self) -> DataFrame:
         return self.days.read()
 
     def _writer(self, logs: DataFrame) -> DataStreamWriter:
-        totals = daily_run_totals(logs).writeStream.outputMode("update")
-        return totals.foreachBatch(lambda days, batch: self.days.write_changes(batch, days))
+        return project(logs, "saved_at", "log_text").writeStream.foreachBatch(self._absorb)
+
+    def _absorb(self, logs: DataFrame, batch: int) -> None:
+        terms = self.days.read(as_of=batch - 1).unionByName(daily_run_totals(logs))
+        totals = {count: f"sum({count})" for count in _RUN_COUNTS} | {"best_cost": "min(best_cost)"}
+        self.days.write_snapshot(batch, summarize(terms, ["saved_date"], totals))
