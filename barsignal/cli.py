@@ -6,13 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import store
 from barsignal.jobs.curves import curves_from_logs
 from barsignal.jobs.downloads import as_price_bars, load_csv_folder
 from barsignal.jobs.models import report_from_csv
 from barsignal.jobs.signals import current_signals
 from barsignal.operators.features import STANDARD, FeatureRecipe
 from barsignal.plans import bars, datasets, evaluation, indicators, logs, scoring, streams, training
-from barsignal.sources.folders import store
 from barsignal.training.epochs import DescentSettings
 
 

@@ -1,18 +1,23 @@
 """Where jobs put their tables, on any file system that Spark can reach.
 
-Nothing here overwrites or deletes stored data: every write goes to a path that doesn't exist yet.
+Nothing here overwrites stored data: every write goes to a path that doesn't exist yet. The only
+things ever removed are scratch folders that this process named and created itself.
 """
 
 import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.functions.sql import project
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
@@ -32,19 +37,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/barsignal/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, below one that can expire once this application has ended."""
+    return f"{shared_folder(spark)}/barsignal/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a new Parquet table and return that table. Fails if the path exists."""
-    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
-    return project(df.sparkSession.read.schema(df.schema).parquet(path), *df.columns)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    return project(table, *df.columns) if partition_by else table
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once, into the shared folder, where losing an executor can't touch them."""
-    return store(df, new_folder(df.sparkSession, purpose))
+    """Compute the rows once, into a scratch table in the shared folder that outlives any executor."""
+    folder = new_folder(df.sparkSession, purpose)
+    table = store(df, folder)
+    if scope := _scope.get():
+        file_system, just_written = _hadoop_path(df.sparkSession, folder)
+        scope.callback(file_system.delete, just_written, True)
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within a block or function, once it ends.
+
+    It suits work whose results are stored elsewhere by then, such as a batch of a stream.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -56,11 +79,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, table: str) -> bool:
-    """Whether the job that wrote a table finished, which Spark marks with a ``_SUCCESS`` file."""
+    """Whether the ``store`` that wrote a table finished, which Spark marks with a ``_SUCCESS`` file."""
     file_system, marker = _hadoop_path(spark, f"{table}/_SUCCESS")
     return file_system.exists(marker)
 
 
 def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,6 @@
 """Names and values as SQL text, and SQL text as DataFrame columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,14 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [F.expr(quoted(name)) for name in names]
 
 
-def derive(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-    """Add or replace one column per formula."""
-    return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()}) if formulas else df
+def derive(df: DataFrame, formulas: Mapping[str, str], drop: Collection[str] = ()) -> DataFrame:
+    """Add one column per formula, in place of any of the same name, and leave out the columns ``drop``."""
+    if not formulas and not drop:
+        return df
+    if not drop and formulas.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *_named(formulas))
+    kept = {name: quoted(name) for name in df.columns if name not in drop}
+    return df.selectExpr(*(kept | dict(zip(formulas, _named(formulas), strict=True))).values())
 
 
 def project(df: DataFrame, /, *names: str, **formulas: str) -> DataFrame:

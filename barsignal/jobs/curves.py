@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import store
 from barsignal.operators.logs import epoch_records, training_curves
-from barsignal.sources.folders import store
 from barsignal.sources.text_files import read_logs
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import store
 from barsignal.functions.sql import derive, project
 from barsignal.operators.bars import BAR_VALUES
 from barsignal.operators.csv_lines import classify_lines, reject_report
-from barsignal.sources.folders import store
 from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, read_csv_lines
 
 

@@ -6,13 +6,14 @@ running one again, after a stop or by mistake, changes nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import scratch_scope
 from barsignal.functions.sql import derive, project
 from barsignal.operators.bars import BAR_KEY, BAR_SERIES, BAR_VALUES, PRICES, current_bars
 from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.features import STANDARD, FeatureRecipe, feature_inputs, feature_table
 from barsignal.operators.series import after_changes
+from barsignal.small_tables import doubles
 from barsignal.sources.keyed_table import DELETED, KeyedTable
-from barsignal.sources.small_tables import doubles
 from barsignal.sources.tables import SCHEMAS
 
 #: The stored history has one row per bar already.
@@ -64,6 +65,7 @@ class FeatureStore:
         """Compute the whole table, as delivery 0."""
         self.table.write_snapshot(0, feature_table(bars, self.recipe, spec))
 
+    @scratch_scope()
     def refresh(self, delivery: int, bars: DataFrame, updates: DataFrame, spec: SeriesSpec = BAR_SERIES) -> None:
         """Insert, update and delete the rows that the updates affect. ``bars`` already include them.
 

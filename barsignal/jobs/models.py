@@ -7,6 +7,7 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import materialize, scratch_scope, store
 from barsignal.functions.metrics import BUY_SCORES, OUTCOMES
 from barsignal.functions.sql import project
 from barsignal.jobs.downloads import as_price_bars, load_csv_folder
@@ -17,8 +18,7 @@ from barsignal.operators.features import STANDARD, FeatureRecipe, train_test_row
 from barsignal.operators.lookups import Lookup
 from barsignal.operators.scoring import LogisticModel, predict_own, usable_models
 from barsignal.operators.splits import IS_TRAIN
-from barsignal.sources.folders import materialize, store
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS
 from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, write_log
 from barsignal.training.descent import GradientDescent
@@ -42,6 +42,7 @@ def store_train_test_sets(bars: DataFrame, out: str, recipe: FeatureRecipe = STA
     return store(assemble_features(_model_rows(bars, recipe), recipe.inputs), out, partition_by=["split_name"])
 
 
+@scratch_scope()
 def report_from_csv(
     spark: SparkSession,
     csv_folder: str,

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from barsignal.folders import scratch_scope, store
 from barsignal.functions.sql import project
 from barsignal.jobs.models import model_rows, record_run
 from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.features import STANDARD, FeatureRecipe, latest_inputs
 from barsignal.operators.scoring import model_problems, predict, predict_saved
 from barsignal.operators.splits import IS_TEST, IS_TRAIN
-from barsignal.sources.folders import store
 from barsignal.training.descent import fit_descent
 from barsignal.training.epochs import DescentSettings
 from barsignal.training.likelihood import fit_max_likelihood
@@ -18,6 +18,7 @@ from barsignal.training.passes import Objective
 SIGNAL_COLUMNS = ("model_id", *BAR_KEY, "probability", "prediction")
 
 
+@scratch_scope()
 def holdout_signals(
     bars: DataFrame, out: str, recipe: FeatureRecipe = STANDARD, settings: DescentSettings = DescentSettings()
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsignal.functions.sql import all_present, column_list, columns, derive, project, summarize
 from barsignal.operators.versions import newest_versions
-from barsignal.sources.small_tables import small_table, values_of
+from barsignal.small_tables import small_table, values_of
 
 #: Bounds the number of cut series and, roughly, of cuts: all that is collected or broadcast here.
 #: On larger inputs the blocks grow instead.
@@ -180,8 +180,8 @@ def _assign_blocks(rows: DataFrame, spec: SeriesSpec, cut_series: list[tuple]) -
     blocks = F.sequence(
         F.when(lent_back, home - 1).otherwise(home), F.when(lent_ahead, home + 1).otherwise(home)
     )
-    rows = derive(rows.withColumn(BLOCK, F.explode(blocks)), {OWNED: f"{BLOCK} = _home"})
-    return rows.drop("_first", "_end", "_home")
+    rows = rows.withColumn(BLOCK, F.explode(blocks))
+    return derive(rows, {OWNED: f"{BLOCK} = _home"}, drop=["_first", "_end", "_home"])
 
 
 def _drop_superseded(rows: DataFrame, spec: SeriesSpec, window: str) -> DataFrame:

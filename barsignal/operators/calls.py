@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from barsignal.folders import materialize
 from barsignal.functions.calendar import day_of
 from barsignal.functions.sql import column_list, derive, project, summarize
 from barsignal.operators.blocks import BLOCK, SeriesSpec, into_blocks
@@ -12,7 +13,6 @@ from barsignal.operators.examples import FEATURES
 from barsignal.operators.quantiles import approximate_quantiles
 from barsignal.operators.scoring import predict_saved
 from barsignal.operators.versions import newest_versions
-from barsignal.sources.folders import materialize
 
 #: One series per model and symbol; a call that was made again counts under its highest id.
 CALL_SERIES = SeriesSpec(keys=("model_name", "symbol"), order=("bar_time",), version="signal_id")
@@ -43,7 +43,7 @@ def spells(signals: DataFrame, spec: SeriesSpec = CALL_SERIES) -> DataFrame:
         "opens_block": f"{BLOCK} IS NOT NULL AND lag(n_calls) {over} IS NULL",
         "closes_block": f"{BLOCK} IS NOT NULL AND lead(n_calls) {over} IS NULL",
     }
-    pieces = materialize(derive(pieces, edges).drop(BLOCK), "spells")
+    pieces = materialize(derive(pieces, edges, drop=[BLOCK]), "spells")
     joined = _join_equal_neighbours(pieces.where("opens_block OR closes_block"), spec.keys, adjoins="opens_block")
     return joined.unionByName(pieces.where("NOT (opens_block OR closes_block)").drop(*edges))
 

@@ -70,7 +70,7 @@ def classify_lines(lines: DataFrame, layout: Sequence[CsvColumn] = BAR_CSV) -> D
         WHEN {_matches("line_text", header)} THEN 'header'
         ELSE 'malformed'
     END"""
-    rows = derive(rows, {"kind": kind}).drop("_cells")
+    rows = derive(rows, {"kind": kind}, drop=["_cells"])
     return derive(rows, {c.name: f"if(kind = 'good', {quoted(c.name)}, NULL)" for c in layout})
 
 

@@ -97,13 +97,12 @@ class FeatureRecipe:
         """The condition for a bar to reach the model: past the warm-up, with no value missing.
 
         That covers features the model doesn't use, so all choices of features share the same rows.
-        Naming a few indicators is enough: ratios are null for all periods or none, and a frame with
-        a strength index implies one for every longer frame. Spark then needn't compute the others.
+        It is stated so that Spark needn't compute those: a ratio exists whenever its divisor isn't
+        zero, and a strength index of the shortest period implies one of every longer period.
         """
-        price_ratio, _, volume_ratio = indicators_of(max(self.periods))
-        indicators = (price_ratio, volume_ratio, rsi_name("adj_close", min(self.periods)))
-        needed = ("past_adj_close", *self.primary_features, self.forward_return, *indicators)
-        return f"past_warmup AND is_complete AND {all_present(needed)}"
+        shortest_index = rsi_name("adj_close", min(self.periods))
+        needed = ("past_adj_close", *self.primary_features, self.forward_return, shortest_index)
+        return f"past_warmup AND is_complete AND {all_present(needed)} AND adj_close <> 0 AND volume_pct1 <> 0"
 
 
 def indicators_of(period: int) -> tuple[str, str, str]:

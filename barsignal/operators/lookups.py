@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignal.folders import materialize
 from barsignal.functions.sql import column_list, derive, project
-from barsignal.sources.folders import materialize
 
 #: The most rows of a lookup table that are broadcast.
 MAX_BROADCAST_ROWS = 200_000

@@ -3,6 +3,9 @@
 This is not the usual per-column scaling: no statistic is shared between rows, so nothing has to be
 fitted and a new row can be scaled alone. A row whose values are all equal, or not all finite, has
 no scale and becomes null throughout.
+
+Values are first mapped to 0..1 between the row's lowest and highest. That changes no z-score, but
+squares can no longer overflow or vanish, and nearly equal values keep their differences.
 """
 
 from collections.abc import Sequence
@@ -12,52 +15,47 @@ from pyspark.sql import DataFrame
 from barsignal.functions.numeric import is_finite
 from barsignal.functions.sql import column_list, derive, quoted
 
+# Bounds are halved because half a range, unlike a whole one, is finite between any finite values.
+_RANGE = f"if(_high > _low AND {is_finite('_high - _low')}, _high - _low, NULL)"
+_SCRATCH = ("_low", "_high", "_range", "_mean", "_stretch")
+
 
 def scale_columns(df: DataFrame, names: Sequence[str], into: Sequence[str]) -> DataFrame:
     """Add the named columns' z-scores within each row, as the columns ``into``."""
-    values = [quoted(name) for name in names]
-    units = [f"_unit{i}" for i in range(len(values))]
-    all_finite = " AND ".join(map(is_finite, values))
-    bounds = {
-        "_low": f"if({all_finite}, least({column_list(names)}), NULL)",
-        "_high": f"greatest({column_list(names)})",
-    }
-    rows = derive(derive(df, bounds), dict(zip(units, map(_within_range, values))))
+    if len(names) < 2:
+        raise ValueError(f"a row can only be scaled across two or more features, not {list(names)}")
+    units = {f"_unit{i}": _unit(quoted(name)) for i, name in enumerate(names)}
+    rows = derive(_with_range(df, f"least({column_list(names)})", f"greatest({column_list(names)})"), units)
     rows = derive(rows, {"_mean": f"({' + '.join(units)}) / {len(units)}"})
-    squares = " + ".join(f"({unit} - _mean) * ({unit} - _mean)" for unit in units)
-    rows = derive(rows, {"_spread": f"sqrt(({squares}) / {len(units)})"})
-    scores = {name: f"try_divide({unit} - _mean, _spread)" for name, unit in zip(into, units, strict=True)}
-    return derive(rows, scores).drop(*bounds, *units, "_mean", "_spread")
+    squares = " + ".join(f"pow({unit} - _mean, 2)" for unit in units)
+    rows = derive(rows, {"_stretch": f"sqrt({len(units)} / ({squares}))"})
+    scores = {name: f"({unit} - _mean) * _stretch" for name, unit in zip(into, units, strict=True)}
+    return derive(rows, scores, drop=[*units, *_SCRATCH])
 
 
 def can_scale(names: Sequence[str]) -> str:
     """The condition under which ``scale_columns`` gives values rather than nulls."""
-    differ = f"least({column_list(names)}) < greatest({column_list(names)})"
-    return " AND ".join([*(is_finite(quoted(name)) for name in names), differ])
+    first, *others = values = [quoted(name) for name in names]
+    differ = " OR ".join(["false", *(f"{first} <> {other}" for other in others)])
+    return " AND ".join([*map(is_finite, values), f"({differ})"])
 
 
 def scale_array(df: DataFrame, column: str = "features", into: str = "scaled") -> DataFrame:
     """Add the z-scores of an array's elements within that array, for arrays of any length."""
     values = quoted(column)
-    bounds = {
-        "_low": f"if(forall({values}, x -> {is_finite('x')}), array_min({values}), NULL)",
-        "_high": f"array_max({values})",
-    }
-    rows = derive(derive(df, bounds), {"_units": f"transform({values}, x -> {_within_range('x')})"})
-    rows = derive(rows, {"_mean": _mean_over_units("x")})
-    rows = derive(rows, {"_spread": f"sqrt({_mean_over_units('(x - _mean) * (x - _mean)')})"})
-    scores = "transform(_units, x -> if(_spread > 0, (x - _mean) / _spread, NULL))"
-    return derive(rows, {into: scores}).drop(*bounds, "_units", "_mean", "_spread")
-
+    rows = _with_range(df, f"array_min({values})", f"array_max({values})")
+    rows = derive(rows, {"_units": f"transform({values}, x -> {_unit('x')})"})
+    rows = derive(rows, {"_mean": "try_divide(aggregate(_units, 0D, (total, x) -> total + x), size(_units))"})
+    squares = "aggregate(_units, 0D, (total, x) -> total + pow(x - _mean, 2))"
+    rows = derive(rows, {"_stretch": f"sqrt(try_divide(size(_units), {squares}))"})
+    # Naming _stretch twice keeps Spark from inlining it, and so from recomputing it per element.
+    scores = "transform(_units, x -> if(_stretch IS NULL, NULL, (x - _mean) * _stretch))"
+    return derive(rows, {into: scores}, drop=["_units", *_SCRATCH])
 
-def _within_range(value: str) -> str:
-    """The value mapped to 0..1 between its row's bounds.
 
-    Z-scores don't change under this map, but their squares can no longer overflow or vanish, and
-    nearly equal values keep their differences. Halving keeps even the range itself finite.
-    """
-    return f"try_divide({value} / 2 - _low / 2, _high / 2 - _low / 2)"
+def _with_range(df: DataFrame, lowest: str, highest: str) -> DataFrame:
+    return derive(derive(df, {"_low": f"{lowest} * 0.5D", "_high": f"{highest} * 0.5D"}), {"_range": _RANGE})
 
 
-def _mean_over_units(term: str) -> str:
-    return f"try_divide(aggregate(_units, 0D, (total, x) -> total + {term}), size(_units))"
+def _unit(value: str) -> str:
+    return f"({value} * 0.5D - _low) / _range"

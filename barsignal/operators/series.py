@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignal.folders import materialize
 from barsignal.functions.sql import all_present, column_list, derive, project, quoted, summarize
 from barsignal.operators.blocks import BLOCK, OWNED, Blocks, SeriesSpec, into_blocks
 from barsignal.operators.lookups import Lookup
 from barsignal.operators.versions import newest_versions
-from barsignal.sources.folders import materialize
 
 _ONLY_SERIES = "_series"
 
@@ -118,7 +118,7 @@ def after_changes(df: DataFrame, changed: DataFrame, spec: SeriesSpec, *steps: S
     (df, _), (changed, spec) = _keyed(df, spec), _keyed(changed, spec)
     before, after = _reach(steps)
     since = summarize(changed.where(all_present(spec.order)), spec.keys, {"_since": f"min({spec.position})"})
-    rows = derive(Lookup(since, spec.keys).attach(df), {"_stale": f"{spec.position} >= _since"}).drop("_since")
+    rows = derive(Lookup(since, spec.keys).attach(df), {"_stale": f"{spec.position} >= _since"}, drop=["_since"])
     context = last_rows(rows.where("NOT _stale"), spec, before + after)
     stretches = materialize(context.unionByName(rows.where("_stale")), "changed-rows")
 

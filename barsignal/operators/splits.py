@@ -28,7 +28,7 @@ def chronological_split(
     share = Fraction(train_share).limit_denominator(100_000)
     is_early = f"row_no * {share.denominator} < series_rows * {share.numerator}"
     rows = row_index(df, spec, *steps, keep=keep)
-    return derive(rows, {"split_name": f"if({is_early}, 'train', 'test')"}).drop("series_rows")
+    return derive(rows, {"split_name": f"if({is_early}, 'train', 'test')"}, drop=["series_rows"])
 
 
 def split_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

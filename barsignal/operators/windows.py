@@ -68,7 +68,7 @@ def _compare(column: str, offset: int, formulas: Callable[[str, str], dict[str,
 
     def apply(df: DataFrame, window: str) -> DataFrame:
         df = derive(df, {"_other": f"{other} OVER ({window})"})
-        return derive(df, formulas(value, "_other")).drop("_other")
+        return derive(df, formulas(value, "_other"), drop=["_other"])
 
     return Step(apply, before=max(-offset, 0), after=max(offset, 0))
 

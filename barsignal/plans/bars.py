@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import new_folder, store
 from barsignal.jobs.downloads import validate_lines
 from barsignal.jobs.history import PriceHistory
 from barsignal.operators import bars
 from barsignal.operators.csv_lines import infer_types
-from barsignal.sources.folders import new_folder, store
 from barsignal.sources.tables import read_table, read_text_table
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import new_folder, store
 from barsignal.functions.sql import project
 from barsignal.jobs.history import FeatureStore, with_updates
 from barsignal.jobs.models import store_train_test_sets
@@ -9,7 +10,6 @@ from barsignal.operators import examples, features, splits
 from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.features import STANDARD
 from barsignal.operators.scaling import scale_array
-from barsignal.sources.folders import new_folder, store
 from barsignal.sources.tables import read_table
 
 

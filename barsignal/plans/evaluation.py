@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import materialize
 from barsignal.functions.calendar import month_of
 from barsignal.functions.metrics import BUY_SCORES
 from barsignal.functions.sql import derive, project
@@ -9,7 +10,6 @@ from barsignal.operators import calls, evaluation
 from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.evaluation import CALL_KEY
 from barsignal.operators.series import along_series
-from barsignal.sources.folders import materialize
 from barsignal.sources.tables import read_table
 
 

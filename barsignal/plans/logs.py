@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import new_folder, store
 from barsignal.operators import logs
-from barsignal.sources.folders import new_folder, store
 from barsignal.sources.tables import read_text_table
 
 

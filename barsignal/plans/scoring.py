@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import new_folder, store
 from barsignal.functions.sql import project
 from barsignal.jobs.signals import current_signals
 from barsignal.operators import calls
@@ -10,7 +11,6 @@ from barsignal.operators.examples import scorable_examples, training_examples
 from barsignal.operators.features import train_test_rows
 from barsignal.operators.outcomes import signal_returns
 from barsignal.operators.scoring import loss_gradient, predict_saved
-from barsignal.sources.folders import new_folder, store
 from barsignal.sources.tables import read_table
 
 

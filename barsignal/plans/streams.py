@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import new_folder
 from barsignal.functions.sql import project
 from barsignal.operators.bars import BAR_KEY, BAR_VALUES
 from barsignal.operators.csv_lines import ingest_report
 from barsignal.operators.examples import numbered, spread_vector
-from barsignal.sources.folders import new_folder
 from barsignal.sources.tables import read_table, stream_table
 from barsignal.streaming.bars import CsvIngest, DirectionLabels, NewestBars
 from barsignal.streaming.monitoring import MonthlyScores, TrainingMonitor

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import materialize, new_folder
 from barsignal.functions.logistic import log_loss
 from barsignal.functions.metrics import BUY_SCORES, OUTCOMES
 from barsignal.functions.sql import literal, project, summarize
@@ -10,8 +11,7 @@ from barsignal.operators.examples import FEATURES, numbered, split_examples, spr
 from barsignal.operators.features import STANDARD, indicators_of, train_test_rows
 from barsignal.operators.scoring import LogisticModel, predict
 from barsignal.operators.splits import IS_TEST, IS_TRAIN
-from barsignal.sources.folders import materialize, new_folder
-from barsignal.sources.small_tables import doubles, small_table
+from barsignal.small_tables import doubles, small_table
 from barsignal.sources.tables import read_table
 from barsignal.training import experiments, likelihood
 from barsignal.training.descent import GradientDescent, balanced_objective, fit_descent
@@ -140,6 +140,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of each indicator period's five features, and of all fourteen features together."""
     sets = {f"period_{n}": STANDARD.primary_features + indicators_of(n) for n in STANDARD.periods}
     rows = train_test_rows(read_table(spark, data_dir, "price_bars"))
+    rows = materialize(project(rows, "split_name", "buy_label", *STANDARD.all_features), "all-features")
     scores = experiments.compare_feature_sets(rows, sets | {"all": STANDARD.all_features})
     return project(scores, "feature_set", "n_train", "n_test", "train_loss", "test_loss", *OUTCOMES, "buy_f1")
 

@@ -15,10 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from barsignal.folders import children, is_complete, store
 from barsignal.functions.sql import derive, project, quoted
 from barsignal.operators.versions import newest_versions
-from barsignal.sources.folders import children, is_complete
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 
 #: In a set of changes, the optional boolean column that marks a key for removal.
 DELETED = "is_deleted"
@@ -107,8 +107,9 @@ class KeyedTable:
         untouched = snapshot.join(changed_keys, self.keys, "anti")
         if self.version:
             changes = changes.unionByName(snapshot.join(changed_keys, self.keys, "semi"))
-        winners = newest_versions(changes, self.keys, "_rank").where(f"{DELETED} IS NOT TRUE")
-        return project(untouched.unionByName(winners), *self.schema.names)
+        if self.version or len(change_sets) > 1:
+            changes = newest_versions(changes, self.keys, "_rank")
+        return project(untouched.unionByName(changes.where(f"{DELETED} IS NOT TRUE")), *self.schema.names)
 
     def written_by(self, number: int) -> DataFrame:
         """The rows that a complete commit brought."""
@@ -133,7 +134,7 @@ class KeyedTable:
         return last is None or number > last
 
     def _write(self, number: int, kind: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
+        store(rows, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
 
     def _scan(self, commit: _Commit) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(DELETED, BooleanType())])

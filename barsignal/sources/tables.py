@@ -32,10 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse, spread over all cores if it has too few files for them."""
+    """A table whose rows are costly to parse, spread over all cores if it is too small to occupy them."""
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table if len(table.inputFiles()) >= cores else table.repartition(cores, table.columns[0])
+    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores, table.columns[0])
 
 
 def stream_table(

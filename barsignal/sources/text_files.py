@@ -6,7 +6,7 @@ from barsignal.functions.sql import derive, literal, project
 from barsignal.functions.text import all_matches, first_match
 from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.series import row_index
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 
 #: Finds the symbol in the name of a download: ``ABC.csv``, or ``ABC_2024-01-31.csv`` for one of many.
 SYMBOL_IN_FILE_NAME = r"^(.*?)(?:_[0-9-]+)?\.csv"

@@ -12,7 +12,7 @@ from barsignal.operators.series import after_changes, along_series, independent
 from barsignal.operators.windows import direction_label, forward_return, lead_value
 from barsignal.sources.keyed_table import DELETED, KeyedTable
 from barsignal.sources.tables import SCHEMAS
-from barsignal.streaming.base import StreamJob
+from barsignal.streaming.base import MergingJob, StreamJob
 
 
 class CsvIngest(StreamJob):
@@ -31,7 +31,7 @@ class CsvIngest(StreamJob):
         return writer.option("path", f"{self.folder}/lines")
 
 
-class NewestBars(StreamJob):
+class NewestBars(MergingJob):
     """Keeps the message with the highest ``update_id`` for every bar of a feed, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,14 +41,14 @@ class NewestBars(StreamJob):
     def result(self) -> DataFrame:
         return self.bars.read()
 
-    def _writer(self, updates: DataFrame) -> DataStreamWriter:
-        return updates.writeStream.foreachBatch(self._absorb)
+    def _messages(self, updates: DataFrame) -> DataFrame:
+        return project(updates, *self.bars.schema.names)
 
     def _absorb(self, updates: DataFrame, batch: int) -> None:
         self.bars.write_changes(batch, current_bars(updates, "update_id"))
 
 
-class DirectionLabels(StreamJob):
+class DirectionLabels(MergingJob):
     """Labels each bar of a feed once the bar ``horizon`` rows later is known.
 
     A late or corrected bar revises or withdraws the labels that it affects. Only the symbols in a
@@ -73,8 +73,8 @@ class DirectionLabels(StreamJob):
     def result(self) -> DataFrame:
         return self.labels.read()
 
-    def _writer(self, updates: DataFrame) -> DataStreamWriter:
-        return finite_prices(project(updates, *self.prices.schema.names)).writeStream.foreachBatch(self._absorb)
+    def _messages(self, updates: DataFrame) -> DataFrame:
+        return finite_prices(project(updates, *self.prices.schema.names))
 
     def _absorb(self, updates: DataFrame, batch: int) -> None:
         self.prices.write_changes(batch, current_bars(updates, "update_id"))

@@ -5,13 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barsignal.folders import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables live in one folder.
 
-    Started again on the same folder, it continues where it stopped. Spark then replays the batch that
-    was under way; jobs commit under the batch's number and read their state as of the batch before,
-    so a replay neither loses nor doubles anything.
+    Started again on the same folder, it continues where it stopped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,3 +35,22 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, *feeds: DataFrame) -> DataStreamWriter:
         """The feeds, connected to the job's sink."""
+
+
+class MergingJob(StreamJob):
+    """A streaming job that merges each batch into keyed tables.
+
+    After a stop, Spark replays the batch that was under way. Jobs commit under the batch's number and
+    read their state as of the batch before, so a replay neither loses nor doubles anything.
+    """
+
+    def _writer(self, *feeds: DataFrame) -> DataStreamWriter:
+        return self._messages(*feeds).writeStream.foreachBatch(scratch_scope()(self._absorb))
+
+    @abstractmethod
+    def _messages(self, *feeds: DataFrame) -> DataFrame:
+        """The feeds as one stream, with only the columns that ``_absorb`` needs."""
+
+    @abstractmethod
+    def _absorb(self, messages: DataFrame, batch: int) -> None:
+        """Merge one batch. Batches are numbered from 0."""

@@ -1,7 +1,6 @@
 """Keep running totals: how well the models' calls turn out, and how training runs are going."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from barsignal.functions.calendar import month_of
 from barsignal.functions.metrics import BUY_SCORES, OUTCOMES, outcome_tests
@@ -9,15 +8,15 @@ from barsignal.functions.sql import derive, project, summarize
 from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.evaluation import CALL_KEY, align_predictions, current_calls, current_labels
 from barsignal.operators.logs import daily_run_totals
+from barsignal.small_tables import bigints, doubles
 from barsignal.sources.keyed_table import KeyedTable
-from barsignal.sources.small_tables import bigints, doubles
-from barsignal.streaming.base import StreamJob
+from barsignal.streaming.base import MergingJob
 
 _MONTH_KEY = ("model_name", "month_start")
 _RUN_COUNTS = ("n_runs", "n_empty", "n_diverged", "n_records")
 
 
-class MonthlyScores(StreamJob):
+class MonthlyScores(MergingJob):
     """Scores each model month by month from two feeds: issued signals, then labelled examples.
 
     Either side may come first, and either may be superseded. A batch takes out of the totals what
@@ -37,9 +36,9 @@ class MonthlyScores(StreamJob):
     def result(self) -> DataFrame:
         return self.scores.read()
 
-    def _writer(self, signals: DataFrame, examples: DataFrame) -> DataStreamWriter:
+    def _messages(self, signals: DataFrame, examples: DataFrame) -> DataFrame:
         calls, labels = project(signals, *self.calls.schema.names), project(examples, *self.labels.schema.names)
-        return calls.unionByName(labels, allowMissingColumns=True).writeStream.foreachBatch(self._absorb)
+        return calls.unionByName(labels, allowMissingColumns=True)
 
     def _absorb(self, messages: DataFrame, batch: int) -> None:
         self.calls.write_changes(batch, current_calls(messages.where("signal_id IS NOT NULL")))
@@ -64,7 +63,7 @@ class MonthlyScores(StreamJob):
         return project(pairs, "model_name", month_start=month_of("bar_time"), **counts)
 
 
-class TrainingMonitor(StreamJob):
+class TrainingMonitor(MergingJob):
     """Keeps daily totals of a feed of whole training logs: runs, failures and the best cost."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -75,8 +74,8 @@ class TrainingMonitor(StreamJob):
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def _writer(self, logs: DataFrame) -> DataStreamWriter:
-        return project(logs, "saved_at", "log_text").writeStream.foreachBatch(self._absorb)
+    def _messages(self, logs: DataFrame) -> DataFrame:
+        return project(logs, "saved_at", "log_text")
 
     def _absorb(self, logs: DataFrame, batch: int) -> None:
         terms = self.days.read(as_of=batch - 1).unionByName(daily_run_totals(logs))

@@ -2,21 +2,20 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from barsignal.folders import materialize
 from barsignal.functions.sql import project
 from barsignal.operators.examples import numbered, training_examples
 from barsignal.operators.scoring import LogisticModel
-from barsignal.sources.folders import materialize
+from barsignal.small_tables import small_table
 from barsignal.sources.keyed_table import KeyedTable
-from barsignal.sources.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS
-from barsignal.streaming.base import StreamJob
+from barsignal.streaming.base import MergingJob
 from barsignal.training.likelihood import MaxLikelihood, Prior
 from barsignal.training.passes import Objective, train
 
 
-class OnlineFit(StreamJob):
+class OnlineFit(MergingJob):
     """Updates a saved model with each batch of a feed of labelled examples, each example once.
 
     Old examples are never read again. They live on in the curvature of their loss, which says how
@@ -55,8 +54,8 @@ class OnlineFit(StreamJob):
     def result(self) -> DataFrame:
         return self.model.read()
 
-    def _writer(self, examples: DataFrame) -> DataStreamWriter:
-        return examples.writeStream.foreachBatch(self._absorb)
+    def _messages(self, examples: DataFrame) -> DataFrame:
+        return project(examples, "example_id", "symbol", "buy_label", "features")
 
     def _absorb(self, examples: DataFrame, batch: int) -> None:
         usable = project(training_examples(examples, len(self._features)), "example_id", "buy_label", *self._features)

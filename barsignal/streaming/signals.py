@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from barsignal.functions.sql import derive, project, summarize
 from barsignal.operators.bars import BAR_KEY, BAR_SERIES, finite_prices
@@ -12,9 +12,9 @@ from barsignal.operators.features import STANDARD, FeatureRecipe, latest_inputs
 from barsignal.operators.indicators import indicator_bank, ma_name, rsi_name
 from barsignal.operators.scoring import predict_saved
 from barsignal.operators.series import at_series_end, last_rows, rows_needed
+from barsignal.small_tables import doubles
 from barsignal.sources.keyed_table import DELETED, KeyedTable
-from barsignal.sources.small_tables import doubles
-from barsignal.streaming.base import StreamJob
+from barsignal.streaming.base import MergingJob
 
 _TAIL_SERIES = SeriesSpec(keys=("symbol",), order=("bar_time",), block_rows=None)
 
@@ -46,7 +46,7 @@ class _RecentBars:
         return tails.selectExpr("symbol", "inline(bars)")
 
 
-class CurrentIndicators(StreamJob):
+class CurrentIndicators(MergingJob):
     """Publishes the price indicators of each symbol's last bar after every batch of delivered bars."""
 
     def __init__(self, spark: SparkSession, folder: str, periods: Sequence[int] = (14, 200)):
@@ -62,15 +62,15 @@ class CurrentIndicators(StreamJob):
     def result(self) -> DataFrame:
         return self.indicators.read()
 
-    def _writer(self, bars: DataFrame) -> DataStreamWriter:
-        return finite_prices(project(bars, *self._recent.columns)).writeStream.foreachBatch(self._absorb)
+    def _messages(self, bars: DataFrame) -> DataFrame:
+        return finite_prices(project(bars, *self._recent.columns))
 
     def _absorb(self, bars: DataFrame, batch: int) -> None:
         tails = self._recent.absorb(batch, bars)
         self.indicators.write_changes(batch, at_series_end(tails, _TAIL_SERIES, self._step))
 
 
-class LiveSignals(StreamJob):
+class LiveSignals(MergingJob):
     """Keeps each usable saved model's signal for each symbol's last bar, as a feed of updates arrives.
 
     The job starts from the delivered bars in ``history``, which it reads only on its first start.
@@ -95,18 +95,23 @@ class LiveSignals(StreamJob):
         schema = "model_id bigint, symbol string, bar_time timestamp_ntz, probability double, prediction int"
         self.signals = KeyedTable(spark, f"{folder}/signals", schema, ["model_id", "symbol"])
 
+    def start(self, *feeds: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        if self.signals.last_commit() is None:
+            tails = last_rows(self.history, BAR_SERIES, self._tail_length)
+            self._commit(0, self._versioned(tails, "false", "bar_id"))
+        return super().start(*feeds, **trigger)
+
     def result(self) -> DataFrame:
         return self.signals.read()
 
-    def _writer(self, updates: DataFrame) -> DataStreamWriter:
-        # The history is commit 0, so each batch commits under its number plus one.
-        if self.signals.last_commit() is None:
-            tails = last_rows(self.history, BAR_SERIES, self._tail_length)
-            self._absorb(self._versioned(tails, "false", "bar_id"), 0)
-        feed = self._versioned(updates, "true", "update_id")
-        return feed.writeStream.foreachBatch(lambda bars, batch: self._absorb(bars, batch + 1))
+    def _messages(self, updates: DataFrame) -> DataFrame:
+        return self._versioned(updates, "true", "update_id")
+
+    def _absorb(self, updates: DataFrame, batch: int) -> None:
+        # Commit 0 holds the history.
+        self._commit(batch + 1, updates)
 
-    def _absorb(self, bars: DataFrame, number: int) -> None:
+    def _commit(self, number: int, bars: DataFrame) -> None:
         inputs = latest_inputs(self._recent.absorb(number, bars), self.recipe, _TAIL_SERIES)
         signals = predict_saved(inputs, self.saved_models, self.recipe.inputs)
         self.signals.write_changes(number, derive(signals, {DELETED: "NOT is_scorable"}))

@@ -80,7 +80,7 @@ class GradientDescent:
                 return
             self.state, epoch = run_epoch(self.state, self.settings, loss, gradient, self.n_rows)
             self.history.append(epoch)
-            if not np.isfinite([epoch.cost, *self.state.point]).all():
+            if np.isnan(epoch.cost) or not np.isfinite(self.state.point).all():
                 raise FloatingPointError(f"training diverged in epoch {epoch.number}")
 
     def _stops_at(self, state: DescentState) -> bool:

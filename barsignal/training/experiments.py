@@ -5,7 +5,8 @@ return no rows.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from functools import reduce
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from barsignal.operators.examples import FEATURES, numbered
 from barsignal.operators.scaling import scale_columns
 from barsignal.operators.scoring import predict_own
 from barsignal.operators.splits import IS_TRAIN
-from barsignal.sources.folders import materialize
-from barsignal.sources.small_tables import doubles, small_table
+from barsignal.small_tables import doubles, small_table
 from barsignal.training.descent import GradientDescent
 from barsignal.training.epochs import DescentSettings
 from barsignal.training.likelihood import MaxLikelihood
@@ -92,12 +92,12 @@ def compare_feature_sets(rows: DataFrame, feature_sets: Mapping[str, Sequence[st
     """The ``holdout_scores`` of the best model, without bias or penalty, on each set of raw features.
 
     Each row is scaled across the features of the set; if they are all equal, they count as zeros.
-    Unlike the other experiments this one stores what it needs itself.
     """
-    inputs = {name: numbered(f"set{i}_x", len(names)) for i, (name, names) in enumerate(feature_sets.items())}
-    for name, names in feature_sets.items():
-        rows = scale_columns(rows, names, inputs[name])
-    filled = {column: f"coalesce({column}, 0D)" for names in inputs.values() for column in names}
-    rows = materialize(project(rows, "split_name", "buy_label", **filled), "feature-sets")
-    fits = {name: MaxLikelihood(Objective(names)) for name, names in inputs.items()}
-    return train_and_test(rows, fits, "feature_set")
+    fits = {name: MaxLikelihood(Objective(tuple(names), row_scaled=True)) for name, names in feature_sets.items()}
+    train(rows.where(IS_TRAIN), fits.values())
+
+    def scores(name: str, names: Sequence[str]) -> DataFrame:
+        scaled = scale_columns(rows, names, into=names).fillna(0.0, list(names))
+        return compare_models(scaled, {name: fits[name].model}, "feature_set")
+
+    return reduce(DataFrame.unionByName, starmap(scores, feature_sets.items())).where("n_train > 0")

@@ -44,12 +44,15 @@ class Objective:
         pos_weight: The factor on the loss of a row whose ``buy_label`` is 1.
         neg_weight: The factor on that of any other row. Means divide by rows, not by total weight.
         parts: If given, only rows whose ``PART`` lies in this range count.
+        row_scaled: Whether each row is first standardised across these features, with zeros where that
+            fails. Objectives with different features can then share the same few stored columns.
     """
 
     features: tuple[str, ...] = FEATURES
     pos_weight: float = 1.0
     neg_weight: float = 1.0
     parts: range | None = None
+    row_scaled: bool = False
 
 
 @dataclass(frozen=True)
@@ -109,13 +112,18 @@ def train(examples: DataFrame, trainers: Iterable[Trainer]) -> int:
     return n_passes
 
 
-def signed_design(rows: pa.RecordBatch | pa.Table, features: Sequence[str]) -> np.ndarray:
+def signed_design(rows: pa.RecordBatch | pa.Table, objective: Objective) -> np.ndarray:
     """One column per row: its features and a 1 for the bias, all negated if it is labelled 1.
 
     With that sign, every row's loss at a point is ``ln(1 + exp(point @ column))``.
     """
+    features = np.array([np.asarray(rows[name]) for name in objective.features])
+    if objective.row_scaled:
+        with np.errstate(all="ignore"):
+            units = (features - features.min(axis=0)) / np.ptp(features, axis=0)
+            features = np.nan_to_num((units - units.mean(axis=0)) / units.std(axis=0))
     signs = np.where(np.asarray(rows["buy_label"]) == 1, -1.0, 1.0)
-    return np.array([*(np.asarray(rows[name]) * signs for name in features), signs])
+    return np.vstack([features * signs, signs])
 
 
 def loss_and_slopes(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +184,7 @@ def _task_sums(requests: Sequence[_Request], batches: Iterator[pa.RecordBatch])
                 rows = batch[first:end]
             if len(rows):
                 total[0] += len(rows)
-                total[1:] += _weighted_sums(signed_design(rows, objective.features), objective, points)
+                total[1:] += _weighted_sums(signed_design(rows, objective), objective, points)
     flat = np.concatenate(totals)
     slots = np.flatnonzero(flat)
     yield pa.record_batch({"slot": slots.astype(np.int32), "total": flat[slots]})

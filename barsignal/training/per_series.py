@@ -13,11 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from barsignal.folders import new_folder, store
 from barsignal.functions.sql import column_list, derive, project, summarize
 from barsignal.operators.examples import FEATURES, numbered
 from barsignal.operators.lookups import Lookup
-from barsignal.sources.folders import new_folder, store
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from barsignal.training.descent import GradientDescent
 from barsignal.training.epochs import DescentSettings, DescentState, run_epoch
 from barsignal.training.passes import (
@@ -61,7 +61,7 @@ def fit_per_series(
     def fit_in_tasks(short: DataFrame) -> DataFrame:
         n_groups = max(cores, n_rows // _ROWS_PER_GROUP)
         groups = derive(short, {"_group": f"pmod(xxhash64({column_list(keys)}), {n_groups})"}).groupBy("_group")
-        return groups.applyInArrow(_group_fitter(list(keys), settings, features, coefficients), schema)
+        return groups.applyInArrow(_group_fitter(list(keys), settings, Objective(features), coefficients), schema)
 
     if longest <= task_rows:
         return fit_in_tasks(rows)
@@ -93,12 +93,12 @@ def _fit_in_passes(
     return spark.read.schema(schema).parquet(f"{folder}/models")
 
 
-def _group_fitter(keys: list[str], settings: DescentSettings, features: Sequence[str], coefficients: Sequence[str]):
+def _group_fitter(keys: list[str], settings: DescentSettings, objective: Objective, coefficients: Sequence[str]):
     def fit_group(rows: pa.Table) -> pa.Table:
         places = rows.select(keys).append_column("_place", pa.array(np.arange(len(rows))))
         series = places.group_by(keys, use_threads=False).aggregate([("_place", "list")])
         sizes = np.asarray(pc.list_value_length(series["_place_list"]))
-        design = signed_design(rows, features)[:, np.asarray(pc.list_flatten(series["_place_list"]))]
+        design = signed_design(rows, objective)[:, np.asarray(pc.list_flatten(series["_place_list"]))]
         points = _descend_side_by_side(design, sizes, settings)
         return pa.table({key: series[key] for key in keys} | dict(zip(coefficients, points)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.operators import logs
 from barsignal.operators.examples import numbered
-from barsignal.sources.small_tables import doubles, small_table
+from barsignal.small_tables import doubles, small_table
 from barsignal.training.descent import GradientDescent
 
 

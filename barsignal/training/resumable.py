@@ -5,8 +5,8 @@ from dataclasses import astuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.small_tables import small_table
 from barsignal.sources.keyed_table import KeyedTable
-from barsignal.sources.small_tables import small_table
 from barsignal.training.descent import GradientDescent, initial_state
 from barsignal.training.epochs import DescentSettings, DescentState
 from barsignal.training.passes import Objective, train

@@ -8,8 +8,8 @@ import pytest
 from barsignal.jobs.downloads import as_price_bars, load_csv_folder
 from barsignal.operators.bars import current_bars
 from barsignal.operators.csv_lines import CsvColumn, classify_lines
+from barsignal.small_tables import small_table
 from barsignal.sources import text_files
-from barsignal.sources.small_tables import small_table
 from barsignal.sources.text_files import read_csv_lines
 from tests.awkward_tables import FLAWED_CSV_LINES, HEADER
 from tests.support import INF, NAN, assert_rows

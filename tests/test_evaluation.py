@@ -19,7 +19,7 @@ from barsignal.operators.evaluation import (
 )
 from barsignal.operators.series import along_series
 from barsignal.plans import evaluation, evaluation_sql
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS, read_table
 from tests.support import NAN, assert_matches_sql, assert_rows, day
 

@@ -21,7 +21,7 @@ from barsignal.operators.features import STANDARD, FeatureRecipe, annotated_bars
 from barsignal.operators.scaling import scale_array, scale_columns
 from barsignal.operators.splits import chronological_split, split_counts
 from barsignal.plans import datasets_sql
-from barsignal.sources.small_tables import doubles, small_table
+from barsignal.small_tables import doubles, small_table
 from barsignal.sources.tables import read_table
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, column_of, is_close
 

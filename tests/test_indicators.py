@@ -8,7 +8,7 @@ from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.indicators import indicator_bank, ma_ratio, rolling_mean, rsi
 from barsignal.operators.series import along_series
 from barsignal.operators.windows import direction_label, first_difference, forward_return, gain_loss, pct_change
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from tests.brute_force import rolling_means, strength_indexes
 from tests.support import assert_rows, column_of, day, is_close
 

@@ -5,7 +5,7 @@ import numpy as np
 from barsignal.jobs.curves import curves_from_logs
 from barsignal.jobs.models import record_run
 from barsignal.operators.logs import epoch_records, log_lines, logged_metrics, run_summaries
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from barsignal.sources.text_files import read_logs
 from barsignal.training.descent import fit_descent
 from barsignal.training.epochs import DescentSettings

@@ -15,7 +15,7 @@ from barsignal.operators.scoring import (
     predict_saved,
 )
 from barsignal.plans import scoring_sql
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, assert_rows
 

@@ -12,7 +12,7 @@ from barsignal.operators.blocks import BLOCK, OWNED, SeriesSpec, into_blocks
 from barsignal.operators.indicators import rolling_mean
 from barsignal.operators.series import after_changes, along_series, at_series_end, last_rows, row_index, warmup_trim
 from barsignal.operators.windows import lag_value, lead_value
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from tests.support import assert_rows, rows_of
 
 SCHEMA = "name string, t bigint, id bigint, v double"

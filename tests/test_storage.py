@@ -2,15 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from barsignal.folders import materialize, scratch_scope, shared_folder, store
 from barsignal.jobs.history import STORED_SERIES, FeatureStore, PriceHistory
 from barsignal.plans import bars_sql, datasets_sql
-from barsignal.sources.folders import shared_folder, store
+from barsignal.small_tables import small_table
 from barsignal.sources.keyed_table import DELETED, KeyedTable
-from barsignal.sources.small_tables import small_table
 from barsignal.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows
 
@@ -46,6 +47,16 @@ def test_storing_never_overwrites(spark, tmp_path):
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_a_scratch_scope_removes_only_its_own_scratch_tables(spark, tmp_path):
+    earlier = materialize(spark.range(3), "earlier")
+    with scratch_scope():
+        scratch = materialize(earlier, "scratch")
+        kept = store(scratch, f"{tmp_path}/kept")
+    later = materialize(kept, "later")
+    assert not any(Path(urlsplit(file).path).exists() for file in scratch.inputFiles())
+    assert earlier.count() == kept.count() == later.count() == 3
+
+
 @pytest.mark.parametrize("max_change_sets", [1, 2, 32])
 def test_every_commit_reads_back_with_its_inserts_updates_and_deletes(spark, tmp_path, max_change_sets):
     table = KeyedTable(spark, f"{tmp_path}/t", SCHEMA, ["k"], max_change_sets=max_change_sets)

@@ -11,7 +11,7 @@ from barsignal.jobs import models as model_jobs
 from barsignal.operators import lookups
 from barsignal.operators.examples import numbered
 from barsignal.operators.scoring import predict, predict_saved
-from barsignal.sources.small_tables import small_table
+from barsignal.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS
 from barsignal.training import descent, passes, per_series
 from barsignal.training.descent import GradientDescent, balanced_objective, fit_descent
