@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignal.functions.sql import all_present, column_list, columns, derive, project, summarize
+from barsignal.operators.hot_keys import HOT_KEY_ROWS, HotKeys, find_hot_keys
 from barsignal.operators.versions import newest_versions
 from barsignal.small_tables import small_table, values_of
 
-#: Bounds the number of cut series and, roughly, of cuts: all that is collected or broadcast here.
-#: On larger inputs the blocks grow instead.
+#: About the most cuts that are collected and broadcast. On larger inputs the blocks grow instead.
 MAX_BLOCKS = 1 << 17
 
 BLOCK = "_block"
@@ -47,7 +47,7 @@ class SeriesSpec:
     keys: tuple[str, ...] = ("symbol",)
     order: tuple[str, ...] = ("bar_time",)
     version: str | None = None
-    block_rows: int | None = 50_000
+    block_rows: int | None = HOT_KEY_ROWS
 
     @property
     def row_key(self) -> tuple[str, ...]:
@@ -85,35 +85,27 @@ def into_blocks(df: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0
     """
     df = df.where(all_present(spec.order))
     rows = derive(df, {BLOCK: "int(NULL)", OWNED: "true"})
-    keys = list(spec.keys)
+    partition = list(spec.keys)
 
-    long_series = None if spec.block_rows is None else _long_series(df, spec)
+    long_series = find_long_series(df, spec)
     if long_series:
-        names = F.broadcast(small_table(df.sparkSession, long_series, project(df, *keys).schema))
-        long_rows = project(df.join(names, keys, "semi"), *df.columns)
-        cuts = _choose_cuts(long_rows, spec, sum(long_series.values()), before, after)
+        long_rows = long_series.only(df)
+        cuts = _choose_cuts(long_rows, spec, long_series.n_rows, before, after)
         if spec.version:
             # Only a long series can hide a huge group of versions, which no cut could divide.
             long_rows = newest_versions(long_rows, spec.row_key, spec.version)
-        rows = rows.join(names, keys, "anti").unionByName(_assign_blocks(long_rows, spec, cuts))
-        rows = project(rows, *df.columns, BLOCK, OWNED)
+        rows = long_series.without(rows).unionByName(_assign_blocks(long_rows, spec, cuts))
+        partition.append(BLOCK)
 
-    partition = [*keys, BLOCK] if long_series else keys
     window = f"PARTITION BY {column_list(partition)} ORDER BY {column_list(spec.order)}"
     if spec.version:
         rows = _drop_superseded(rows, spec, window)
-    return Blocks(rows, window, bool(long_series))
-
-
-def _long_series(df: DataFrame, spec: SeriesSpec) -> dict[tuple, int]:
-    """The row counts of the series to cut, by key; at most ``MAX_BLOCKS`` of them."""
-    sizes = summarize(df, spec.keys, {"_rows": "count(*)"})
-    threshold = spec.block_rows
-    while True:
-        found = values_of(sizes.where(f"_rows > {threshold}").limit(MAX_BLOCKS + 1))
-        if len(found) <= MAX_BLOCKS:
-            return {series[:-1]: series[-1] for series in found}
-        threshold *= 8
+    return Blocks(rows, window, long_series is not None)
+
+
+def find_long_series(df: DataFrame, spec: SeriesSpec) -> HotKeys | None:
+    """The series that are longer than a block, if any."""
+    return None if spec.block_rows is None else find_hot_keys(df, spec.keys, spec.block_rows)
 
 
 def _choose_cuts(rows: DataFrame, spec: SeriesSpec, n_rows: int, before: int, after: int) -> list[tuple]:

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignal.folders import materialize
-from barsignal.functions.sql import column_list, derive, project
+from barsignal.functions.sql import project
+from barsignal.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
 
 #: The most rows of a lookup table that are broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
-_SALTS = 32
-
 
 class Lookup:
     """A narrow table with one row per key, computed once and then joined to large inputs.
 
     A table of up to ``MAX_BROADCAST_ROWS`` is broadcast, so the large side isn't shuffled at all.
-    A larger one is stored and joined by key and salt, which spreads a hot key over many tasks.
+    Of a larger one, only the rows for the input's hot keys are broadcast; other keys are shuffled.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -41,6 +40,8 @@ class Lookup:
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        rows = derive(rows, {"_salt": f"pmod(hash({column_list(rows.columns)}), {_SALTS})"})
-        table = derive(self.table, {"_salt": f"explode(sequence(0, {_SALTS - 1}))"})
-        return rows.join(table.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        hot = find_hot_keys(rows, self.keys, HOT_KEY_ROWS)
+        if not hot:
+            return rows.join(self.table, self.keys, how)
+        in_place = hot.only(rows).join(F.broadcast(hot.only(self.table)), self.keys, how)
+        return hot.without(rows).join(self.table, self.keys, how).unionByName(in_place)

@@ -15,7 +15,7 @@ DEFAULT_THRESHOLD = 0.5
 #: The most saved models that travel inside a query plan. More are joined through a shuffle.
 MAX_INLINE_MODELS = 256
 
-_MODEL_SHARDS = 1024
+_SHARDS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -158,6 +158,7 @@ def _once_per_model(rows: DataFrame, models: DataFrame) -> DataFrame:
         structs = ", ".join(f"struct({', '.join(map(literal, model))})" for model in few)
         return rows.selectExpr("*", f"inline(array({structs})) AS ({column_list(models.columns)})")
 
-    rows = derive(rows, {"_shard": f"pmod(hash({column_list(rows.columns)}), {_MODEL_SHARDS})"})
-    copies = derive(models, {"_shard": f"explode(sequence(0, {_MODEL_SHARDS - 1}))"})
+    n_shards = _SHARDS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = derive(rows, {"_shard": f"pmod(hash({column_list(rows.columns)}), {n_shards})"})
+    copies = derive(models, {"_shard": f"explode(sequence(0, {n_shards - 1}))"})
     return rows.join(copies.hint("merge"), "_shard").drop("_shard")

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from barsignal.folders import materialize
 from barsignal.functions.sql import all_present, column_list, derive, project, quoted, summarize
-from barsignal.operators.blocks import BLOCK, OWNED, Blocks, SeriesSpec, into_blocks
+from barsignal.operators.blocks import BLOCK, OWNED, Blocks, SeriesSpec, find_long_series, into_blocks
 from barsignal.operators.lookups import Lookup
 from barsignal.operators.versions import newest_versions
 
 _ONLY_SERIES = "_series"
 
+# Up to this limit (spark.sql.optimizer.windowGroupLimitThreshold), Spark ranks before the shuffle too.
+_MAX_RANK_LIMIT = 1000
+
 
 @dataclass(frozen=True)
 class Step:
@@ -69,7 +72,7 @@ def row_index(df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true")
     )
     names = [name for name in rows.columns if name not in (BLOCK, OWNED, _ONLY_SERIES)]
     if blocks.has_long_series:
-        # One row per block of a long series, so bounded by a small multiple of MAX_BLOCKS.
+        # One row per block of a long series, so bounded through MAX_BLOCKS and MAX_HOT_KEYS.
         offsets = F.broadcast(_block_offsets(kept, spec))
         rows = derive(
             rows.join(offsets, [*spec.keys, BLOCK], "left"),
@@ -87,18 +90,21 @@ def warmup_trim(df: DataFrame, spec: SeriesSpec, rows: int = 200) -> DataFrame:
 
 
 def last_rows(df: DataFrame, spec: SeriesSpec, n: int) -> DataFrame:
-    """The last ``n`` rows of each series.
-
-    Spark applies a rank limit of up to 1000 (``spark.sql.optimizer.windowGroupLimitThreshold``)
-    before the shuffle too, so a long series is never gathered in one task.
-    """
-    df = df.where(all_present(spec.order))
-    if spec.version:
-        df = newest_versions(df, spec.row_key, spec.version)
-    partition = f"PARTITION BY {column_list(spec.keys)}" if spec.keys else ""
+    """The last ``n`` rows of each series. A long series is cut down to them before it is gathered."""
+    if n > _MAX_RANK_LIMIT:
+        return row_index(df, spec).where(f"row_no > series_rows - {n}").drop("row_no", "series_rows")
+
+    rows, spec = _keyed(df.where(all_present(spec.order)), spec)
+    if spec.version and (long_series := find_long_series(rows, spec)):
+        # All versions of a row share a rank, so the limit below wouldn't hold back a flood of them.
+        combined = newest_versions(long_series.only(rows), spec.row_key, spec.version)
+        rows = long_series.without(rows).unionByName(combined)
     backwards = ", ".join(f"{quoted(name)} DESC" for name in spec.order)
-    ranked = derive(df, {"_from_end": f"row_number() OVER ({partition} ORDER BY {backwards})"})
-    return ranked.where(f"_from_end <= {n}").drop("_from_end")
+    from_end = f"dense_rank() OVER (PARTITION BY {column_list(spec.keys)} ORDER BY {backwards})"
+    rows = derive(rows, {"_from_end": from_end}).where(f"_from_end <= {n}")
+    if spec.version:
+        rows = newest_versions(rows, spec.row_key, spec.version)
+    return project(rows, *df.columns)
 
 
 def at_series_end(df: DataFrame, spec: SeriesSpec, *steps: Step) -> DataFrame:

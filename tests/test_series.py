@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barsignal.operators import blocks, lookups
+from barsignal.operators import blocks, hot_keys, lookups
 from barsignal.operators.blocks import BLOCK, OWNED, SeriesSpec, into_blocks
 from barsignal.operators.indicators import rolling_mean
 from barsignal.operators.series import after_changes, along_series, at_series_end, last_rows, row_index, warmup_trim
@@ -121,6 +121,7 @@ def test_blocks_stay_near_their_size_however_rows_lie_in_time(spark):
 
 def test_blocks_grow_rather_than_exceed_the_bound_on_cuts(spark, mixed_rows, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BLOCKS", 2)
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 2)
     df = small_table(spark, mixed_rows, SCHEMA)
     assert into_blocks(df, SPEC).rows.where(f"{BLOCK} IS NOT NULL").select("name", BLOCK).distinct().count() <= 4
     assert_rows(along_series(df, SPEC, lag_value("v", 3), lead_value("v", 2)), shifted(mixed_rows, 3, 2))
@@ -132,9 +133,22 @@ def test_a_flood_of_versions_of_one_row_shrinks_to_that_row(spark):
     assert_rows(result, [("a", 0, 0, 0.0, None), ("a", 1, 1, 1.0, 0.0), ("a", 2, 49_999, 49_999.0, 1.0)])
 
 
-def test_last_rows_count_positions_not_versions(spark, mixed_rows):
-    tails = last_rows(small_table(spark, mixed_rows, SCHEMA), SPEC, 25)
-    assert_rows(tails, [row for series in current_series(mixed_rows) for row in series[-25:]])
+@pytest.mark.parametrize("n", [25, 1200])
+def test_last_rows_count_positions_not_versions(spark, mixed_rows, n):
+    rows = mixed_rows + [("long", i // 2, i, 1.0) for i in range(2500)]
+    tails = last_rows(small_table(spark, rows, SCHEMA), replace(SPEC, block_rows=600), n)
+    assert_rows(tails, [row for series in current_series(rows) for row in series[-n:]])
+
+
+@pytest.mark.parametrize(("max_broadcast_rows", "hot_key_rows"), [(100, 100), (1, 100), (1, 10_000)])
+def test_a_lookup_joins_alike_on_every_route(spark, mixed_rows, monkeypatch, max_broadcast_rows, hot_key_rows):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(lookups, "HOT_KEY_ROWS", hot_key_rows)
+    codes = {"even": 1, "short": 2, "absent": 3}
+    lookup = lookups.Lookup(small_table(spark, codes.items(), "name string, code int"), ["name"])
+    df = small_table(spark, mixed_rows, SCHEMA)
+    assert_rows(lookup.attach(df), [(*row, codes[row[0]]) for row in mixed_rows if row[0] in codes])
+    assert_rows(lookup.others(df), [row for row in mixed_rows if row[0] not in codes])
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
