@@ -6,20 +6,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignal.folders import store
+from barsignal.folders import children, store
 from barsignal.jobs.curves import curves_from_logs
 from barsignal.jobs.downloads import as_price_bars, load_csv_folder
 from barsignal.jobs.models import report_from_csv
 from barsignal.jobs.signals import current_signals
 from barsignal.operators.features import STANDARD, FeatureRecipe
+from barsignal.operators.scoring import DEFAULT_THRESHOLD
 from barsignal.plans import bars, datasets, evaluation, indicators, logs, scoring, streams, training
 from barsignal.training.epochs import DescentSettings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"barsignal {args.command}").config("spark.ui.enabled", "false").getOrCreate()
+    if args.out and children(spark, args.out):
+        parser.error(f"{args.out} already holds files; choose a new folder")
     args.run(spark, args).show(truncate=False)
 
 
@@ -35,7 +39,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = DescentSettings(args.epochs, args.rate, args.l2, args.init, bold_driver=not args.fixed_rate)
-    return report_from_csv(spark, args.csv_folder, args.out, _recipe(args), settings)
+    class_weights = (args.buy_weight, args.sell_weight)
+    return report_from_csv(spark, args.csv_folder, args.out, _recipe(args), settings, class_weights, args.threshold)
 
 
 def _signals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -53,7 +58,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _recipe(args: argparse.Namespace) -> FeatureRecipe:
-    return FeatureRecipe(features=tuple(args.features))
+    needs_volume = not set(args.features) <= set(STANDARD.all_features)
+    return FeatureRecipe(features=tuple(args.features), volume_indicators=needs_volume)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--features",
             nargs="+",
-            choices=STANDARD.all_features,
+            choices=FeatureRecipe(volume_indicators=True).all_features,
             default=STANDARD.model_features,
             metavar="FEATURE",
             help="the model's inputs, in order, from: %(choices)s",
@@ -81,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--l2", type=float, default=standard.l2, help="weight penalty (default: %(default)s)")
     train.add_argument("--init", type=float, default=standard.init, help="start value (default: %(default)s)")
     train.add_argument("--fixed-rate", action="store_true", help="don't adapt the learning rate")
+    train.add_argument("--buy-weight", type=float, default=1.0, help="factor on the loss of a buy")
+    train.add_argument("--sell-weight", type=float, default=1.0, help="factor on the loss of a sell")
+    train.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="buy above this probability")
     train.set_defaults(run=_train)
 
     signals = with_downloads(commands.add_parser("signals", help="score each symbol's newest bar with saved models"))

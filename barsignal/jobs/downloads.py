@@ -9,7 +9,7 @@ from barsignal.operators.csv_lines import classify_lines, reject_report
 from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, read_csv_lines
 
 
-def sorted_lines(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame) -> DataFrame:
     """The lines as they are stored: with their ``kind``, typed if good and with their text if not."""
     return derive(classify_lines(lines), {"line_text": "if(kind = 'good', NULL, line_text)"})
 
@@ -17,18 +17,23 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
 def load_csv_folder(
     spark: SparkSession, csv_folder: str, out: str, symbol_pattern: str = SYMBOL_IN_FILE_NAME
 ) -> DataFrame:
-    """Parse a folder of downloads in one pass and return the stored bars, each with its ``line_id``.
+    """Parse a folder of downloads in one pass and return the stored bars, each with its file and line.
 
     ``out/kind=good`` holds the bars and ``out/kind=malformed`` the quarantine, with each line's file,
     number and text. Headers and blank lines have partitions of their own.
     """
-    stored = store(sorted_lines(read_csv_lines(spark, csv_folder, symbol_pattern)), out, partition_by=["kind"])
-    return project(stored.where("kind = 'good'"), "line_id", "symbol", "bar_date", *BAR_VALUES)
+    stored = store(checked_lines(read_csv_lines(spark, csv_folder, symbol_pattern)), out, partition_by=["kind"])
+    return project(stored.where("kind = 'good'"), "file_name", "line_no", "symbol", "bar_date", *BAR_VALUES)
 
 
 def as_price_bars(csv_bars: DataFrame) -> DataFrame:
-    """Loaded bars in the form of the price history: at midnight, with later lines as newer versions."""
-    return project(csv_bars, "symbol", *BAR_VALUES, bar_time="CAST(bar_date AS timestamp_ntz)", bar_id="line_id")
+    """Loaded bars in the form of the price history, each at midnight.
+
+    Where downloads overlap, the file whose name sorts last holds the newest version, and within a
+    file the last line does.
+    """
+    at_midnight = "CAST(bar_date AS timestamp_ntz)"
+    return project(csv_bars, "symbol", *BAR_VALUES, bar_time=at_midnight, bar_id="struct(file_name, line_no)")
 
 
 def validate_lines(lines: DataFrame, out: str) -> DataFrame:
@@ -36,5 +41,5 @@ def validate_lines(lines: DataFrame, out: str) -> DataFrame:
 
     The quarantine is ``out/kind=malformed``, with each line's file, number and text.
     """
-    verdicts = project(sorted_lines(lines), "file_name", "line_no", "line_text", "kind")
+    verdicts = project(checked_lines(lines), "file_name", "line_no", "line_text", "kind")
     return reject_report(store(verdicts, out, partition_by=["kind"]))

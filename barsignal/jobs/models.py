@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import batched
 
 import numpy as np
@@ -12,18 +13,18 @@ from barsignal.functions.metrics import BUY_SCORES, OUTCOMES
 from barsignal.functions.sql import project
 from barsignal.jobs.downloads import as_price_bars, load_csv_folder
 from barsignal.operators.bars import BAR_KEY
-from barsignal.operators.evaluation import holdout_scores
+from barsignal.operators.evaluation import compare_models, holdout_scores
 from barsignal.operators.examples import FEATURES, assemble_features, numbered
 from barsignal.operators.features import STANDARD, FeatureRecipe, train_test_rows
 from barsignal.operators.lookups import Lookup
-from barsignal.operators.scoring import LogisticModel, predict_own, usable_models
+from barsignal.operators.scoring import DEFAULT_THRESHOLD, LogisticModel, predict_own, usable_models
 from barsignal.operators.splits import IS_TRAIN
 from barsignal.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS
 from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, write_log
 from barsignal.training.descent import GradientDescent
 from barsignal.training.epochs import DescentSettings, DescentState
-from barsignal.training.experiments import standard_trainers, train_and_test
+from barsignal.training.experiments import fit_all, standard_trainers
 from barsignal.training.passes import MAX_TRAINERS_PER_PASS, Objective, train
 from barsignal.training.per_series import fit_per_series
 from barsignal.training.records import history_table, training_log
@@ -49,6 +50,8 @@ def report_from_csv(
     out: str,
     recipe: FeatureRecipe = STANDARD,
     settings: DescentSettings = DescentSettings(),
+    class_weights: tuple[float, float] = (1.0, 1.0),
+    threshold: float = DEFAULT_THRESHOLD,
     symbol_pattern: str = SYMBOL_IN_FILE_NAME,
 ) -> DataFrame:
     """From a folder of CSV downloads to both standard models and their test scores, which it returns.
@@ -56,11 +59,12 @@ def report_from_csv(
     Writes ``lines`` (bars and quarantine), ``models``, ``history``, ``logs`` and ``report`` in ``out``.
     """
     rows = model_rows(as_price_bars(load_csv_folder(spark, csv_folder, f"{out}/lines", symbol_pattern)), recipe)
-    trainers = standard_trainers(settings, recipe.inputs)
-    report = store(project(train_and_test(rows, trainers), *REPORT_COLUMNS), f"{out}/report")
+    trainers = standard_trainers(settings, recipe.inputs, class_weights)
+    models = {name: replace(model, threshold=threshold) for name, model in fit_all(rows, trainers).items()}
+    report = store(project(compare_models(rows, models), *REPORT_COLUMNS), f"{out}/report")
 
     scores = {name: values for name, *values in project(report, "model_name", *BUY_SCORES).collect()}
-    save_models(spark, {name: trainers[name].model for name in sorted(scores)}, f"{out}/models")
+    save_models(spark, models if scores else {}, f"{out}/models")
     logged = {"descent": scores["bold_driver"], "max_likelihood": scores["max_likelihood"]} if scores else None
     record_run(spark, trainers["bold_driver"], out, logged)
     return report

@@ -153,5 +153,5 @@ def holdout_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def compare_models(
     rows: DataFrame, models: Mapping[str | int, LogisticModel], name: str = "model_name"
 ) -> DataFrame:
-    """``holdout_scores`` of several models on the same split rows, in one scan."""
-    return holdout_scores(predict_each(rows, models, name), [name])
+    """``holdout_scores`` of several models on the same split rows, in one scan; none without train rows."""
+    return holdout_scores(predict_each(rows, models, name), [name]).where("n_train > 0")

@@ -26,6 +26,7 @@ class FeatureRecipe:
         horizon: The span of the forward return behind the label.
         features: The model's inputs, from ``all_features``. By default the trailing return, the
             volume change and the three indicators of the longest period.
+        volume_indicators: Whether ratios and strength indexes of the volume itself are features too.
         train_share: The share of each symbol's rows that is used for training.
     """
 
@@ -33,6 +34,7 @@ class FeatureRecipe:
     lookback: int = 5
     horizon: int = 5
     features: tuple[str, ...] | None = None
+    volume_indicators: bool = False
     train_share: float = 0.8
 
     def __post_init__(self):
@@ -58,7 +60,7 @@ class FeatureRecipe:
     @property
     def indicators(self) -> tuple[str, ...]:
         """The indicators of all periods."""
-        return tuple(name for period in self.periods for name in indicators_of(period))
+        return tuple(name for n in self.periods for name in (*indicators_of(n), *self._volume_indicators_of(n)))
 
     @property
     def all_features(self) -> tuple[str, ...]:
@@ -77,7 +79,8 @@ class FeatureRecipe:
 
     def feature_steps(self) -> list[Step]:
         """Steps that add all features and ``past_warmup``. They look only backwards."""
-        indicators = indicator_bank(["adj_close", "volume_pct1"], ["adj_close"], self.periods)
+        volume = ["volume"] if self.volume_indicators else []
+        indicators = indicator_bank(["adj_close", "volume_pct1", *volume], ["adj_close", *volume], self.periods)
         return [
             independent(pct_change("adj_close", self.lookback), pct_change("volume", 1)),
             independent(past_warmup(self.warmup), indicators),
@@ -100,10 +103,13 @@ class FeatureRecipe:
         It is stated so that Spark needn't compute those: a ratio exists whenever its divisor isn't
         zero, and a strength index of the shortest period implies one of every longer period.
         """
-        shortest_index = rsi_name("adj_close", min(self.periods))
-        needed = ("past_adj_close", *self.primary_features, self.forward_return, shortest_index)
+        shortest = (rsi_name("adj_close", min(self.periods)), *self._volume_indicators_of(min(self.periods)))
+        needed = ("past_adj_close", *self.primary_features, self.forward_return, *shortest)
         return f"past_warmup AND is_complete AND {all_present(needed)} AND adj_close <> 0 AND volume_pct1 <> 0"
 
+    def _volume_indicators_of(self, period: int) -> tuple[str, ...]:
+        return (ma_name("volume", period), rsi_name("volume", period)) if self.volume_indicators else ()
+
 
 def indicators_of(period: int) -> tuple[str, str, str]:
     """The three indicators of one period, in the order in which a model takes them."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from barsignal.folders import children, is_complete, store
-from barsignal.functions.sql import derive, project, quoted
+from barsignal.functions.sql import derive, literal, project, quoted, summarize
 from barsignal.operators.versions import newest_versions
 from barsignal.small_tables import small_table
 
@@ -24,6 +24,7 @@ from barsignal.small_tables import small_table
 DELETED = "is_deleted"
 
 _COMMIT_NAME = re.compile(r"(\d{12})-(changes|snapshot)-[0-9a-f]+")
+_MAX_SPANS = 64
 
 
 class _Commit(NamedTuple):
@@ -43,6 +44,8 @@ class KeyedTable:
         version: If given, the row with the highest value here wins, whenever it was committed.
             Otherwise the latest commit wins. Only tables without a version support deletes.
         max_change_sets: After this many commits of changes a snapshot is written, to keep reads fast.
+        cluster_by: Key columns by which those snapshots are sorted, so that a filter on the first of
+            them skips most files.
     """
 
     def __init__(
@@ -53,6 +56,7 @@ class KeyedTable:
         keys: Sequence[str],
         version: str | None = None,
         max_change_sets: int = 32,
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -60,6 +64,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.version = version
         self.max_change_sets = max_change_sets
+        self.cluster_by = list(cluster_by)
 
     def last_commit(self, as_of: int | None = None) -> int | None:
         """The number of the latest complete commit (up to ``as_of``), or ``None`` without one."""
@@ -83,7 +88,7 @@ class KeyedTable:
             return
         self._write(number, "changes", rows)
         if len(earlier) >= self.max_change_sets:
-            self._write(number, "snapshot", self.read())
+            self._write(number, "snapshot", self._clustered(self.read()))
 
     def read(self, as_of: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or just after commit ``as_of``.
@@ -133,6 +138,11 @@ class KeyedTable:
         last = self.last_commit()
         return last is None or number > last
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self.cluster_by:
+            return rows
+        return rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+
     def _write(self, number: int, kind: str, rows: DataFrame) -> None:
         store(rows, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
 
@@ -155,3 +165,17 @@ class KeyedTable:
                 if commit.is_snapshot:
                     break
         return live[::-1]
+
+
+def within_spans(rows: DataFrame, column: str, span: str) -> str:
+    """A filter that all the rows' values of a column pass, and that Parquet can use to skip files.
+
+    It allows one range of values per value of the expression ``span``, or everything if there are too many.
+    """
+    value, data_type = quoted(column), rows.schema[column].dataType.simpleString()
+    ends = {"low": f"string(min({value}))", "high": f"string(max({value}))"}
+    spans = summarize(derive(rows, {"_span": span}), ["_span"], ends).take(_MAX_SPANS + 1)
+    if len(spans) > _MAX_SPANS:
+        return "true"
+    ranges = [f"{value} BETWEEN {literal(s.low)}::{data_type} AND {literal(s.high)}::{data_type}" for s in spans]
+    return " OR ".join(ranges) or "false"

@@ -1,4 +1,4 @@
-"""Folders of text files: CSV downloads and training logs."""
+"""Folders of text files, read at once or watched as streams: CSV downloads and training logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,51 +17,76 @@ RUN_ID_IN_PATH = r"/run_(-?[0-9]+)(?:\.|/part-)[^/]*$"
 #: CSV files up to this size are read in one piece; larger ones are split between tasks.
 WHOLE_FILE_BYTES = 16 << 20
 
+_CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
+
 
 def read_csv_lines(spark: SparkSession, folder: str, symbol_pattern: str = SYMBOL_IN_FILE_NAME) -> DataFrame:
-    """Every line of every CSV file in a folder, with ``file_name``, ``symbol`` and ``line_no``.
+    """Every line of every CSV file in a folder: ``file_name``, ``symbol``, ``line_no`` and ``line_text``.
 
     The symbol is the first group of ``symbol_pattern`` in the file's name, where characters that
-    file names can't hold may be percent-encoded. ``line_id`` orders lines by file name and then by
-    number, so that where downloads overlap, the one whose name sorts last wins.
+    file names can't hold may be percent-encoded. Only a line feed ends a line.
     """
     is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
-    # Only a line feed ends a line; a carriage return before it stays, as white space.
-    each_line = all_matches("value", r"(?!\z)(?:\A\x{FEFF})?+([^\n]*+)\n?")
-    small = (
-        spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv*")
-        .where(is_small)
-        .selectExpr("_metadata.file_name", f"posexplode({each_line}) AS (place, line_text)")
-    )
-    large = (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv*")
-        .where(f"NOT ({is_small})")
-        .selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            "monotonically_increasing_id() AS place",
-            "value AS line_text",
-        )
-    )
-    large = row_index(large, SeriesSpec(keys=("file_name",), order=("file_block_start", "place")))
-    lines = project(small, "file_name", "line_text", line_no="place + 1").unionByName(
-        project(large, "file_name", "line_text", line_no="int(row_no)")
-    )
-    # Spark reports file names as they would stand in a URL.
-    lines = derive(lines, {"file_name": _percent_decoded("file_name")})
-    symbol = _percent_decoded(f"regexp_extract(file_name, {literal(symbol_pattern)}, 1)")
-    lines = derive(lines, {"line_id": "struct(file_name, line_no)", "symbol": symbol})
-    return project(lines, "line_id", "file_name", "symbol", "line_no", "line_text")
+    small = spark.read.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES).where(is_small)
+    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(f"NOT ({is_small})")
+    return _lines_of_whole_files(small, symbol_pattern).unionByName(_lines_of_split_files(large, symbol_pattern))
+
+
+def stream_csv_lines(spark: SparkSession, folder: str, symbol_pattern: str = SYMBOL_IN_FILE_NAME) -> DataFrame:
+    """``read_csv_lines`` of each file once it has been moved into the folder. Files are read in one piece."""
+    files = spark.readStream.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES)
+    return _lines_of_whole_files(files, symbol_pattern)
 
 
 def read_logs(spark: SparkSession, folder: str, run_id_pattern: str = RUN_ID_IN_PATH) -> DataFrame:
-    """One row per text file in or below a folder, with its ``run_id`` and whole ``log_text``.
+    """One row per text file in or below a folder: ``run_id``, ``file_name``, ``saved_at`` and ``log_text``.
 
     The id is the first group of ``run_id_pattern`` in the file's path, or else a hash of that path.
     """
+    return _as_logs(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), run_id_pattern)
+
+
+def stream_logs(spark: SparkSession, folder: str, run_id_pattern: str = RUN_ID_IN_PATH) -> DataFrame:
+    """``read_logs`` of each file once it has been moved into the folder."""
+    return _as_logs(spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True), run_id_pattern)
+
+
+def write_log(spark: SparkSession, folder: str, run_id: int, text: str) -> None:
+    """Add one run's log to a folder, where ``read_logs`` finds it under ``run_id``."""
+    small_table(spark, [(text,)], "value string").write.text(f"{folder}/run_{run_id}")
+
+
+def _lines_of_whole_files(files: DataFrame, symbol_pattern: str) -> DataFrame:
+    named = _with_symbol(project(files, "value", file_name="_metadata.file_name"), symbol_pattern)
+    # Like Spark's line reader, this drops a byte-order mark at the very start.
+    each_line = all_matches("value", r"(?!\z)(?:\A\x{FEFF})?+([^\n]*+)\n?")
+    lines = named.selectExpr("file_name", "symbol", f"posexplode({each_line}) AS (place, value)")
+    return project(lines, "file_name", "symbol", line_no="place + 1", line_text="value")
+
+
+def _lines_of_split_files(lines: DataFrame, symbol_pattern: str) -> DataFrame:
+    placed = project(
+        lines,
+        "value",
+        file_name="_metadata.file_name",
+        split_start="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
+    )
+    numbered = row_index(placed, SeriesSpec(keys=("file_name",), order=("split_start", "place")))
+    named = _with_symbol(numbered, symbol_pattern)
+    return project(named, "file_name", "symbol", line_no="int(row_no)", line_text="value")
+
+
+def _with_symbol(rows: DataFrame, symbol_pattern: str) -> DataFrame:
+    # Spark reports file names as they would stand in a URL.
+    rows = derive(rows, {"file_name": _percent_decoded("file_name")})
+    return derive(rows, {"symbol": _percent_decoded(f"regexp_extract(file_name, {literal(symbol_pattern)}, 1)")})
+
+
+def _as_logs(files: DataFrame, run_id_pattern: str) -> DataFrame:
     named_id = f"try_cast({first_match('_metadata.file_path', run_id_pattern)} AS bigint)"
     return project(
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True),
+        files,
         run_id=f"coalesce({named_id}, xxhash64(_metadata.file_path))",
         file_name=_percent_decoded("_metadata.file_name"),
         saved_at="CAST(_metadata.file_modification_time AS timestamp_ntz)",
@@ -69,10 +94,5 @@ def read_logs(spark: SparkSession, folder: str, run_id_pattern: str = RUN_ID_IN_
     )
 
 
-def write_log(spark: SparkSession, folder: str, run_id: int, text: str) -> None:
-    """Add one run's log to a folder, where ``read_logs`` finds it under ``run_id``."""
-    small_table(spark, [(text,)], "value string").write.text(f"{folder}/run_{run_id}")
-
-
 def _percent_decoded(text: str) -> str:
     return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"

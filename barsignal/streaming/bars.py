@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barsignal.functions.sql import derive, project
-from barsignal.jobs.downloads import sorted_lines
+from barsignal.jobs.downloads import checked_lines
 from barsignal.jobs.history import STORED_SERIES
 from barsignal.operators.bars import BAR_KEY, current_bars, finite_prices
 from barsignal.operators.csv_lines import BAR_CSV
@@ -23,11 +23,11 @@ class CsvIngest(StreamJob):
 
     def result(self) -> DataFrame:
         cells = ", ".join(f"{column.name} {column.type}" for column in BAR_CSV)
-        schema = f"{SCHEMAS['bar_csv_lines']}, {cells}, kind string"
+        schema = f"file_name string, symbol string, line_no int, line_text string, {cells}, kind string"
         return self.spark.read.schema(schema).parquet(f"{self.folder}/lines")
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        writer = sorted_lines(lines).writeStream.format("parquet").partitionBy("kind")
+        writer = checked_lines(lines).writeStream.format("parquet").partitionBy("kind")
         return writer.option("path", f"{self.folder}/lines")
 
 

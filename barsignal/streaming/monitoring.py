@@ -9,7 +9,7 @@ from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.evaluation import CALL_KEY, align_predictions, current_calls, current_labels
 from barsignal.operators.logs import daily_run_totals
 from barsignal.small_tables import bigints, doubles
-from barsignal.sources.keyed_table import KeyedTable
+from barsignal.sources.keyed_table import KeyedTable, within_spans
 from barsignal.streaming.base import MergingJob
 
 _MONTH_KEY = ("model_name", "month_start")
@@ -29,8 +29,9 @@ class MonthlyScores(MergingJob):
         calls = f"model_name string, {bar}, signal_id bigint, prediction int"
         labels = f"{bar}, example_id bigint, buy_label int"
         scores = f"model_name string, month_start date, {bigints(*OUTCOMES)}, {doubles(*BUY_SCORES)}"
-        self.calls = KeyedTable(spark, f"{folder}/calls", calls, CALL_KEY, version="signal_id")
-        self.labels = KeyedTable(spark, f"{folder}/labels", labels, BAR_KEY, version="example_id")
+        by_time = ("bar_time", "symbol")
+        self.calls = KeyedTable(spark, f"{folder}/calls", calls, CALL_KEY, version="signal_id", cluster_by=by_time)
+        self.labels = KeyedTable(spark, f"{folder}/labels", labels, BAR_KEY, version="example_id", cluster_by=by_time)
         self.scores = KeyedTable(spark, f"{folder}/scores", scores, _MONTH_KEY)
 
     def result(self) -> DataFrame:
@@ -44,23 +45,28 @@ class MonthlyScores(MergingJob):
         self.calls.write_changes(batch, current_calls(messages.where("signal_id IS NOT NULL")))
         self.labels.write_changes(batch, current_labels(messages.where("example_id IS NOT NULL")))
         if batch == 0:
-            terms = self._contributions(batch, bars=None, sign=1)
+            terms = _counted(align_predictions(self.calls.read(), self.labels.read()), sign=1)
         else:
-            called, labelled = (project(table.written_by(batch), *BAR_KEY) for table in (self.calls, self.labels))
-            bars = called.unionByName(labelled)
-            terms = (
-                project(self.scores.read(as_of=batch - 1), *_MONTH_KEY, *OUTCOMES)
-                .unionByName(self._contributions(batch - 1, bars, sign=-1))
-                .unionByName(self._contributions(batch, bars, sign=1))
-            )
+            terms = project(self.scores.read(as_of=batch - 1), *_MONTH_KEY, *OUTCOMES).unionByName(self._changes(batch))
         totals = summarize(terms, _MONTH_KEY, {cell: f"sum({cell})" for cell in OUTCOMES})
         self.scores.write_snapshot(batch, derive(totals.where("tp + fp + fn + tn > 0"), BUY_SCORES))
 
-    def _contributions(self, as_of: int, bars: DataFrame | None, sign: int) -> DataFrame:
-        """What the pairs on the given bars (or on all) added to the counts just after a batch."""
-        pairs = align_predictions(self.calls.read(as_of, bars), self.labels.read(as_of, bars))
-        counts = {cell: f"if({test}, {sign}L, 0L)" for cell, test in outcome_tests().items()}
-        return project(pairs, "model_name", month_start=month_of("bar_time"), **counts)
+    def _changes(self, batch: int) -> DataFrame:
+        """The counts of the pairs on a batch's bars as they are now, less those just before the batch."""
+        called, labelled = (project(table.written_by(batch), *BAR_KEY) for table in (self.calls, self.labels))
+        bars = called.unionByName(labelled)
+        near_bars = within_spans(bars, "bar_time", span=month_of("bar_time"))
+
+        def pairs(as_of: int) -> DataFrame:
+            calls, labels = (table.read(as_of, within=bars).where(near_bars) for table in (self.calls, self.labels))
+            return align_predictions(calls, labels)
+
+        return _counted(pairs(batch), sign=1).unionByName(_counted(pairs(batch - 1), sign=-1))
+
+
+def _counted(pairs: DataFrame, sign: int) -> DataFrame:
+    counts = {cell: f"if({test}, {sign}L, 0L)" for cell, test in outcome_tests().items()}
+    return project(pairs, "model_name", month_start=month_of("bar_time"), **counts)
 
 
 class TrainingMonitor(MergingJob):

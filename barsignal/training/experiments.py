@@ -16,7 +16,7 @@ from barsignal.functions.sql import derive, project
 from barsignal.operators.evaluation import compare_models, holdout_scores
 from barsignal.operators.examples import FEATURES, numbered
 from barsignal.operators.scaling import scale_columns
-from barsignal.operators.scoring import predict_own
+from barsignal.operators.scoring import LogisticModel, predict_own
 from barsignal.operators.splits import IS_TRAIN
 from barsignal.small_tables import doubles, small_table
 from barsignal.training.descent import GradientDescent
@@ -28,18 +28,29 @@ Fit = GradientDescent | MaxLikelihood
 
 
 def standard_trainers(
-    settings: DescentSettings = DescentSettings(), features: tuple[str, ...] = FEATURES
+    settings: DescentSettings = DescentSettings(),
+    features: tuple[str, ...] = FEATURES,
+    class_weights: tuple[float, float] = (1.0, 1.0),
 ) -> dict[str, Fit]:
-    """The two standard models: adaptive gradient descent, and the best fit without bias or penalty."""
-    objective = Objective(features)
-    return {"bold_driver": GradientDescent(settings, objective), "max_likelihood": MaxLikelihood(objective)}
+    """The two standard models: adaptive gradient descent, and the best fit without bias or penalty.
+
+    ``class_weights``, for a buy and for a sell, apply to the descent only.
+    """
+    return {
+        "bold_driver": GradientDescent(settings, Objective(features, *class_weights)),
+        "max_likelihood": MaxLikelihood(Objective(features)),
+    }
 
 
-def train_and_test(rows: DataFrame, trainers: Mapping[str | int, Fit], name: str = "model_name") -> DataFrame:
-    """Run the trainers on the train rows and return each one's ``holdout_scores``, keyed by ``name``."""
+def fit_all(rows: DataFrame, trainers: Mapping[str | int, Fit]) -> dict[str | int, LogisticModel]:
+    """Run the trainers on the train rows and return their models, under the same keys."""
     train(rows.where(IS_TRAIN), trainers.values())
-    models = {key: trainer.model for key, trainer in trainers.items()}
-    return compare_models(rows, models, name).where("n_train > 0")
+    return {key: trainer.model for key, trainer in trainers.items()}
+
+
+def train_and_test(rows: DataFrame, trainers: Mapping[str | int, Fit], name: str = "model_name") -> DataFrame:
+    """The ``holdout_scores`` of each trainer's model, with its key in the column ``name``."""
+    return compare_models(rows, fit_all(rows, trainers), name)
 
 
 def sweep_settings(
@@ -94,10 +105,10 @@ def compare_feature_sets(rows: DataFrame, feature_sets: Mapping[str, Sequence[st
     Each row is scaled across the features of the set; if they are all equal, they count as zeros.
     """
     fits = {name: MaxLikelihood(Objective(tuple(names), row_scaled=True)) for name, names in feature_sets.items()}
-    train(rows.where(IS_TRAIN), fits.values())
+    models = fit_all(rows, fits)
 
     def scores(name: str, names: Sequence[str]) -> DataFrame:
         scaled = scale_columns(rows, names, into=names).fillna(0.0, list(names))
-        return compare_models(scaled, {name: fits[name].model}, "feature_set")
+        return compare_models(scaled, {name: models[name]}, "feature_set")
 
-    return reduce(DataFrame.unionByName, starmap(scores, feature_sets.items())).where("n_train > 0")
+    return reduce(DataFrame.unionByName, starmap(scores, feature_sets.items()))

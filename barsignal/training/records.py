@@ -60,6 +60,7 @@ def training_log(run: GradientDescent, scores: Mapping[str, Sequence[float]] | N
         " ".join(
             [
                 f"Settings: start={settings.init}; epochs={settings.max_epochs}; rows={run.n_rows};",
+                f"buy_weight={run.objective.pos_weight}; sell_weight={run.objective.neg_weight};",
                 logs.RATE_FORMAT.format(settings.learning_rate),
                 logs.L2_FORMAT.format(settings.l2),
                 logs.BOLD_FORMAT.format(settings.bold_driver),

@@ -6,9 +6,10 @@ import pytest
 
 from barsignal.cli import main
 from barsignal.jobs.downloads import as_price_bars
-from barsignal.operators.features import train_test_rows
+from barsignal.operators.features import FeatureRecipe, train_test_rows
+from barsignal.training.epochs import DescentSettings
 from tests.awkward_tables import HEADER
-from tests.brute_force import arrays_of, lowest_loss
+from tests.brute_force import arrays_of, descend, lowest_loss
 from tests.support import assert_rows, day
 
 
@@ -44,6 +45,29 @@ def test_from_downloads_to_scores_curves_and_signals(spark, tmp_path, capsys):
     assert_rows(signals.select("model_id", "symbol"), [(m, s) for m in (1, 2) for s in ("LONG", "MID")])
 
 
+def test_training_options_reach_the_models(spark, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    write_download(downloads, "ONLY", 305)
+    options = "--features adj_close_pct5 rsi14_volume ma30_volume --fixed-rate --rate 0.3 --epochs 7 --l2 2 --init 0.1"
+    main(["train", str(downloads), f"{tmp_path}/run", *options.split(), "--sell-weight", "3", "--threshold", "0"])
+
+    recipe = FeatureRecipe(features=("adj_close_pct5", "rsi14_volume", "ma30_volume"), volume_indicators=True)
+    rows = train_test_rows(as_price_bars(spark.read.parquet(f"{tmp_path}/run/lines/kind=good")), recipe)
+    x, y = arrays_of(rows.where("split_name = 'train'").toArrow(), recipe.inputs)
+    expected = descend(x, y, DescentSettings.fixed_rate(7, 0.3, l2=2, init=0.1), row_weights=3 - 2 * y)
+    model = spark.read.parquet(f"{tmp_path}/run/models").where("model_name = 'bold_driver'").first()
+    assert [*model.weights, model.bias, model.threshold] == pytest.approx([*expected.point, 0])
+    assert_rows(spark.read.parquet(f"{tmp_path}/run/report").select("fn", "tn"), [(0, 0), (0, 0)])
+
+
+def test_a_used_output_folder_is_refused(spark, tmp_path, capsys):
+    (tmp_path / "earlier.txt").write_text("")
+    with pytest.raises(SystemExit):
+        main(["curves", "logs", str(tmp_path)])
+    assert "already holds files" in capsys.readouterr().err
+
+
 def test_a_ready_made_query_can_be_stored(spark, awkward_dir, tmp_path):
     main(["query", "precision_recall_f1", awkward_dir, "--out", f"{tmp_path}/scores"])
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 6

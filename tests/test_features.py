@@ -53,9 +53,11 @@ def test_a_price_that_no_feature_reads_must_still_exist(spark):
     assert feature_table(bars).count() == 24
 
 
-def test_usable_means_that_no_value_at_all_is_missing(spark, awkward_dir):
-    rows = annotated_bars(read_table(spark, awkward_dir, "price_bars"))
-    assert_rows(rows.where(STANDARD.is_usable), rows.where("past_warmup AND is_complete").na.drop())
+@pytest.mark.parametrize("recipe", [STANDARD, FeatureRecipe(periods=(20, 2), volume_indicators=True)])
+def test_usable_means_that_no_value_at_all_is_missing(spark, awkward_dir, recipe):
+    rows = annotated_bars(read_table(spark, awkward_dir, "price_bars"), recipe)
+    assert set(recipe.all_features) < set(rows.columns)
+    assert_rows(rows.where(recipe.is_usable), rows.where("past_warmup AND is_complete").na.drop())
 
 
 def test_a_recipe_sets_periods_horizon_and_features(spark):

@@ -11,7 +11,7 @@ from barsignal.folders import materialize, scratch_scope, shared_folder, store
 from barsignal.jobs.history import STORED_SERIES, FeatureStore, PriceHistory
 from barsignal.plans import bars_sql, datasets_sql
 from barsignal.small_tables import small_table
-from barsignal.sources.keyed_table import DELETED, KeyedTable
+from barsignal.sources.keyed_table import DELETED, KeyedTable, within_spans
 from barsignal.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows
 
@@ -80,6 +80,21 @@ def test_a_lower_version_never_overwrites_a_higher_one(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 5, "b": 7, "c": 1}
 
 
+def test_a_span_filter_reaches_the_scans_of_a_clustered_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, f"{tmp_path}/t", "id bigint", ["id"], version="id", max_change_sets=2, cluster_by=["id"])
+    for number in range(4):
+        table.write_changes(number, spark.range(number, 1000, 4))
+    wanted = spark.range(1000).where("id IN (110, 112, 700)")
+    found = table.read().where(within_spans(wanted, "id", span="id DIV 100"))
+    assert_rows(found, [(110,), (111,), (112,), (700,)])
+
+    found.explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("GreaterThanOrEqual(id,110)" in line for line in pushed)
+    assert within_spans(spark.range(1000), "id", span="id") == "true"
+    assert within_spans(spark.range(0), "id", span="id") == "false"
+
+
 def test_a_number_commits_once_and_only_when_complete(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     table.write_changes(0, changes(spark, a=1))

@@ -12,11 +12,12 @@ from barsignal.plans import streams_sql
 from barsignal.plans.shared_sql import EXAMPLES
 from barsignal.sources.keyed_table import KeyedTable
 from barsignal.sources.tables import read_table, stream_table
+from barsignal.sources.text_files import stream_csv_lines, stream_logs, write_log
 from barsignal.streaming.bars import CsvIngest, DirectionLabels, NewestBars
 from barsignal.streaming.monitoring import MonthlyScores, TrainingMonitor
 from barsignal.streaming.online_fit import OnlineFit
 from barsignal.streaming.signals import CurrentIndicators, LiveSignals
-from tests.awkward_tables import add_file, shuffled_parts
+from tests.awkward_tables import HEADER, add_file, record, shuffled_parts
 from tests.brute_force import arrays_of, lowest_loss, mean_loss
 from tests.support import assert_matches_sql, assert_rows, day, run_sql
 
@@ -111,6 +112,24 @@ def test_a_crash_between_two_writes_of_a_batch_heals(spark, tmp_path, awkward_ro
     assert_matches_sql(job.catch_up(*feed.streams()), statement, feed.data_dir)
 
 
+def test_a_watched_folder_of_downloads_is_loaded_file_by_file(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", CsvIngest(spark, f"{tmp_path}/job")
+    inbox.mkdir()
+    for name, lines in {"A%2FB_1.csv": "2020-1-2,1,1,1,1,1,10\noops", "C D.csv": "2020-1-2,1,1,1,1,1,20"}.items():
+        (inbox / name).write_text(f"{HEADER}\n{lines}")
+        stored = job.catch_up(stream_csv_lines(spark, str(inbox)))
+    assert_rows(stored.where("kind = 'good'").select("symbol", "volume"), [("A/B", 10), ("C D", 20)])
+    assert_rows(stored.where("kind = 'malformed'").select("line_no", "line_text"), [(3, "oops")])
+
+
+def test_a_watched_folder_of_logs_is_counted_run_by_run(spark, tmp_path):
+    job = TrainingMonitor(spark, f"{tmp_path}/job")
+    for run_id, cost in enumerate(["0.25", "nan"]):
+        write_log(spark, f"{tmp_path}/logs", run_id, f"{record(0)}\n{record(1, cost)}")
+        days = job.catch_up(stream_logs(spark, f"{tmp_path}/logs"))
+    assert_rows(days.selectExpr("sum(n_runs)", "sum(n_diverged)", "min(best_cost)"), [(2, 1, 0.25)])
+
+
 def test_a_month_whose_only_pair_is_withdrawn_disappears(spark, tmp_path):
     data_dir, job = f"{tmp_path}/data", MonthlyScores(spark, f"{tmp_path}/job")
 
