@@ -2,4 +2,7 @@
 
 Each function takes the text of its operands and returns the text of an expression, ready for
 ``selectExpr``, ``where`` or ``derive``. All of them behave the same with ANSI mode on or off.
+
+Text gives the same plans as ``Column`` objects, but reaches the JVM in one call per formula rather
+than several per operator, which keeps wide indicator tables quick to build.
 """

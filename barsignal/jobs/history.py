@@ -6,7 +6,6 @@ running one again, after a stop or by mistake, changes nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignal.folders import scratch_scope
 from barsignal.functions.sql import derive, project
 from barsignal.operators.bars import BAR_KEY, BAR_SERIES, BAR_VALUES, PRICES, current_bars
 from barsignal.operators.blocks import SeriesSpec
@@ -65,11 +64,10 @@ class FeatureStore:
         """Compute the whole table, as delivery 0."""
         self.table.write_snapshot(0, feature_table(bars, self.recipe, spec))
 
-    @scratch_scope()
     def refresh(self, delivery: int, bars: DataFrame, updates: DataFrame, spec: SeriesSpec = BAR_SERIES) -> None:
         """Insert, update and delete the rows that the updates affect. ``bars`` already include them.
 
-        Only symbols with updates are recomputed, and only from just before their earliest one.
+        Only symbols with updates are recomputed, and only near or after those (see ``after_changes``).
         For bars read from a ``PriceHistory``, pass ``STORED_SERIES``.
         """
         rows = after_changes(feature_inputs(bars), updates, spec, *self.recipe.steps())

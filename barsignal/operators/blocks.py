@@ -77,9 +77,13 @@ class Blocks:
     has_long_series: bool
 
 
-def into_blocks(df: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0) -> Blocks:
+def into_blocks(
+    df: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0, around: DataFrame | None = None
+) -> Blocks:
     """Lay out the series so that each owned row sees ``before`` earlier and ``after`` later rows.
 
+    If ``around`` holds keys and positions, only the blocks that see one of them are kept of a long series.
+
     Runs one small job to find the long series and, if there are any, another to choose the cuts.
     The input is read more than once, so it must be deterministic and should be cheap to read.
     """
@@ -89,13 +93,16 @@ def into_blocks(df: DataFrame, spec: SeriesSpec, before: int = 0, after: int = 0
 
     long_series = find_long_series(df, spec)
     if long_series:
-        long_rows = long_series.only(df)
-        cuts = _choose_cuts(long_rows, spec, long_series.n_rows, before, after)
+        partition.append(BLOCK)
+        cuts = _choose_cuts(long_series.only(df), spec, long_series.n_rows, before, after)
+        long_rows = _assign_blocks(long_series.only(df), spec, cuts)
+        if around is not None:
+            wanted = _assign_blocks(long_series.only(project(around, *spec.row_key)), spec, cuts)
+            long_rows = long_rows.join(F.broadcast(project(wanted, *partition).distinct()), partition, "semi")
         if spec.version:
             # Only a long series can hide a huge group of versions, which no cut could divide.
-            long_rows = newest_versions(long_rows, spec.row_key, spec.version)
-        rows = long_series.without(rows).unionByName(_assign_blocks(long_rows, spec, cuts))
-        partition.append(BLOCK)
+            long_rows = newest_versions(long_rows, [*spec.row_key, BLOCK, OWNED], spec.version)
+        rows = long_series.without(rows).unionByName(long_rows)
 
     window = f"PARTITION BY {column_list(partition)} ORDER BY {column_list(spec.order)}"
     if spec.version:

@@ -8,18 +8,18 @@ back and ahead, so any chain of them shares one shuffle and one sort, long serie
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignal.folders import materialize
 from barsignal.functions.sql import all_present, column_list, derive, project, quoted, summarize
-from barsignal.operators.blocks import BLOCK, OWNED, Blocks, SeriesSpec, find_long_series, into_blocks
+from barsignal.operators.blocks import BLOCK, OWNED, SeriesSpec, find_long_series, into_blocks
 from barsignal.operators.lookups import Lookup
 from barsignal.operators.versions import newest_versions
 
 _ONLY_SERIES = "_series"
+_LAYOUT = (_ONLY_SERIES, BLOCK, OWNED)
 
 # Up to this limit (spark.sql.optimizer.windowGroupLimitThreshold), Spark ranks before the shuffle too.
 _MAX_RANK_LIMIT = 1000
@@ -42,16 +42,13 @@ class Step:
 
 def independent(*steps: Step) -> Step:
     """Steps that don't read each other's columns, as one that reaches only as far as the widest."""
-
-    def apply(rows: DataFrame, window: str) -> DataFrame:
-        return reduce(lambda wider, step: step.apply(wider, window), steps, rows)
-
-    return Step(apply, max(step.before for step in steps), max(step.after for step in steps))
+    return Step(partial(_apply, steps), max(step.before for step in steps), max(step.after for step in steps))
 
 
 def along_series(df: DataFrame, spec: SeriesSpec, *steps: Step) -> DataFrame:
     """One row per position of each series, with the columns that the steps add, in turn."""
-    return _run(*_keyed(df, spec), steps).rows.drop(BLOCK, OWNED, _ONLY_SERIES)
+    blocks = into_blocks(*_keyed(df, spec), *_reach(steps))
+    return _apply(steps, blocks.rows, blocks.window).where(OWNED).drop(*_LAYOUT)
 
 
 def row_index(df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true") -> DataFrame:
@@ -60,8 +57,8 @@ def row_index(df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true")
     Adds ``row_no``, from 1 in each series, and ``series_rows``, the series' count of kept rows.
     """
     df, spec = _keyed(df, spec)
-    blocks = _run(df, spec, steps)
-    kept = blocks.rows.where(keep)
+    blocks = into_blocks(df, spec, *_reach(steps))
+    kept = _apply(steps, blocks.rows, blocks.window).where(f"{OWNED} AND ({keep})")
     whole_block = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     rows = derive(
         kept,
@@ -70,7 +67,7 @@ def row_index(df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true")
             "series_rows": f"count(*) OVER ({blocks.window} {whole_block})",
         },
     )
-    names = [name for name in rows.columns if name not in (BLOCK, OWNED, _ONLY_SERIES)]
+    names = [name for name in rows.columns if name not in _LAYOUT]
     if blocks.has_long_series:
         # One row per block of a long series, so bounded through MAX_BLOCKS and MAX_HOT_KEYS.
         offsets = F.broadcast(_block_offsets(kept, spec))
@@ -109,28 +106,32 @@ def last_rows(df: DataFrame, spec: SeriesSpec, n: int) -> DataFrame:
 
 def at_series_end(df: DataFrame, spec: SeriesSpec, *steps: Step) -> DataFrame:
     """The last row of each series, with the steps' columns, computed from the series' tail alone."""
-    tails = last_rows(df, spec, rows_needed(steps))
+    if spec.block_rows is not None:
+        df, spec = last_rows(df, spec, rows_needed(steps)), replace(spec, version=None, block_rows=None)
     is_last = Step(lambda rows, window: derive(rows, {"_last": f"lead(false, 1, true) OVER ({window})"}))
-    rows = along_series(tails, replace(spec, version=None, block_rows=None), *steps, is_last)
-    return rows.where("_last").drop("_last")
+    return along_series(df, spec, is_last, *steps).where("_last").drop("_last")
 
 
 def after_changes(df: DataFrame, changed: DataFrame, spec: SeriesSpec, *steps: Step) -> DataFrame:
     """The rows of ``along_series`` whose values may differ after rows were added or replaced.
 
     ``df`` holds the series as they are now, and ``changed`` the keys and positions that changed.
-    Each series is recomputed from its earliest change on; series without one aren't touched.
+    Series without a change aren't touched. The others are recomputed from their earliest change on,
+    and a long one only in the blocks that a change can reach.
     """
-    (df, _), (changed, spec) = _keyed(df, spec), _keyed(changed, spec)
+    (df, _), (changed, spec) = _keyed(df, spec), _keyed(changed.where(all_present(spec.order)), spec)
     before, after = _reach(steps)
-    since = summarize(changed.where(all_present(spec.order)), spec.keys, {"_since": f"min({spec.position})"})
-    rows = derive(Lookup(since, spec.keys).attach(df), {"_stale": f"{spec.position} >= _since"}, drop=["_since"])
-    context = last_rows(rows.where("NOT _stale"), spec, before + after)
-    stretches = materialize(context.unionByName(rows.where("_stale")), "changed-rows")
+    since = Lookup(summarize(changed, spec.keys, {"_since": f"min({spec.position})"}), spec.keys)
+    touched = derive(since.attach(df), {"_stale": f"{spec.position} >= _since"}, drop=["_since"])
+    blocks = into_blocks(touched, spec, before, after, around=changed)
 
-    # A row also goes stale if it looks ahead to a change.
-    spread = Step(lambda r, window: derive(r, {"_stale": f"lead(_stale, {after}, true) OVER ({window})"}))
-    return along_series(stretches, spec, spread, *steps).where("_stale").drop("_stale")
+    # A row also goes stale if it looks ahead to a change, and it then needs the rows before it.
+    nearness = {
+        "_stale": f"lead(_stale, {after}, true) OVER ({blocks.window})",
+        "_needed": f"lead(_stale, {before + after}, true) OVER ({blocks.window})",
+    }
+    rows = _apply(steps, derive(blocks.rows, nearness).where("_needed"), blocks.window)
+    return rows.where(f"{OWNED} AND _stale").drop(*nearness, *_LAYOUT)
 
 
 def rows_needed(steps: Sequence[Step]) -> int:
@@ -149,12 +150,10 @@ def _keyed(df: DataFrame, spec: SeriesSpec) -> tuple[DataFrame, SeriesSpec]:
     return derive(df, {_ONLY_SERIES: "0"}), replace(spec, keys=(_ONLY_SERIES,))
 
 
-def _run(df: DataFrame, spec: SeriesSpec, steps: Sequence[Step]) -> Blocks:
-    blocks = into_blocks(df, spec, *_reach(steps))
-    rows = blocks.rows
+def _apply(steps: Sequence[Step], rows: DataFrame, window: str) -> DataFrame:
     for step in steps:
-        rows = step.apply(rows, blocks.window)
-    return replace(blocks, rows=rows.where(OWNED))
+        rows = step.apply(rows, window)
+    return rows
 
 
 def _block_offsets(rows: DataFrame, spec: SeriesSpec) -> DataFrame:

@@ -30,13 +30,16 @@ class _RecentBars:
         schema = f"symbol string, bars array<struct<bar_time timestamp_ntz, {fields}>>"
         self.table = KeyedTable(spark, path, schema, ["symbol"])
         self.columns = ["symbol", *self.table.schema["bars"].dataType.elementType.names]
-        self._length = length
+        self.length = length
         self._spec = SeriesSpec(version=version)
 
     def absorb(self, number: int, bars: DataFrame) -> DataFrame:
-        """Commit the tails of the symbols that have new bars, and return those tails' bars."""
+        """``commit`` the tails of the symbols that have new bars."""
         stored = self.table.read(as_of=number - 1, within=project(bars, "symbol").distinct())
-        tails = last_rows(self._unpacked(stored).unionByName(bars), self._spec, self._length)
+        return self.commit(number, last_rows(self._unpacked(stored).unionByName(bars), self._spec, self.length))
+
+    def commit(self, number: int, tails: DataFrame) -> DataFrame:
+        """Store the bars as their symbols' whole tails, and return them from storage."""
         packed = f"collect_list(struct({', '.join(self.columns[1:])}))"
         self.table.write_changes(number, summarize(tails, ["symbol"], {"bars": packed}))
         return self._unpacked(self.table.written_by(number))
@@ -89,16 +92,16 @@ class LiveSignals(MergingJob):
         self.history = history
         self.saved_models = saved_models
         self.recipe = recipe
-        self._tail_length = rows_needed(recipe.feature_steps())
+        length = rows_needed(recipe.feature_steps())
         fields = "adj_close double, volume bigint, version struct<is_update boolean, id bigint>"
-        self._recent = _RecentBars(spark, f"{folder}/recent_bars", self._tail_length, fields, "version")
+        self._recent = _RecentBars(spark, f"{folder}/recent_bars", length, fields, "version")
         schema = "model_id bigint, symbol string, bar_time timestamp_ntz, probability double, prediction int"
         self.signals = KeyedTable(spark, f"{folder}/signals", schema, ["model_id", "symbol"])
 
     def start(self, *feeds: DataFrame, **trigger: str | bool) -> StreamingQuery:
         if self.signals.last_commit() is None:
-            tails = last_rows(self.history, BAR_SERIES, self._tail_length)
-            self._commit(0, self._versioned(tails, "false", "bar_id"))
+            tails = last_rows(self.history, BAR_SERIES, self._recent.length)
+            self._publish(0, self._recent.commit(0, self._versioned(tails, "false", "bar_id")))
         return super().start(*feeds, **trigger)
 
     def result(self) -> DataFrame:
@@ -109,10 +112,10 @@ class LiveSignals(MergingJob):
 
     def _absorb(self, updates: DataFrame, batch: int) -> None:
         # Commit 0 holds the history.
-        self._commit(batch + 1, updates)
+        self._publish(batch + 1, self._recent.absorb(batch + 1, updates))
 
-    def _commit(self, number: int, bars: DataFrame) -> None:
-        inputs = latest_inputs(self._recent.absorb(number, bars), self.recipe, _TAIL_SERIES)
+    def _publish(self, number: int, tails: DataFrame) -> None:
+        inputs = latest_inputs(tails, self.recipe, _TAIL_SERIES)
         signals = predict_saved(inputs, self.saved_models, self.recipe.inputs)
         self.signals.write_changes(number, derive(signals, {DELETED: "NOT is_scorable"}))
 

@@ -128,7 +128,7 @@ def fit_lbfgs(
 ) -> LogisticModel | None:
     """The same kind of model from Spark ML's L-BFGS solver, at one or more passes per iteration.
 
-    Returns ``None`` without examples.
+    That solver gives a constant feature the weight 0. Returns ``None`` without examples.
     """
     if examples.isEmpty():
         return None

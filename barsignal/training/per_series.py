@@ -66,8 +66,9 @@ def fit_per_series(
     if longest <= task_rows:
         return fit_in_tasks(rows)
 
-    n_waves = 1 + n_rows // (task_rows * MAX_TRAINERS_PER_PASS)
-    waves = project(sizes.where(f"n_rows > {task_rows}"), *keys, wave=f"pmod(hash({column_list(keys)}), {n_waves})")
+    long_sizes = sizes.where(f"n_rows > {task_rows}")
+    n_waves = 1 + long_sizes.count() // MAX_TRAINERS_PER_PASS
+    waves = project(long_sizes, *keys, wave=f"pmod(hash({column_list(keys)}), {n_waves})")
     place = f"row_number() OVER (PARTITION BY wave ORDER BY {column_list(keys)})"
     long_series = Lookup(derive(waves, {PART: place}), keys)
     long_models = _fit_in_passes(rows, long_series, settings, features, schema)

@@ -164,6 +164,19 @@ def test_only_rows_that_a_change_can_reach_are_recomputed(spark, mixed_rows, mon
     assert len(redone) < 60
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_scattered_changes_to_a_long_series_redo_only_their_surroundings(spark, seed):
+    rng = random.Random(seed)
+    rows = [("long", 2 * i, i, rng.random()) for i in range(3000)]
+    changes = [("long", t, 9000 + i, 5.0) for i, t in enumerate([-1, *rng.sample(range(6000), 20)])]
+    merged, changed = small_table(spark, rows + changes, SCHEMA), small_table(spark, changes, SCHEMA)
+    redone = rows_of(after_changes(merged, changed, SPEC, lag_value("v", 9), lead_value("v", 2)))
+
+    table = {row[:2]: row for row in shifted(rows, 9, 2)} | {row[:2]: row for row in redone}
+    assert_rows(list(table.values()), shifted(rows + changes, 9, 2))
+    assert len(redone) < len(rows) / 5
+
+
 def test_an_offset_of_no_rows_is_refused():
     with pytest.raises(ValueError, match="at least one row"):
         lag_value("v", 0)

@@ -134,7 +134,7 @@ def test_a_resumed_run_ignores_a_half_written_state(spark, tmp_path):
 @pytest.mark.parametrize(("task_rows", "max_broadcast_rows"), [(None, 100), (128, 100), (128, 1)])
 def test_each_series_gets_the_model_that_it_would_get_alone(spark, monkeypatch, task_rows, max_broadcast_rows):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    monkeypatch.setattr(per_series, "MAX_TRAINERS_PER_PASS", 8)
+    monkeypatch.setattr(per_series, "MAX_TRAINERS_PER_PASS", 1)
     samples = {f"s{n}": noisy_sample(n, seed=n) for n in [*range(1, 20), 127, 128, 129, 256, 700]}
     # Its gradient is zero from the start, so it stops early while its neighbours go on.
     samples["flat"] = np.ones((2, 5)), np.array([0, 1])
