@@ -1,9 +1,9 @@
 """A Parquet table with one row per key that takes inserts, updates and deletes.
 
 The table is a folder of numbered commits, each an ordinary Parquet folder: either a snapshot of all
-rows or just the changed ones. A merge therefore costs as much as its changes, not as the table.
-A commit counts once Spark has marked it complete, and a number is only committed once, so a job
-that was stopped at any point can simply run again.
+rows or just the changed ones. A merge therefore writes only its changes, and the table is rewritten
+only now and then. A commit counts once Spark has marked it complete, and a number is only committed
+once, so a job that was stopped at any point can simply run again.
 """
 
 import re
@@ -72,12 +72,14 @@ class KeyedTable:
         return commits[-1].number if commits else None
 
     def write_snapshot(self, number: int, rows: DataFrame) -> None:
-        """Commit ``rows`` as the whole table, unless this number or a later one is committed."""
+        """Commit ``rows`` as the whole table, unless this number is committed already."""
         if self._is_new(number):
             self._write(number, "snapshot", project(rows, *self.schema.names))
 
     def write_changes(self, number: int, rows: DataFrame) -> None:
-        """Commit at most one change per key, unless this number or a later one is committed."""
+        """Commit at most one change per key, unless this number is committed already."""
+        if self.version and DELETED in rows.columns:
+            raise ValueError("a table with a version column takes no deletes")
         if not self._is_new(number):
             return
         deleted = DELETED if DELETED in rows.columns else "false"
@@ -94,7 +96,7 @@ class KeyedTable:
         """The table's rows, now or just after commit ``as_of``.
 
         ``within`` holds values of some key columns and narrows the result to them. That happens
-        before changes are applied, so the rest of the table is only scanned.
+        before changes are applied, so if they are few, the rest of the table is only scanned.
         """
         commits = self._live_commits(as_of)
         if not commits:
@@ -136,7 +138,11 @@ class KeyedTable:
 
     def _is_new(self, number: int) -> bool:
         last = self.last_commit()
-        return last is None or number > last
+        if last is None or number > last:
+            return True
+        if self.last_commit(as_of=number) != number:
+            raise ValueError(f"commit {number} comes too late: {self.path} is at {last} already")
+        return False
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if not self.cluster_by:

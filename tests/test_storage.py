@@ -76,7 +76,7 @@ def test_every_commit_reads_back_with_its_inserts_updates_and_deletes(spark, tmp
 def test_a_lower_version_never_overwrites_a_higher_one(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/t", SCHEMA, ["k"], version="v")
     for number, values in enumerate([{"a": 5, "b": 5}, {"a": 4, "b": 7}, {"b": 6, "c": 1}]):
-        table.write_changes(number, changes(spark, **values))
+        table.write_changes(number, changes(spark, **values).drop(DELETED))
     assert dict(table.read().collect()) == {"a": 5, "b": 7, "c": 1}
 
 
@@ -109,6 +109,15 @@ def test_a_number_commits_once_and_only_when_complete(spark, tmp_path):
     assert table.unused_folders() == [str(half_written)]
 
 
+def test_changes_that_could_not_take_effect_are_refused(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/t", SCHEMA, ["k"])
+    table.write_changes(5, changes(spark, a=1))
+    with pytest.raises(ValueError, match="too late"):
+        table.write_changes(3, changes(spark, a=2))
+    with pytest.raises(ValueError, match="no deletes"):
+        KeyedTable(spark, f"{tmp_path}/u", SCHEMA, ["k"], version="v").write_changes(0, changes(spark, a=None))
+
+
 def test_history_and_features_follow_several_deliveries_even_if_repeated(spark, awkward_dir, tmp_path):
     updates = read_table(spark, awkward_dir, "bar_updates")
     history, features = PriceHistory(spark, f"{tmp_path}/history"), FeatureStore(spark, f"{tmp_path}/features")
