@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs spend their time on planning and compiling; these three cut that down.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")

@@ -1,5 +1,7 @@
 """Every query with a fully determined result gives what its DuckDB statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barsignal.plans import (
@@ -97,19 +99,25 @@ STATEMENTS = {
     streams.stream_training_monitor: streams_sql.DAILY_RUN_TOTALS,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
 
-@every_query
-def test_on_the_sample_tables(spark, data_root, query):
-    assert_matches_sql(query(spark, f"{data_root}/sf0.01"), STATEMENTS[query], f"{data_root}/sf0.01")
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected cases, under way on a few threads. Their Spark jobs are tiny and mostly wait."""
+    folders = {"sample": f"{data_root}/sf0.01", "awkward": awkward_dir}
 
+    def check(query, tables):
+        if tables == "empty":
+            assert query(spark, empty_dir).collect() == []
+        else:
+            assert_matches_sql(query(spark, folders[tables]), STATEMENTS[query], folders[tables])
 
-@every_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["tables"]): pool.submit(check, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query(checks, query, tables):
+    checks[query, tables].result()
