@@ -39,13 +39,15 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = DescentSettings(args.epochs, args.rate, args.l2, args.init, bold_driver=not args.fixed_rate)
-    class_weights = (args.buy_weight, args.sell_weight)
-    return report_from_csv(spark, args.csv_folder, args.out, _recipe(args), settings, class_weights, args.threshold)
+    recipe, class_weights = _recipe(args.features), (args.buy_weight, args.sell_weight)
+    return report_from_csv(spark, args.csv_folder, args.out, recipe, settings, class_weights, args.threshold)
 
 
 def _signals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    models = spark.read.parquet(args.models)
+    recipe = _recipe(_features_of(models))
     loaded = as_price_bars(load_csv_folder(spark, args.csv_folder, f"{args.out}/lines"))
-    return current_signals(loaded, spark.read.parquet(args.models), args.out, _recipe(args))
+    return current_signals(loaded, models, args.out, recipe)
 
 
 def _curves(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,31 +59,37 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store(result, args.out) if args.out else result
 
 
-def _recipe(args: argparse.Namespace) -> FeatureRecipe:
-    needs_volume = not set(args.features) <= set(STANDARD.all_features)
-    return FeatureRecipe(features=tuple(args.features), volume_indicators=needs_volume)
+def _recipe(features: Sequence[str]) -> FeatureRecipe:
+    needs_volume = not set(features) <= set(STANDARD.all_features)
+    return FeatureRecipe(features=tuple(features), volume_indicators=needs_volume)
+
+
+def _features_of(models: DataFrame) -> Sequence[str]:
+    """The features that the models were trained on; the standard ones unless the table says otherwise."""
+    recorded = models.select("feature_names").distinct().take(2) if "feature_names" in models.columns else []
+    if len(recorded) > 1:
+        raise SystemExit("the models were trained on different features; score them separately")
+    return (recorded and recorded[0].feature_names) or STANDARD.model_features
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsignal", description="Buy and sell signals from price bars.")
     commands = parser.add_subparsers(dest="command", required=True)
     out_help = "where to write; existing tables are never overwritten"
-
-    def with_downloads(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command.add_argument("csv_folder", help="downloads named SYMBOL.csv or SYMBOL_DATE.csv")
-        command.add_argument("out", help=out_help)
-        command.add_argument(
-            "--features",
-            nargs="+",
-            choices=FeatureRecipe(volume_indicators=True).all_features,
-            default=STANDARD.model_features,
-            metavar="FEATURE",
-            help="the model's inputs, in order, from: %(choices)s",
-        )
-        return command
+    csv_help = "downloads named SYMBOL.csv or SYMBOL_DATE.csv"
 
     standard = DescentSettings()
-    train = with_downloads(commands.add_parser("train", help="fit and test both models on a folder of CSV files"))
+    train = commands.add_parser("train", help="fit and test both models on a folder of CSV files")
+    train.add_argument("csv_folder", help=csv_help)
+    train.add_argument("out", help=out_help)
+    train.add_argument(
+        "--features",
+        nargs="+",
+        choices=FeatureRecipe(volume_indicators=True).all_features,
+        default=STANDARD.model_features,
+        metavar="FEATURE",
+        help="the model's inputs, in order, from: %(choices)s",
+    )
     train.add_argument("--epochs", type=int, default=standard.max_epochs, help="at most (default: %(default)s)")
     train.add_argument("--rate", type=float, default=standard.learning_rate, help="at first (default: %(default)s)")
     train.add_argument("--l2", type=float, default=standard.l2, help="weight penalty (default: %(default)s)")
@@ -92,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="buy above this probability")
     train.set_defaults(run=_train)
 
-    signals = with_downloads(commands.add_parser("signals", help="score each symbol's newest bar with saved models"))
+    signals = commands.add_parser("signals", help="score each symbol's newest bar with saved models")
+    signals.add_argument("csv_folder", help=csv_help)
+    signals.add_argument("out", help=out_help)
     signals.add_argument("--models", required=True, help="a table of saved models, such as train writes")
     signals.set_defaults(run=_signals)
 

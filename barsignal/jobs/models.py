@@ -64,7 +64,7 @@ def report_from_csv(
     report = store(project(compare_models(rows, models), *REPORT_COLUMNS), f"{out}/report")
 
     scores = {name: values for name, *values in project(report, "model_name", *BUY_SCORES).collect()}
-    save_models(spark, models if scores else {}, f"{out}/models")
+    save_models(spark, models if scores else {}, f"{out}/models", recipe.model_features)
     logged = {"descent": scores["bold_driver"], "max_likelihood": scores["max_likelihood"]} if scores else None
     record_run(spark, trainers["bold_driver"], out, logged)
     return report
@@ -88,13 +88,18 @@ def record_run(
     return store(history_table(spark, run), f"{out}/history")
 
 
-def save_models(spark: SparkSession, models: Mapping[str, LogisticModel], out: str) -> DataFrame:
-    """Write named models as a table of saved models, with ids from 1, ready for ``predict_saved``."""
+def save_models(
+    spark: SparkSession, models: Mapping[str, LogisticModel], out: str, feature_names: Sequence[str] | None = None
+) -> DataFrame:
+    """Write named models as a table of saved models, with ids from 1, ready for ``predict_saved``.
+
+    For models of bars, ``feature_names`` records which features the weights belong to.
+    """
     rows = [
-        (model_id, name, model.weights, model.bias, model.threshold)
+        (model_id, name, model.weights, model.bias, model.threshold, feature_names)
         for model_id, (name, model) in enumerate(models.items(), start=1)
     ]
-    return store(small_table(spark, rows, SCHEMAS["saved_models"]).coalesce(1), out)
+    return store(small_table(spark, rows, f"{SCHEMAS['saved_models']}, feature_names array<string>").coalesce(1), out)
 
 
 def retrain_models(
@@ -106,7 +111,8 @@ def retrain_models(
 ) -> DataFrame:
     """Continue training every usable saved model on stored examples, a bounded number at a time.
 
-    The new versions go to ``out``, as saved models with their ``start_cost`` and ``end_cost``.
+    Writes the new versions to ``out/models``, as a table of saved models. ``out/costs``, which it
+    returns, holds the same rows with each model's ``start_cost`` and ``end_cost``.
     """
     spark = examples.sparkSession
     schema = f"{SCHEMAS['saved_models']}, start_cost double, end_cost double"
@@ -123,10 +129,12 @@ def retrain_models(
         return small_table(spark, rows, schema).coalesce(1)
 
     groups = batched(usable_models(saved_models, len(features)).toLocalIterator(), MAX_TRAINERS_PER_PASS)
-    retrain(next(groups, ())).write.parquet(out, mode="errorifexists")
+    retrain(next(groups, ())).write.parquet(f"{out}/costs", mode="errorifexists")
     for group in groups:
-        retrain(group).write.parquet(out, mode="append")
-    return spark.read.schema(schema).parquet(out)
+        retrain(group).write.parquet(f"{out}/costs", mode="append")
+    retrained = spark.read.schema(schema).parquet(f"{out}/costs")
+    store(retrained.drop("start_cost", "end_cost"), f"{out}/models")
+    return retrained
 
 
 def _model_rows(bars: DataFrame, recipe: FeatureRecipe) -> DataFrame:

@@ -45,6 +45,7 @@ def spread_vector(df: DataFrame, column: str = "features", into: Sequence[str] =
 def scorable_examples(examples: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     """Each example with a full, finite feature vector, once and whatever its label."""
     rows = spread_vector(examples, into=numbered("x", n_features))
+    # The id implies the symbol. As a key, though, a string doesn't force a sort-based aggregate.
     return newest_versions(rows, ["example_id", "symbol"], "example_id")
 
 

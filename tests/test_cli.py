@@ -60,6 +60,9 @@ def test_training_options_reach_the_models(spark, tmp_path):
     assert [*model.weights, model.bias, model.threshold] == pytest.approx([*expected.point, 0])
     assert_rows(spark.read.parquet(f"{tmp_path}/run/report").select("fn", "tn"), [(0, 0), (0, 0)])
 
+    main(["signals", str(downloads), f"{tmp_path}/today", "--models", f"{tmp_path}/run/models"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/today/signals").select("model_id", "prediction"), [(1, 1), (2, 1)])
+
 
 def test_a_used_output_folder_is_refused(spark, tmp_path, capsys):
     (tmp_path / "earlier.txt").write_text("")

@@ -208,6 +208,8 @@ def test_retraining_works_through_all_models_and_never_overwrites(spark, tmp_pat
     retrained = model_jobs.retrain_models(examples_of(spark, x, y), saved, f"{tmp_path}/new", settings)
 
     points = [descend(x, y, settings, start=[i / 10] * 5 + [-1.0]).point.tolist() for i in range(5)]
-    assert_rows(retrained.select(saved.columns), [(i, f"m{i}", p[:-1], p[-1], 0.4) for i, p in enumerate(points)])
+    stored = spark.read.parquet(f"{tmp_path}/new/models")
+    assert stored.dtypes == saved.dtypes
+    assert_rows(stored, [(i, f"m{i}", p[:-1], p[-1], 0.4) for i, p in enumerate(points)])
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         model_jobs.retrain_models(examples_of(spark, x, y), retrained, f"{tmp_path}/new", settings)
