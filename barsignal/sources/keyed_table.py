@@ -9,7 +9,6 @@ once, so a job that was stopped at any point can simply run again.
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,28 +100,25 @@ class KeyedTable:
         commits = self._live_commits(as_of)
         if not commits:
             return small_table(self.spark, [], self.schema)
-        snapshot, *change_sets = (self._scan(commit) for commit in commits)
         if within is not None:
-            snapshot = snapshot.join(within, within.columns, "semi")
-        if not change_sets:
-            return project(snapshot, *self.schema.names)
+            return self._current(self._scan(*commits).join(within, within.columns, "semi"), len(commits))
+        if len(commits) == 1:
+            return self._current(self._scan(*commits))
 
-        changes = reduce(DataFrame.unionByName, change_sets)
-        if within is not None:
-            changes = changes.join(within, within.columns, "semi")
+        # Only the keys that changed need to be compared; the rest of the snapshot passes through.
+        snapshot, changes = self._scan(commits[0]), self._scan(*commits[1:])
         changed_keys = project(changes, *self.keys)
-        untouched = snapshot.join(changed_keys, self.keys, "anti")
         if self.version:
-            changes = changes.unionByName(snapshot.join(changed_keys, self.keys, "semi"))
-        if self.version or len(change_sets) > 1:
-            changes = newest_versions(changes, self.keys, "_rank")
-        return project(untouched.unionByName(changes.where(f"{DELETED} IS NOT TRUE")), *self.schema.names)
+            changed = self.read(commits[-1].number, within=changed_keys)
+        else:
+            changed = self._current(changes, len(commits) - 1)
+        return self._current(snapshot.join(changed_keys, self.keys, "anti")).unionByName(changed)
 
     def written_by(self, number: int) -> DataFrame:
         """The rows that a complete commit brought."""
         for commit in self._all_commits():
             if commit.number == number and is_complete(self.spark, commit.path):
-                return project(self._scan(commit).where(f"{DELETED} IS NOT TRUE"), *self.schema.names)
+                return self._current(self._scan(commit))
         raise LookupError(f"{self.path} has no commit {number}")
 
     def unused_folders(self) -> list[str]:
@@ -152,10 +148,17 @@ class KeyedTable:
     def _write(self, number: int, kind: str, rows: DataFrame) -> None:
         store(rows, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
 
-    def _scan(self, commit: _Commit) -> DataFrame:
+    def _scan(self, *commits: _Commit) -> DataFrame:
+        """The commits' rows, with the ``_rank`` that decides between rows of one key."""
         schema = StructType([*self.schema.fields, StructField(DELETED, BooleanType())])
-        rank = quoted(self.version) if self.version else f"{commit.number}L"
-        return derive(self.spark.read.schema(schema).parquet(commit.path), {"_rank": rank})
+        rows = self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+        commit_number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
+        return derive(rows, {"_rank": quoted(self.version) if self.version else commit_number})
+
+    def _current(self, scanned: DataFrame, n_commits: int = 1) -> DataFrame:
+        """Of rows scanned from so many commits, each key's winner, unless that is a delete."""
+        winners = newest_versions(scanned, self.keys, "_rank") if n_commits > 1 else scanned
+        return project(winners.where(f"{DELETED} IS NOT TRUE"), *self.schema.names)
 
     def _all_commits(self) -> list[_Commit]:
         """Complete or not, oldest first; a snapshot follows the changes of the same number."""
