@@ -1,6 +1,11 @@
 """The logistic model, row by row."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+
+from barsignal.functions.sql import literal
+
+# Powers of two scale exactly. After this one, the product of any two doubles is finite.
+_SHRINK, _GROW = literal(2.0**-520), literal(2.0**520)
 
 
 def log_odds(weights: Iterable[str], features: Iterable[str], bias: str) -> str:
@@ -9,6 +14,12 @@ def log_odds(weights: Iterable[str], features: Iterable[str], bias: str) -> str:
     return "(" + " + ".join([*terms, bias]) + ")"
 
 
+def guarded_log_odds(weights: Sequence[str], features: Sequence[str], bias: str) -> str:
+    """``log_odds`` that isn't NaN even where products overflow with opposite signs."""
+    shrunk = log_odds((f"({w} * {_SHRINK})" for w in weights), (f"({x} * {_SHRINK})" for x in features), "0D")
+    return f"nanvl({log_odds(weights, features, bias)}, {shrunk} * {_GROW} * {_GROW} + {bias})"
+
+
 def sigmoid(z: str) -> str:
     """The probability that belongs to log odds ``z``."""
     return f"(1 / (1 + exp(-({z}))))"

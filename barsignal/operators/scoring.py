@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barsignal.functions.logistic import buy_call, log_loss, log_odds, sigmoid
+from barsignal.functions.logistic import buy_call, guarded_log_odds, log_loss, log_odds, sigmoid
 from barsignal.functions.numeric import is_finite
 from barsignal.functions.sql import column_list, derive, literal, project, quoted, summarize
 from barsignal.operators.examples import FEATURES, N_FEATURES, numbered
@@ -62,7 +62,7 @@ def predict_each(
 
 def predict_own(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``predict`` with the model that each row carries in w1, w2, ..., ``bias`` and maybe ``threshold``."""
-    z = log_odds(numbered("w", len(features)), map(quoted, features), "bias")
+    z = guarded_log_odds(numbered("w", len(features)), [quoted(name) for name in features], "bias")
     threshold = "threshold" if "threshold" in rows.columns else literal(DEFAULT_THRESHOLD)
     return _with_calls(derive(rows, {"log_odds": z}), threshold)
 

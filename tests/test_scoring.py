@@ -68,6 +68,13 @@ def test_the_cost_stays_right_where_probabilities_saturate(four_examples):
     assert steep.cost == pytest.approx((2e6 + math.log(2)) / 4, rel=1e-12)
 
 
+def test_products_that_overflow_still_give_a_probability(spark):
+    rows = small_table(spark, [(1, 1e308, 1e308), (2, 1e308, 1e307), (3, 1e307, 1e308)], "i int, x1 double, x2 double")
+    models = small_table(spark, [(1, "steep", [64.0, -64.0], 0.0, None)], SCHEMAS["saved_models"])
+    scores = predict_saved(rows, models, PAIR).select("i", "probability", "prediction")
+    assert_rows(scores, [(1, 0.5, 0), (2, 1.0, 1), (3, 0.0, 0)])
+
+
 def test_unusable_models_are_reported_with_their_problem(spark, awkward_dir):
     problems = model_problems(read_table(spark, awkward_dir, "saved_models"))
     assert dict(problems.select("model_name", "problem").collect()) == {
