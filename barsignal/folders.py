@@ -20,14 +20,15 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share, as named by ``spark.checkpoint.dir``.
+    """The folder that all executors share, as named by ``spark.checkpoint.dir``, with its file system's scheme.
 
     Only a local session may leave it unset. It then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        file_system, path = _hadoop_path(spark, configured)
+        return file_system.makeQualified(path).toString().rstrip("/")
     if context.master != "local" and not context.master.startswith(("local[", "local-cluster[")):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="barsignal-")
@@ -41,6 +42,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/barsignal/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that is removed when the enclosing ``scratch_scope`` ends, if there is one."""
+    folder = new_folder(spark, purpose)
+    if scope := _scope.get():
+        file_system, just_named = _hadoop_path(spark, folder)
+        scope.callback(file_system.delete, just_named, True)
+    return folder
+
+
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a new Parquet table and return that table. Fails if the path exists."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -51,17 +61,12 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a scratch table in the shared folder that outlives any executor."""
-    folder = new_folder(df.sparkSession, purpose)
-    table = store(df, folder)
-    if scope := _scope.get():
-        file_system, just_written = _hadoop_path(df.sparkSession, folder)
-        scope.callback(file_system.delete, just_written, True)
-    return table
+    return store(df, scratch_folder(df.sparkSession, purpose))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes within a block or function, once it ends.
+    """Remove the scratch tables and folders made within a block or function, once it ends.
 
     It suits work whose results are stored elsewhere by then, such as a batch of a stream.
     """
