@@ -1,16 +1,18 @@
 """Where jobs put their tables, on any file system that Spark can reach.
 
 Nothing here overwrites stored data: every write goes to a path that doesn't exist yet. The only
-things ever removed are scratch folders that this process named and created itself.
+things ever removed are folders that this process named and created itself.
 """
 
 import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset. It then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not urlsplit(configured).scheme:
         file_system, path = _hadoop_path(spark, configured)
-        return file_system.makeQualified(path).toString().rstrip("/")
+        configured = file_system.makeQualified(path).toString()
+    if known := configured or context.getCheckpointDir():
+        return known.rstrip("/")
     if context.master != "local" and not context.master.startswith(("local[", "local-cluster[")):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="barsignal-")
@@ -51,10 +55,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows as a new Parquet table and return that table. Fails if the path exists."""
+def own_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[..., None]]:
+    """An unused path in a folder, and a function that removes it again, or just a named child of it."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+    def remove(child: str = "") -> None:
+        file_system, path = _hadoop_path(spark, f"{folder}/{child}")
+        file_system.delete(path, True)
+
+    return folder, remove
+
+
+def write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows as a new Parquet table, which a ``_SUCCESS`` file marks as complete. Fails if the path exists."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small new file. Fails if the path exists."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path, False)) as output:
+        output.write(content)
+
+
+def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``write`` the rows and return the stored table."""
+    write(df, path, partition_by)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     return project(table, *df.columns) if partition_by else table
 
@@ -75,6 +102,21 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def storing_result[**Arguments](function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function store the rows that it returns, so that its scratch tables can go at once.
+
+    The result itself is scratch of the caller's ``scratch_scope``, and stays if there is none.
+    """
+
+    @wraps(function)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_context = copy_context()
+        with scratch_scope():
+            return callers_context.run(materialize, function(*args, **kwargs), function.__name__.strip("_"))
+
+    return run
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder doesn't exist."""
     file_system, path = _hadoop_path(spark, folder)
@@ -83,12 +125,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
-def is_complete(spark: SparkSession, table: str) -> bool:
-    """Whether the ``store`` that wrote a table finished, which Spark marks with a ``_SUCCESS`` file."""
-    file_system, marker = _hadoop_path(spark, f"{table}/_SUCCESS")
-    return file_system.exists(marker)
-
-
 def _hadoop_path(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
