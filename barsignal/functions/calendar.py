@@ -11,6 +11,11 @@ def month_of(time: str) -> str:
     return f"trunc({day_of(time)}, 'month')"
 
 
+def month_number(time: str) -> str:
+    """The calendar month, as an integer that counts on from year to year."""
+    return f"(12 * {year_of(time)} + month({day_of(time)}) - 1)"
+
+
 def year_of(time: str) -> str:
     """The calendar year, as an integer."""
     return f"year({day_of(time)})"

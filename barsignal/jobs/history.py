@@ -1,18 +1,21 @@
 """Keep the stored price history and its feature table up to date.
 
 Each delivery of updates has a number, higher than the one before. Both merges are keyed by it, so
-running one again, after a stop or by mistake, changes nothing.
+running one again, after a stop or by mistake, changes nothing. Both tables are partitioned by month, and
+a delivery reads and writes only the months that it can affect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsignal.folders import scratch_scope
 from barsignal.functions.sql import derive, project
-from barsignal.operators.bars import BAR_KEY, BAR_SERIES, BAR_VALUES, PRICES, current_bars
+from barsignal.operators.bars import BAR_KEY, PRICES, current_bars
 from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.features import STANDARD, FeatureRecipe, feature_inputs, feature_table
-from barsignal.operators.series import after_changes
+from barsignal.operators.series import after_changes, rows_before_change
 from barsignal.small_tables import doubles
-from barsignal.sources.keyed_table import DELETED, KeyedTable
+from barsignal.sources.bar_counts import BarCounts
+from barsignal.sources.keyed_table import BY_MONTH, DELETED, KeyedTable
 from barsignal.sources.tables import SCHEMAS
 
 #: The stored history has one row per bar already.
@@ -25,59 +28,67 @@ class PriceHistory:
     """The newest version of every bar, stored in a folder.
 
     Attributes:
-        bars: One row per bar. ``change_kind`` is 'kept' while it stems from the first load, and
-            otherwise tells whether its latest update 'inserted' it or 'replaced' a stored row.
+        bars: One row per bar. ``change_kind`` is 'kept' while it stems from the first load, and otherwise
+            tells whether its latest update, ``update_id``, 'inserted' it or 'replaced' a stored row.
         set_aside: The updates that had no time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{_KEY_FIELDS}, {doubles(*PRICES)}, volume bigint, change_kind string"
-        self.bars = KeyedTable(spark, f"{folder}/bars", schema, BAR_KEY)
+        schema = f"{_KEY_FIELDS}, {doubles(*PRICES)}, volume bigint, change_kind string, update_id bigint"
+        self.bars = KeyedTable(spark, f"{folder}/bars", schema, BAR_KEY, partitioning=BY_MONTH)
         self.set_aside = KeyedTable(spark, f"{folder}/set_aside", SCHEMAS["bar_updates"], ["update_id"])
 
     def load(self, bars: DataFrame) -> None:
         """Start the history from delivered bars, as delivery 0."""
-        self.bars.write_snapshot(0, derive(current_bars(bars), {"change_kind": "'kept'"}))
+        self.bars.write_snapshot(0, derive(current_bars(bars), {"change_kind": "'kept'", "update_id": "bigint(NULL)"}))
 
+    @scratch_scope()
     def merge(self, delivery: int, updates: DataFrame) -> None:
-        """Insert the newest update of each bar, or let it replace the stored row whole."""
+        """Insert the newest update of each bar, or let it replace the stored row whole unless that is newer."""
         self.set_aside.write_changes(delivery, updates.where("bar_time IS NULL").distinct())
         stored = self.bars.read(within=project(updates, *BAR_KEY))
-        known = project(stored, *BAR_KEY, is_known="true")
+        known = project(stored, *BAR_KEY, is_known="true", stored_id="update_id")
         changes = current_bars(updates, "update_id").join(known, list(BAR_KEY), "left")
+        changes = changes.where("stored_id IS NULL OR stored_id < update_id")
         self.bars.write_changes(delivery, derive(changes, {"change_kind": "if(is_known, 'replaced', 'inserted')"}))
 
 
 class FeatureStore:
-    """A stored ``feature_table`` that follows changes to its bars.
+    """A stored ``feature_table`` that follows the deliveries of a price history.
 
     Attributes:
         table: The features and label of every usable bar.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, recipe: FeatureRecipe = STANDARD):
+    def __init__(self, spark: SparkSession, folder: str, history: PriceHistory, recipe: FeatureRecipe = STANDARD):
         self.recipe = recipe
         schema = f"{_KEY_FIELDS}, {doubles(*recipe.model_features)}, buy_label int"
-        self.table = KeyedTable(spark, folder, schema, BAR_KEY)
-
-    def build(self, bars: DataFrame, spec: SeriesSpec = BAR_SERIES) -> None:
-        """Compute the whole table, as delivery 0."""
-        self.table.write_snapshot(0, feature_table(bars, self.recipe, spec))
-
-    def refresh(self, delivery: int, bars: DataFrame, updates: DataFrame, spec: SeriesSpec = BAR_SERIES) -> None:
-        """Insert, update and delete the rows that the updates affect. ``bars`` already include them.
-
-        Only symbols with updates are recomputed, and only near or after those (see ``after_changes``).
-        For bars read from a ``PriceHistory``, pass ``STORED_SERIES``.
+        self.table = KeyedTable(spark, f"{folder}/features", schema, BAR_KEY, partitioning=BY_MONTH)
+        self._bars = history.bars
+        self._counts = BarCounts(spark, f"{folder}/bar_counts")
+
+    def build(self) -> None:
+        """Compute the whole table, as of the history's latest delivery."""
+        delivery, bars = self._bars.last_commit(), self._bars.read()
+        if delivery is None:
+            raise LookupError(f"{self._bars.path} holds no history yet")
+        self._counts.start(delivery, bars)
+        self.table.write_snapshot(delivery, feature_table(bars, self.recipe, STORED_SERIES))
+
+    @scratch_scope()
+    def refresh(self, delivery: int) -> None:
+        """Insert, update and delete the rows that a merged delivery affects. No delivery may be left out.
+
+        Only symbols with updates are read and recomputed, from just before each one's earliest update.
         """
-        rows = after_changes(feature_inputs(bars), updates, spec, *self.recipe.steps())
+        done, previous = self.table.last_commit(), self._bars.last_commit(as_of=delivery - 1)
+        if done is None or previous is not None and done < previous:
+            raise ValueError(f"delivery {delivery} follows {previous}, but {self.table.path} is at {done}")
+        if done >= delivery:
+            return
+        steps = self.recipe.steps()
+        bars = self._counts.since_changes(delivery, self._bars, rows_before_change(steps))
+        rows = after_changes(feature_inputs(bars), self._bars.written_by(delivery), STORED_SERIES, *steps)
         # Bars are never removed, so one that is still in the warm-up can't have had a row.
         changes = derive(rows.where("past_warmup"), {DELETED: f"NOT ({self.recipe.is_usable})"})
         self.table.write_changes(delivery, changes)
-
-
-def with_updates(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    """Delivered bars in which the versions of every updated bar give way to those of its updates."""
-    untouched = bars.join(project(updates, *BAR_KEY), list(BAR_KEY), "anti")
-    incoming = project(updates, *BAR_KEY, *BAR_VALUES, bar_id="update_id")
-    return project(untouched, *incoming.columns).unionByName(incoming)

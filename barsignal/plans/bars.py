@@ -36,7 +36,7 @@ def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = PriceHistory(spark, new_folder(spark, "price-history"))
     history.load(read_table(spark, data_dir, "price_bars"))
     history.merge(1, read_table(spark, data_dir, "bar_updates"))
-    return history.bars.read()
+    return history.bars.read().drop("update_id")
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,52 @@
-"""A Parquet table with one row per key that takes inserts, updates and deletes.
+"""A partitioned Parquet table with one row per key that takes inserts, updates and deletes.
 
-The table is a folder of numbered commits, each an ordinary Parquet folder: either a snapshot of all
-rows or just the changed ones. A merge therefore writes only its changes, and the table is rewritten
-only now and then. A commit counts once Spark has marked it complete, and a number is only committed
-once, so a job that was stopped at any point can simply run again.
+The table is a folder of numbered commits, each an ordinary Parquet folder partitioned by ``PART``. A commit
+holds a ``snapshot`` of all rows, just some ``changes``, or some partitions ``compacted`` to their current rows.
+So a merge writes only its changes, and reads or compacts only the partitions that it touches. A commit counts
+once Spark has marked it complete, and a number is only committed once, so a job that was stopped at any point
+can simply run again.
 """
 
 import re
-import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from barsignal.folders import children, is_complete, store
-from barsignal.functions.sql import derive, literal, project, quoted, summarize
+from barsignal.folders import children, own_folder, write
+from barsignal.functions.calendar import month_number
+from barsignal.functions.sql import derive, project, quoted
+from barsignal.operators.lookups import Lookup
 from barsignal.operators.versions import newest_versions
 from barsignal.small_tables import small_table
 
 #: In a set of changes, the optional boolean column that marks a key for removal.
 DELETED = "is_deleted"
 
-_COMMIT_NAME = re.compile(r"(\d{12})-(changes|snapshot)-[0-9a-f]+")
-_MAX_SPANS = 64
+#: The name for the number of a row's partition.
+PART = "part"
+
+_COMMIT_NAME = re.compile(r"(\d{12})-(changes|compacted|snapshot)-[0-9a-f]+")
+
+
+class Partitioning(NamedTuple):
+    """A key column, and the formula that turns it into the integer of a row's partition."""
+
+    column: str
+    formula: str
+
+
+#: One partition per calendar month of a bar.
+BY_MONTH = Partitioning("bar_time", month_number("bar_time"))
 
 
 class _Commit(NamedTuple):
     number: int
-    is_snapshot: bool
+    kind: str
     path: str
 
 
@@ -42,9 +60,10 @@ class KeyedTable:
         keys: The columns that identify a row. They are never null.
         version: If given, the row with the highest value here wins, whenever it was committed.
             Otherwise the latest commit wins. Only tables without a version support deletes.
-        max_change_sets: After this many commits of changes a snapshot is written, to keep reads fast.
-        cluster_by: Key columns by which those snapshots are sorted, so that a filter on the first of
-            them skips most files.
+        partitioning: How the rows are partitioned, if at all. It must stay the same for the table's life.
+        max_change_sets: A partition with this many commits of changes is compacted, to keep reads fast.
+        keep_commits: How many commit numbers back the table can still be read. What only older states need
+            is removed, provided that this object wrote it; see ``unused_folders`` for the rest.
     """
 
     def __init__(
@@ -54,26 +73,31 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         version: str | None = None,
+        partitioning: Partitioning | None = None,
         max_change_sets: int = 32,
-        cluster_by: Sequence[str] = (),
+        keep_commits: int = 8,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.version = version
+        self.partitioning = partitioning
         self.max_change_sets = max_change_sets
-        self.cluster_by = list(cluster_by)
+        self.keep_commits = max(keep_commits, 1)
+        self._parts: dict[str, list[int]] = {}
+        self._removers: dict[str, Callable[..., None]] = {}
 
     def last_commit(self, as_of: int | None = None) -> int | None:
         """The number of the latest complete commit (up to ``as_of``), or ``None`` without one."""
-        commits = self._live_commits(as_of)
+        commits = self._complete_commits(as_of)
         return commits[-1].number if commits else None
 
     def write_snapshot(self, number: int, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table, unless this number is committed already."""
         if self._is_new(number):
-            self._write(number, "snapshot", project(rows, *self.schema.names))
+            self._write(number, "snapshot", self._with_part(project(rows, *self.schema.names)))
+            self._expire()
 
     def write_changes(self, number: int, rows: DataFrame) -> None:
         """Commit at most one change per key, unless this number is committed already."""
@@ -83,54 +107,56 @@ class KeyedTable:
             return
         deleted = DELETED if DELETED in rows.columns else "false"
         rows = project(rows, *self.schema.names, **{DELETED: deleted})
-        earlier = self._live_commits()
-        if not earlier:
-            self._write(number, "snapshot", rows.where(f"NOT {DELETED}").drop(DELETED))
-            return
-        self._write(number, "changes", rows)
-        if len(earlier) >= self.max_change_sets:
-            self._write(number, "snapshot", self._clustered(self.read()))
+        touched = self._write(number, "changes", self._with_part(rows))
+        layers = self._layers()
+        if crowded := [part for part in touched if len(layers[part]) > self.max_change_sets]:
+            current = self._with_part(self._merged([layers[part] for part in crowded]))
+            # A partition that has become empty still needs a folder, to supersede its older ones.
+            markers = small_table(self.spark, [(part, True) for part in crowded], f"{PART} bigint, {DELETED} boolean")
+            self._write(number, "compacted", current.unionByName(markers, allowMissingColumns=True))
+        self._expire()
 
     def read(self, as_of: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or just after commit ``as_of``.
 
-        ``within`` holds values of some key columns and narrows the result to them. That happens
-        before changes are applied, so if they are few, the rest of the table is only scanned.
+        ``within`` holds values of some key columns, perhaps with ``PART``, and narrows the result to them.
+        If they determine partitions, no other partition is read.
         """
-        commits = self._live_commits(as_of)
-        if not commits:
-            return small_table(self.spark, [], self.schema)
-        if within is not None:
-            return self._current(self._scan(*commits).join(within, within.columns, "semi"), len(commits))
-        if len(commits) == 1:
-            return self._current(self._scan(*commits))
-
-        # Only the keys that changed need to be compared; the rest of the snapshot passes through.
-        snapshot, changes = self._scan(commits[0]), self._scan(*commits[1:])
-        changed_keys = project(changes, *self.keys)
-        if self.version:
-            changed = self.read(commits[-1].number, within=changed_keys)
-        else:
-            changed = self._current(changes, len(commits) - 1)
-        return self._current(snapshot.join(changed_keys, self.keys, "anti")).unionByName(changed)
+        layers = self._layers(as_of)
+        if within is None or not layers:
+            return self._merged(layers.values())
+        wanted = Lookup(within.distinct(), within.columns)
+        if self.partitioning and {PART, self.partitioning.column} & {*within.columns}:
+            parts = project(wanted.table if PART in within.columns else self._with_part(wanted.table), PART)
+            layers = {part: layers[part] for (part,) in parts.distinct().collect() if part in layers}
+        return self._merged(layers.values(), wanted)
 
     def written_by(self, number: int) -> DataFrame:
         """The rows that a complete commit brought."""
-        for commit in self._all_commits():
-            if commit.number == number and is_complete(self.spark, commit.path):
-                return self._current(self._scan(commit))
+        for commit in self._complete_commits():
+            if commit.number == number:
+                return self._visible(self._scan(self._folders(commit).values()))
         raise LookupError(f"{self.path} has no commit {number}")
 
     def unused_folders(self) -> list[str]:
-        """Old and half-written commits, which neither a read nor a replayed batch needs any more.
+        """Superseded and half-written folders, which none of the last ``keep_commits`` states needs.
 
-        The table never deletes them itself; that is left to the owner's retention policy.
+        Those of earlier runs are never removed by the table; that is left to the owner's retention policy.
         """
         last = self.last_commit()
         if last is None:
             return []
-        used = {commit.path for as_of in (last - 1, last) for commit in self._live_commits(as_of)}
-        return [c.path for c in self._all_commits() if c.number <= last and c.path not in used]
+        oldest = last - self.keep_commits
+        needed, unused = set(chain.from_iterable(self._layers(oldest).values())), []
+        for commit in self._all_commits(last):
+            folders = self._folders(commit)
+            if folders is None or commit.number < oldest and needed.isdisjoint(folders.values()):
+                unused.append(commit.path)
+            elif commit.number < oldest:
+                unused += [folder for folder in folders.values() if folder not in needed]
+        # The newest snapshot by then stays even if it is empty, since it hides all before it.
+        snapshots = [commit.path for commit in self._complete_commits(oldest) if commit.kind == "snapshot"]
+        return [folder for folder in unused if folder not in snapshots[-1:]]
 
     def _is_new(self, number: int) -> bool:
         last = self.last_commit()
@@ -140,51 +166,85 @@ class KeyedTable:
             raise ValueError(f"commit {number} comes too late: {self.path} is at {last} already")
         return False
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        if not self.cluster_by:
-            return rows
-        return rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
-
-    def _write(self, number: int, kind: str, rows: DataFrame) -> None:
-        store(rows, f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
-
-    def _scan(self, *commits: _Commit) -> DataFrame:
-        """The commits' rows, with the ``_rank`` that decides between rows of one key."""
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, {PART: f"bigint({self.partitioning.formula if self.partitioning else 0})"})
+
+    def _write(self, number: int, kind: str, rows: DataFrame) -> list[int]:
+        """Write a commit, and return the partitions that it has rows for."""
+        path, remove = own_folder(self.spark, self.path, f"{number:012d}-{kind}")
+        write(rows.hint("rebalance", PART) if self.partitioning else rows, path, partition_by=[PART])
+        self._removers[path] = remove
+        return list(self._folders(_Commit(number, kind, path)))
+
+    def _expire(self) -> None:
+        for folder in self.unused_folders():
+            commit, _, name = folder.rpartition("/")
+            if folder in self._removers:
+                self._removers.pop(folder)()
+                del self._parts[folder]
+            elif commit in self._removers:
+                self._removers[commit](name)
+                self._parts[commit].remove(int(name.partition("=")[2]))
+
+    def _merged(self, partitions: Collection[list[str]], wanted: Lookup | None = None) -> DataFrame:
+        """The current rows of partitions, each given as its folders. One with a single folder is only scanned."""
+
+        def scan(folders: Iterable[str]) -> DataFrame:
+            rows = self._scan(folders)
+            return project(wanted.attach(self._with_part(rows)), *rows.columns) if wanted else rows
+
+        def winners(rows: DataFrame) -> DataFrame:
+            return newest_versions(rows, self.keys, "_rank")
+
+        layered = [folders for folders in partitions if len(folders) > 1]
+        pieces = [scan(folders[0] for folders in partitions if len(folders) == 1)]
+        if layered and wanted:
+            pieces.append(winners(scan(chain.from_iterable(layered))))
+        elif layered:
+            # Only the keys that changed need to be compared; the rest of each oldest folder passes through.
+            bases = scan(folders[0] for folders in layered)
+            changes = scan(chain.from_iterable(folders[1:] for folders in layered))
+            changed_keys = project(changes, *self.keys)
+            if self.version:
+                changes = changes.unionByName(bases.join(changed_keys, self.keys, "semi"))
+            is_contested = self.version or any(len(folders) > 2 for folders in layered)
+            pieces += [bases.join(changed_keys, self.keys, "anti"), winners(changes) if is_contested else changes]
+        return reduce(DataFrame.union, map(self._visible, pieces))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of partition folders, with the ``_rank`` that decides between rows of one key."""
         schema = StructType([*self.schema.fields, StructField(DELETED, BooleanType())])
-        rows = self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
-        commit_number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        commit_number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -3), '-', 1))"
         return derive(rows, {"_rank": quoted(self.version) if self.version else commit_number})
 
-    def _current(self, scanned: DataFrame, n_commits: int = 1) -> DataFrame:
-        """Of rows scanned from so many commits, each key's winner, unless that is a delete."""
-        winners = newest_versions(scanned, self.keys, "_rank") if n_commits > 1 else scanned
-        return project(winners.where(f"{DELETED} IS NOT TRUE"), *self.schema.names)
+    def _visible(self, scanned: DataFrame) -> DataFrame:
+        return project(scanned.where(f"{DELETED} IS NOT TRUE"), *self.schema.names)
 
-    def _all_commits(self) -> list[_Commit]:
-        """Complete or not, oldest first; a snapshot follows the changes of the same number."""
+    def _all_commits(self, as_of: int | None = None) -> list[_Commit]:
+        """Complete or not, oldest first; a compaction follows the changes of the same number."""
         names = filter(None, map(_COMMIT_NAME.fullmatch, children(self.spark, self.path)))
-        return [_Commit(int(name[1]), name[2] == "snapshot", f"{self.path}/{name[0]}") for name in names]
-
-    def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
-        """The latest complete snapshot, then the complete changes after it."""
-        live = []
-        for commit in reversed(self._all_commits()):
-            if (as_of is None or commit.number <= as_of) and is_complete(self.spark, commit.path):
-                live.append(commit)
-                if commit.is_snapshot:
-                    break
-        return live[::-1]
-
-
-def within_spans(rows: DataFrame, column: str, span: str) -> str:
-    """A filter that all the rows' values of a column pass, and that Parquet can use to skip files.
-
-    It allows one range of values per value of the expression ``span``, or everything if there are too many.
-    """
-    value, data_type = quoted(column), rows.schema[column].dataType.simpleString()
-    ends = {"low": f"string(min({value}))", "high": f"string(max({value}))"}
-    spans = summarize(derive(rows, {"_span": span}), ["_span"], ends).take(_MAX_SPANS + 1)
-    if len(spans) > _MAX_SPANS:
-        return "true"
-    ranges = [f"{value} BETWEEN {literal(s.low)}::{data_type} AND {literal(s.high)}::{data_type}" for s in spans]
-    return " OR ".join(ranges) or "false"
+        commits = (_Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
+        return [commit for commit in commits if as_of is None or commit.number <= as_of]
+
+    def _complete_commits(self, as_of: int | None = None) -> list[_Commit]:
+        return [commit for commit in self._all_commits(as_of) if self._folders(commit) is not None]
+
+    def _folders(self, commit: _Commit) -> dict[int, str] | None:
+        """A commit's folder for each of its partitions, or ``None`` if it is incomplete. It is listed only once."""
+        if commit.path not in self._parts:
+            names = children(self.spark, commit.path)
+            if "_SUCCESS" not in names:
+                return None
+            self._parts[commit.path] = [int(name.partition("=")[2]) for name in names if name.startswith(f"{PART}=")]
+        return {part: f"{commit.path}/{PART}={part}" for part in self._parts[commit.path]}
+
+    def _layers(self, as_of: int | None = None) -> dict[int, list[str]]:
+        """Per partition, the folders that make up its state, oldest first."""
+        layers = defaultdict(list)
+        for commit in self._complete_commits(as_of):
+            if commit.kind == "snapshot":
+                layers.clear()
+            for part, folder in self._folders(commit).items():
+                layers[part] = [*layers[part], folder] if commit.kind == "changes" else [folder]
+        return dict(layers)

@@ -8,9 +8,10 @@ from barsignal.jobs.downloads import checked_lines
 from barsignal.jobs.history import STORED_SERIES
 from barsignal.operators.bars import BAR_KEY, current_bars, finite_prices
 from barsignal.operators.csv_lines import BAR_CSV
-from barsignal.operators.series import after_changes, along_series, independent
+from barsignal.operators.series import after_changes, along_series, independent, rows_before_change
 from barsignal.operators.windows import direction_label, forward_return, lead_value
-from barsignal.sources.keyed_table import DELETED, KeyedTable
+from barsignal.sources.bar_counts import BarCounts
+from barsignal.sources.keyed_table import BY_MONTH, DELETED, KeyedTable
 from barsignal.sources.tables import SCHEMAS
 from barsignal.streaming.base import MergingJob, StreamJob
 
@@ -36,7 +37,7 @@ class NewestBars(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bars = KeyedTable(spark, f"{folder}/bars", SCHEMAS["bar_updates"], BAR_KEY, version="update_id")
+        self.bars = KeyedTable(spark, f"{folder}/bars", SCHEMAS["bar_updates"], BAR_KEY, "update_id", BY_MONTH)
 
     def result(self) -> DataFrame:
         return self.bars.read()
@@ -52,19 +53,18 @@ class DirectionLabels(MergingJob):
     """Labels each bar of a feed once the bar ``horizon`` rows later is known.
 
     A late or corrected bar revises or withdraws the labels that it affects. Only the symbols in a
-    batch are relabelled, from just before their earliest change.
+    batch are read and relabelled, from just before their earliest change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: int = 5):
         super().__init__(spark, folder)
         key = "symbol string, bar_time timestamp_ntz"
         change = f"adj_close_fwd{horizon}"
-        self.prices = KeyedTable(
-            spark, f"{folder}/prices", f"{key}, update_id bigint, adj_close double", BAR_KEY, version="update_id"
-        )
-        self.labels = KeyedTable(
-            spark, f"{folder}/labels", f"{key}, future_time timestamp_ntz, {change} double, buy_label int", BAR_KEY
-        )
+        prices = f"{key}, update_id bigint, adj_close double"
+        labels = f"{key}, future_time timestamp_ntz, {change} double, buy_label int"
+        self.prices = KeyedTable(spark, f"{folder}/prices", prices, BAR_KEY, "update_id", BY_MONTH)
+        self.labels = KeyedTable(spark, f"{folder}/labels", labels, BAR_KEY, partitioning=BY_MONTH)
+        self._counts = BarCounts(spark, f"{folder}/bar_counts")
         self._steps = (
             independent(lead_value("bar_time", horizon, "future_time"), forward_return("adj_close", horizon)),
             direction_label(change),
@@ -78,9 +78,11 @@ class DirectionLabels(MergingJob):
 
     def _absorb(self, updates: DataFrame, batch: int) -> None:
         self.prices.write_changes(batch, current_bars(updates, "update_id"))
-        prices = self.prices.read(as_of=batch)
+        changed = self.prices.written_by(batch)
         if batch == 0:
-            labelled = along_series(prices, STORED_SERIES, *self._steps)
+            self._counts.start(batch, changed)
+            labelled = along_series(changed, STORED_SERIES, *self._steps)
         else:
-            labelled = after_changes(prices, self.prices.written_by(batch), STORED_SERIES, *self._steps)
+            prices = self._counts.since_changes(batch, self.prices, rows_before_change(self._steps))
+            labelled = after_changes(prices, changed, STORED_SERIES, *self._steps)
         self.labels.write_changes(batch, derive(labelled, {DELETED: "buy_label IS NULL"}))

@@ -9,7 +9,7 @@ from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.evaluation import CALL_KEY, align_predictions, current_calls, current_labels
 from barsignal.operators.logs import daily_run_totals
 from barsignal.small_tables import bigints, doubles
-from barsignal.sources.keyed_table import KeyedTable, within_spans
+from barsignal.sources.keyed_table import BY_MONTH, KeyedTable
 from barsignal.streaming.base import MergingJob
 
 _MONTH_KEY = ("model_name", "month_start")
@@ -29,9 +29,8 @@ class MonthlyScores(MergingJob):
         calls = f"model_name string, {bar}, signal_id bigint, prediction int"
         labels = f"{bar}, example_id bigint, buy_label int"
         scores = f"model_name string, month_start date, {bigints(*OUTCOMES)}, {doubles(*BUY_SCORES)}"
-        by_time = ("bar_time", "symbol")
-        self.calls = KeyedTable(spark, f"{folder}/calls", calls, CALL_KEY, version="signal_id", cluster_by=by_time)
-        self.labels = KeyedTable(spark, f"{folder}/labels", labels, BAR_KEY, version="example_id", cluster_by=by_time)
+        self.calls = KeyedTable(spark, f"{folder}/calls", calls, CALL_KEY, "signal_id", BY_MONTH)
+        self.labels = KeyedTable(spark, f"{folder}/labels", labels, BAR_KEY, "example_id", BY_MONTH)
         self.scores = KeyedTable(spark, f"{folder}/scores", scores, _MONTH_KEY)
 
     def result(self) -> DataFrame:
@@ -55,10 +54,9 @@ class MonthlyScores(MergingJob):
         """The counts of the pairs on a batch's bars as they are now, less those just before the batch."""
         called, labelled = (project(table.written_by(batch), *BAR_KEY) for table in (self.calls, self.labels))
         bars = called.unionByName(labelled)
-        near_bars = within_spans(bars, "bar_time", span=month_of("bar_time"))
 
         def pairs(as_of: int) -> DataFrame:
-            calls, labels = (table.read(as_of, within=bars).where(near_bars) for table in (self.calls, self.labels))
+            calls, labels = (table.read(as_of, within=bars) for table in (self.calls, self.labels))
             return align_predictions(calls, labels)
 
         return _counted(pairs(batch), sign=1).unionByName(_counted(pairs(batch - 1), sign=-1))

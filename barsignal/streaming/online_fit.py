@@ -8,13 +8,14 @@ from barsignal.functions.sql import project
 from barsignal.operators.examples import numbered, training_examples
 from barsignal.operators.scoring import LogisticModel
 from barsignal.small_tables import small_table
-from barsignal.sources.keyed_table import KeyedTable, within_spans
+from barsignal.sources.keyed_table import KeyedTable, Partitioning
 from barsignal.sources.tables import SCHEMAS
 from barsignal.streaming.base import MergingJob
 from barsignal.training.likelihood import MaxLikelihood, Prior
 from barsignal.training.passes import Objective, train
 
-_IDS_PER_SPAN = 1 << 30
+# Ids rise with time, so a batch meets few of these ranges. They wrap round to bound the number of partitions.
+_BY_ID_RANGE = Partitioning("example_id", f"pmod(example_id DIV {1 << 26}, 1024)")
 
 
 class OnlineFit(MergingJob):
@@ -47,7 +48,7 @@ class OnlineFit(MergingJob):
         progress = "n_batches bigint, n_examples bigint, loss_before double, loss_after double"
         schema = f"{SCHEMAS['saved_models']}, {progress}, curvature array<array<double>>"
         self.model = KeyedTable(spark, f"{folder}/model", schema, ["model_id"])
-        self.seen = KeyedTable(spark, f"{folder}/seen", "example_id bigint", ["example_id"], cluster_by=["example_id"])
+        self.seen = KeyedTable(spark, f"{folder}/seen", "example_id bigint", ["example_id"], partitioning=_BY_ID_RANGE)
         self._features = numbered("x", len(start.weights))
         curvature = (firmness * np.eye(len(start.weights) + 1)).tolist()
         values = (model_id, model_name, start.weights, start.bias, start.threshold, 0, 0, 0.0, 0.0, curvature)
@@ -62,9 +63,8 @@ class OnlineFit(MergingJob):
     def _absorb(self, examples: DataFrame, batch: int) -> None:
         usable = project(training_examples(examples, len(self._features)), "example_id", "buy_label", *self._features)
         if batch > 0:
-            ids = project(examples, "example_id")
-            near_ids = within_spans(ids, "example_id", span=f"example_id DIV {_IDS_PER_SPAN}")
-            usable = usable.join(self.seen.read(batch - 1, within=ids).where(near_ids), "example_id", "anti")
+            seen = self.seen.read(batch - 1, within=project(examples, "example_id"))
+            usable = usable.join(seen, "example_id", "anti")
         fresh = materialize(usable, "online-batch")
         self.seen.write_changes(batch, fresh)
 

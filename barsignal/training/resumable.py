@@ -36,7 +36,7 @@ class ResumableDescent:
         self.settings = settings
         self.objective = objective
         self.save_every = save_every
-        self.states = KeyedTable(spark, folder, _SCHEMA, keys=[])
+        self.states = KeyedTable(spark, folder, _SCHEMA, keys=[], keep_commits=2 * save_every)
         self._fingerprint = repr([astuple(settings), astuple(objective)])
 
     def run(self, examples: DataFrame, stop_after: int | None = None) -> DescentState:

@@ -1,5 +1,7 @@
 """Stored tables, and the batch jobs that merge into them."""
 
+import re
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -7,15 +9,18 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.errors import AnalysisException
 
+from barsignal import folders
 from barsignal.folders import materialize, scratch_scope, shared_folder, store
 from barsignal.jobs.history import STORED_SERIES, FeatureStore, PriceHistory
-from barsignal.plans import bars_sql, datasets_sql
+from barsignal.operators.features import feature_table
+from barsignal.plans import bars_sql, datasets_sql, training
 from barsignal.small_tables import small_table
-from barsignal.sources.keyed_table import DELETED, KeyedTable, within_spans
-from barsignal.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows
+from barsignal.sources.keyed_table import DELETED, KeyedTable, Partitioning
+from barsignal.sources.tables import SCHEMAS, read_table
+from tests.support import assert_matches_sql, assert_rows, column_of, day
 
 SCHEMA = "k string, v int"
+FIRST_MONTH = 12 * day(0).year
 
 
 def changes(spark, **values):
@@ -23,6 +28,25 @@ def changes(spark, **values):
     return small_table(spark, [(k, v, v is None) for k, v in values.items()], f"{SCHEMA}, {DELETED} boolean")
 
 
+def daily_bars(spark, days, id_column="bar_id", version=0):
+    """One symbol's bars on some days, with values that depend on the day and on the version, which is their id."""
+    rows = [(version, "A", day(n), *[10.0 + (n * n + version) % 7] * 5, 100 + n, day(n)) for n in days]
+    return small_table(spark, rows, SCHEMAS["price_bars"]).withColumnRenamed("bar_id", id_column)
+
+
+@contextmanager
+def unreadable(partitions, unless):
+    """Deliberately corrupt the files of all other partitions for a while, so that reading any of them fails."""
+    others = [folder for folder in partitions if int(folder.name.removeprefix("part=")) not in unless]
+    contents = {file: file.read_bytes() for folder in others for file in folder.glob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def session_like(master, checkpoint_dir):
     """Just enough of a session to choose a shared folder."""
     chosen = []
@@ -80,19 +104,88 @@ def test_a_lower_version_never_overwrites_a_higher_one(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 5, "b": 7, "c": 1}
 
 
-def test_a_span_filter_reaches_the_scans_of_a_clustered_table(spark, tmp_path, capsys):
-    table = KeyedTable(spark, f"{tmp_path}/t", "id bigint", ["id"], version="id", max_change_sets=2, cluster_by=["id"])
-    for number in range(4):
-        table.write_changes(number, spark.range(number, 1000, 4))
-    wanted = spark.range(1000).where("id IN (110, 112, 700)")
-    found = table.read().where(within_spans(wanted, "id", span="id DIV 100"))
-    assert_rows(found, [(110,), (111,), (112,), (700,)])
-
-    found.explain("formatted")
-    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
-    assert pushed and all("GreaterThanOrEqual(id,110)" in line for line in pushed)
-    assert within_spans(spark.range(1000), "id", span="id") == "true"
-    assert within_spans(spark.range(0), "id", span="id") == "false"
+def test_compaction_rewrites_only_crowded_partitions_and_storage_stays_bounded(spark, tmp_path):
+    def open_table():
+        by_letter = Partitioning("k", "ascii(k)")
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], None, by_letter, max_change_sets=2, keep_commits=1)
+
+    table, n_folders = open_table(), []
+    table.write_snapshot(0, changes(spark, a=0, b=0, c=0))
+    for number in range(1, 10):
+        table.write_changes(number, changes(spark, a=number, c=None))
+        n_folders.append(len(list(tmp_path.glob("*/part=*"))))
+        assert dict(table.read(as_of=number - 1).collect())["a"] == number - 1
+    assert max(n_folders[5:]) <= max(n_folders[:5])
+    assert [folder.parent.name[:12] for folder in tmp_path.glob("*/part=98")] == ["0" * 12]
+    assert dict(open_table().read().collect()) == {"a": 9, "b": 0}
+    assert table.unused_folders() == []
+
+    # Another run only reports what it finds superseded.
+    inherited, later_run = set(tmp_path.iterdir()), open_table()
+    for number in range(10, 14):
+        later_run.write_changes(number, changes(spark, a=number))
+    assert inherited <= set(tmp_path.iterdir()) and later_run.unused_folders()
+
+
+def test_a_delivery_neither_reads_nor_rewrites_nor_shuffles_other_months(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = PriceHistory(session, str(tmp_path))
+    history.load(daily_bars(session, range(120)))
+    with unreadable(tmp_path.glob("bars/*/part=*"), unless=[FIRST_MONTH + 1]):
+        history.merge(1, daily_bars(session, [40, 45], "update_id"))
+    assert [folder.name for folder in tmp_path.glob("bars/*1-changes-*/part=*")] == [f"part={FIRST_MONTH + 1}"]
+
+    merged = history.bars.read()
+    passed_through = merged._jdf.queryExecution().sparkPlan().children().head()
+    assert not re.search("Join|Aggregate|Exchange", passed_through.toString())
+    assert passed_through.collectLeaves().head().relation().location().rootPaths().size() == 3
+    assert dict(merged.groupBy("change_kind").count().collect()) == {"kept": 118, "replaced": 2}
+
+
+def test_an_older_update_in_a_later_delivery_loses(spark, tmp_path):
+    history = PriceHistory(spark, str(tmp_path))
+    history.load(daily_bars(spark, [0, 1], version=99))
+    history.merge(1, daily_bars(spark, [0], "update_id", version=7))
+    history.merge(2, daily_bars(spark, [0, 1], "update_id", version=6))
+    assert column_of(history.bars.read(), "update_id") == [7, 6]
+
+
+def test_a_refresh_reads_only_the_months_that_its_frames_reach(spark, tmp_path):
+    history = PriceHistory(spark, f"{tmp_path}/history")
+    history.load(daily_bars(spark, range(700)))
+    features = FeatureStore(spark, f"{tmp_path}/features", history)
+    features.build()
+    with unreadable(tmp_path.glob("history/bars/*/part=*"), unless=range(FIRST_MONTH + 15, FIRST_MONTH + 24)):
+        for delivery in (1, 2):
+            history.merge(delivery, daily_bars(spark, [690 - delivery, 699 + delivery], "update_id", version=delivery))
+        with pytest.raises(ValueError, match="follows 1"):
+            features.refresh(2)
+        features.refresh(1)
+        features.refresh(2)
+    assert_rows(features.table.read(), feature_table(history.bars.read(), spec=STORED_SERIES))
+    assert features.table.written_by(2).count() < 20
+
+
+@pytest.mark.parametrize(
+    ("query", "outputs"),
+    [
+        (training.fit_bold_driver, []),
+        (training.fit_max_likelihood, ["best-model"]),
+        (training.model_comparison, ["model_comparison"]),
+        (training.per_symbol_models, ["per_symbol_models", "symbol-models"]),
+    ],
+)
+def test_a_finished_fit_leaves_only_its_outputs(spark, awkward_dir, tmp_path, monkeypatch, query, outputs):
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path))
+    assert query(spark, awkward_dir).count() > 0
+    assert sorted(path.name.rpartition("-")[0] for path in tmp_path.glob("*/*/*")) == outputs
+
+
+def test_a_shared_folder_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    session = session_like("yarn", f"{tmp_path}/shared")
+    session._jvm, session._jsc = spark._jvm, spark._jsc
+    assert shared_folder(session) == f"file:{tmp_path}/shared"
 
 
 def test_a_number_commits_once_and_only_when_complete(spark, tmp_path):
@@ -102,6 +195,7 @@ def test_a_number_commits_once_and_only_when_complete(spark, tmp_path):
     table.write_changes(1, changes(spark, b=3))
     half_written = max(tmp_path.iterdir())
     (half_written / "_SUCCESS").unlink()
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     assert dict(table.read().collect()) == {"a": 1}
 
     table.write_changes(1, changes(spark, c=4))
@@ -120,16 +214,17 @@ def test_changes_that_could_not_take_effect_are_refused(spark, tmp_path):
 
 def test_history_and_features_follow_several_deliveries_even_if_repeated(spark, awkward_dir, tmp_path):
     updates = read_table(spark, awkward_dir, "bar_updates")
-    history, features = PriceHistory(spark, f"{tmp_path}/history"), FeatureStore(spark, f"{tmp_path}/features")
+    history = PriceHistory(spark, f"{tmp_path}/history")
     history.load(read_table(spark, awkward_dir, "price_bars"))
-    features.build(history.bars.read(), STORED_SERIES)
+    features = FeatureStore(spark, f"{tmp_path}/features", history)
+    features.build()
 
     deliveries = {1: updates.where("day(bar_time) % 2 = 0"), 2: updates.where("day(bar_time) % 2 IS DISTINCT FROM 0")}
     for number in (1, 2, 2):
         history.merge(number, deliveries[number])
-        features.refresh(number, history.bars.read(), deliveries[number], STORED_SERIES)
+        features.refresh(number)
 
-    assert_matches_sql(history.bars.read(), bars_sql.MERGED_HISTORY, awkward_dir)
+    assert_matches_sql(history.bars.read().drop("update_id"), bars_sql.MERGED_HISTORY, awkward_dir)
     assert_matches_sql(features.table.read(), datasets_sql.REFRESHED_FEATURES, awkward_dir)
     assert_rows(history.set_aside.read(), updates.where("bar_time IS NULL").distinct())
     assert features.table.written_by(2).join(updates, "symbol", "anti").isEmpty()
