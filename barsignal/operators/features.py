@@ -13,7 +13,7 @@ from barsignal.operators.indicators import PERIODS, indicator_bank, ma_name, rsi
 from barsignal.operators.scaling import can_scale, scale_columns
 from barsignal.operators.series import Step, along_series, at_series_end, independent
 from barsignal.operators.splits import chronological_split
-from barsignal.operators.windows import direction_label, forward_return, lag_value, past_warmup, pct_change
+from barsignal.operators.windows import direction_label, forward_return, lag_value, lead_value, past_warmup, pct_change
 
 
 @dataclass(frozen=True)
@@ -148,16 +148,30 @@ def feature_table(
     return model_columns(usable, recipe.model_features, spec)
 
 
+def split_features(
+    bars: DataFrame, recipe: FeatureRecipe = STANDARD, spec: SeriesSpec = BAR_SERIES, also: Sequence[str] = ()
+) -> DataFrame:
+    """The ``feature_table`` with ``row_no`` and ``split_name``.
+
+    ``also`` names further columns of ``annotated_bars`` to keep, or ``label_time``, that of the bar behind the label.
+    """
+    steps = recipe.steps()
+    if "label_time" in also:
+        steps.insert(0, lead_value(spec.order[0], recipe.horizon, "label_time"))
+    only = list(dict.fromkeys([*recipe.model_features, "buy_label", *also]))
+    return chronological_split(
+        feature_inputs(bars), spec, *steps, keep=recipe.is_usable, only=only, train_share=recipe.train_share
+    )
+
+
 def train_test_rows(
-    bars: DataFrame, recipe: FeatureRecipe = STANDARD, spec: SeriesSpec = BAR_SERIES
+    bars: DataFrame, recipe: FeatureRecipe = STANDARD, spec: SeriesSpec = BAR_SERIES, also: Sequence[str] = ()
 ) -> DataFrame:
-    """The usable annotated bars with ``split_name`` and the row-scaled ``recipe.inputs``.
+    """The ``split_features`` with the row-scaled ``recipe.inputs``.
 
     Rows that can't be scaled are dropped after the split, so they don't move its boundary.
     """
-    rows = chronological_split(
-        feature_inputs(bars), spec, *recipe.steps(), keep=recipe.is_usable, train_share=recipe.train_share
-    )
+    rows = split_features(bars, recipe, spec, also)
     return scale_columns(rows.where(can_scale(recipe.model_features)), recipe.model_features, recipe.inputs)
 
 

@@ -9,10 +9,12 @@ back and ahead, so any chain of them shares one shuffle and one sort, long serie
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignal.folders import materialize
 from barsignal.functions.sql import all_present, column_list, derive, project, quoted, summarize
 from barsignal.operators.blocks import BLOCK, OWNED, SeriesSpec, find_long_series, into_blocks
 from barsignal.operators.lookups import Lookup
@@ -23,6 +25,14 @@ _LAYOUT = (_ONLY_SERIES, BLOCK, OWNED)
 
 # Up to this limit (spark.sql.optimizer.windowGroupLimitThreshold), Spark ranks before the shuffle too.
 _MAX_RANK_LIMIT = 1000
+_ROWS_PER_TAIL_MARK = 16
+
+# How a running value within a block is joined to that of all earlier blocks, which is null before the first.
+_CARRY_RULES = {
+    "sum": "{own} + coalesce({carried}, 0)",
+    "max": "greatest({own}, {carried})",
+    "first": "coalesce({carried}, {own})",
+}
 
 
 @dataclass(frozen=True)
@@ -40,6 +50,14 @@ class Step:
     after: int = 0
 
 
+class Running(NamedTuple):
+    """A column ``name`` with the 'sum', 'max' or 'first' of a non-null ``value`` over a series' rows so far."""
+
+    name: str
+    function: str
+    value: str
+
+
 def independent(*steps: Step) -> Step:
     """Steps that don't read each other's columns, as one that reaches only as far as the widest."""
     return Step(partial(_apply, steps), max(step.before for step in steps), max(step.after for step in steps))
@@ -51,14 +69,42 @@ def along_series(df: DataFrame, spec: SeriesSpec, *steps: Step) -> DataFrame:
     return _apply(steps, blocks.rows, blocks.window).where(OWNED).drop(*_LAYOUT)
 
 
-def row_index(df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true") -> DataFrame:
+def accumulate(df: DataFrame, spec: SeriesSpec, steps: Sequence[Step], *stages: Sequence[Running]) -> DataFrame:
+    """Like ``along_series``, then add running values; those of each stage may read those of earlier stages.
+
+    A long series runs block by block, and each block takes over from a summary of those before it.
+    """
+    df, spec = _keyed(df, spec)
+    blocks = into_blocks(df, spec, *_reach(steps))
+    rows = _apply(steps, blocks.rows, blocks.window).where(OWNED)
+    block = [*spec.keys, BLOCK]
+    earlier = f"PARTITION BY {column_list(spec.keys)} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    for stage in stages:
+        so_far = {r.name: f"{r.function}({r.value}) OVER ({blocks.window} ROWS UNBOUNDED PRECEDING)" for r in stage}
+        rows = derive(rows, so_far)
+        if blocks.has_long_series:
+            finals = {r.name: f"max_by({r.name}, {spec.position})" for r in stage}
+            carried = {f"_carried_{r.name}": f"{r.function}({r.name}) OVER ({earlier})" for r in stage}
+            # One row per block of a long series, so bounded through MAX_BLOCKS and MAX_HOT_KEYS.
+            carries = project(summarize(rows.where(f"{BLOCK} IS NOT NULL"), block, finals), *block, **carried)
+            joined = {r.name: _CARRY_RULES[r.function].format(own=r.name, carried=c) for r, c in zip(stage, carried)}
+            rows = project(derive(rows.join(F.broadcast(carries), block, "left"), joined), *rows.columns)
+    return rows.drop(*_LAYOUT)
+
+
+def row_index(
+    df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true", only: Sequence[str] | None = None
+) -> DataFrame:
     """Like ``along_series``, but keeps only the rows that satisfy ``keep`` and numbers them.
 
-    Adds ``row_no``, from 1 in each series, and ``series_rows``, the series' count of kept rows.
+    Adds ``row_no``, from 1 in each series, and ``series_rows``, the series' count of kept rows. Long series
+    are stored on the way so that the steps run once, which ``only`` the columns needed beside the key makes cheaper.
     """
     df, spec = _keyed(df, spec)
     blocks = into_blocks(df, spec, *_reach(steps))
     kept = _apply(steps, blocks.rows, blocks.window).where(f"{OWNED} AND ({keep})")
+    if only is not None:
+        kept = project(kept, *spec.row_key, *only, BLOCK)
     whole_block = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     rows = derive(
         kept,
@@ -68,17 +114,14 @@ def row_index(df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true")
         },
     )
     names = [name for name in rows.columns if name not in _LAYOUT]
-    if blocks.has_long_series:
-        # One row per block of a long series, so bounded through MAX_BLOCKS and MAX_HOT_KEYS.
-        offsets = F.broadcast(_block_offsets(kept, spec))
-        rows = derive(
-            rows.join(offsets, [*spec.keys, BLOCK], "left"),
-            {
-                "row_no": "row_no + coalesce(_rows_before, 0)",
-                "series_rows": "coalesce(_series_rows, series_rows)",
-            },
-        )
-    return project(rows, *names)
+    if not blocks.has_long_series:
+        return project(rows, *names)
+
+    long_rows = materialize(rows.where(f"{BLOCK} IS NOT NULL").drop("series_rows"), "long-series")
+    # One row per block of a long series, so bounded through MAX_BLOCKS and MAX_HOT_KEYS.
+    long_rows = long_rows.join(F.broadcast(_block_offsets(long_rows, spec)), [*spec.keys, BLOCK])
+    long_rows = derive(long_rows, {"row_no": "row_no + _rows_before", "series_rows": "_series_rows"})
+    return project(rows.where(f"{BLOCK} IS NULL"), *names).unionByName(project(long_rows, *names))
 
 
 def warmup_trim(df: DataFrame, spec: SeriesSpec, rows: int = 200) -> DataFrame:
@@ -94,7 +137,7 @@ def last_rows(df: DataFrame, spec: SeriesSpec, n: int) -> DataFrame:
     rows, spec = _keyed(df.where(all_present(spec.order)), spec)
     if spec.version and (long_series := find_long_series(rows, spec)):
         # All versions of a row share a rank, so the limit below wouldn't hold back a flood of them.
-        combined = newest_versions(long_series.only(rows), spec.row_key, spec.version)
+        combined = newest_versions(_near_end(long_series.only(rows), spec, n), spec.row_key, spec.version)
         rows = long_series.without(rows).unionByName(combined)
     backwards = ", ".join(f"{quoted(name)} DESC" for name in spec.order)
     from_end = f"dense_rank() OVER (PARTITION BY {column_list(spec.keys)} ORDER BY {backwards})"
@@ -139,6 +182,21 @@ def rows_needed(steps: Sequence[Step]) -> int:
     return 1 + _reach(steps)[0]
 
 
+def rows_before_change(steps: Sequence[Step]) -> int:
+    """How many rows before a series' earliest change ``after_changes`` needs to see."""
+    return sum(_reach(steps))
+
+
+def _near_end(long_rows: DataFrame, spec: SeriesSpec, n: int) -> DataFrame:
+    """The rows from each series' ``n``-th last sampled position on, which are certain to include its last ``n``."""
+    marks = project(long_rows, *spec.keys, _mark=spec.position).sample(1 / _ROWS_PER_TAIL_MARK, seed=0).distinct()
+    from_end = f"row_number() OVER (PARTITION BY {column_list(spec.keys)} ORDER BY _mark DESC)"
+    bounds = derive(marks, {"_from_end": from_end}).where(f"_from_end = {n}")
+    # One row per long series, so bounded through MAX_HOT_KEYS.
+    rows = long_rows.join(F.broadcast(bounds), list(spec.keys), "left")
+    return project(rows.where(f"_mark IS NULL OR {spec.position} >= _mark"), *long_rows.columns)
+
+
 def _reach(steps: Sequence[Step]) -> tuple[int, int]:
     """How far back and ahead a chain of steps may look, if each reads the one before it."""
     return sum(step.before for step in steps), sum(step.after for step in steps)
@@ -159,7 +217,7 @@ def _apply(steps: Sequence[Step], rows: DataFrame, window: str) -> DataFrame:
 def _block_offsets(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """For each block of a long series, the rows in earlier blocks and in the whole series."""
     block = [*spec.keys, BLOCK]
-    sizes = summarize(rows.where(f"{BLOCK} IS NOT NULL"), block, {"_rows": "count(*)"})
+    sizes = summarize(rows, block, {"_rows": "count(*)"})
     series = f"PARTITION BY {column_list(spec.keys)}"
     return project(
         sizes,

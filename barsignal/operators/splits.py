@@ -5,8 +5,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from barsignal.functions.sql import derive, summarize
+from barsignal.functions.sql import derive, project, quoted, summarize
 from barsignal.operators.blocks import SeriesSpec
+from barsignal.operators.lookups import Lookup
 from barsignal.operators.series import Step, row_index
 
 IS_TRAIN = "split_name = 'train'"
@@ -14,23 +15,38 @@ IS_TEST = "split_name = 'test'"
 
 
 def chronological_split(
-    df: DataFrame, spec: SeriesSpec, *steps: Step, keep: str = "true", train_share: float = 0.8
+    df: DataFrame,
+    spec: SeriesSpec,
+    *steps: Step,
+    keep: str = "true",
+    only: Sequence[str] | None = None,
+    train_share: float = 0.8,
 ) -> DataFrame:
-    """Add ``row_no`` and ``split_name``, after running any steps and keeping the rows ``keep`` allows.
+    """Add ``row_no`` and ``split_name``, after running any steps and narrowing the rows as ``row_index`` does.
 
     Of a series' N rows, those numbered strictly below ``train_share * N`` are 'train' and the rest
     'test', so 100 rows give 79 and 21. No gap is left between the sets: a label that looks ahead
-    can let the last few training rows see prices of the test period.
+    can let the last few training rows see prices of the test period, unless they are ``purged``.
     """
     if not 0 <= train_share <= 1:
         raise ValueError(f"train_share must lie between 0 and 1, not {train_share}")
     # Compared in integers, since a product such as 0.07 * 100 isn't exact in floating point.
     share = Fraction(train_share).limit_denominator(100_000)
     is_early = f"row_no * {share.denominator} < series_rows * {share.numerator}"
-    rows = row_index(df, spec, *steps, keep=keep)
+    rows = row_index(df, spec, *steps, keep=keep, only=only)
     return derive(rows, {"split_name": f"if({is_early}, 'train', 'test')"}, drop=["series_rows"])
 
 
+def purged(rows: DataFrame, spec: SeriesSpec, label_position: str = "label_time") -> DataFrame:
+    """Of stored split rows, rename to 'purged' the train rows whose label stems from the test period.
+
+    That period starts at each series' first test row. The test set stays as it is.
+    """
+    starts = summarize(rows, spec.keys, {"_test_start": f"min({spec.position}) FILTER (WHERE {IS_TEST})"})
+    name = f"if({IS_TRAIN} AND {quoted(label_position)} >= _test_start, 'purged', split_name)"
+    return project(derive(Lookup(starts, spec.keys).attach(rows), {"split_name": name}), *rows.columns)
+
+
 def split_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The size and class balance of the train and test sets, and the time at which testing starts."""
     return summarize(

@@ -1,10 +1,12 @@
 """The shapes of plans that decide whether the jobs hold up on large inputs."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from barsignal.operators.bars import BAR_SERIES
+from barsignal.operators.calls import spells
 from barsignal.operators.features import feature_table, latest_inputs, train_test_rows
 from barsignal.operators.logs import epoch_records, logged_metrics, run_summaries
 from barsignal.operators.versions import newest_versions
@@ -35,12 +37,26 @@ def test_from_bars_to_model_rows_takes_one_shuffle_and_one_sort(plan_of, deliver
     assert (plan.count("Exchange "), plan.count("Sort "), plan.count("FileScan ")) == (1, 1, 1)
 
 
+def test_a_long_series_goes_through_its_windows_only_once(plan_of, delivered):
+    short = plan_of(train_test_rows(delivered))
+    long = plan_of(train_test_rows(delivered, spec=replace(BAR_SERIES, block_rows=250)))
+    # Its rows are stored by now, and are only scanned and counted by block beside the short series' plan.
+    assert long.count("Window ") <= short.count("Window ") + 2
+    assert len(re.findall(r"FileScan .*bar_id", long)) == 1
+    assert len(re.findall(r"\bExchange ", long)) <= 3
+
+
 def test_a_scan_reads_only_what_the_indicator_needs(spark, plan_of, awkward_dir):
     plan = plan_of(indicators.rsi(spark, awkward_dir))
     assert "ReadSchema: struct<bar_id:bigint,symbol:string,bar_time:timestamp_ntz,adj_close:double>" in plan
     assert "PushedFilters: [IsNotNull(bar_time)]" in plan
 
 
+def test_spells_need_no_python_and_no_single_task(spark, plan_of, awkward_dir):
+    plan = plan_of(spells(read_table(spark, awkward_dir, "issued_signals")))
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
 def test_versions_are_combined_before_the_shuffle(plan_of, delivered):
     plan = plan_of(newest_versions(delivered, BAR_SERIES.row_key, "bar_id"))
     assert re.search(r"Exchange .*\n.*HashAggregate.*partial_max_by", plan)
@@ -67,7 +83,6 @@ LAZY_QUERIES = [
     scoring.signal_forward_returns,
     evaluation.threshold_sweep,
     evaluation.model_agreement,
-    evaluation.signal_spells,
 ]
 
 
@@ -76,7 +91,7 @@ def test_no_python_no_product_and_no_single_task(spark, plan_of, awkward_dir, qu
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, awkward_dir)))
 
 
-@pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*LAZY_QUERIES, evaluation.signal_spells], ids=lambda query: query.__name__)
 def test_results_do_not_depend_on_session_settings(spark, awkward_dir, query):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", "false")

@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 from barsignal.operators import blocks, hot_keys, lookups
 from barsignal.operators.blocks import BLOCK, OWNED, SeriesSpec, into_blocks
 from barsignal.operators.indicators import rolling_mean
-from barsignal.operators.series import after_changes, along_series, at_series_end, last_rows, row_index, warmup_trim
+from barsignal.operators.series import (
+    Running,
+    accumulate,
+    after_changes,
+    along_series,
+    at_series_end,
+    last_rows,
+    row_index,
+    warmup_trim,
+)
 from barsignal.operators.windows import lag_value, lead_value
 from barsignal.small_tables import small_table
 from tests.support import assert_rows, rows_of
@@ -177,6 +186,17 @@ def test_scattered_changes_to_a_long_series_redo_only_their_surroundings(spark,
     assert len(redone) < len(rows) / 5
 
 
+def test_running_values_carry_from_block_to_block(spark, mixed_rows):
+    first = [Running("total", "sum", "coalesce(past_v, 0) - 0.45D"), Running("start", "first", "t")]
+    df = small_table(spark, mixed_rows, SCHEMA)
+    found = accumulate(df, SPEC, [lag_value("v")], first, [Running("peak", "max", "total")])
+    expected = []
+    for series in current_series(mixed_rows):
+        totals = [sum(row[3] or 0 for row in series[:n]) - 0.45 * (n + 1) for n in range(len(series))]
+        expected += [(*row[:2], totals[n], series[0][1], max(totals[: n + 1])) for n, row in enumerate(series)]
+    assert_rows(found.select("name", "t", "total", "start", "peak"), expected)
+
+
 def test_an_offset_of_no_rows_is_refused():
     with pytest.raises(ValueError, match="at least one row"):
         lag_value("v", 0)
