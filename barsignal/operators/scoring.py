@@ -125,7 +125,8 @@ def loss_gradient(
         | {weight: f"first({weight})" for weight in weights},
     )
     shrinkage = f"{literal(l2)} / n_rows"
-    penalty = f"{shrinkage} / 2 * {log_odds(weights, weights, '0D')}"
+    # Without a penalty, weights whose squares overflow must not turn the cost into 0 * infinity.
+    penalty = f"{shrinkage} / 2 * {log_odds(weights, weights, '0D')}" if l2 else "0D"
     return project(
         means,
         "model_id",

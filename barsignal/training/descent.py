@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from barsignal.operators.examples import FEATURES
 from barsignal.operators.scoring import LogisticModel
-from barsignal.training.epochs import DescentSettings, DescentState, Epoch, run_epoch
+from barsignal.training.epochs import DescentSettings, DescentState, Epoch, refuse_divergence, run_epoch
 from barsignal.training.passes import LossSurface, Objective, train
 
 #: The most epochs that are forecast and measured in one pass.
@@ -80,8 +80,7 @@ class GradientDescent:
                 return
             self.state, epoch = run_epoch(self.state, self.settings, loss, gradient, self.n_rows)
             self.history.append(epoch)
-            if np.isnan(epoch.cost) or not np.isfinite(self.state.point).all():
-                raise FloatingPointError(f"training diverged in epoch {epoch.number}")
+            refuse_divergence(self.state, epoch)
 
     def _stops_at(self, state: DescentState) -> bool:
         return state.is_finished(self.settings) or state.epochs_run >= self._pause_after

@@ -80,6 +80,12 @@ class Epoch(NamedTuple):
     stepped: np.ndarray
 
 
+def refuse_divergence(state: DescentState, epoch: Epoch, is_running: bool | np.ndarray = True) -> None:
+    """Raise if the epoch that led to a state left a running fit without a cost or with non-finite coefficients."""
+    if np.any(is_running & (np.isnan(epoch.cost) | ~np.isfinite(state.point).all(axis=0))):
+        raise FloatingPointError(f"training diverged in epoch {epoch.number}")
+
+
 def run_epoch(
     state: DescentState, settings: DescentSettings, loss: float, loss_gradient: np.ndarray, n_rows: int
 ) -> tuple[DescentState, Epoch]:

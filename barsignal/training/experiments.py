@@ -94,7 +94,9 @@ def walk_forward(
         [(year, run.n_rows, *run.state.point) for year, run in runs.items()],
         f"{PART} int, n_earlier bigint, {doubles(*numbered('w', len(features)), 'bias')}",
     )
-    tested = derive(predict_own(rows.join(F.broadcast(models), PART), features), {"split_name": "'test'"})
+    # The sign decides, since the probability of tiny positive log odds rounds to exactly 0.5.
+    scored = predict_own(rows.join(F.broadcast(models), PART), features)
+    tested = derive(scored, {"prediction": "int(log_odds > 0)", "split_name": "'test'"})
     scores = holdout_scores(tested, [PART, "n_earlier"]).drop("n_train", "train_loss")
     return scores.withColumnsRenamed({PART: "test_year", "n_earlier": "n_train"})
 

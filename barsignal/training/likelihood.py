@@ -1,5 +1,7 @@
 """Fit a logistic model to its optimum, rather than for a set number of steps."""
 
+from collections.abc import Generator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,11 @@ from barsignal.training.passes import LossSurface, Objective, train
 _STEP_SIZES = np.array([1, 0.25, 1.25, 1.6, 4, 16])
 # Directions with less curvature than this, relative to the strongest, are treated as flat.
 _FLAT = 1e-12
+# Products of features up to this size, summed over any number of rows, stay finite.
+_MAX_SIZE = 2.0**400
+# A value this many times its feature's typical size hides the other rows' curvature behind its own.
+_MAX_SIZE_RATIO = 2.0**22
+_MAX_PINNED_LOG_ODDS = 1000.0
 
 
 class Prior(NamedTuple):
@@ -25,12 +32,22 @@ class Prior(NamedTuple):
     curvature: np.ndarray
 
 
+class _Optimum(NamedTuple):
+    point: np.ndarray
+    curvature: np.ndarray
+    loss: float
+
+
 class MaxLikelihood:
     """Newton's method, to be handed to ``passes.train``. It typically needs about five passes.
 
     Row-scaled features are nearly collinear and always sum to zero. First-order solvers crawl on such
     data; Newton's step is indifferent to it and simply leaves the flat direction alone.
 
+    A row vastly larger than the others makes the steps tiny long before the optimum. If there is one, a second
+    search runs with such rows scaled down, which keeps the side they are on. Its result is only a guide: the fit
+    continues from the better of the two on the exact loss of all rows.
+
     Args:
         objective: The features, rows and class weights.
         fit_bias: Whether the model has a bias. Without one, it stays at its start.
@@ -64,13 +81,12 @@ class MaxLikelihood:
         self._n_free = size if fit_bias else size - 1
         self._max_iterations = max_iterations
         self._tolerance = tolerance
-        self._cost = np.inf
-        self._gradient = self._step = np.zeros(size)
-        self._wanted = [self._prior.point]
+        self._search = self._find_optimum(objective)
+        self._wanted = next(self._search)
 
     @property
     def model(self) -> LogisticModel:
-        """The best model so far."""
+        """The fitted model, or the one to start from until the fit has ended."""
         return LogisticModel.from_coefficients(self.objective.features, self.posterior.point)
 
     def next_points(self) -> list[np.ndarray]:
@@ -78,41 +94,73 @@ class MaxLikelihood:
 
     def learn(self, surface: LossSurface) -> None:
         self.n_rows = surface.n_rows
-        self._wanted = []
-        if not self.n_rows:
-            return
-        if self.start_loss is None:
-            if not np.isfinite(surface.hessians).all():
-                raise FloatingPointError("the features are too large, or not finite")
-            self.start_loss = float(surface.losses[0])
-
-        offsets = surface.points - self._prior.point
-        pulls = offsets @ self._prior.curvature / self.n_rows
-        costs = surface.losses + (offsets * pulls).sum(axis=1) / 2
-        best = np.nan_to_num(costs, nan=np.inf).argmin()
-        if costs[best] < self._cost:
-            self._cost, self.loss = costs[best], float(surface.losses[best])
-            curvature = self._prior.curvature + self.n_rows * surface.hessians[best]
-            self.posterior = Prior(surface.points[best], curvature)
-            self._gradient = surface.gradients[best] + pulls[best]
-            self._step = self._newton_step(curvature / self.n_rows)
+        with np.errstate(all="ignore"):
+            self._wanted = self._search.send(surface) if self.n_rows else []
+
+    def _find_optimum(self, objective: Objective) -> Generator[list[np.ndarray], LossSurface]:
+        """Yields the points to measure, is sent what was measured there, and at the end yields no points."""
+        starts = [self._prior.point, *([0 * self._prior.point] if self._prior.point.any() else [])]
+        self.objective = replace(objective, finds_sizes=True)
+        surface = yield starts
+        self.start_loss = float(surface.losses[0])
+        typical, largest = surface.typical_sizes, surface.largest_sizes
+
+        exact = objective
+        if largest.max() > _MAX_SIZE or typical.min() < 1 / _MAX_SIZE:
+            exact, surface = replace(objective, units=tuple(np.maximum(typical, largest / _MAX_SIZE))), None
+        # A shrunk row must still outweigh all others together, or it could end up on its wrong side.
+        max_ratio = max(_MAX_SIZE_RATIO, 64.0 * self.n_rows)
+        if (largest / max_ratio <= typical).all():
+            best = guide = yield from self._newton(exact, starts, self._max_iterations, surface)
         else:
-            # Every size overshot, so go on below the smallest.
-            self._step = self._step * _STEP_SIZES.min() / (2 * _STEP_SIZES.max())
-
-        promised_gain = -self._step @ self._gradient / 2
-        if promised_gain > self._tolerance and self.n_iterations < self._max_iterations:
+            held_back = yield from self._newton(exact, starts, self._max_iterations // 5, surface)
+            tamed = replace(objective, units=tuple(typical), max_size=max_ratio)
+            guide = yield from self._newton(tamed, starts, self._max_iterations * 9 // 10)
+            # Outliers on both sides pin a weight at almost 0, which only the exact loss can tell closely enough.
+            is_pinned = np.abs(guide.point) * np.append(typical, 1) * max_ratio < _MAX_PINNED_LOG_ODDS
+            starts = [held_back.point, guide.point, np.where(is_pinned, held_back.point, guide.point)]
+            best = yield from self._newton(exact, starts, self.n_iterations + self._max_iterations // 10)
+        self.objective, self.loss, self.posterior = objective, best.loss, Prior(best.point, guide.curvature)
+        yield []
+
+    def _newton(
+        self, objective: Objective, starts: list[np.ndarray], last_iteration: int, surface: LossSurface | None = None
+    ) -> Generator[list[np.ndarray], LossSurface, _Optimum]:
+        """Descend, in the objective's units, from the best of the starts, whose ``surface`` may be known."""
+        self.objective = objective
+        units = np.append(objective.units or np.ones(len(objective.features)), 1)
+        centre, firmness = self._prior.point * units, self._prior.curvature / units / units[:, None] / self.n_rows
+        if surface is None:
+            surface = yield [start * units for start in starts]
+        cost, loss, point, curvature = np.inf, np.inf, surface.points[0], firmness
+        gradient = step = np.zeros(len(units))
+        while True:
+            offsets = surface.points - centre
+            pulls = offsets @ firmness
+            costs = surface.losses + (offsets * pulls).sum(axis=1) / 2
+            best = np.where(np.isnan(costs), np.inf, costs).argmin()
+            if costs[best] < cost:
+                cost, loss, point = costs[best], float(surface.losses[best]), surface.points[best]
+                gradient, curvature = surface.gradients[best] + pulls[best], firmness + surface.hessians[best]
+                step = self._newton_step(gradient, curvature)
+            else:
+                # Every size overshot, so go on below the smallest.
+                step = step * _STEP_SIZES.min() / (2 * _STEP_SIZES.max())
+            promised_gain = -step @ gradient / 2
+            if not promised_gain > self._tolerance or self.n_iterations >= last_iteration:
+                bounded = np.minimum(units, _MAX_SIZE)
+                return _Optimum(point / units, self.n_rows * curvature * np.outer(bounded, bounded), loss)
             self.n_iterations += 1
-            self._wanted = list(self.posterior.point + np.outer(_STEP_SIZES, self._step))
+            surface = yield list(point + np.outer(_STEP_SIZES, step))
 
-    def _newton_step(self, hessian: np.ndarray) -> np.ndarray:
+    def _newton_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         free = slice(self._n_free)
         # Equalising the diagonal keeps the features' units from deciding what counts as flat.
         scale = np.sqrt(hessian.diagonal()[free])
         scale[scale == 0] = 1
-        inverse = np.linalg.pinv(hessian[free, free] / np.outer(scale, scale), _FLAT, hermitian=True)
+        inverse = np.linalg.pinv(hessian[free, free] / scale / scale[:, None], _FLAT, hermitian=True)
         step = np.zeros(len(hessian))
-        step[free] = -inverse @ (self._gradient[free] / scale) / scale
+        step[free] = -inverse @ (gradient[free] / scale) / scale
         return step
 
 

@@ -33,6 +33,8 @@ _MAX_ROWS_PER_CHUNK = 1000
 _SIGMOID_BEND = 1 / (6 * np.sqrt(3))
 # An error in the gradient this small is of the size that the order of a long summation causes.
 _NEGLIGIBLE_ERROR = 1e-14
+# The binary exponents of all doubles but 0.
+_EXPONENTS = np.arange(-1073, 1025)
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,9 @@ class Objective:
         parts: If given, only rows whose ``PART`` lies in this range count.
         row_scaled: Whether each row is first standardised across these features, with zeros where that
             fails. Objectives with different features can then share the same few stored columns.
+        units: If given, what each feature is divided by. Points then hold the weights of these quotients.
+        max_size: If given, a row with a larger quotient is scaled down as a whole to have none.
+        finds_sizes: Whether to report the features' ``typical_sizes`` and ``largest_sizes`` too.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -53,11 +58,17 @@ class Objective:
     neg_weight: float = 1.0
     parts: range | None = None
     row_scaled: bool = False
+    units: tuple[float, ...] | None = None
+    max_size: float | None = None
+    finds_sizes: bool = False
 
 
 @dataclass(frozen=True)
 class LossSurface:
-    """An objective's value, gradient and Hessian at the points of one pass."""
+    """An objective's value, gradient and Hessian at the points of one pass.
+
+    The sizes, if asked for, are each feature's median and highest magnitude other than 0, to a power of two.
+    """
 
     n_rows: int
     mean_cubed_norm: float
@@ -65,6 +76,8 @@ class LossSurface:
     losses: np.ndarray
     gradients: np.ndarray
     hessians: np.ndarray
+    typical_sizes: np.ndarray
+    largest_sizes: np.ndarray
 
     def near(self, point: np.ndarray) -> tuple[float, np.ndarray, bool]:
         """Loss and gradient at any point, expanded from the nearest measured one.
@@ -122,7 +135,12 @@ def signed_design(rows: pa.RecordBatch | pa.Table, objective: Objective) -> np.n
         with np.errstate(all="ignore"):
             units = (features - features.min(axis=0)) / np.ptp(features, axis=0)
             features = np.nan_to_num((units - units.mean(axis=0)) / units.std(axis=0))
+    if objective.units:
+        with np.errstate(over="ignore"):
+            features = np.nan_to_num(features / np.array(objective.units)[:, None])
     signs = np.where(np.asarray(rows["buy_label"]) == 1, -1.0, 1.0)
+    if objective.max_size:
+        signs /= np.maximum(np.abs(features).max(axis=0) / objective.max_size, 1)
     return np.vstack([features * signs, signs])
 
 
@@ -149,12 +167,17 @@ def _measure(examples: DataFrame, requests: Sequence[_Request], n_tasks: int) ->
         sums = summarize(sums, ["slot"], {"total": "sum(total)"})
     sums = sums.toArrow()
 
-    ends = np.cumsum([_n_slots(points) for _, points in requests])
+    ends = np.cumsum([_n_slots(*request) for request in requests])
     totals = np.bincount(np.asarray(sums["slot"]), np.asarray(sums["total"]), minlength=ends[-1])
     return [_surface(points, own) for (_, points), own in zip(requests, np.split(totals, ends[:-1]))]
 
 
-def _n_slots(points: np.ndarray) -> int:
+def _n_slots(objective: Objective, points: np.ndarray) -> int:
+    """The sums, then perhaps per feature a histogram of its exponents."""
+    return _n_sums(points) + objective.finds_sizes * len(objective.features) * len(_EXPONENTS)
+
+
+def _n_sums(points: np.ndarray) -> int:
     """Row count and cubed norms, then per point the loss, the gradient and half the Hessian."""
     n_points, size = points.shape
     return 2 + n_points * (1 + size + size * (size + 1) // 2)
@@ -163,16 +186,27 @@ def _n_slots(points: np.ndarray) -> int:
 def _surface(points: np.ndarray, totals: np.ndarray) -> LossSurface:
     n_points, size = points.shape
     n_rows = int(totals[0])
-    means = totals / max(n_rows, 1)
+    means = totals[: _n_sums(points)] / max(n_rows, 1)
     losses, gradients, halves = np.split(means[2:].reshape(n_points, -1), [1, 1 + size], axis=1)
     hessians = np.empty((n_points, size, size))
     i, j = np.triu_indices(size)
     hessians[:, i, j] = hessians[:, j, i] = halves
-    return LossSurface(n_rows, means[1], points, losses[:, 0], gradients, hessians)
+    at_most = totals[_n_sums(points) :].reshape(-1, len(_EXPONENTS)).cumsum(axis=1)
+    exponents = (_EXPONENTS[(at_most >= share * at_most[:, -1:]).argmax(axis=1)] for share in (0.5, 1))
+    sizes = (np.where(at_most[:, -1] > 0, np.ldexp(0.5, exponent), 1) for exponent in exponents)
+    return LossSurface(n_rows, means[1], points, losses[:, 0], gradients, hessians, *sizes)
+
+
+def _add_rows(total: np.ndarray, design: np.ndarray, objective: Objective, points: np.ndarray) -> None:
+    total[0] += design.shape[1]
+    with np.errstate(over="ignore", invalid="ignore"):
+        total[1 : _n_sums(points)] += _weighted_sums(design, objective, points)
+    for histogram, values in zip(total[_n_sums(points) :].reshape(-1, len(_EXPONENTS)), design):
+        histogram += np.bincount(np.frexp(values[values != 0])[1] - _EXPONENTS[0], minlength=len(_EXPONENTS))
 
 
 def _task_sums(requests: Sequence[_Request], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = [np.zeros(_n_slots(points)) for _, points in requests]
+    totals = [np.zeros(_n_slots(*request)) for request in requests]
     for batch in batches:
         if PART in batch.schema.names:
             batch = batch.sort_by(PART)
@@ -183,8 +217,7 @@ def _task_sums(requests: Sequence[_Request], batches: Iterator[pa.RecordBatch])
                 first, end = parts.searchsorted([objective.parts.start, objective.parts.stop])
                 rows = batch[first:end]
             if len(rows):
-                total[0] += len(rows)
-                total[1:] += _weighted_sums(signed_design(rows, objective), objective, points)
+                _add_rows(total, signed_design(rows, objective), objective, points)
     flat = np.concatenate(totals)
     slots = np.flatnonzero(flat)
     yield pa.record_batch({"slot": slots.astype(np.int32), "total": flat[slots]})

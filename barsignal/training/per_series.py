@@ -13,13 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barsignal.folders import new_folder, store
+from barsignal.folders import scratch_folder, store
 from barsignal.functions.sql import column_list, derive, project, summarize
 from barsignal.operators.examples import FEATURES, numbered
 from barsignal.operators.lookups import Lookup
 from barsignal.small_tables import small_table
 from barsignal.training.descent import GradientDescent
-from barsignal.training.epochs import DescentSettings, DescentState, run_epoch
+from barsignal.training.epochs import DescentSettings, DescentState, refuse_divergence, run_epoch
 from barsignal.training.passes import (
     MAX_TRAINERS_PER_PASS,
     PART,
@@ -47,7 +47,7 @@ def fit_per_series(
     """Fit a model to each series of stored examples; returns the keys, w1, w2, ... and ``bias``.
 
     Each series has its own row count, rate and ties. ``task_rows`` overrides the length up to which
-    a series is trained inside a single task.
+    a series is trained inside a single task. On either route, a series whose run diverges fails the job.
     """
     rows = project(examples, *keys, "buy_label", *features)
     coefficients = (*numbered("w", len(features)), "bias")
@@ -80,7 +80,7 @@ def _fit_in_passes(
 ) -> DataFrame:
     """Train the long series a wave at a time. Each wave reads only its own rows."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "long-series")
+    folder = scratch_folder(spark, "long-series")
     stored = store(series.attach(rows).drop(*series.keys), f"{folder}/rows", partition_by=["wave"])
     waves = summarize(series.table, ["wave"], {"members": f"collect_list(struct({column_list([PART, *series.keys])}))"})
     for wave, members in waves.toLocalIterator():
@@ -126,7 +126,8 @@ def _descend_side_by_side(design: np.ndarray, sizes: np.ndarray, settings: Desce
         # A row of padding adds ln 2 to the loss and nothing to the gradient.
         loss = (per_series(losses) - padding * np.log(2)) / sizes
         gradient = per_series((tiles @ slopes[:, :, None])[:, :, 0]).T / sizes
-        state, _ = run_epoch(state, settings, loss, gradient, sizes)
+        state, epoch = run_epoch(state, settings, loss, gradient, sizes)
+        refuse_divergence(state, epoch, running)
         final = np.where(running, state.point, final)
         running &= ~state.is_finished(settings)
     return final

@@ -77,13 +77,23 @@ def descend(x, y, settings, start=None, row_weights=1.0):
 
 
 def lowest_loss(x, y):
-    """The least mean log loss without bias, by many safe gradient steps on uncorrelated features."""
+    """The least mean log loss without bias."""
+    return mean_loss(_best_log_odds(x, y), y)
+
+
+def best_weights(x, y):
+    """The shortest weights that reach the ``lowest_loss``."""
+    return np.linalg.lstsq(x, _best_log_odds(x, y), rcond=1e-9)[0]
+
+
+def _best_log_odds(x, y):
+    """By many safe gradient steps on uncorrelated features."""
     directions, strengths, _ = np.linalg.svd(x, full_matrices=False)
     basis = directions[:, strengths > 1e-9 * strengths[0]]
     z = np.zeros(len(x))
     for _ in range(3000):
         z -= 4 * basis @ (basis.T @ (probabilities(z) - y))
-    return mean_loss(z, y)
+    return z
 
 
 def is_near_quantile(values, value, percent):

@@ -93,3 +93,8 @@ def test_too_many_models_for_the_plan_are_joined_instead(spark, awkward_dir, mon
     assert_matches_sql(
         scores.select("model_id", "example_id", "log_odds", "probability"), scoring_sql.EXAMPLE_SCORES, awkward_dir
     )
+
+
+def test_without_a_penalty_huge_weights_still_have_a_finite_cost(four_examples):
+    (row,) = gradients(four_examples, [[1e160, 0.0, 0.0]])
+    assert (row.penalty, row.cost) == pytest.approx((0, math.log(2) / 4))

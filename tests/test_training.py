@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from barsignal.jobs import models as model_jobs
 from barsignal.operators import lookups
@@ -16,15 +16,17 @@ from barsignal.sources.tables import SCHEMAS
 from barsignal.training import descent, passes, per_series
 from barsignal.training.descent import GradientDescent, balanced_objective, fit_descent
 from barsignal.training.epochs import DescentSettings
+from barsignal.training.experiments import walk_forward
 from barsignal.training.likelihood import MaxLikelihood, fit_lbfgs, fit_max_likelihood
 from barsignal.training.passes import Objective, train
 from barsignal.training.per_series import fit_per_series
 from barsignal.training.resumable import ResumableDescent
 from tests.brute_force import descend, lowest_loss, mean_loss
-from tests.support import assert_rows
+from tests.support import assert_rows, day
 
 FOUR_X, FOUR_Y = np.array([[1.0, 2], [2, 0], [-1, 1], [0, -1]]), np.array([1, 1, 0, 1])
 PAIR = Objective(("x1", "x2"))
+OUTLIERS = [1e3, 1e6, 1e9, 1e12, 1e15, 1e30, 1e160, 1e300]
 
 
 def noisy_sample(n, seed=0):
@@ -110,6 +112,20 @@ def test_a_diverging_run_fails_loudly(spark):
         fit_descent(examples_of(spark, FOUR_X, FOUR_Y), DescentSettings.fixed_rate(50, 1e80, l2=1.0), PAIR)
 
 
+@pytest.mark.parametrize("task_rows", [100, 2], ids=["in-task", "in-passes"])
+def test_a_diverging_series_fails_on_either_route(spark, task_rows):
+    examples = examples_of(spark, FOUR_X, FOUR_Y, symbol=["A"] * 4)
+    settings = DescentSettings.fixed_rate(50, 1e80, l2=1.0)
+    with pytest.raises((FloatingPointError, PythonException), match="diverged in epoch 3"), np.errstate(all="ignore"):
+        fit_per_series(examples, settings=settings, features=PAIR.features, task_rows=task_rows).collect()
+
+
+def test_walking_forward_buys_on_the_tiniest_positive_log_odds(spark):
+    x, times = np.array([[1e-10], [-1e-10], [1e-10]]), [day(0), day(1), day(400)]
+    scores = walk_forward(examples_of(spark, x, np.array([1, 0, 1]), bar_time=times), features=("x1",))
+    assert_rows(scores.orderBy("test_year").select("tp", "fn").tail(1), [(1, 0)])
+
+
 def test_balancing_needs_both_classes(spark):
     balanced = balanced_objective(examples_of(spark, FOUR_X, FOUR_Y))
     assert (balanced.pos_weight, balanced.neg_weight) == pytest.approx((2 / 3, 2))
@@ -157,6 +173,7 @@ def row_scaled(x):
         pytest.param(lambda x: x, id="plain"),
         pytest.param(lambda x: row_scaled(x * [0.02, 0.5, 0.05, 3, 1] + [0, 0, 1, 50, 0]), id="row-scaled"),
         pytest.param(lambda x: x * [1e-9, 1e9, 1, 0, 1] + [0, 0, 0, 0, 7], id="mixed-units"),
+        pytest.param(lambda x: x * [1e-200, 1e200, 1, 1, 1], id="extreme-units"),
         pytest.param(lambda x: x[:, [0, 0, 1, 1, 1]], id="repeated-features"),
     ],
 )
@@ -177,11 +194,38 @@ def test_separable_rows_give_finite_weights_and_almost_no_loss(spark, n_rows):
     assert np.isfinite(fit.model.weights).all()
 
 
-@pytest.mark.parametrize("outlier", [1e3, 1e6, 1e9])
-def test_an_outlier_on_the_right_side_does_not_hold_the_best_fit_back(spark, outlier):
+def fits_with_outliers(spark, x, y, additions):
+    """The best fit for each list of further rows labelled 1, all in the same passes."""
+    samples = [(np.vstack([x, rows]), np.append(y, [1] * len(rows))) for rows in additions]
+    parts = np.repeat(np.arange(len(samples)), [len(labels) for _, labels in samples])
+    fits = [MaxLikelihood(Objective(parts=range(part, part + 1))) for part in range(len(samples))]
+    train(examples_of(spark, *map(np.concatenate, zip(*samples)), part=parts).coalesce(1), fits)
+    for fit, (rows, labels) in zip(fits, samples):
+        assert (fit.n_rows, fit.loss) == pytest.approx((len(rows), mean_loss(rows @ fit.model.weights, labels)))
+        assert fit.n_iterations <= 100
+    return [fit.loss for fit in fits]
+
+
+def test_an_outlier_on_the_right_side_does_not_hold_the_best_fit_back(spark):
+    x, y = noisy_sample(2000)
+    additions = [[row] for size in OUTLIERS for row in ([size, -size, 0, 0, size], [size, 1, 1, 1, 1])]
+    assert fits_with_outliers(spark, x, y, additions) == pytest.approx([lowest_loss(x, y) * 2000 / 2001] * 16, abs=1e-8)
+
+
+def test_an_outlier_on_the_wrong_side_costs_only_its_own_direction(spark):
+    x, y = noisy_sample(2000)
+    in_cell = fits_with_outliers(spark, x, y, [[[-size, 1, 1, 1, 1]] for size in OUTLIERS[2:]])
+    assert in_cell == pytest.approx([lowest_loss(x[:, 1:], y) * 2000 / 2001] * 6, abs=2e-6)
+    in_row = fits_with_outliers(spark, x, y, [[[-size, size, 0, 0, 0]] for size in OUTLIERS[2:]])
+    equal_weights = np.column_stack([x[:, 0] + x[:, 1], x[:, 2:]])
+    assert in_row == pytest.approx([lowest_loss(equal_weights, y) * 2000 / 2001] * 6, abs=2e-6)
+
+
+def test_outliers_on_both_sides_pin_one_weight_and_leave_the_others_free(spark):
     x, y = noisy_sample(2000)
-    fit = fit_max_likelihood(examples_of(spark, np.vstack([x, [outlier, -outlier, 0, 0, outlier]]), np.append(y, 1)))
-    assert fit.loss == pytest.approx(lowest_loss(x, y) * 2000 / 2001, abs=1e-8)
+    additions = [[[size, 0, 0, 0, 0], [-size, 0, 0, 0, 0], [0, -size, 0, 0, 0]] for size in OUTLIERS[2:]]
+    lowest = (2000 * lowest_loss(x[:, 1:], y) + 2 * np.log(2)) / 2003
+    assert fits_with_outliers(spark, x, y, additions) == pytest.approx([lowest] * 6, abs=2e-6)
 
 
 def test_all_three_solvers_agree_on_easy_data(spark):
