@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignal.folders import store
+from barsignal.folders import scratch_scope, store
 from barsignal.functions.sql import derive, project
 from barsignal.operators.bars import BAR_VALUES
+from barsignal.operators.csv_headings import file_layouts, headed_rows, pick_columns
 from barsignal.operators.csv_lines import classify_lines, reject_report
+from barsignal.operators.lookups import Lookup
 from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, read_csv_lines
 
 
@@ -14,6 +16,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return derive(classify_lines(lines), {"line_text": "if(kind = 'good', NULL, line_text)"})
 
 
+@scratch_scope()
 def load_csv_folder(
     spark: SparkSession, csv_folder: str, out: str, symbol_pattern: str = SYMBOL_IN_FILE_NAME
 ) -> DataFrame:
@@ -26,6 +29,20 @@ def load_csv_folder(
     return project(stored.where("kind = 'good'"), "file_name", "line_no", "symbol", "bar_date", *BAR_VALUES)
 
 
+@scratch_scope()
+def load_by_heading(
+    spark: SparkSession, csv_folder: str, out: str, symbol_pattern: str = SYMBOL_IN_FILE_NAME
+) -> DataFrame:
+    """Load downloads whose columns may come in any order and number, and return the stored bars.
+
+    ``out/bars`` has each loaded line's bar columns and its file's inferred ``column_types``. ``out/rows`` keeps
+    all cells, from which ``csv_headings.file_table`` gives any file under its own headings and types.
+    """
+    rows = store(headed_rows(read_csv_lines(spark, csv_folder, symbol_pattern)), f"{out}/rows")
+    bars = pick_columns(rows).drop("headings", "cells")
+    return store(Lookup(file_layouts(rows), ["file_name"]).attach(bars), f"{out}/bars")
+
+
 def as_price_bars(csv_bars: DataFrame) -> DataFrame:
     """Loaded bars in the form of the price history, each at midnight.
 

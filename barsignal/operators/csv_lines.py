@@ -37,6 +37,15 @@ BAR_CSV = (
 #: What a line can turn out to be.
 LINE_KINDS = ("good", "blank", "header", "malformed")
 
+#: The aggregate that gives a column's type from the ``cell_type`` of each of its cells.
+COLUMN_TYPE = """CASE
+    WHEN every(cell_type = 'int') THEN 'int'
+    WHEN every(cell_type IN ('int', 'bigint')) THEN 'bigint'
+    WHEN every(cell_type IN ('int', 'bigint', 'double')) THEN 'double'
+    WHEN every(cell_type = 'timestamp') THEN 'timestamp'
+    ELSE 'string'
+END"""
+
 # How each type is spelled in a cell. Dates are yyyy-M-d.
 _SPELLINGS = {
     "date": "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}",
@@ -66,7 +75,7 @@ def classify_lines(lines: DataFrame, layout: Sequence[CsvColumn] = BAR_CSV) -> D
     header = r"\x{FEFF}?\s*+" + re.escape(",".join(c.heading for c in layout)) + r"\s*+"
     kind = f"""CASE
         WHEN {" AND ".join(["_cells IS NOT NULL", *in_range])} THEN 'good'
-        WHEN {_trimmed("line_text")} = '' THEN 'blank'
+        WHEN {is_blank("line_text")} THEN 'blank'
         WHEN {_matches("line_text", header)} THEN 'header'
         ELSE 'malformed'
     END"""
@@ -104,30 +113,46 @@ def infer_types(lines: DataFrame, n_columns: int = len(BAR_CSV)) -> DataFrame:
         "file_name", f"posexplode(if(size(cells) = {n_columns}, cells, NULL)) AS (place, cell)"
     )
     cells = derive(cells, {"column_no": "place + 1", "cell": _trimmed("cell")})
-    cells = derive(cells, {"cell": "if(cell LIKE '\"%\"', substring(cell, 2, length(cell) - 2), cell)"})
-    narrowest = f"""CASE
-        WHEN cell = '' THEN NULL
-        WHEN {_matches("cell", _SPELLINGS["bigint"])} THEN CASE
-            WHEN try_cast(cell AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 'int'
-            WHEN try_cast(cell AS bigint) IS NOT NULL THEN 'bigint'
+    cells = derive(cells, {"cell": _unquoted("cell")})
+    return summarize(
+        derive(cells, {"cell_type": cell_type("cell")}),
+        ["file_name", "column_no"],
+        {"inferred_type": COLUMN_TYPE, "n_values": "count(cell_type)", "n_empty": "count_if(cell_type IS NULL)"},
+    )
+
+
+def cells_of(line: str) -> str:
+    """The array of a line's cells, each without the white space and then the double quotes around it."""
+    return f"transform(transform(split({line}, ','), raw -> {_trimmed('raw')}), cell -> {_unquoted('cell')})"
+
+
+def cell_type(cell: str) -> str:
+    """The narrowest of the types of ``infer_types`` that fits a cell; null if it is empty."""
+    return f"""CASE
+        WHEN {cell} = '' THEN NULL
+        WHEN {_matches(cell, _SPELLINGS["bigint"])} THEN CASE
+            WHEN try_cast({cell} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 'int'
+            WHEN try_cast({cell} AS bigint) IS NOT NULL THEN 'bigint'
             ELSE 'double'
         END
-        WHEN {_matches("cell", _SPELLINGS["double"])} THEN 'double'
-        WHEN {_matches("cell", _SPELLINGS["date"])} AND try_cast(cell AS date) IS NOT NULL THEN 'timestamp'
-        ELSE 'string'
-    END"""
-    inferred = """CASE
-        WHEN every(cell_type = 'int') THEN 'int'
-        WHEN every(cell_type IN ('int', 'bigint')) THEN 'bigint'
-        WHEN every(cell_type IN ('int', 'bigint', 'double')) THEN 'double'
-        WHEN every(cell_type = 'timestamp') THEN 'timestamp'
+        WHEN {_matches(cell, _SPELLINGS["double"])} THEN 'double'
+        WHEN {typed_cell(cell, "date")} IS NOT NULL THEN 'timestamp'
         ELSE 'string'
     END"""
-    return summarize(
-        derive(cells, {"cell_type": narrowest}),
-        ["file_name", "column_no"],
-        {"inferred_type": inferred, "n_values": "count(cell_type)", "n_empty": "count_if(cell_type IS NULL)"},
-    )
+
+
+def typed_cell(cell: str, data_type: str) -> str:
+    """A cell as a date, double or bigint; null unless it is a valid value of that type."""
+    return f"if({_matches(cell, _SPELLINGS[data_type])}, try_cast({cell} AS {data_type}), NULL)"
+
+
+def is_blank(line: str) -> str:
+    """Whether a line holds nothing but white space."""
+    return f"({_trimmed(line)} = '')"
+
+
+def _unquoted(cell: str) -> str:
+    return f"if({cell} LIKE '\"%\"', substring({cell}, 2, length({cell}) - 2), {cell})"
 
 
 def _matches(text: str, pattern: str) -> str:

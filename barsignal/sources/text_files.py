@@ -14,7 +14,7 @@ SYMBOL_IN_FILE_NAME = r"^(.*?)(?:_[0-9-]+)?\.csv"
 #: Finds the id in the path of a log: ``run_17.txt``, or ``run_17/part-...`` as Spark writes it.
 RUN_ID_IN_PATH = r"/run_(-?[0-9]+)(?:\.|/part-)[^/]*$"
 
-#: CSV files up to this size are read in one piece; larger ones are split between tasks.
+#: Uncompressed CSV files up to this size are read in one piece, all others line by line.
 WHOLE_FILE_BYTES = 16 << 20
 
 _CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
@@ -26,16 +26,20 @@ def read_csv_lines(spark: SparkSession, folder: str, symbol_pattern: str = SYMBO
     The symbol is the first group of ``symbol_pattern`` in the file's name, where characters that
     file names can't hold may be percent-encoded. Only a line feed ends a line.
     """
-    is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES).where(is_small)
-    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(f"NOT ({is_small})")
+    small = spark.read.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES).where(_is_small())
+    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(f"NOT {_is_small()}")
     return _lines_of_whole_files(small, symbol_pattern).unionByName(_lines_of_split_files(large, symbol_pattern))
 
 
 def stream_csv_lines(spark: SparkSession, folder: str, symbol_pattern: str = SYMBOL_IN_FILE_NAME) -> DataFrame:
-    """``read_csv_lines`` of each file once it has been moved into the folder. Files are read in one piece."""
-    files = spark.readStream.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES)
-    return _lines_of_whole_files(files, symbol_pattern)
+    """``read_csv_lines`` of each file once it has been moved into the folder.
+
+    A stream can't count across the splits of a file, so ``line_no`` is null in large and compressed files.
+    """
+    small = spark.readStream.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES).where(_is_small())
+    large = spark.readStream.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(f"NOT {_is_small()}")
+    large = _with_symbol(project(large, file_name="_metadata.file_name", line_text="value"), symbol_pattern)
+    return _lines_of_whole_files(small, symbol_pattern).unionByName(large, allowMissingColumns=True)
 
 
 def read_logs(spark: SparkSession, folder: str, run_id_pattern: str = RUN_ID_IN_PATH) -> DataFrame:
@@ -56,6 +60,10 @@ def write_log(spark: SparkSession, folder: str, run_id: int, text: str) -> None:
     small_table(spark, [(text,)], "value string").write.text(f"{folder}/run_{run_id}")
 
 
+def _is_small() -> str:
+    return f"(_metadata.file_size <= {WHOLE_FILE_BYTES} AND endswith(_metadata.file_name, '.csv'))"
+
+
 def _lines_of_whole_files(files: DataFrame, symbol_pattern: str) -> DataFrame:
     named = _with_symbol(project(files, "value", file_name="_metadata.file_name"), symbol_pattern)
     # Like Spark's line reader, this drops a byte-order mark at the very start.

@@ -212,6 +212,8 @@ def _csv_lines(rng):
         ("bare.csv", "", ["\ufeff2030-1-7,1,1,1,1,1,1", *download(range(2))]),
         ("types.csv", "x", [HEADER, "2030-1-1,1,2147483648,1,,2030-1-1,-2147483648", "2030-1-2,2,1,1e3,,5,9"]),
         ("header.csv", "H", [HEADER]),
+        ("長" * 300, "長" * 300, [HEADER, "2030-1-1,1,1,1,1,1,1"]),
+        ("own.csv", "O", ['\ufeffVolume, "N",Date,Volume', "1.5,a,2030-1-1,2", " ", "Volume,N,Date,Volume", 'x,,"",3']),
     ]
     ids = count(2**15 - 340)
     return [(next(ids), name, symbol, n, text) for name, symbol, lines in files for n, text in enumerate(lines, 1)]

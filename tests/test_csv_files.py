@@ -1,12 +1,13 @@
 """Reading folders of CSV downloads. The flawed lines are made up for the tests."""
 
 import gzip
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from barsignal.jobs.downloads import as_price_bars, load_csv_folder
+from barsignal.jobs.downloads import as_price_bars, load_by_heading, load_csv_folder
 from barsignal.operators.bars import current_bars
+from barsignal.operators.csv_headings import file_table
 from barsignal.operators.csv_lines import CsvColumn, classify_lines
 from barsignal.small_tables import small_table
 from barsignal.sources import text_files
@@ -80,3 +81,17 @@ def test_bad_lines_are_quarantined_and_the_later_download_wins(spark, downloads,
     assert_rows(bars.select("symbol", "volume"), [("A", 10), ("A", 21)])
     quarantine = spark.read.parquet(f"{tmp_path}/out/kind=malformed")
     assert_rows(quarantine.select("file_name", "line_no", "line_text"), [("A_2020-01-09.csv", 4, "oops")])
+
+
+def test_reordered_missing_and_extra_columns_are_loaded_by_heading(spark, downloads, tmp_path):
+    (downloads / "A.csv").write_text('Adj_Close,"a.b:c",Close,Date,Split\n9.5,x,10,2020-1-2,\n1,2\n,y,11,2020-1-3,2\n')
+    (downloads / "B.csv").write_text("Date,Close\n2020-2-30,1d\n")
+    bars = load_by_heading(spark, str(downloads), f"{tmp_path}/out")
+    assert_rows(
+        bars.select("symbol", "bar_date", "close_price", "adj_close", "volume"),
+        [("A", date(2020, 1, 2), 10.0, 9.5, None), ("A", date(2020, 1, 3), 11.0, None, None), ("B", *[None] * 4)],
+    )
+    table = file_table(spark.read.parquet(f"{tmp_path}/out/rows"), "A.csv")
+    types = {"Adj_Close": "double", "a.b:c": "string", "Close": "int", "Date": "timestamp_ntz", "Split": "int"}
+    assert table.dtypes == list(types.items())
+    assert_rows(table, [(9.5, "x", 10, datetime(2020, 1, 2), None), (None, "y", 11, datetime(2020, 1, 3), 2)])

@@ -1,5 +1,7 @@
 """Streaming jobs end with the batch result, however their input is ordered, batched or interrupted."""
 
+import gzip
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from barsignal.operators.examples import scorable_examples
 from barsignal.operators.scoring import predict_saved
 from barsignal.plans import streams_sql
 from barsignal.plans.shared_sql import EXAMPLES
+from barsignal.sources import text_files
 from barsignal.sources.keyed_table import KeyedTable
 from barsignal.sources.tables import read_table, stream_table
 from barsignal.sources.text_files import stream_csv_lines, stream_logs, write_log
@@ -80,7 +83,7 @@ def fail_writes_to(patch, table_name):
     def failing(table, *args):
         if table.path.endswith(table_name):
             raise OSError("storage is down")
-        write(table, *args)
+        return write(table, *args)
 
     patch.setattr(KeyedTable, "_write", failing)
 
@@ -122,6 +125,36 @@ def test_a_watched_folder_of_downloads_is_loaded_file_by_file(spark, tmp_path):
     assert_rows(stored.where("kind = 'malformed'").select("line_no", "line_text"), [(3, "oops")])
 
 
+def test_large_and_compressed_downloads_are_streamed_line_by_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 1000)
+    inbox, line = tmp_path / "inbox", "2020-1-2,1,1,1,1,1,10\n"
+    inbox.mkdir()
+    (inbox / "SMALL.csv").write_text(line)
+    (inbox / "LARGE.csv").write_text(line * 100)
+    (inbox / "PACKED.csv.gz").write_bytes(gzip.compress(line.encode() * 200))
+    stored = CsvIngest(spark, f"{tmp_path}/job").catch_up(stream_csv_lines(spark, str(inbox)))
+    counts = stored.groupBy("symbol", "line_no").count()
+    assert_rows(counts, [("SMALL", 1, 1), ("LARGE", None, 100), ("PACKED", None, 200)])
+
+
+@pytest.mark.parametrize("outlier", [1e160, -1e160])
+def test_online_learning_goes_on_after_a_huge_example(spark, tmp_path, outlier):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(3000, 5))
+    y = (x @ [1.5, -1, 0.5, 0, 0.3] + rng.logistic(size=3000) > 0).astype(int)
+    x[150, 0], y[150] = outlier, 1
+    for batch in np.split(np.arange(3000), [100, 200]):
+        add_file(tmp_path, "labeled_examples", [(i, "A", day(0), y[i], x[i]) for i in batch])
+        job = OnlineFit(spark, f"{tmp_path}/job")
+        (model,) = job.catch_up(stream_table(spark, tmp_path, "labeled_examples")).collect()
+
+    # On its wrong side, the huge example holds the first weight at 0, as it would in a fit of all examples at once.
+    x, y = np.delete(x, 150, axis=0), np.delete(y, 150)
+    free = np.column_stack([x, np.ones(len(x))])[:, int(outlier < 0) :]
+    assert (model.n_batches, model.n_examples) == (3, 3000)
+    assert mean_loss(x @ model.weights + model.bias, y) == pytest.approx(lowest_loss(free, y), abs=1e-3)
+
+
 def test_a_watched_folder_of_logs_is_counted_run_by_run(spark, tmp_path):
     job = TrainingMonitor(spark, f"{tmp_path}/job")
     for run_id, cost in enumerate(["0.25", "nan"]):
