@@ -8,17 +8,18 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignal.folders import materialize, scratch_scope, store
+from barsignal.folders import materialize, scratch_scope, store, storing_result
 from barsignal.functions.metrics import BUY_SCORES, OUTCOMES
 from barsignal.functions.sql import project
 from barsignal.jobs.downloads import as_price_bars, load_csv_folder
-from barsignal.operators.bars import BAR_KEY
+from barsignal.operators.bars import BAR_KEY, BAR_SERIES
+from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.evaluation import compare_models, holdout_scores
 from barsignal.operators.examples import FEATURES, assemble_features, numbered
-from barsignal.operators.features import STANDARD, FeatureRecipe, train_test_rows
+from barsignal.operators.features import STANDARD, FeatureRecipe, split_features, train_test_rows
 from barsignal.operators.lookups import Lookup
 from barsignal.operators.scoring import DEFAULT_THRESHOLD, LogisticModel, predict_own, usable_models
-from barsignal.operators.splits import IS_TRAIN
+from barsignal.operators.splits import IS_TRAIN, purged
 from barsignal.small_tables import small_table
 from barsignal.sources.tables import SCHEMAS
 from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, write_log
@@ -33,16 +34,29 @@ from barsignal.training.records import history_table, training_log
 REPORT_COLUMNS = ("model_name", "n_train", "n_test", "train_loss", *OUTCOMES, *BUY_SCORES)
 
 
-def model_rows(bars: DataFrame, recipe: FeatureRecipe = STANDARD) -> DataFrame:
+def model_rows(
+    bars: DataFrame, recipe: FeatureRecipe = STANDARD, spec: SeriesSpec = BAR_SERIES, also: Sequence[str] = ()
+) -> DataFrame:
     """The train and test rows of the bars, computed once for the passes that follow."""
-    return materialize(_model_rows(bars, recipe), "model-rows")
+    return materialize(_model_rows(bars, recipe, spec, also), "model-rows")
 
 
+@scratch_scope()
 def store_train_test_sets(bars: DataFrame, out: str, recipe: FeatureRecipe = STANDARD) -> DataFrame:
     """Write label and ``features`` vector to ``out/split_name=train`` and ``out/split_name=test``."""
     return store(assemble_features(_model_rows(bars, recipe), recipe.inputs), out, partition_by=["split_name"])
 
 
+@scratch_scope()
+def store_purged_sets(bars: DataFrame, out: str, recipe: FeatureRecipe = STANDARD) -> DataFrame:
+    """Write features and label to ``out/split_name=train`` and ``=test``, so that no train label sees a test price.
+
+    The train rows that would are set aside in ``out/split_name=purged``.
+    """
+    rows = materialize(split_features(bars, recipe, also=["label_time"]), "split-features")
+    return store(purged(rows, BAR_SERIES), out, partition_by=["split_name"])
+
+
 @scratch_scope()
 def report_from_csv(
     spark: SparkSession,
@@ -70,6 +84,7 @@ def report_from_csv(
     return report
 
 
+@storing_result
 def per_symbol_models(
     bars: DataFrame, out: str, recipe: FeatureRecipe = STANDARD, settings: DescentSettings = DescentSettings()
 ) -> DataFrame:
@@ -137,5 +152,8 @@ def retrain_models(
     return retrained
 
 
-def _model_rows(bars: DataFrame, recipe: FeatureRecipe) -> DataFrame:
-    return project(train_test_rows(bars, recipe), *BAR_KEY, "split_name", "buy_label", *recipe.inputs)
+def _model_rows(
+    bars: DataFrame, recipe: FeatureRecipe, spec: SeriesSpec = BAR_SERIES, also: Sequence[str] = ()
+) -> DataFrame:
+    rows = train_test_rows(bars, recipe, spec, also)
+    return project(rows, *BAR_KEY, "split_name", "buy_label", *recipe.inputs, *also)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from barsignal.folders import scratch_scope, store
+from barsignal.folders import scratch_scope, store, storing_result
 from barsignal.functions.sql import project
 from barsignal.jobs.models import model_rows, record_run
+from barsignal.operators.backtest import equity_curves
 from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.features import STANDARD, FeatureRecipe, latest_inputs
 from barsignal.operators.scoring import model_problems, predict, predict_saved
@@ -33,6 +34,7 @@ def holdout_signals(
     return store(project(signals, *BAR_KEY, "buy_label", "probability", "prediction"), f"{out}/signals")
 
 
+@storing_result
 def best_fit_signals(bars: DataFrame, recipe: FeatureRecipe = STANDARD) -> DataFrame:
     """Signal every train and test row with the train rows' best model without bias or penalty."""
     rows = model_rows(bars, recipe)
@@ -41,6 +43,27 @@ def best_fit_signals(bars: DataFrame, recipe: FeatureRecipe = STANDARD) -> DataF
     return project(signals, *BAR_KEY, "split_name", "buy_label", "probability", "prediction")
 
 
+@scratch_scope()
+def backtest(
+    bars: DataFrame,
+    saved_models: DataFrame,
+    out: str,
+    recipe: FeatureRecipe = STANDARD,
+    settings: DescentSettings = DescentSettings(),
+) -> DataFrame:
+    """Write and return the ``equity_curves`` over each symbol's test rows that have a positive price.
+
+    The strategies are 'trained', a model of all train rows if there are any, and each usable saved model by its id.
+    """
+    rows = model_rows(bars, recipe, also=["adj_close"])
+    run = fit_descent(rows.where(IS_TRAIN), settings, Objective(recipe.inputs))
+    tradable, call = rows.where(f"{IS_TEST} AND adj_close > 0"), (*BAR_KEY, "adj_close", "prediction")
+    calls = project(predict_saved(tradable, saved_models, recipe.inputs), *call, strategy="string(model_id)")
+    if run.n_rows:
+        calls = calls.unionByName(project(predict(tradable, run.model), *call, strategy="'trained'"))
+    return store(equity_curves(calls), out)
+
+
 def current_signals(
     bars: DataFrame, saved_models: DataFrame, out: str, recipe: FeatureRecipe = STANDARD
 ) -> DataFrame:

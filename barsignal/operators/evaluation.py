@@ -7,14 +7,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from barsignal.folders import materialize, storing_result
 from barsignal.functions.logistic import buy_call, log_loss
 from barsignal.functions.metrics import BUY_SCORES, OUTCOMES, outcome_counts, outcome_tests
 from barsignal.functions.numeric import share
 from barsignal.functions.sql import column_list, derive, literal, project, summarize
 from barsignal.operators.bars import BAR_KEY
+from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.frames import total, trailing_totals
+from barsignal.operators.hot_keys import HOT_KEY_ROWS
 from barsignal.operators.scoring import LogisticModel, predict_each
-from barsignal.operators.series import Step
+from barsignal.operators.series import Running, Step, accumulate
 from barsignal.operators.splits import IS_TEST, IS_TRAIN
 from barsignal.operators.versions import newest_versions
 
@@ -101,6 +104,28 @@ def threshold_sweep(
     return derive(derive(counts, BUY_SCORES), {"is_best": is_best})
 
 
+@storing_result
+def ranking_scores(pairs: DataFrame, by: Sequence[str] = (), block_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The exact ``roc_auc`` and ``average_precision`` of the pairs with a valid ``probability``; null where undefined.
+
+    The first is the chance that a buy outranks a sell, ties counting half. The second is the mean, over buys, of
+    the share of buys among all pairs ranked at least as high. Pairs are counted by probability, and only those
+    counts are ranked, in blocks where a group has more than ``block_rows`` of them.
+    """
+    valid = derive(pairs.where("probability BETWEEN 0 AND 1"), {"place": "0 - probability"})
+    counts = {"buys": "count_if(buy_label = 1)", "sells": "count_if(buy_label = 0)"}
+    histogram = materialize(summarize(valid, [*by, "place"], counts), "probabilities")
+    so_far = [Running("buys_so_far", "sum", "buys"), Running("pairs_so_far", "sum", "buys + sells")]
+    scores = {
+        "n_buys": "sum(buys)",
+        "n_sells": "sum(sells)",
+        "roc_auc": "try_divide(sum(sells * (buys_so_far - buys / 2)), double(sum(buys)) * sum(sells))",
+        "average_precision": "try_divide(sum(buys * (buys_so_far / pairs_so_far)), sum(buys))",
+    }
+    spec = SeriesSpec(keys=tuple(by), order=("place",), block_rows=block_rows)
+    return summarize(accumulate(histogram, spec, [], so_far), by, scores)
+
+
 def model_agreement(pairs: DataFrame) -> DataFrame:
     """For every two models, who was right on the bars that both called.
 

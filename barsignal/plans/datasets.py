@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.folders import new_folder, store
 from barsignal.functions.sql import project
-from barsignal.jobs.history import FeatureStore, with_updates
-from barsignal.jobs.models import store_train_test_sets
+from barsignal.jobs.history import FeatureStore, PriceHistory
+from barsignal.jobs.models import store_purged_sets, store_train_test_sets
 from barsignal.operators import examples, features, splits
 from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.features import STANDARD
@@ -20,10 +20,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored feature table, brought up to date with the updates by recomputing only what they touch."""
-    bars, updates = read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "bar_updates")
-    stored = FeatureStore(spark, new_folder(spark, "feature-store"))
-    stored.build(bars)
-    stored.refresh(1, with_updates(bars, updates), updates)
+    history = PriceHistory(spark, new_folder(spark, "price-history"))
+    history.load(read_table(spark, data_dir, "price_bars"))
+    stored = FeatureStore(spark, new_folder(spark, "feature-store"), history)
+    stored.build()
+
+    history.merge(1, read_table(spark, data_dir, "bar_updates"))
+    stored.refresh(1)
     return stored.table.read()
 
 
@@ -50,6 +53,12 @@ def train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(examples.spread_vector(sets), *BAR_KEY, "split_name", "buy_label", *STANDARD.inputs)
 
 
+def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored train and test sets without the last train rows, whose labels look into the test period."""
+    sets = store_purged_sets(read_table(spark, data_dir, "price_bars"), new_folder(spark, "purged-sets"))
+    return project(sets, *BAR_KEY, "buy_label", "row_no", "label_time", "split_name")
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable example's place in its symbol's time order, and whether it trains or tests."""
     rows = examples.split_examples(read_table(spark, data_dir, "labeled_examples"))

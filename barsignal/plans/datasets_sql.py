@@ -53,3 +53,12 @@ SELECT example_id, feature_no,
     CASE WHEN count(x) OVER own = count(*) OVER own AND min(x) OVER own < max(x) OVER own
         THEN (x - avg(x) OVER own) / stddev_pop(x) OVER own END AS scaled_value
 FROM elements WINDOW own AS (PARTITION BY example_id)"""
+
+PURGED_SETS = f"""
+WITH {bar_stages()}
+SELECT symbol, bar_time, buy_label, row_number() OVER (PARTITION BY symbol ORDER BY bar_time) AS row_no,
+    future_time AS label_time,
+    CASE WHEN split_name = 'train'
+        AND future_time >= min(bar_time) FILTER (split_name = 'test') OVER (PARTITION BY symbol)
+    THEN 'purged' ELSE split_name END AS split_name
+FROM split"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignal.folders import materialize
+from barsignal.folders import materialize, storing_result
 from barsignal.functions.calendar import month_of
 from barsignal.functions.metrics import BUY_SCORES
 from barsignal.functions.sql import derive, project
@@ -39,6 +39,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_pairs(spark, data_dir), ["model_name"])
 
 
+def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model's probabilities rank buys above sells, free of any threshold."""
+    return evaluation.ranking_scores(_pairs(spark, data_dir), ["model_name"])
+
+
 def always_buy_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether each model does better than always buying."""
     months = derive(_pairs(spark, data_dir), {"month_start": month_of("bar_time")})
@@ -50,6 +55,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_agreement(_pairs(spark, data_dir))
 
 
+@storing_result
 def rolling_signal_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's F1 over its latest 50 calls on each symbol, to notice when it stops working."""
     pairs = materialize(project(_pairs(spark, data_dir), *CALL_KEY, "prediction", "buy_label"), "pairs")
@@ -57,6 +63,7 @@ def rolling_signal_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(rolling, *CALL_KEY, "n_pairs", "buy_f1")
 
 
+@storing_result
 def signal_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's unbroken spells of buying or selling a symbol."""
     return calls.spells(read_table(spark, data_dir, "issued_signals"))

@@ -72,3 +72,17 @@ FROM (
     FROM calls WHERE prediction IN (0, 1)
 )
 GROUP BY model_name, symbol, prediction, spell"""
+
+RANKING_SCORES = f"""
+WITH {PAIRS},
+ranked AS (
+    SELECT model_name, buy_label,
+        (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+        avg(buy_label) OVER (PARTITION BY model_name ORDER BY probability DESC) AS share_of_buys
+    FROM pairs WHERE isfinite(probability) AND probability BETWEEN 0 AND 1
+    WINDOW rising AS (PARTITION BY model_name ORDER BY probability)
+)
+SELECT model_name, count(*) FILTER (buy_label = 1) AS n_buys, count(*) FILTER (buy_label = 0) AS n_sells,
+    (sum(mid_rank * buy_label) - n_buys * (n_buys + 1) / 2) / nullif(n_buys * n_sells, 0) AS roc_auc,
+    avg(share_of_buys) FILTER (buy_label = 1) AS average_precision
+FROM ranked GROUP BY model_name"""

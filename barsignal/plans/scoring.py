@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.folders import new_folder, store
 from barsignal.functions.sql import project
-from barsignal.jobs.signals import current_signals
+from barsignal.jobs.signals import backtest, current_signals
 from barsignal.operators import calls
 from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.examples import scorable_examples, training_examples
-from barsignal.operators.features import train_test_rows
+from barsignal.operators.features import STANDARD, train_test_rows
 from barsignal.operators.outcomes import signal_returns
 from barsignal.operators.scoring import loss_gradient, predict_saved
 from barsignal.sources.tables import read_table
@@ -54,7 +54,13 @@ def daily_top_buys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that followed each saved model's buys and sells, year by year."""
-    return signal_returns(train_test_rows(read_table(spark, data_dir, "price_bars")), _models(spark, data_dir))
+    rows = train_test_rows(read_table(spark, data_dir, "price_bars"), also=[STANDARD.forward_return])
+    return signal_returns(rows, _models(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored equity curves and drawdowns of a newly trained model and of every saved one, beside buying and holding."""
+    return backtest(read_table(spark, data_dir, "price_bars"), _models(spark, data_dir), new_folder(spark, "backtest"))
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:

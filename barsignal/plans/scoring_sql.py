@@ -1,6 +1,17 @@
 """DuckDB statements for the queries in ``scoring``."""
 
-from barsignal.plans.shared_sql import EXAMPLES, LOSS, STORED_BARS, bar_stages, each, last_bar_signals, scored
+from barsignal.plans.shared_sql import (
+    EXAMPLES,
+    LOG_ODDS,
+    LOSS,
+    PROBABILITY,
+    STORED_BARS,
+    bar_stages,
+    each,
+    last_bar_signals,
+    scored,
+    standard_descent,
+)
 
 EXAMPLE_SCORES = f"""
 WITH {EXAMPLES}, {scored("vectors")}
@@ -49,3 +60,24 @@ WITH {bar_stages()}, {scored("scaled")}
 SELECT model_id, year(bar_time)::INTEGER AS bar_year, prediction, count(*) AS n_signals,
     count(*) FILTER (buy_label = 1) AS n_rises, avg(adj_close_fwd5) AS mean_return
 FROM scored GROUP BY ALL"""
+
+EQUITY_CURVES = f"""
+WITH RECURSIVE {bar_stages()}, {standard_descent("scaled WHERE split_name = 'train'")},
+tradable AS (SELECT * FROM scaled WHERE split_name = 'test' AND adj_close > 0),
+{scored("tradable")},
+calls AS (
+    SELECT model_id::VARCHAR AS strategy, symbol, bar_time, adj_close, prediction FROM scored
+    UNION ALL
+    SELECT 'trained', symbol, bar_time, adj_close, ({PROBABILITY} > 0.5)::INTEGER
+    FROM (SELECT *, {LOG_ODDS} AS z FROM tradable, final)
+),
+factors AS (
+    SELECT *, if(lag(prediction) OVER own = 1, adj_close / lag(adj_close) OVER own, 1) AS factor
+    FROM calls WINDOW own AS (PARTITION BY strategy, symbol ORDER BY bar_time)
+),
+curves AS (
+    SELECT strategy, symbol, bar_time, prediction, product(factor) OVER so_far AS equity,
+        adj_close / first(adj_close) OVER so_far AS hold_equity
+    FROM factors WINDOW so_far AS (PARTITION BY strategy, symbol ORDER BY bar_time)
+)
+SELECT *, 1 - equity / max(equity) OVER (PARTITION BY strategy, symbol ORDER BY bar_time) AS drawdown FROM curves"""

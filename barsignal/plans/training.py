@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsignal.folders import materialize, new_folder
+from barsignal.folders import materialize, new_folder, scratch_scope, storing_result
 from barsignal.functions.logistic import log_loss
 from barsignal.functions.metrics import BUY_SCORES, OUTCOMES
 from barsignal.functions.sql import literal, project, summarize
-from barsignal.jobs import models, signals
+from barsignal.jobs import daily, models, signals
+from barsignal.jobs.history import PriceHistory
 from barsignal.operators.examples import FEATURES, numbered, split_examples, spread_vector, training_examples
 from barsignal.operators.features import STANDARD, indicators_of, train_test_rows
 from barsignal.operators.scoring import LogisticModel, predict
@@ -23,24 +24,28 @@ _WEIGHTS = numbered("w")
 _MODEL = (*_WEIGHTS, "bias")
 
 
+@scratch_scope()
 def fit_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after 50 steps at the fixed rate 0.5, with the last step's cost and gradient."""
     run = fit_descent(_examples(spark, data_dir), DescentSettings.fixed_rate(steps=50, rate=0.5))
     return project(run_summary(spark, run), "n_rows", *_MODEL, "last_cost", *numbered("dw"), "db")
 
 
+@scratch_scope()
 def fit_bold_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after 20 epochs in which the rate recovers from a start of 20, far too large."""
     run = fit_descent(_examples(spark, data_dir), DescentSettings(max_epochs=20, learning_rate=20.0))
     return project(run_summary(spark, run), *_MODEL, "last_cost", "next_rate", "n_halvings")
 
 
+@scratch_scope()
 def fit_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model once its cost has stopped changing, with when and why training ended."""
     run = fit_descent(_examples(spark, data_dir), DescentSettings(learning_rate=1.0))
     return project(run_summary(spark, run), *_MODEL, "last_cost", "stop_reason", "epochs_run")
 
 
+@scratch_scope()
 def fit_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after 30 steps in which all buys weigh as much as all sells; none unless both occur."""
     examples = _examples(spark, data_dir)
@@ -50,12 +55,14 @@ def fit_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(run_summary(spark, run), "pos_weight", "neg_weight", *_MODEL, "last_cost")
 
 
+@scratch_scope()
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every epoch of the standard training run, which is also written as a table and a text log."""
     history = models.record_run(spark, fit_descent(_examples(spark, data_dir)), new_folder(spark, "training"))
     return project(history, "epoch", "cost", "learning_rate", *_MODEL)
 
 
+@scratch_scope()
 def fit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard run's saved state after a stop at 100 epochs, and its end after resuming from there."""
     examples, folder = _examples(spark, data_dir), new_folder(spark, "resumable-run")
@@ -69,6 +76,7 @@ def fit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage("stopped", stop_after=100).unionByName(stage("finished", stop_after=None))
 
 
+@scratch_scope()
 def fit_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable saved model after 20 more steps on the current examples, stored as a new version."""
     saved = read_table(spark, data_dir, "saved_models")
@@ -76,6 +84,7 @@ def fit_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(spread_vector(retrained, "weights", _WEIGHTS), "model_id", "start_cost", "end_cost", *_MODEL)
 
 
+@scratch_scope()
 def fit_max_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights with the lowest mean log loss, without bias or penalty, also stored as a saved model."""
     fit = likelihood.fit_max_likelihood(_examples(spark, data_dir))
@@ -85,6 +94,7 @@ def fit_max_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, f"n_rows bigint, {doubles('cost', *_WEIGHTS)}")
 
 
+@storing_result
 def fit_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and mean log loss that Spark ML's L-BFGS solver reaches, without bias or penalty."""
     examples = _examples(spark, data_dir)
@@ -94,6 +104,7 @@ def fit_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(predict(examples, model), [], measures | weights).where("n_rows > 0")
 
 
+@storing_result
 def predict_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A call for every test example from the L-BFGS model of the train examples."""
     rows = _split_examples(spark, data_dir, "example_id")
@@ -102,18 +113,21 @@ def predict_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(calls, "example_id", "buy_label", "probability", "prediction")
 
 
+@storing_result
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of both standard trainers on the same chronological split of the examples."""
     scores = experiments.train_and_test(_split_examples(spark, data_dir), experiments.standard_trainers())
     return project(scores, *models.REPORT_COLUMNS)
 
 
+@storing_result
 def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model and its train and test loss for a grid of start values, rates and penalties."""
     trials = experiments.sweep_settings(_split_examples(spark, data_dir))
     return project(trials, "init_value", "learning_rate", "l2_lambda", *_MODEL, "train_loss", "test_loss")
 
 
+@storing_result
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's scores under a model that was fitted to earlier years only."""
     years = experiments.walk_forward(_examples(spark, data_dir, "bar_time"))
@@ -130,16 +144,25 @@ def max_likelihood_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.best_fit_signals(read_table(spark, data_dir, "price_bars"))
 
 
+def daily_retrain_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run: merge the updates, retrain and test both models, and store their calls for each newest bar."""
+    folder = new_folder(spark, "daily-run")
+    history = PriceHistory(spark, f"{folder}/history")
+    history.load(read_table(spark, data_dir, "price_bars"))
+    return daily.retrain_and_signal(history, 1, read_table(spark, data_dir, "bar_updates"), folder)
+
+
 def per_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's own stored model, by the standard training run, with its test scores."""
     scored = models.per_symbol_models(read_table(spark, data_dir, "price_bars"), new_folder(spark, "symbol-models"))
     return project(scored, "symbol", "n_train", "n_test", *_MODEL, *OUTCOMES, *BUY_SCORES)
 
 
+@storing_result
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of each indicator period's five features, and of all fourteen features together."""
     sets = {f"period_{n}": STANDARD.primary_features + indicators_of(n) for n in STANDARD.periods}
-    rows = train_test_rows(read_table(spark, data_dir, "price_bars"))
+    rows = train_test_rows(read_table(spark, data_dir, "price_bars"), also=STANDARD.all_features)
     rows = materialize(project(rows, "split_name", "buy_label", *STANDARD.all_features), "all-features")
     scores = experiments.compare_feature_sets(rows, sets | {"all": STANDARD.all_features})
     return project(scores, "feature_set", "n_train", "n_test", "train_loss", "test_loss", *OUTCOMES, "buy_f1")

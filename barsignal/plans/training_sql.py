@@ -7,12 +7,14 @@ from barsignal.plans.shared_sql import (
     EXAMPLES,
     LOG_ODDS,
     LOSS,
+    MERGED_BARS,
     MODELS,
     PROBABILITY,
     bar_stages,
     descent,
     each,
     from_zero,
+    row_scaled,
     standard_descent,
 )
 
@@ -103,3 +105,27 @@ FROM (
     FROM scaled JOIN final ON symbol = run WHERE split_name = 'test'
 )
 GROUP BY symbol, n_rows, {_MODEL}"""
+
+_MERGED_STAGES = f"""{bar_stages(MERGED_BARS)},
+last_bars AS ({row_scaled("indicators WHERE row_no = series_rows AND row_no > 200")})"""
+
+#: What the daily run learns from and what it calls, the latter with the ``split_name`` 'latest'.
+DAILY_MODEL_ROWS = f"""
+WITH {_MERGED_STAGES}
+SELECT symbol, split_name, buy_label, {each("x#")} FROM scaled
+UNION ALL SELECT symbol, 'latest', 0, {each("x#")} FROM last_bars"""
+
+#: The 'bold_driver' rows of the daily run; the weights of the other model aren't unique.
+DAILY_DESCENT_SIGNALS = f"""
+WITH RECURSIVE {_MERGED_STAGES}, {standard_descent("scaled WHERE split_name = 'train'")},
+scores AS (
+    SELECT avg({LOSS}) FILTER (split_name = 'train') AS train_loss, {CONFUSION}, {BUY_F1}
+    FROM (
+        SELECT *, {LOG_ODDS} AS z, if(split_name = 'test', ({PROBABILITY} > 0.5)::INTEGER, NULL) AS prediction
+        FROM scaled, final
+    )
+)
+SELECT 'bold_driver' AS model_name, symbol, bar_time, {PROBABILITY} AS probability,
+    (probability > 0.5)::INTEGER AS prediction, [{each("w#")}] AS weights, bias, n_rows AS n_train, train_loss,
+    buy_f1 AS test_f1
+FROM (SELECT *, {LOG_ODDS} AS z FROM last_bars, final, scores)"""

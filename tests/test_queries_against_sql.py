@@ -57,6 +57,7 @@ STATEMENTS = {
     datasets.row_loss_report: datasets_sql.ROW_LOSSES,
     datasets.train_test_sets: datasets_sql.TRAIN_TEST_SETS,
     datasets.chronological_split: datasets_sql.SPLIT_EXAMPLES,
+    datasets.purged_split: datasets_sql.PURGED_SETS,
     datasets.split_counts: datasets_sql.SPLIT_COUNTS,
     datasets.row_zscore: datasets_sql.ROW_ZSCORES,
     scoring.logistic_score: scoring_sql.EXAMPLE_SCORES,
@@ -67,6 +68,7 @@ STATEMENTS = {
     scoring.latest_signals: scoring_sql.LAST_BAR_SIGNALS,
     scoring.daily_top_buys: scoring_sql.DAILY_TOP_BUYS,
     scoring.signal_forward_returns: scoring_sql.RETURNS_AFTER_SIGNALS,
+    scoring.signal_backtest: scoring_sql.EQUITY_CURVES,
     training.fit_gradient_descent: training_sql.FIXED_RATE_MODEL,
     training.fit_bold_driver: training_sql.ADAPTIVE_RATE_MODEL,
     training.fit_class_weighted: training_sql.CLASS_WEIGHTED_MODEL,
@@ -82,6 +84,7 @@ STATEMENTS = {
     evaluation.precision_recall_f1: evaluation_sql.MODEL_SCORES,
     evaluation.per_label_metrics: evaluation_sql.SCORES_PER_LABEL,
     evaluation.threshold_sweep: evaluation_sql.SCORES_PER_THRESHOLD,
+    evaluation.model_auc: evaluation_sql.RANKING_SCORES,
     evaluation.always_buy_baseline: evaluation_sql.MONTHLY_BASELINE,
     evaluation.model_agreement: evaluation_sql.HEAD_TO_HEAD,
     evaluation.rolling_signal_f1: evaluation_sql.ROLLING_F1,

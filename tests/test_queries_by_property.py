@@ -9,11 +9,21 @@ import pytest
 from barsignal.cli import ready_made_queries
 from barsignal.operators.examples import numbered
 from barsignal.operators.features import STANDARD, indicators_of
-from barsignal.plans import datasets_sql, evaluation, indicators, indicators_sql, streams, training
+from barsignal.plans import datasets_sql, evaluation, indicators, indicators_sql, streams, training, training_sql
 from barsignal.plans.shared_sql import EXAMPLES, PAIRS, bar_stages
+from barsignal.training import experiments
 from barsignal.training.epochs import DescentSettings
-from tests.brute_force import arrays_of, confusion, descend, is_near_quantile, lowest_loss, mean_loss
-from tests.support import assert_rows, rows_of, run_sql
+from tests.brute_force import (
+    arrays_of,
+    best_weights,
+    confusion,
+    descend,
+    is_near_quantile,
+    lowest_loss,
+    mean_loss,
+    probabilities,
+)
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.test_queries_against_sql import STATEMENTS
 
 CHECKED_HERE = [
@@ -24,6 +34,7 @@ CHECKED_HERE = [
     training.model_comparison,
     training.max_likelihood_signals,
     training.feature_set_comparison,
+    training.daily_retrain_signals,
     streams.stream_online_fit,
     indicators.indicator_quantiles,
     evaluation.buy_cutoffs,
@@ -75,11 +86,30 @@ def test_best_weights_have_the_lowest_loss(spark, data_dir, query):
     assert row.cost == pytest.approx(lowest_loss(x, y), abs=1e-7)
 
 
-def test_lbfgs_calls_beat_a_coin_on_held_out_examples(spark, data_dir):
-    _, test = train_and_test(examples_in(data_dir))
-    calls = training.predict_lbfgs(spark, data_dir)
-    assert_rows(calls.select("example_id", "buy_label"), test.select(["example_id", "buy_label"]))
-    assert calls.where("prediction = buy_label").count() > 0.6 * len(test)
+def test_lbfgs_calls_are_those_of_an_independent_fit(spark, data_dir):
+    train, test = train_and_test(examples_in(data_dir))
+    calls = training.predict_lbfgs(spark, data_dir).toArrow().sort_by("example_id")
+    assert_rows(calls.select(["example_id", "buy_label"]), test.select(["example_id", "buy_label"]))
+    found = np.asarray(calls["probability"])
+    expected = probabilities(arrays_of(test)[0] @ best_weights(*arrays_of(train)))
+    assert found == pytest.approx(expected, abs=1e-3)
+    assert calls["prediction"].to_pylist() == (found > 0.5).tolist() and 0.2 < np.mean(found > 0.5) < 0.8
+
+
+def test_the_daily_run_calls_the_last_bars_with_both_models(spark, data_dir):
+    calls = training.daily_retrain_signals(spark, data_dir)
+    assert_matches_sql(calls.where("model_name = 'bold_driver'"), training_sql.DAILY_DESCENT_SIGNALS, data_dir)
+
+    rows = run_sql(training_sql.DAILY_MODEL_ROWS, data_dir).sort_by("symbol")
+    (x, y), (test_x, test_y) = map(arrays_of, train_and_test(rows))
+    latest = rows.filter(pc.field("split_name") == "latest")
+    best = calls.where("model_name = 'max_likelihood'").drop("model_name", "bar_time")
+    weights = best.first().weights
+    tp, fp, fn, _ = confusion(test_x @ weights, test_y)
+    facts = (weights, 0.0, len(x), mean_loss(x @ weights, y), 2 * tp / (2 * tp + fp + fn))
+    chances = probabilities(arrays_of(latest)[0] @ weights).tolist()
+    assert_rows(best, [(symbol, p, int(p > 0.5), *facts) for symbol, p in zip(latest["symbol"].to_pylist(), chances)])
+    assert mean_loss(x @ weights, y) <= lowest_loss(x, y) + 1e-7
 
 
 def test_both_trainers_are_compared_on_the_same_split(spark, data_dir):
@@ -110,18 +140,23 @@ def test_best_fit_signals_come_from_one_optimal_model(spark, data_dir):
     assert (np.asarray(signals["prediction"]) == (p > 0.5)).all()
 
 
-def test_every_feature_set_is_fitted_to_its_optimum(spark, data_dir):
+def test_every_feature_set_is_fitted_to_its_optimum_and_scored_by_that_model(spark, data_dir, monkeypatch):
+    models, fit_all = {}, experiments.fit_all
+    monkeypatch.setattr(experiments, "fit_all", lambda *args: models.update(fit_all(*args)) or models)
     train, test = train_and_test(run_sql(f"WITH {bar_stages()} SELECT * FROM scaled", data_dir))
     sets = {f"period_{n}": (*STANDARD.primary_features, *indicators_of(n)) for n in (14, 30, 50, 200)}
     sets["all"] = STANDARD.all_features
     rows = training.feature_set_comparison(spark, data_dir).collect()
     assert sorted(row.feature_set for row in rows) == sorted(sets)
     for row in rows:
-        x, y = arrays_of(train, sets[row.feature_set])
-        lowest = lowest_loss((x - x.mean(axis=1, keepdims=True)) / x.std(axis=1, keepdims=True), y)
+        (x, y), (test_x, test_y) = (arrays_of(table, sets[row.feature_set]) for table in (train, test))
+        x, test_x = ((v - v.mean(axis=1, keepdims=True)) / v.std(axis=1, keepdims=True) for v in (x, test_x))
+        lowest = lowest_loss(x, y)
         assert lowest - 1e-4 <= row.train_loss <= lowest + 1e-7
-        assert (row.n_train, row.n_test) == (len(train), len(test))
-        assert (row.tp + row.fn, row.tp + row.fp + row.fn + row.tn) == (pc.sum(test["buy_label"]).as_py(), len(test))
+        z, test_z = (values @ models[row.feature_set].weights for values in (x, test_x))
+        tp, fp, fn, tn = confusion(test_z, test_y)
+        scores = (mean_loss(z, y), mean_loss(test_z, test_y), tp, fp, fn, tn, 2 * tp / (2 * tp + fp + fn))
+        assert_rows([row], [(row.feature_set, len(x), len(test_x), *scores)])
 
 
 def test_online_learning_ends_near_the_best_fit(spark, data_dir):
