@@ -40,8 +40,16 @@ class Lookup:
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = find_hot_keys(rows, self.keys, HOT_KEY_ROWS)
-        if not hot:
-            return rows.join(self.table, self.keys, how)
-        in_place = hot.only(rows).join(F.broadcast(hot.only(self.table)), self.keys, how)
-        return hot.without(rows).join(self.table, self.keys, how).unionByName(in_place)
+        return join_around_hot_keys(rows, self.table, self.keys, how)
+
+
+def join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table of any size with one row per key. Both are read twice if some keys are hot.
+
+    Rows with a hot key stay where they are, and only the table's few rows for them are broadcast.
+    """
+    hot = find_hot_keys(rows, keys, HOT_KEY_ROWS)
+    if not hot:
+        return rows.join(table, keys, how)
+    in_place = hot.only(rows).join(F.broadcast(hot.only(table)), keys, how)
+    return hot.without(rows).join(table, keys, how).unionByName(in_place)
