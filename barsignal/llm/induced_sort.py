@@ -22,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 
 from barsignal.llm.arrays import changes, order_by, shifted
-from barsignal.llm.spill import BucketQueue, Lookup, Tape
+from barsignal.llm.spill import BucketQueue, Lookup, Tape, new_block
 
 _STRIDE = 4
 
@@ -107,12 +107,12 @@ def _scan(text: Tape, key_bounds: list[int]) -> tuple[BucketQueue, Tape, Tape]:
         order = order_by(key)
         slot = np.empty(size, np.int64)
         slot[order] = suffixes.next_slots(key[order])
-        tuples = np.array([key, position, run[:size], shifted(key, last_key), shifted(slot, last_slot)])
+        tuples = new_block([key, position, run[:size], shifted(key, last_key), shifted(slot, last_slot)])
         suffixes.push_sorted(tuples.take(order, axis=1))
 
         is_valley = (key >= n_keys // 2) & (tuples[_BEFORE] < n_keys // 2)
         valley = np.maximum.accumulate(np.maximum(position * is_valley, last_valley))
-        at = np.flatnonzero((position - valley) % _STRIDE == 0)
+        at = np.flatnonzero((position - valley) // _STRIDE * _STRIDE == position - valley)
         symbols = [symbol[offset:][at] for offset in range(_STRIDE + 1)]
         numbers = np.arange(len(samples), len(samples) + len(at))
         windows.append([*symbols, is_small[_STRIDE:][at], run[_STRIDE:][at], position[at], numbers])
@@ -335,7 +335,7 @@ def _senders(tuples: np.ndarray, n_members: int, low: int, high: int) -> np.ndar
 
 def _mirrored(tuples: np.ndarray, n_keys: int) -> np.ndarray:
     """The tuples under the keys by which the other sweep meets them."""
-    return np.vstack([np.int64(n_keys - 1) - tuples[_KEY], tuples[_KEY + 1 :]])
+    return new_block([np.int64(n_keys - 1) - tuples[_KEY], *tuples[_KEY + 1 :]])
 
 
 def _turned(placed: Tape) -> Iterator[np.ndarray]:

@@ -22,6 +22,15 @@ from barsignal.llm.arrays import order_by, ranges
 _CODEC = "zstd"
 
 
+def new_block(fields: Sequence[np.ndarray]) -> np.ndarray:
+    """A copy of some records as a block, in 32 bits if they fit with room to spare."""
+    if isinstance(fields, np.ndarray) and fields.dtype == np.int32:
+        return fields.copy()
+    wide = (field for field in map(np.asarray, fields) if field.size and field.itemsize > 4)
+    is_narrow = all(-(2**30) < field.min() and field.max() < 2**30 for field in wide)
+    return np.array(fields, np.int32 if is_narrow else np.int64, order="C")
+
+
 class Workspace:
     """The memory that a task's tapes share, and the folder for what exceeds it.
 
@@ -31,7 +40,7 @@ class Workspace:
     def __init__(self, folder: str, memory_bytes: int):
         self.folder = folder
         self.memory_bytes = memory_bytes
-        self.block_records = max(memory_bytes >> 10, 8)
+        self.block_records = max(memory_bytes >> 11, 8)
         self.spilled_bytes = 0
         self._held_at_most = 0
         self._tapes: weakref.WeakSet[Tape] = weakref.WeakSet()
@@ -106,11 +115,9 @@ class Tape:
         return self._offsets[-1]
 
     def append(self, fields: Sequence[np.ndarray]) -> None:
-        """Add a copy of the records, in 32 bits if they fit with room to spare."""
-        block = np.asarray(fields)
+        """Add a copy of the records."""
+        block = new_block(fields)
         if block.size:
-            is_narrow = -(2**30) < block.min() and block.max() < 2**30
-            block = block.astype(np.int32 if is_narrow else np.int64, order="C")
             self._blocks.append(block)
             self._offsets.append(len(self) + block.shape[1])
             self.held_bytes += block.nbytes
@@ -119,12 +126,13 @@ class Tape:
     def read(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """A copy of the records in a range, as far as they exist."""
         start, stop = max(start, 0), len(self) if stop is None else min(stop, len(self))
-        parts = [np.empty((self.n_fields, 0), np.int32)]
+        parts = []
         for number in range(bisect_right(self._offsets, start) - 1, bisect_left(self._offsets, stop)):
             block, offset = self._blocks[number], self._offsets[number]
             block = block.load() if isinstance(block, _StoredBlock) else block
             parts.append(block[:, max(start - offset, 0) : stop - offset])
-        return np.concatenate(parts, axis=1)
+        records = np.empty((self.n_fields, max(stop - start, 0)), np.result_type(np.int32, *{part.dtype for part in parts}))
+        return np.concatenate(parts, axis=1, out=records) if parts else records
 
     def forwards(self) -> Iterator[np.ndarray]:
         """All records, in blocks of the workspace's size."""
@@ -162,12 +170,12 @@ class BucketQueue:
 
     def push(self, fields: Sequence[np.ndarray]) -> None:
         """Add records in any order."""
-        block = np.asarray(fields)
+        block = fields if isinstance(fields, np.ndarray) else new_block(fields)
         self.push_sorted(block.take(order_by(block[self._key_field]), axis=1))
 
     def push_sorted(self, fields: Sequence[np.ndarray]) -> None:
         """Add records that are sorted by key."""
-        block = np.asarray(fields)
+        block = fields if isinstance(fields, np.ndarray) else new_block(fields)
         cuts = block[self._key_field].searchsorted(self.bounds)
         for bucket in np.flatnonzero(np.diff(cuts)):
             self._buckets[bucket].append(block[:, cuts[bucket] : cuts[bucket + 1]])
@@ -194,12 +202,13 @@ class Lookup:
     def __init__(self, table: Tape):
         self._table = table
         self._page = max(table.workspace.memory_bytes // (16 * table.n_fields), 8)
-        self._resident = table.read() if len(table) <= self._page else None
+        # Transposed, so that fetching a record touches one cache line rather than one per field.
+        self._resident = table.read().T.copy() if len(table) <= self._page else None
 
     def __call__(self, requests: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """For each non-empty array of record numbers, the block of those records."""
         if self._resident is not None:
-            return (self._resident.take(numbers, axis=1) for numbers in requests)
+            return (self._resident.take(numbers, axis=0).T.copy() for numbers in requests)
         return self._by_sorting(requests)
 
     def _by_sorting(self, requests: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
