@@ -7,8 +7,9 @@ it. Equal windows have equal anchors. Therefore:
 1. Anchors are counted over the corpus. A window whose anchor is unique cannot repeat and stays behind.
 2. All windows of an anchor go to the shard of one of its occurrences. Neighbouring windows of a copied
    passage mostly choose the same occurrence, so the passage travels in one piece.
-3. Each shard is suffix-sorted by ``induced_sort``. Among suffixes that share a whole window, all but
-   the earliest are repeats. Hashes only route text; every match is established here.
+3. Each shard is suffix-sorted by ``induced_sort``, with a passage that arrives several times entered
+   once. Among suffixes that share a whole window, all but the earliest are repeats. Hashes only route
+   text and never establish a match.
 
 An anchor with very many occurrences is salted over several shards. The windows that are first in their
 shard then go through the same steps again, each as its own anchor, until no anchor is crowded.
@@ -33,6 +34,8 @@ from barsignal.llm.spill import BucketQueue, Tape, Workspace
 _PASSAGE = "doc bigint, digest bigint, start bigint, text binary"
 _PIECE_WINDOWS = 4096
 _BLOCK_BYTES = 2 << 20
+_SHARDS_PER_TASK = 4
+_MAX_TASKS = 200_000
 _HASHED_AT_ONCE = 1 << 16
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 # In a shard's text, 0 is the end, 1 follows each passage, and bytes are moved up to make room.
@@ -47,14 +50,14 @@ class RepeatSettings:
         min_bytes: The length from which a repeated string is removed.
         anchor_bytes: The length of the hashed strings. Longer ones are more numerous but recur less by chance.
         max_crowd: An anchor with more occurrences is spread over several shards.
-        shard_bytes: The text per suffix array, on average. Sorting takes about 80 bytes for each of these.
-        memory_bytes: How much of that a task keeps in memory. The rest goes to the shared folder.
+        shard_bytes: There is one suffix array for so much of the corpus, though only text that may repeat gets there.
+        memory_bytes: Sorting takes about 60 bytes per byte. What exceeds this goes to the shared folder.
     """
 
     min_bytes: int = 100
-    anchor_bytes: int = 32
+    anchor_bytes: int = 40
     max_crowd: int = 1024
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 2 << 20
     memory_bytes: int = 64 << 20
 
     def __post_init__(self):
@@ -107,7 +110,9 @@ def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     """A stored table of the bytes that each run of repeated windows covers."""
     found = []
     while True:
-        outcome = materialize(_sort_shards(_candidates(passages, settings), settings), "repeats-outcome")
+        blocks = _blocks(passages, settings)
+        n_shards = 1 + (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // settings.shard_bytes
+        outcome = materialize(_sort_shards(_candidates(blocks, settings), n_shards, settings), "repeats-outcome")
         found.append(outcome.where("text IS NULL").drop("text"))
         passages = outcome.where("text IS NOT NULL").drop("end")
         if passages.isEmpty():
@@ -116,11 +121,14 @@ def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
         settings = replace(settings, anchor_bytes=settings.min_bytes, max_crowd=2 * settings.max_crowd)
 
 
-def _candidates(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The parts of the passages whose anchors recur, each with its ``route`` and whether that ``is_salted``."""
-    packed = passages.mapInArrow(partial(_pack_blocks, settings.min_bytes), "pieces binary")
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "repeats-blocks")
+def _blocks(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The passages in compressed blocks. They are stored, so that their numbers outlive any executor."""
+    packed = passages.mapInArrow(partial(_pack_blocks, settings.min_bytes), "pieces binary, n_bytes bigint")
+    return materialize(packed.withColumn("block", F.monotonically_increasing_id()), "repeats-blocks")
 
+
+def _candidates(blocks: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The passages whose anchors recur, each with its ``route`` and whether that ``is_salted``."""
     # An anchor has one row per block however often it occurs there, like a partial aggregate.
     anchors = blocks.mapInArrow(partial(_count_anchors, settings), "anchor bigint, block bigint, piece int, n int")
     same_anchor = Window.partitionBy("anchor")
@@ -134,19 +142,19 @@ def _candidates(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     routed = blocks.join(recurring, "block").mapInArrow(
         partial(_route_passages, settings), f"{_PASSAGE}, route bigint, is_salted boolean"
     )
-    return materialize(routed.distinct(), "repeats-candidates")
+    return routed.distinct()
 
 
-def _sort_shards(candidates: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _sort_shards(candidates: DataFrame, n_shards: int, settings: RepeatSettings) -> DataFrame:
     """Spans of repeats, with a null text, and with their text the passages that are not yet decided."""
     spark = candidates.sparkSession
-    n_shards = 1 + (candidates.agg(F.sum(F.length("text"))).first()[0] or 0) // settings.shard_bytes
-    n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
-    n_tasks = min(n_shards, 8 * spark.sparkContext.defaultParallelism + n_shards // 64)
+    n_tasks = min(max(n_shards // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism), _MAX_TASKS)
+    same_text = Window.partitionBy("shard", "text").orderBy("doc", "digest", "start")
     return (
-        candidates.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)))
+        candidates.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(max(n_shards, n_tasks))))
         .drop("route")
         .repartition(n_tasks, "shard")
+        .withColumn("is_copy", F.row_number().over(same_text) > 1)
         .sortWithinPartitions("shard", "doc", "digest", "start")
         .mapInArrow(partial(_search_shards, settings, scratch_folder(spark, "repeats-spill")), f"{_PASSAGE}, end bigint")
     )
@@ -166,7 +174,7 @@ def _pack_blocks(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, pieces.schema, options=options) as writer:
                 writer.write_batch(pieces)
-            yield pa.record_batch({"pieces": [sink.getvalue().to_pybytes()]})
+            yield pa.record_batch({"pieces": [sink.getvalue().to_pybytes()], "n_bytes": [pieces.nbytes]})
 
 
 def _count_anchors(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +263,10 @@ def _search_shard(parts: Iterable[pa.RecordBatch], min_bytes: int, workspace: Wo
     """Suffix-sort passages that arrive in corpus order, and report on each run of their windows."""
     fields = ("doc", "digest", "start", "is_salted")
     text, passages, chunk_starts = Tape(workspace, 1), Tape(workspace, len(fields) + 1), [(0, 0)]
-    for part in parts:
+    for arrived in parts:
+        copies, part = arrived.filter(arrived["is_copy"]), arrived.filter(~np.asarray(arrived["is_copy"]))
+        _, offsets = _flat(copies["text"])
+        yield _outcome(copies, None, offsets, offsets[:-1], offsets[1:])
         for rows in chunks(part["text"], workspace.block_records):
             data, offsets = _flat(part["text"][rows])
             text.append([np.insert(data.astype(np.int32) + _FIRST_BYTE, offsets[1:], _SEPARATOR)])
@@ -273,8 +284,12 @@ def _search_shard(parts: Iterable[pa.RecordBatch], min_bytes: int, workspace: Wo
         is_undecided = ~is_repeat & np.repeat(origin["is_salted"] > 0, lengths + 1)
         for chosen, has_text in ((is_repeat, False), (is_undecided, True)):
             starts, stops = true_runs(chosen & is_window)
-            found = _excerpts(origin, data if has_text else None, offsets, starts, stops + min_bytes - 1)
-            yield found.append_column("end", np.asarray(found["start"]) + stops - starts + min_bytes - 1)
+            yield _outcome(origin, data if has_text else None, offsets, starts, stops + min_bytes - 1)
+
+
+def _outcome(passages, data: np.ndarray | None, offsets: np.ndarray, starts, ends) -> pa.RecordBatch:
+    found = _excerpts(passages, data, offsets, starts, ends)
+    return found.append_column("end", np.asarray(found["start"]) + ends - starts)
 
 
 def _flag_repeats(suffix_array: Tape, min_bytes: int) -> Tape:
