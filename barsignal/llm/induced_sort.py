@@ -14,6 +14,9 @@ after a large one. The valleys, and every ``_STRIDE``-th suffix after each, are
 Both sweeps run over one range of *keys*: a large suffix has its first symbol as key, a small one the
 mirror image of that symbol in the upper half. The range is cut into *zones*, each of which has few
 enough suffixes to be settled in memory, or else a single key, so that it can be streamed.
+
+Memory holds only the workspace's share and the list of spilled blocks, which stays small until the text is
+several times that share. A run of one frequent symbol takes a step per symbol, so callers should cut long ones.
 """
 
 from collections.abc import Iterator
@@ -312,8 +315,8 @@ class _Induction:
     def _minima(self, commons: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The minimum of each range, from a table whose row ``k`` covers ``2 ** (k - 1)`` values, row 0 none."""
         rows = np.frexp(stops - starts)[1].astype(np.int64)
-        width = len(commons) + 1
-        table = np.full((max(rows.max(initial=0), 1) + 1, width), self._max_common, np.min_scalar_type(self._max_common))
+        height, width = rows.max(initial=1) + 1, len(commons) + 1
+        table = np.full((height, width), self._max_common, np.min_scalar_type(self._max_common))
         table[1, :-1] = commons
         for row in range(2, len(table)):
             half = 1 << (row - 2)

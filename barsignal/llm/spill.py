@@ -4,6 +4,7 @@ Records travel in *blocks*: 2-D arrays with a row per field and a column per rec
 once and then only read, so they can lie on any file system that Arrow reaches.
 """
 
+import sys
 import uuid
 import weakref
 from bisect import bisect_left, bisect_right
@@ -20,6 +21,8 @@ from pyarrow.fs import FileSystem
 from barsignal.llm.arrays import order_by, ranges
 
 _CODEC = "zstd"
+# Larger blocks no longer stay in the processor's cache.
+_MAX_BLOCK_RECORDS = 1 << 15
 
 
 def new_block(fields: Sequence[np.ndarray]) -> np.ndarray:
@@ -40,7 +43,7 @@ class Workspace:
     def __init__(self, folder: str, memory_bytes: int):
         self.folder = folder
         self.memory_bytes = memory_bytes
-        self.block_records = max(memory_bytes >> 11, 8)
+        self.block_records = min(max(memory_bytes >> 9, 8), _MAX_BLOCK_RECORDS)
         self.spilled_bytes = 0
         self._held_at_most = 0
         self._tapes: weakref.WeakSet[Tape] = weakref.WeakSet()
@@ -79,10 +82,13 @@ class _SpillFile:
     """A new file, which is removed as soon as no tape refers to it."""
 
     def __init__(self, file_system: FileSystem, folder: str):
-        path = f"{folder}/{uuid.uuid4().hex}.spill"
-        self.output = file_system.open_output_stream(path)
-        self.open = partial(file_system.open_input_file, path)
-        self.remove = weakref.finalize(self, file_system.delete_file, path)
+        self.file_system, self.path = file_system, f"{folder}/{uuid.uuid4().hex}.spill"
+        self.remove = lambda: None
+
+    def create(self) -> pa.NativeFile:
+        output = self.file_system.open_output_stream(self.path)
+        self.remove = weakref.finalize(self, self.file_system.delete_file, self.path)
+        return output
 
 
 class _StoredBlock(NamedTuple):
@@ -93,7 +99,7 @@ class _StoredBlock(NamedTuple):
     dtype: np.dtype
 
     def load(self) -> np.ndarray:
-        with self.file.open() as source:
+        with self.file.file_system.open_input_file(self.file.path) as source:
             packed = source.read_at(self.n_bytes, self.offset)
         plain = pa.decompress(packed, self.shape[0] * self.shape[1] * self.dtype.itemsize, _CODEC)
         return np.frombuffer(plain, self.dtype).reshape(self.shape)
@@ -108,6 +114,7 @@ class Tape:
         self.held_bytes = 0
         self._blocks: list[np.ndarray | _StoredBlock] = []
         self._offsets = [0]
+        self._n_stored = 0
         for block in blocks:
             self.append(block)
 
@@ -120,8 +127,8 @@ class Tape:
         if block.size:
             self._blocks.append(block)
             self._offsets.append(len(self) + block.shape[1])
-            self.held_bytes += block.nbytes
-            self.workspace.charge(self, block.nbytes)
+            self.held_bytes += sys.getsizeof(block)
+            self.workspace.charge(self, sys.getsizeof(block))
 
     def read(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """A copy of the records in a range, as far as they exist."""
@@ -131,7 +138,8 @@ class Tape:
             block, offset = self._blocks[number], self._offsets[number]
             block = block.load() if isinstance(block, _StoredBlock) else block
             parts.append(block[:, max(start - offset, 0) : stop - offset])
-        records = np.empty((self.n_fields, max(stop - start, 0)), np.result_type(np.int32, *{part.dtype for part in parts}))
+        widest = np.result_type(np.int32, *{part.dtype for part in parts})
+        records = np.empty((self.n_fields, max(stop - start, 0)), widest)
         return np.concatenate(parts, axis=1, out=records) if parts else records
 
     def forwards(self) -> Iterator[np.ndarray]:
@@ -145,14 +153,17 @@ class Tape:
         return (self.read(stop - step, stop)[:, ::-1] for stop in range(len(self), 0, -step))
 
     def spill(self, file: _SpillFile) -> None:
-        """Move the blocks that are in memory to a file."""
-        with file.output as output:
-            for number, block in enumerate(self._blocks):
-                if isinstance(block, np.ndarray):
-                    packed = pa.compress(block.data.cast("B"), _CODEC)
-                    self._blocks[number] = _StoredBlock(file, output.tell(), packed.size, block.shape, block.dtype)
-                    output.write(packed)
-        self.held_bytes = 0
+        """Move the records that are in memory to a file, in full blocks however they were appended."""
+        step, stored = self.workspace.block_records, []
+        starts = range(self._offsets[self._n_stored], len(self), step)
+        with file.create() as output:
+            for start in starts:
+                block = self.read(start, start + step)
+                packed = pa.compress(block.data.cast("B"), _CODEC)
+                stored.append(_StoredBlock(file, output.tell(), packed.size, block.shape, block.dtype))
+                output.write(packed)
+        self._blocks[self._n_stored :], self._offsets[self._n_stored :] = stored, [*starts, len(self)]
+        self._n_stored, self.held_bytes = len(self._blocks), 0
 
 
 class BucketQueue:
