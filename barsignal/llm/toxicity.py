@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -26,11 +25,13 @@ from barsignal.llm.samples import bounded_sample
 from barsignal.llm.words import Words
 
 _TOXIC = 1
-_PREFIX_LENGTHS = (4, 5, 6, 7)
+_PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 _N_FEATURES = 1 << 19
 _TRAINING_SEQUENCE_WORDS = 64
 #: How many times likelier a cue is in a toxic document than in a clean one of the same size, at least.
 _MIN_CUE_ODDS = 10.0
+#: So much of each word's marginal doesn't count, or slight doubts would add up over a long clean text.
+_NOISE_FLOOR = 0.02
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ def train_on_documents(
     of them toxic. Scores are corrected to the share among all labels. Other label values and null ids are
     ignored, and repeated rows count once. Without any toxic example, no document scores as toxic.
     """
-    known = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    known = materialize(known.distinct(), "labels")
+    known = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic")
+    known = materialize(known.where("doc_id IS NOT NULL AND toxic IN (0, 1)").distinct(), "labels")
     clean, toxic = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
         for label, limit in enumerate((max_docs - max_docs // 3, max_docs // 3))
@@ -64,13 +65,14 @@ def train_on_documents(
 
 
 def train_on_spans(examples: DataFrame, max_docs: int = 6000, max_bytes: int = 12 << 20) -> ToxicityModel:
-    """Learn from a table of ``text`` values and their toxic ``spans`` (``start``, ``end``), sampled within both bounds."""
+    """Learn from rows of a ``text`` and its toxic ``spans`` (``start``, ``end``), sampled within both bounds."""
     rows = bounded_sample(examples.select(text_bytes("text").alias("text"), "spans"), max_docs, max_bytes)
     sample = _Sample(rows["text"])
     tags = np.zeros(len(sample.text), bool)
     for first, stop, spans in zip(sample.offsets, sample.offsets[1:], rows["spans"].to_pylist()):
         for span in filter(None, spans or ()):
-            tags[first:stop][slice(*sample.starts[first:stop].searchsorted([span["start"] or 0, span["end"] or 0]))] = True
+            low, high = first + sample.starts[first:stop].searchsorted([span["start"] or 0, span["end"] or 0])
+            tags[low:high] = True
     is_toxic = np.bincount(sample.text, tags, len(rows)) > 0
     return _fit(sample, tags, is_toxic, is_toxic.mean() if len(rows) else None)
 
@@ -114,9 +116,10 @@ class _Sample:
     def occurrences(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct values of one hash per word, and each (value's number, text) pair once."""
         pairs = np.sort(hashes.astype(np.int64) << 31 | self.text)
-        value, text = np.divmod(pairs[changes(pairs)], 1 << 31)
+        pairs = pairs[changes(pairs)]
+        value, text = (pairs >> 31).astype(np.uint32), (pairs % (1 << 31)).astype(np.int32)
         is_new = changes(value)
-        return value[is_new], np.cumsum(is_new) - 1, text
+        return value[is_new], np.cumsum(is_new, dtype=np.int32) - 1, text
 
 
 def _votes(sample: _Sample) -> np.ndarray:
@@ -125,8 +128,11 @@ def _votes(sample: _Sample) -> np.ndarray:
     for offset in range(4):
         phrases = mix(phrases + np.roll(sample.features[0], offset))
     _, phrase, text = sample.occurrences(phrases.astype(np.uint32))
-    n_copies = pd.Series(np.bincount(phrase)[phrase]).groupby(text).median()
-    return 1 / n_copies.reindex(range(len(sample.counts)), fill_value=1).to_numpy(float)
+    by_text = np.sort(text.astype(np.int64) << 31 | np.bincount(phrase)[phrase])
+    n_phrases, votes = np.bincount(text, minlength=len(sample.counts)), np.ones(len(sample.counts))
+    medians = (offsets_of(n_phrases)[:-1] + n_phrases // 2)[n_phrases > 0]
+    votes[n_phrases > 0] = 1 / (by_text[medians] % (1 << 31))
+    return votes
 
 
 def _toxic_words(sample: _Sample, is_toxic: np.ndarray) -> np.ndarray:
@@ -141,12 +147,12 @@ def _toxic_words(sample: _Sample, is_toxic: np.ndarray) -> np.ndarray:
         surprise = sum(n * np.log(np.maximum(n / total, 1e-300) / p) for n, p in ((toxic, chance), (clean, 1 - chance)))
         n_tests = np.count_nonzero(total * -np.log(chance) >= np.log(len(values)))
         is_strong = toxic * (1 - chance) >= _MIN_CUE_ODDS * clean * chance
-        is_cue |= np.isin(hashes, values[is_strong & (surprise >= np.log(max(n_tests, 20)))].astype(np.uint32))
+        is_cue |= np.isin(hashes, values[is_strong & (surprise >= np.log(max(n_tests, 20)))])
     return is_cue & is_toxic[sample.text]
 
 
 def _fit(sample: _Sample, tags: np.ndarray, is_toxic: np.ndarray, toxic_share: float | None) -> ToxicityModel:
-    features, opens = sample.features % _N_FEATURES, changes(sample.text)
+    features, opens = np.remainder(sample.features, _N_FEATURES, out=sample.features), changes(sample.text)
     cuts = opens | (np.arange(len(opens)) % _TRAINING_SEQUENCE_WORDS == 0)
     crf = fit_crf(features, tags.astype(np.uint8), cuts, (2, _N_FEATURES), n_steps=300, batch_sequences=192)
 
@@ -161,7 +167,7 @@ def _fit(sample: _Sample, tags: np.ndarray, is_toxic: np.ndarray, toxic_share: f
 def _evidence(marginals: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Per text, what its score rests on. The offset keeps differences between negligible expectations out."""
     # The last digits depend on where in its batch a text happens to lie, and are rounded away.
-    expected = np.bincount(owners(n_words), marginals, len(n_words)).round(6)
+    expected = np.bincount(owners(n_words), np.maximum(marginals - _NOISE_FLOOR, 0), len(n_words)).round(6)
     return np.column_stack([np.log(expected + 0.1), np.log1p(n_words / 1000), np.ones(len(n_words))])
 
 
@@ -177,6 +183,9 @@ def _calibration(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float
         curvature = evidence.T * (weights * scores * (1 - scores)) @ evidence + penalty
         step = np.linalg.solve(curvature, gradient)
         coefficients -= step / max(1.0, np.abs(step).max())
+    if coefficients[1] > 0:
+        # Length may excuse a few findings, but must never condemn a text by itself.
+        return _calibration(evidence * [1, 0, 1], is_toxic, toxic_share)
     return coefficients
 
 
