@@ -44,6 +44,7 @@ _DIGEST = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_MIN_DISTINCT_CHARACTERS = 10
 _TOKENIZED_AT_ONCE = 4096
 
 
@@ -56,11 +57,13 @@ class SecretSettings:
             it is ``DEFAULT_VOCABULARY`` in ``TOKENIZER_DIR``.
         min_length: Shorter strings are not tested.
         max_chars_per_token: Random base64 has about 1.4, hexadecimal 1.8, and names in code over 3.
+        max_chars_per_word_token: The stricter limit for letters alone, which may be a compound in a foreign language.
     """
 
     vocabulary_path: str | None = None
     min_length: int = 20
     max_chars_per_token: float = 2.0
+    max_chars_per_word_token: float = 1.85
 
 
 def find_secrets(docs: DataFrame, settings: SecretSettings = SecretSettings(), text_col: str = "text") -> DataFrame:
@@ -78,7 +81,7 @@ def find_secrets(docs: DataFrame, settings: SecretSettings = SecretSettings(), t
 
 
 def redact_secrets(docs: DataFrame, settings: SecretSettings = SecretSettings(), text_col: str = "text") -> DataFrame:
-    """Replace what ``find_secrets`` finds by ``[SECRET]``, in an assignment only the value. Other texts stay as they are."""
+    """Replace what ``find_secrets`` finds by ``[SECRET]``, in an assignment only the value, and nothing else."""
     return rewrite(docs, text_col, partial(_redact, _shared(docs, settings)))
 
 
@@ -101,9 +104,15 @@ class _Scanner:
 
     def _random_strings(self, candidate: str, text: str) -> Iterator[Span]:
         for match in re.finditer(f"(?<![A-Za-z0-9+/_-]){candidate}", text):
-            if not _DIGEST.fullmatch(match[0]) and not _is_identifier(match[0]):
-                if self._chars_per_token(match[0]) <= self._settings.max_chars_per_token:
-                    yield Span(*match.span(), RANDOM, False)
+            if self._is_random(match[0]):
+                yield Span(*match.span(), RANDOM, False)
+
+    def _is_random(self, value: str) -> bool:
+        if _DIGEST.fullmatch(value) or len(set(value)) < _MIN_DISTINCT_CHARACTERS:
+            return False
+        if value.isalpha() and _NAME_PART.fullmatch(value):
+            return self._chars_per_token(value.lower()) <= self._settings.max_chars_per_word_token
+        return not _is_identifier(value) and self._chars_per_token(value) <= self._settings.max_chars_per_token
 
     def _chars_per_token(self, value: str) -> float:
         # In slices, because merging one very long piece takes more than linear time.
@@ -117,7 +126,7 @@ class _Scanner:
 
 
 def _is_identifier(value: str) -> bool:
-    """Whether a string is a word, a number, or made of such, as in ``parseHTTPHeader2`` or ``log_2024_01_31``.
+    """Whether a string is made of words and numbers, as are ``parseHTTPHeader2`` or ``log_2024_01_31``.
 
     Random strings change between digits, capitals and small letters every one or two characters.
     """
@@ -133,7 +142,10 @@ def _redact(scanner: Broadcast, texts: list[bytes]) -> list[str | None]:
     assignment = re.compile(_PATTERNS["assign"][0], re.ASCII)
 
     def without(text: str, spans: list[Span]) -> str:
-        starts = (assignment.match(text, span.start).start(1) if span.kind == "assign" else span.start for span in spans)
-        return redacted(text, (span._replace(start=start, kind="secret") for span, start in zip(spans, starts)))
+        values = (
+            Span(assignment.match(text, start).start(1) if kind == "assign" else start, end, "secret", by_pattern)
+            for start, end, kind, by_pattern in spans
+        )
+        return redacted(text, values)
 
     return [without(decoded(text), spans) if spans else None for text, spans in zip(texts, scanner.value.find(texts))]
