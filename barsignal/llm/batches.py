@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from barsignal.functions.sql import quoted
 from barsignal.llm.arrays import offsets_of
+from barsignal.llm.shipping import with_library
 
 #: Takes the UTF-8 bytes of some texts, and returns per result column a value for each text.
 Kernel = Callable[[list[bytes]], Sequence]
@@ -68,7 +69,7 @@ def annotate(docs: DataFrame, text_col: str, schema: str, kernel: Kernel, chunk_
 
     # Unless told otherwise, the optimiser copies the call into any filter on its result and runs it twice.
     result = unused_name()
-    annotated = docs.withColumn(result, for_batch.asNondeterministic()(text_bytes(text_col)))
+    annotated = with_library(docs).withColumn(result, for_batch.asNondeterministic()(text_bytes(text_col)))
     return annotated.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 

@@ -121,7 +121,8 @@ def _propagate(step: np.ndarray, potentials: np.ndarray, restarts: np.ndarray, f
     n_lanes = -(-n_tokens // _LANE_LENGTH)
     padding = (0, n_lanes * _LANE_LENGTH - n_tokens)
     potentials = np.pad(potentials, ((0, 0), padding), constant_values=1).reshape(n_tags, n_lanes, _LANE_LENGTH)
-    potentials, restarts = potentials.transpose(2, 0, 1).copy(), np.pad(restarts, padding).reshape(n_lanes, _LANE_LENGTH).T
+    potentials = potentials.transpose(2, 0, 1).copy()
+    restarts = np.pad(restarts, padding).reshape(n_lanes, _LANE_LENGTH).T
     messages = np.ones_like(potentials)
     for turn in count():
         at = turn % _LANE_LENGTH

@@ -2,13 +2,14 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links never
 grows, and even a long chain takes only a logarithmic number of steps. A node with very many links is
-reduced by partial aggregates, and the joins are plain ones that adaptive execution can split.
+reduced by partial aggregates, and its links stay out of the shuffles of the joins.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignal.folders import materialize
+from barsignal.operators.lookups import join_around_hot_keys
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -31,13 +32,13 @@ def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest."""
-    joined = edges.join(_smallest_neighbours(edges, "root"), "root", "left")
+    joined = join_around_hot_keys(edges, _smallest_neighbours(edges, "root"), ["root"], "left")
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to its smallest."""
-    joined = edges.join(_smallest_neighbours(edges, "node"), "node")
+    joined = join_around_hot_keys(edges, _smallest_neighbours(edges, "node"), ["node"])
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 

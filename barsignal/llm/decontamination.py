@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from barsignal.folders import materialize
 from barsignal.llm.arrays import changes, lists_by_owner, offsets_of, owners, ranges
 from barsignal.llm.batches import annotate, chunks, text_bytes, unused_name
+from barsignal.llm.shipping import with_library
 from barsignal.llm.word_suffix_array import WordSuffixArray
 
 _MATCH_FIELDS = ["n_words", "doc_word", "item_id", "item_word"]
@@ -69,8 +70,11 @@ def find_contamination(
         stored = materialize(docs.withColumn(name, F.struct("hit_words", "item_ids", "longest_match")), "overlaps")
         old, new = F.col(name)["longest_match"], F.col("longest_match")
         is_better = F.array(new["n_words"], -new["doc_word"]) > F.array(old["n_words"], -old["doc_word"])
-        merged = {column: F.sort_array(F.array_union(F.col(name)[column], column)) for column in ("hit_words", "item_ids")}
-        merged["longest_match"] = F.when(is_better, new).otherwise(old)
+        merged = {
+            "hit_words": F.sort_array(F.array_union(f"{name}.hit_words", "hit_words")),
+            "item_ids": F.sort_array(F.array_union(f"{name}.item_ids", "item_ids")),
+            "longest_match": F.when(is_better, new).otherwise(old),
+        }
         docs = annotate(stored, text_col, _REPORT, kernel, settings.shard_bytes).withColumns(merged).drop(name)
     return docs
 
@@ -92,7 +96,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, settings: OverlapSett
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes("text").alias("text")).dropna()
     schema = "item_id string, item_word bigint, n_words bigint, doc_id bigint, doc_word bigint"
     per_task = (
-        texts.mapInArrow(partial(_longest_in_task, block, settings.shard_bytes), schema)
+        with_library(texts).mapInArrow(partial(_longest_in_task, block, settings.shard_bytes), schema)
         for block in _benchmark_blocks(benchmark, settings.block_bytes)
     )
     best = F.min_by(F.struct("n_words", "doc_id", "doc_word"), F.struct(-F.col("n_words"), "doc_id", "doc_word"))

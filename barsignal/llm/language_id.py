@@ -21,6 +21,7 @@ from barsignal.folders import materialize, scratch_scope
 from barsignal.functions.sql import quoted
 from barsignal.llm.arrays import bit_counts, mix, owners, shifted
 from barsignal.llm.batches import annotate, chunks, presummed, text_bytes
+from barsignal.llm.shipping import with_library
 from barsignal.llm.words import LOWER, code_points, folded_characters
 from barsignal.small_tables import small_table
 
@@ -69,7 +70,7 @@ def train_filters(
     and mislabelled documents don't leak into a filter however large the corpus is.
     """
     labelled = docs.select(F.expr(f"string({quoted(lang_col)}) AS lang"), text_bytes(text_col).alias("text")).dropna()
-    counts = labelled.mapInArrow(partial(_count_ngrams, orders), "lang string, ngram bigint, n bigint")
+    counts = with_library(labelled).mapInArrow(partial(_count_ngrams, orders), "lang string, ngram bigint, n bigint")
     counts = materialize(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "ngram-counts")
     totals = sorted(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
     if len(totals) > MAX_LANGUAGES:

@@ -19,14 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignal.folders import materialize, new_folder, scratch_scope, store
+from barsignal.folders import materialize, new_folder, scratch_scope, store, storing_result
 from barsignal.llm.arrays import changes, mix, offsets_of, ranges
+from barsignal.llm.shipping import with_library
 from barsignal.llm.small_world import BATCH, SmallWorldGraph
 
 _INDEX = (
     "dim int, shard int, degree int, vectors array<double>, links array<int>, "
     "vec_ids array<bigint>, n_copies array<bigint>"
 )
+_FOUND = "query_id bigint, vec_id bigint, score double"
 _USABLE = (
     "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
     "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
@@ -85,7 +87,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>)").where(_USABLE)
+    rows = with_library(vectors).selectExpr("bigint(vec_id)", "cast(embedding AS array<double>)").where(_USABLE)
     once = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     return materialize(once.withColumn("dim", F.size("embedding")), "vectors")
 
@@ -112,7 +114,7 @@ def _n_tasks(n_groups: int) -> int:
     return min(2 * n_groups + 1, 100_000)
 
 
-@scratch_scope()
+@storing_result
 def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find: Callable) -> DataFrame:
     queries = _usable(queries)
     n_shards = dict(index.groupBy("dim").agg(F.max("shard") + 1).collect())
@@ -124,11 +126,10 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find:
     found = (
         shards.groupBy(*keys)
         .cogroup(blocks.repartition(n_tasks, *keys).groupBy(*keys))
-        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, find), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, find), _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    merged = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-    return store(merged, new_folder(index.sparkSession, "neighbours"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _flattened(table: pa.Table, column: str) -> np.ndarray:
@@ -174,8 +175,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, find: Callable) -> p
         score = np.sqrt(np.cumsum(np.square(queries[query] - graph.vectors[node]), axis=1)[:, -1])
         taken = np.minimum(n_copies[node], k + 1)
         columns = np.repeat(np.asarray(batch["vec_id"])[query], taken), vec_ids[ranges(first_copy[node], taken)]
-        found = pa.table([*columns, np.repeat(score, taken)], schema=results[0].schema)
-        found = found.filter(columns[0] != columns[1]).sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+        found = pa.table([*columns, np.repeat(score, taken)], schema=results[0].schema).filter(columns[0] != columns[1])
+        found = found.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
         row = np.arange(len(found))
         results.append(found.filter(row - np.maximum.accumulate(row * changes(np.asarray(found["query_id"]))) < k))
     return pa.concat_tables(results)

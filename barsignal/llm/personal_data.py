@@ -115,9 +115,9 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000, max_bytes: int
     tags = np.full(len(tokens.starts), OUTSIDE)
     for number, span in spans:
         own = slice(*tokens.text.searchsorted([number, number + 1]))
-        covered = tags[own][tokens.ends[own].searchsorted(span["start"], "right") : tokens.starts[own].searchsorted(span["end"])]
-        covered[:] = 2 * kinds.index(span["kind"]) + 2
-        covered[:1] -= 1
+        covered = own.start + np.flatnonzero((tokens.ends[own] > span["start"]) & (tokens.starts[own] < span["end"]))
+        tags[covered] = 2 * kinds.index(span["kind"]) + 2
+        tags[covered[:1]] -= 1
     shape = (2 * len(kinds) + 1, _N_FEATURES)
     crf = fit_crf(_features(tokens.windows), tags, changes(tokens.text), shape, n_steps=250, batch_sequences=48)
     return PersonalDataTagger(kinds, crf)

@@ -32,9 +32,10 @@ FORMATS = {
     "name": ("Mr. |^", "Mrs. |^ ^", "Dr. |^ ^", "Ms |^ ^", "Prof. |^", "Herr |^", "Madame |^ ^", "Sra. |^ ^"),
     "address": ("### ^ Street", "## ^ Avenue", "#### ^ ^ Road", "# ^ Lane", "## rue ^", "Calle ^ ##"),
     None: (
-        "####", "##", "#", "###", "#####", "####-##-##", "##/##/####", "##.##.####", "##:##:##", "Version #.#.", "#.##.#",
+        "####", "##", "#", "###", "#####", "####-##-##", "##/##/####", "##.##.####", "##:##:##", "Version #.#.",
         "$#,###.##", "#,###,###", "(####)", "####-####", "###-###", "ISBN ###-#-##-######-#", "~=%", '~ = "%"', "%",
         "^ ^", "^ ^ ^", "^ ^, ~ #.", "^-^ #.#.", "## ^", "at ~", "~.com", "https://~.~.org/~", "@~", "the street",
+        "#.##.#", "at at", "~ at ~", "dot ~",
     ),
 }
 

@@ -45,7 +45,9 @@ class PieceLattice:
         # A state is a prefix of a piece. Going by length, the state that one falls back to is already done.
         prefixes = sorted({piece[:end] for piece in ids for end in range(len(piece) + 1)}, key=lambda p: (len(p), p))
         state_of = {prefix: state for state, prefix in enumerate(prefixes)}
-        self._goto = {state_of[prefix[:-1]] << _CODE_BITS | ord(prefix[-1]): state_of[prefix] for prefix in prefixes[1:]}
+        self._goto = {
+            state_of[prefix[:-1]] << _CODE_BITS | ord(prefix[-1]): state_of[prefix] for prefix in prefixes[1:]
+        }
         self._failure = np.full(len(prefixes), _ROOT)
         self._first_output = np.full(len(prefixes), unknown)
         self._output_link = np.full(len(self._lengths), _NO_PIECE)

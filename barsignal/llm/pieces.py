@@ -22,6 +22,7 @@ from barsignal.llm.arrays import offsets_of, shifted
 from barsignal.llm.batches import annotate
 from barsignal.llm.piece_lattice import PieceLattice
 from barsignal.llm.piece_vocabulary import SPACE_MARK, Vocabulary
+from barsignal.llm.shipping import with_library
 from barsignal.llm.tables import tokenizer_file
 from barsignal.llm.words import decoded
 
@@ -57,7 +58,8 @@ def decode(rows: DataFrame, model_path: str | None = None, ids_col: str = "token
     def texts(token_ids: pa.Array) -> pa.Array:
         return pa.array(map(decoded, tokenizer.value.decode(token_ids)), pa.string())
 
-    return rows.withColumn("decoded_text", texts(F.expr(f"coalesce(try_cast({quoted(ids_col)} AS array<int>), array())")))
+    ids = F.expr(f"coalesce(try_cast({quoted(ids_col)} AS array<int>), array())")
+    return with_library(rows).withColumn("decoded_text", texts(ids))
 
 
 class Tokenizer:

@@ -9,7 +9,8 @@ are averaged between steps, as in McMahan et al., "Communication-Efficient Learn
 Decentralized Data" (2017).
 """
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from barsignal.folders import materialize, scratch_scope
 from barsignal.llm.arrays import order_by
 from barsignal.llm.batches import annotate, chunks, presummed, text_bytes
+from barsignal.llm.shipping import with_library
 from barsignal.llm.window_network import EDGE, Adam, NetworkShape, WindowNetwork
 from barsignal.llm.words import Words
 
@@ -95,18 +97,21 @@ class MaskedWordModel:
     parameters: np.ndarray
 
 
-def train_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings(), text_col: str = "text") -> MaskedWordModel:
-    """Count and learn from all documents. The same partitions always give the same model; no words give a uniform one."""
+def train_model(
+    docs: DataFrame, settings: TrainingSettings = TrainingSettings(), text_col: str = "text"
+) -> MaskedWordModel:
+    """Count and learn from all documents. The same partitions give the same model, and no words a uniform one."""
     context = docs.sparkSession.sparkContext
     texts = docs.select(text_bytes(text_col).alias("text"))
     lexicon = _count_lexicon(texts, settings.shape.n_tokens, settings.max_lexicon)
     shared_lexicon = context.broadcast(lexicon)
     parameters = WindowNetwork.from_counts(settings.shape, lexicon.token_counts).parameters
+    step_of_text = F.pmod(F.xxhash64("text"), F.lit(settings.steps_per_epoch))
     for step in range(settings.epochs * settings.steps_per_epoch):
         start = context.broadcast(parameters)
-        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps_per_epoch)) == step % settings.steps_per_epoch)
+        own = texts.where(step_of_text == step % settings.steps_per_epoch)
         schema = "offset int, n_words bigint, parameters array<float>"
-        trained = own.mapInArrow(partial(_train_copy, shared_lexicon, start, settings, step), schema)
+        trained = with_library(own).mapInArrow(partial(_train_copy, shared_lexicon, start, settings, step), schema)
         averaged = trained.repartition("offset").mapInArrow(_average, schema).toArrow()
         parameters = parameters.copy()
         for offset, values in zip(averaged["offset"].to_pylist(), averaged["parameters"]):
@@ -142,7 +147,7 @@ def _shared_tokens(words: Words, n_tokens: int) -> np.ndarray:
 
 @scratch_scope()
 def _count_lexicon(texts: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
-    counts = texts.mapInArrow(partial(_count_words, n_tokens), "word bigint, token int, n bigint")
+    counts = with_library(texts).mapInArrow(partial(_count_words, n_tokens), "word bigint, token int, n bigint")
     counts = materialize(counts.groupBy("word", "token").agg(F.sum("n").alias("n")), "word-counts")
     # Of N words, fewer than the square root of 2N can have different counts, so this histogram is small.
     histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
@@ -203,23 +208,23 @@ def _train_copy(
         n_words += len(masked)
     if n_words:
         offsets = range(0, len(network.parameters), _AVERAGED_AT_ONCE)
-        yield _slices({offset: (n_words, network.parameters[offset : offset + _AVERAGED_AT_ONCE]) for offset in offsets})
+        yield _slices(offsets, [n_words] * len(offsets), np.split(network.parameters, offsets[1:]))
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted means of the slices, which stream by, so that memory doesn't depend on the number of copies."""
-    sums = {}
+    weights, totals = Counter(), defaultdict(float)
     for batch in batches:
-        for offset, n_words, values in zip(batch["offset"].to_pylist(), batch["n_words"].to_pylist(), batch["parameters"]):
-            weight, total = sums.get(offset, (0, 0))
-            sums[offset] = weight + n_words, total + n_words * np.asarray(values.values).astype(float)
-    if sums:
-        yield _slices({offset: (weight, (total / weight).astype(np.float32)) for offset, (weight, total) in sums.items()})
+        for offset, n_words, values in zip(*batch.columns):
+            weights[offset.as_py()] += n_words.as_py()
+            totals[offset.as_py()] += n_words.as_py() * np.asarray(values.values).astype(float)
+    if weights:
+        yield _slices(weights, weights.values(), (totals[offset] / weight for offset, weight in weights.items()))
 
 
-def _slices(by_offset: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    n_words, parameters = map(list, zip(*by_offset.values()))
-    return pa.record_batch({"offset": pa.array(by_offset.keys(), pa.int32()), "n_words": n_words, "parameters": parameters})
+def _slices(offsets: Iterable[int], n_words: Iterable[int], parameters: Iterable[np.ndarray]) -> pa.RecordBatch:
+    columns = [pa.array(list(offsets), pa.int32()), list(n_words), [part.astype(np.float32) for part in parameters]]
+    return pa.record_batch(columns, names=["offset", "n_words", "parameters"])
 
 
 def _score(broadcast: Broadcast, texts: list[bytes]) -> list[np.ndarray]:

@@ -25,8 +25,8 @@ from barsignal.llm.tables import read_documents, read_table
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word quotations of the benchmark, and of which items."""
-    found = decontamination.find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(read_documents(spark, data_dir), benchmark).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(hit_words)) AS n_hit",
@@ -121,7 +121,7 @@ def _fold(n_folds: int) -> Column:
 def _span_report(
     docs: DataFrame, spans_col: str, counted: tuple[str, ...], kinds: tuple[str, ...], order: tuple[str, str]
 ) -> DataFrame:
-    """Counts and a digest of the spans found by pattern, and all spans as text. A kind's rank is its place in ``kinds``."""
+    """Counts and a digest of the spans found by pattern, and all spans as text. ``kinds`` gives each its rank."""
 
     def sortable(span: Column) -> Column:
         keys = {"rank": F.array_position(F.lit(list(kinds)), span["kind"]), "start": span["start"]}

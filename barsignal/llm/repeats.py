@@ -25,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsignal.folders import materialize, new_folder, scratch_folder, scratch_scope, store
+from barsignal.folders import materialize, scratch_folder, storing_result
 from barsignal.llm.arrays import changes, mix, offsets_of, ranges, true_runs
 from barsignal.llm.batches import chunks, document_key, text_bytes, unused_name
 from barsignal.llm.induced_sort import sort_suffixes
+from barsignal.llm.shipping import with_library
 from barsignal.llm.spill import BucketQueue, Tape, Workspace
 
 _PASSAGE = "doc bigint, digest bigint, start bigint, text binary"
+_BLOCK = "pieces binary, n_bytes bigint"
 _PIECE_WINDOWS = 4096
 _BLOCK_BYTES = 2 << 20
 _SHARDS_PER_TASK = 4
@@ -105,7 +107,7 @@ _MERGED_SPANS = """zip_with(
     (opening, closing) -> named_struct('start', int(opening.start), 'end', int(closing.end)))"""
 
 
-@scratch_scope()
+@storing_result
 def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     """A stored table of the bytes that each run of repeated windows covers."""
     found = []
@@ -116,14 +118,14 @@ def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
         found.append(outcome.where("text IS NULL").drop("text"))
         passages = outcome.where("text IS NOT NULL").drop("end")
         if passages.isEmpty():
-            return store(reduce(DataFrame.unionByName, found), new_folder(passages.sparkSession, "repeated-spans"))
+            return reduce(DataFrame.unionByName, found)
         # Raising the limit ends the loop even if very many different windows should share a hash.
         settings = replace(settings, anchor_bytes=settings.min_bytes, max_crowd=2 * settings.max_crowd)
 
 
 def _blocks(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The passages in compressed blocks. They are stored, so that their numbers outlive any executor."""
-    packed = passages.mapInArrow(partial(_pack_blocks, settings.min_bytes), "pieces binary, n_bytes bigint")
+    packed = with_library(passages).mapInArrow(partial(_pack_blocks, settings.min_bytes), _BLOCK)
     return materialize(packed.withColumn("block", F.monotonically_increasing_id()), "repeats-blocks")
 
 
@@ -149,6 +151,7 @@ def _sort_shards(candidates: DataFrame, n_shards: int, settings: RepeatSettings)
     """Spans of repeats, with a null text, and with their text the passages that are not yet decided."""
     spark = candidates.sparkSession
     n_tasks = min(max(n_shards // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism), _MAX_TASKS)
+    search = partial(_search_shards, settings, scratch_folder(spark, "repeats-spill"))
     same_text = Window.partitionBy("shard", "text").orderBy("doc", "digest", "start")
     return (
         candidates.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(max(n_shards, n_tasks))))
@@ -156,7 +159,7 @@ def _sort_shards(candidates: DataFrame, n_shards: int, settings: RepeatSettings)
         .repartition(n_tasks, "shard")
         .withColumn("is_copy", F.row_number().over(same_text) > 1)
         .sortWithinPartitions("shard", "doc", "digest", "start")
-        .mapInArrow(partial(_search_shards, settings, scratch_folder(spark, "repeats-spill")), f"{_PASSAGE}, end bigint")
+        .mapInArrow(search, f"{_PASSAGE}, end bigint")
     )
 
 
@@ -182,7 +185,7 @@ def _count_anchors(settings: RepeatSettings, batches: Iterator[pa.RecordBatch])
         for block, packed in zip(batch["block"], batch["pieces"]):
             _, piece, anchors, _, _ = _segments(packed, settings)
             distinct, first, counts = np.unique(anchors, return_index=True, return_counts=True)
-            columns = [distinct, pa.repeat(block, len(distinct)), piece[first].astype(np.int32), counts.astype(np.int32)]
+            columns = [distinct, pa.repeat(block, len(distinct)), *np.array([piece[first], counts], np.int32)]
             yield pa.record_batch(columns, names=["anchor", "block", "piece", "n"])
 
 
@@ -248,7 +251,9 @@ def _joined_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _search_shards(settings: RepeatSettings, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    settings: RepeatSettings, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     parts = (
         batch[start:stop]
         for batch in batches

@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from barsignal.folders import materialize, new_folder, scratch_scope, store
+from barsignal.folders import materialize, storing_result
 from barsignal.functions.sql import quoted
 from barsignal.llm.arrays import bit_counts, owners
 from barsignal.llm.batches import annotate, document_key, unused_name
 from barsignal.llm.components import component_roots
+from barsignal.llm.shipping import with_library
+from barsignal.operators.lookups import join_around_hot_keys
 
 _SEED = 42
 _MEAN_BUCKET = 256
@@ -90,10 +92,9 @@ def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     entries = entries.selectExpr("xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint")
     sizes = entries.groupBy("bucket").count().where("count > 1")
-    # Stored, so that the join gets shuffles of its own, in which a crowded bucket can be split.
     sizes = materialize(sizes.select("bucket", F.ceil(F.col("count") / settings.part_size).alias("n_parts")), "buckets")
     parts = (
-        entries.join(sizes, "bucket")
+        join_around_hot_keys(entries, sizes, ["bucket"])
         .groupBy(F.expr("struct(bucket, n_parts, pmod(xxhash64(fingerprint), n_parts) AS part) AS id"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .select("id.*", "members")
@@ -101,7 +102,7 @@ def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame
     lower = parts.selectExpr("bucket", "part AS low", "explode(sequence(part, n_parts - 1)) AS high", "members AS a")
     upper = parts.selectExpr("bucket", "explode(sequence(0, part)) AS low", "part AS high", "members AS b")
     tiles = lower.join(upper, ["bucket", "low", "high"]).select("a", "b")
-    return tiles.mapInArrow(partial(_verify, settings.max_distance), "a bigint, b bigint")
+    return with_library(tiles).mapInArrow(partial(_verify, settings.max_distance), "a bigint, b bigint")
 
 
 def table_masks(n_fingerprints: int, max_distance: int) -> list[int]:
@@ -115,7 +116,7 @@ def table_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
 
 
-@scratch_scope()
+@storing_result
 def _groups(docs: DataFrame, settings: SimHashSettings, id_col: str, text_col: str) -> DataFrame:
     """A stored table of each row's ``key``, id and fingerprint, with key and id of the ``first`` in its group."""
     doc_id, text = F.expr(f"bigint({quoted(id_col)}) AS doc_id"), F.expr(f"{quoted(text_col)} AS text")
@@ -126,10 +127,10 @@ def _groups(docs: DataFrame, settings: SimHashSettings, id_col: str, text_col: s
     roots = component_roots(close_links(distinct, settings))
     members = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     firsts = members.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("first_linked"))
-    linked = members.join(materialize(firsts, "firsts"), "root")
+    linked = join_around_hot_keys(members, firsts, ["root"])
     labels = distinct.join(linked, "fingerprint", "left")
     labels = labels.select("fingerprint", F.coalesce("first_linked", "first").alias("first"))
-    return store(rows.join(materialize(labels, "labels"), "fingerprint"), new_folder(docs.sparkSession, "near-duplicates"))
+    return join_around_hot_keys(rows, materialize(labels, "labels"), ["fingerprint"])
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[np.ndarray]:

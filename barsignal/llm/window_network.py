@@ -60,7 +60,7 @@ class WindowNetwork:
 
     @classmethod
     def from_counts(cls, shape: NetworkShape, token_counts: np.ndarray) -> "WindowNetwork":
-        """An untrained network that predicts each token by its share of the positive counts, whatever its neighbours."""
+        """An untrained network that predicts each token by its share of the counts, which must be positive."""
         network = cls(shape, np.zeros(sum(map(np.prod, shape.layer_shapes())), np.float32))
         random = np.random.default_rng(0)
         network._embeddings[:] = random.normal(0, 0.3, network._embeddings.shape)
