@@ -87,8 +87,12 @@ class FeatureStore:
         if done >= delivery:
             return
         steps = self.recipe.steps()
-        bars = self._counts.since_changes(delivery, self._bars, rows_before_change(steps))
-        rows = after_changes(feature_inputs(bars), self._bars.written_by(delivery), STORED_SERIES, *steps)
+        bars = self._counts.since_changes(delivery, self._bars, rows_before_change(steps), _stored_inputs)
+        rows = after_changes(bars, self._bars.written_by(delivery), STORED_SERIES, *steps)
         # Bars are never removed, so one that is still in the warm-up can't have had a row.
         changes = derive(rows.where("past_warmup"), {DELETED: f"NOT ({self.recipe.is_usable})"})
         self.table.write_changes(delivery, changes)
+
+
+def _stored_inputs(bars: DataFrame) -> DataFrame:
+    return feature_inputs(bars.drop("change_kind", "update_id"))

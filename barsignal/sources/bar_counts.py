@@ -1,5 +1,7 @@
 """Find the stored bars around a change without reading their symbols' whole history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.folders import materialize
@@ -23,20 +25,23 @@ class BarCounts:
         """Count all bars, as of their table's commit ``number``."""
         self._counts.write_snapshot(number, _counted(bars))
 
-    def since_changes(self, number: int, bars: KeyedTable, rows_before: int) -> DataFrame:
+    def since_changes(
+        self, number: int, bars: KeyedTable, rows_before: int, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Follow a commit of the bars, and return a scratch table of the symbols that it changed.
 
         It has their bars from at least ``rows_before`` rows before each one's earliest change, in whole
-        months. Every commit must be followed, in order.
+        months, and with the columns that ``narrow`` leaves. Every commit must be followed, in order.
         """
         changed = materialize(_counted(bars.written_by(number)).drop("n_bars"), "changed-months")
-        known = self._counts.read(as_of=number - 1, within=project(changed, "symbol"))
+        known = self._counts.read(as_of=number - 1).join(changed, "symbol", "semi")
         months = known.join(derive(changed, {"is_changed": "true"}), _SYMBOL_MONTH, "full")
         months = derive(months, {"is_earlier": "month < min(if(is_changed, month, NULL)) OVER (PARTITION BY symbol)"})
         rows_after = "sum(if(is_earlier, n_bars, 0)) OVER (PARTITION BY symbol ORDER BY month DESC) - n_bars"
         needed = derive(months, {"rows_after": rows_after}).where(f"NOT is_earlier OR rows_after < {rows_before}")
 
-        rows = materialize(bars.read(number, within=project(needed, "symbol", **{PART: "month"})), "changed-series")
+        rows = bars.read(number, within=project(needed, "symbol", **{PART: "month"}))
+        rows = materialize(narrow(rows), "changed-series")
         self._counts.write_changes(number, _counted(rows).join(changed, _SYMBOL_MONTH, "semi"))
         return rows
 

@@ -193,22 +193,18 @@ class KeyedTable:
             rows = self._scan(folders)
             return project(wanted.attach(self._with_part(rows)), *rows.columns) if wanted else rows
 
-        def winners(rows: DataFrame) -> DataFrame:
-            return newest_versions(rows, self.keys, "_rank")
-
         layered = [folders for folders in partitions if len(folders) > 1]
         pieces = [scan(folders[0] for folders in partitions if len(folders) == 1)]
-        if layered and wanted:
-            pieces.append(winners(scan(chain.from_iterable(layered))))
-        elif layered:
+        if layered:
             # Only the keys that changed need to be compared; the rest of each oldest folder passes through.
             bases = scan(folders[0] for folders in layered)
             changes = scan(chain.from_iterable(folders[1:] for folders in layered))
             changed_keys = project(changes, *self.keys)
             if self.version:
                 changes = changes.unionByName(bases.join(changed_keys, self.keys, "semi"))
-            is_contested = self.version or any(len(folders) > 2 for folders in layered)
-            pieces += [bases.join(changed_keys, self.keys, "anti"), winners(changes) if is_contested else changes]
+            if self.version or any(len(folders) > 2 for folders in layered):
+                changes = newest_versions(changes, self.keys, "_rank")
+            pieces += [bases.join(changed_keys, self.keys, "anti"), changes]
         return reduce(DataFrame.union, map(self._visible, pieces))
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:

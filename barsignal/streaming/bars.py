@@ -83,6 +83,7 @@ class DirectionLabels(MergingJob):
             self._counts.start(batch, changed)
             labelled = along_series(changed, STORED_SERIES, *self._steps)
         else:
-            prices = self._counts.since_changes(batch, self.prices, rows_before_change(self._steps))
+            reach = rows_before_change(self._steps)
+            prices = self._counts.since_changes(batch, self.prices, reach, lambda rows: rows.drop("update_id"))
             labelled = after_changes(prices, changed, STORED_SERIES, *self._steps)
         self.labels.write_changes(batch, derive(labelled, {DELETED: "buy_label IS NULL"}))
