@@ -16,13 +16,14 @@ shard then go through the same steps again, each as its own anchor, until no anc
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsignal.folders import materialize, scratch_folder, storing_result
@@ -112,9 +113,10 @@ def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     """A stored table of the bytes that each run of repeated windows covers."""
     found = []
     while True:
-        blocks = _blocks(passages, settings)
-        n_shards = 1 + (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // settings.shard_bytes
-        outcome = materialize(_sort_shards(_candidates(blocks, settings), n_shards, settings), "repeats-outcome")
+        with _dropping_shuffle_files(passages.sparkSession):
+            blocks = _blocks(passages, settings)
+            n_shards = 1 + (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // settings.shard_bytes
+            outcome = materialize(_sort_shards(_candidates(blocks, settings), n_shards, settings), "repeats-outcome")
         found.append(outcome.where("text IS NULL").drop("text"))
         passages = outcome.where("text IS NOT NULL").drop("end")
         if passages.isEmpty():
@@ -123,6 +125,18 @@ def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
         settings = replace(settings, anchor_bytes=settings.min_bytes, max_crowd=2 * settings.max_crowd)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step once it is stored, instead of at some later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _blocks(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The passages in compressed blocks. They are stored, so that their numbers outlive any executor."""
     packed = with_library(passages).mapInArrow(partial(_pack_blocks, settings.min_bytes), _BLOCK)
@@ -141,7 +155,7 @@ def _candidates(blocks: DataFrame, settings: RepeatSettings) -> DataFrame:
         .groupBy("block")
         .agg(F.collect_list(F.struct("anchor", "total", "home")).alias("recurring"))
     )
-    routed = blocks.join(recurring, "block").mapInArrow(
+    routed = blocks.join(materialize(recurring, "repeats-anchors"), "block").mapInArrow(
         partial(_route_passages, settings), f"{_PASSAGE}, route bigint, is_salted boolean"
     )
     return routed.distinct()
