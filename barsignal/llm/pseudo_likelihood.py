@@ -2,7 +2,8 @@
 
 Words are counted over the whole corpus. The most frequent are tokens of the ``window_network`` themselves.
 All others share tokens by their endings, and a word's probability is its token's times its share of that
-token's occurrences. So the network stays small while the lexicon grows with the corpus.
+token's occurrences. So the network stays small while the word counts grow with the corpus. Those of frequent
+words are broadcast, and the rest stay in a table that scoring joins.
 
 Training also reads every document. Each task improves a copy of the network on its partition, and the copies
 are averaged between steps, as in McMahan et al., "Communication-Efficient Learning of Deep Networks from
@@ -21,12 +22,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignal.folders import materialize, scratch_scope
-from barsignal.llm.arrays import order_by
-from barsignal.llm.batches import annotate, chunks, presummed, text_bytes
+from barsignal.folders import materialize, storing_result
+from barsignal.llm.arrays import lists_by_owner, order_by
+from barsignal.llm.batches import annotate, chunks, presummed, text_bytes, unused_name
 from barsignal.llm.shipping import with_library
 from barsignal.llm.window_network import EDGE, Adam, NetworkShape, WindowNetwork
 from barsignal.llm.words import Words
+from barsignal.operators.lookups import join_around_hot_keys
 
 _ENDING_LENGTH = 2
 _BATCH_WORDS = 1024
@@ -40,8 +42,7 @@ class TrainingSettings:
 
     Attributes:
         shape: The size of the network.
-        max_lexicon: Bounds the words whose own count the model keeps, which are broadcast. The least count
-            for that is the lowest that stays within it; any rarer word is taken to occur once.
+        max_lexicon: How many words' counts are broadcast rather than joined. It does not affect the scores.
         mask_rate: The share of words that are hidden and predicted in an epoch.
         epochs: How often every document is read.
         steps_per_epoch: Into how many parts the documents are dealt, with an average after each.
@@ -49,7 +50,7 @@ class TrainingSettings:
     """
 
     shape: NetworkShape = NetworkShape()
-    max_lexicon: int = 1_000_000
+    max_lexicon: int = 250_000
     mask_rate: float = 0.15
     epochs: int = 1
     steps_per_epoch: int = 3
@@ -61,7 +62,7 @@ class Lexicon:
     """Maps words to the network's tokens.
 
     Attributes:
-        words: The hashes of the counted words, the most frequent first. Token ``i + 1`` is word ``i``,
+        words: The hashes of the frequent words, the most frequent first. Token ``i + 1`` is word ``i``,
             except for the last quarter of the tokens, which are shared.
         counts: How often each occurs.
         token_counts: How often each token occurs, with room for unseen words in the shared ones.
@@ -72,27 +73,28 @@ class Lexicon:
     token_counts: np.ndarray
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's token, and the logarithm of its share of that token."""
+        """Each word's token, and its count, or 0 if it isn't in the lexicon."""
         n_tokens = len(self.token_counts)
         rank = self._index.get_indexer(words.hashes().view(np.int64))
         has_own = (rank >= 0) & (rank + 1 < _first_shared(n_tokens))
         tokens = np.where(has_own, rank + 1, _shared_tokens(words, n_tokens))
-        return tokens, np.log(self._counts_or_one[rank] / self.token_counts[tokens])
+        return tokens, self._counts_or_zero[rank]
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.words)
 
     @cached_property
-    def _counts_or_one(self) -> np.ndarray:
-        return np.append(self.counts, 1)
+    def _counts_or_zero(self) -> np.ndarray:
+        return np.append(self.counts, 0)
 
 
 @dataclass(frozen=True)
 class MaskedWordModel:
-    """A lexicon and the parameters of a network over its tokens."""
+    """A lexicon, the stored counts (``word``, ``n``) of all other words that recur, and a network over the tokens."""
 
     lexicon: Lexicon
+    rare_counts: DataFrame
     shape: NetworkShape
     parameters: np.ndarray
 
@@ -103,7 +105,7 @@ def train_model(
     """Count and learn from all documents. The same partitions give the same model, and no words a uniform one."""
     context = docs.sparkSession.sparkContext
     texts = docs.select(text_bytes(text_col).alias("text"))
-    lexicon = _count_lexicon(texts, settings.shape.n_tokens, settings.max_lexicon)
+    lexicon, rare_counts = _count_lexicon(texts, settings.shape.n_tokens, settings.max_lexicon)
     shared_lexicon = context.broadcast(lexicon)
     parameters = WindowNetwork.from_counts(settings.shape, lexicon.token_counts).parameters
     step_of_text = F.pmod(F.xxhash64("text"), F.lit(settings.steps_per_epoch))
@@ -118,22 +120,35 @@ def train_model(
             parameters[offset : offset + len(values)] = np.asarray(values.values)
         start.destroy()
     shared_lexicon.destroy()
-    return MaskedWordModel(lexicon, settings.shape, parameters)
+    return MaskedWordModel(lexicon, rare_counts, settings.shape, parameters)
 
 
-def score_documents(docs: DataFrame, model: MaskedWordModel, text_col: str = "text") -> DataFrame:
-    """Add ``n_words``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
+@storing_result
+def score_documents(
+    docs: DataFrame, model: MaskedWordModel, text_col: str = "text", keep_text: bool = True
+) -> DataFrame:
+    """Add ``n_words``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``. Without ``keep_text``, far less is moved.
 
     The second is the sum, over every word, of its natural log-probability given its neighbours on both sides.
     The third is the exponential of minus its mean, so lower is more predictable. Words are runs of letters and
-    digits, in any case. A text without words, or null, has a sum of 0 and a null perplexity.
+    digits, in any case; an unseen one counts as seen once. A text without words, or null, has a sum of 0 and a null
+    perplexity.
 
     Texts of any length are scored whole, and repeated rows get the same result up to single-precision rounding.
     An empty table stays empty; added columns replace those of the same name.
     """
-    kernel = partial(_score, docs.sparkSession.sparkContext.broadcast(model))
-    scored = annotate(docs, text_col, "n_words bigint, pseudo_log_likelihood double", kernel)
-    return scored.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-pseudo_log_likelihood, n_words))"))
+    row, rare, bonus = unused_name(), unused_name(), unused_name()
+    kernel = partial(_score, docs.sparkSession.sparkContext.broadcast((model.lexicon, model.shape, model.parameters)))
+    scored = annotate(docs, text_col, f"n_words bigint, pseudo_log_likelihood double, {rare} array<bigint>", kernel)
+    scored = scored.withColumn(row, F.monotonically_increasing_id())
+    scored = materialize(scored if keep_text else scored.drop(text_col), "scored")
+
+    # So far, each word outside the lexicon has been taken to occur once.
+    counted = join_around_hot_keys(scored.select(row, F.explode(rare).alias("word")), model.rare_counts, ["word"])
+    bonuses = counted.groupBy(row).agg(F.sum(F.log("n")).alias(bonus))
+    total = F.col("pseudo_log_likelihood") + F.coalesce(bonus, F.lit(0))
+    scores = {"pseudo_log_likelihood": total, "pseudo_perplexity": F.exp(F.try_divide(-total, "n_words"))}
+    return scored.join(bonuses, row, "left").withColumns(scores).drop(row, rare, bonus)
 
 
 def _first_shared(n_tokens: int) -> int:
@@ -145,14 +160,18 @@ def _shared_tokens(words: Words, n_tokens: int) -> np.ndarray:
     return first + (words.suffix_hashes(_ENDING_LENGTH).astype(np.uint32) % (n_tokens - first)).astype(np.int32)
 
 
-@scratch_scope()
-def _count_lexicon(texts: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
+def _count_lexicon(texts: DataFrame, n_tokens: int, max_words: int) -> tuple[Lexicon, DataFrame]:
     counts = with_library(texts).mapInArrow(partial(_count_words, n_tokens), "word bigint, token int, n bigint")
     counts = materialize(counts.groupBy("word", "token").agg(F.sum("n").alias("n")), "word-counts")
+    max_words = max(max_words, n_tokens)
     # Of N words, fewer than the square root of 2N can have different counts, so this histogram is small.
     histogram = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     too_rare = np.asarray(histogram["n"])[np.cumsum(np.asarray(histogram["count"])) > max_words].max(initial=1)
-    kept = counts.where(F.col("n") > int(too_rare)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    candidates = counts.where(F.col("n") >= max(int(too_rare), 2))
+    kept = candidates.orderBy(F.desc("n"), "word").limit(max_words).toArrow()
+    rare_counts = counts.where("n > 1").select("word", "n")
+    for last in kept[-1:].to_pylist():
+        rare_counts = rare_counts.where(f"n < {last['n']} OR n = {last['n']} AND word > {last['word']}")
     by_token = counts.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
 
     token_counts = np.ones(n_tokens)
@@ -160,7 +179,7 @@ def _count_lexicon(texts: DataFrame, n_tokens: int, max_words: int) -> Lexicon:
     with_own = kept[: _first_shared(n_tokens) - 1]
     np.subtract.at(token_counts, np.asarray(with_own["token"]), np.asarray(with_own["n"]))
     token_counts[1 : 1 + len(with_own)] = np.asarray(with_own["n"])
-    return Lexicon(np.asarray(kept["word"]), np.asarray(kept["n"]), token_counts)
+    return Lexicon(np.asarray(kept["word"]), np.asarray(kept["n"]), token_counts), rare_counts
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -227,12 +246,14 @@ def _slices(offsets: Iterable[int], n_words: Iterable[int], parameters: Iterable
     return pa.record_batch(columns, names=["offset", "n_words", "parameters"])
 
 
-def _score(broadcast: Broadcast, texts: list[bytes]) -> list[np.ndarray]:
-    model: MaskedWordModel = broadcast.value
-    network, words = WindowNetwork(model.shape, model.parameters), Words(texts)
-    tokens, log_probabilities = model.lexicon.encode(words)
-    windows, by_token = _Windows(tokens, words, model.shape.reach), order_by(tokens)
+def _score(broadcast: Broadcast, texts: list[bytes]) -> list:
+    lexicon, shape, parameters = broadcast.value
+    network, words = WindowNetwork(shape, parameters), Words(texts)
+    tokens, counts = lexicon.encode(words)
+    log_probabilities = np.log(np.maximum(counts, 1) / lexicon.token_counts[tokens])
+    windows, by_token = _Windows(tokens, words, shape.reach), order_by(tokens)
     for start in range(0, len(tokens), _SCORED_AT_ONCE):
         chosen = by_token[start : start + _SCORED_AT_ONCE]
         log_probabilities[chosen] += network.log_probabilities(windows.around(chosen), tokens[chosen])
-    return [words.counts, np.bincount(words.text, log_probabilities, len(texts))]
+    rare = lists_by_owner(words.hashes().view(np.int64)[counts == 0], words.text[counts == 0], len(texts))
+    return [words.counts, np.bincount(words.text, log_probabilities, len(texts)), rare]

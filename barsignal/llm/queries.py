@@ -7,6 +7,7 @@ two runs can be compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsignal.folders import storing_result
 from barsignal.llm import (
     decontamination,
     language_id,
@@ -107,10 +108,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@storing_result
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a masked-word model of the whole corpus."""
     docs = read_documents(spark, data_dir)
-    scored = pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_model(docs))
+    scored = pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_model(docs), keep_text=False)
     return scored.select("doc_id", "n_words", "pseudo_log_likelihood", "pseudo_perplexity")
 
 

@@ -1,6 +1,7 @@
 """The masked-word network against its definition, and its scores on held-out texts."""
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from barsignal.llm.pseudo_likelihood import TrainingSettings, score_documents, train_model
 from barsignal.llm.window_network import NetworkShape, WindowNetwork
 from barsignal.llm.words import Words
-from tests.llm.support import by_id, documents
+from tests.llm.support import by_id, documents, prose
 
 TINY = NetworkShape(reach=1, n_classes=3, embedding_size=2, hidden_size=4)
 
@@ -51,10 +52,10 @@ def test_a_score_is_the_sum_over_words_masked_one_at_a_time(spark, model):
     texts = ["Who3 does3, WHAT3 unseen rare who1", "does5"]
     network, expected = WindowNetwork(model.shape, model.parameters), []
     for text in texts:
-        tokens, log_shares = model.lexicon.encode(Words([text.encode()]))
+        tokens, counts = model.lexicon.encode(Words([text.encode()]))
         padded, sides = np.pad(tokens, 2), np.array([[0, 1, 3, 4]])
         each = (network.log_probabilities(padded[i + sides], tokens[[i]]) for i in range(len(tokens)))
-        expected.append(sum(each)[0] + log_shares.sum())
+        expected.append(sum(each)[0] + np.log(counts.clip(1) / model.lexicon.token_counts[tokens]).sum())
     scored = score_documents(documents(spark, texts, partitions=1), model)
     assert by_id(scored, "pseudo_log_likelihood") == pytest.approx(expected, rel=1e-5)
 
@@ -67,12 +68,17 @@ def test_held_out_text_is_far_more_predictable_than_its_shuffled_words(spark, mo
     assert fluent < 2 and shuffled > 36 and wordless == [None, None]
 
 
-def test_the_lexicon_counts_all_documents_and_keeps_its_bound(spark):
-    docs = documents(spark, ["a b c d e", "a b c d", "a b c", "A", "a"])
-    for max_lexicon, counts in ((100, [5, 3, 3, 2]), (3, [5, 3, 3]), (2, [5])):
-        lexicon = train_model(docs, TrainingSettings(TINY, max_lexicon, epochs=0)).lexicon
-        assert lexicon.counts.tolist() == counts
-        assert lexicon.token_counts.sum() == 14 + 9 - len(counts)
+@pytest.mark.parametrize("max_lexicon", [10, 1000])
+def test_every_word_gets_its_corpus_count_whether_that_is_broadcast_or_joined(spark, max_lexicon):
+    random = Random(32)
+    texts = [prose(random, 60) for _ in range(10)]
+    counts = Counter(" ".join(texts).split())
+    docs = documents(spark, texts)
+    untrained = train_model(docs, TrainingSettings(TINY, max_lexicon, epochs=0))
+    assert len(untrained.lexicon.words) == min(max_lexicon, sum(n > 1 for n in counts.values()))
+    # The edge token and the two shared ones each hold room for one more word.
+    expected = [sum(math.log(counts[word] / (600 + 3)) for word in text.split()) for text in texts]
+    assert by_id(score_documents(docs, untrained), "pseudo_log_likelihood") == pytest.approx(expected)
 
 
 def test_an_empty_corpus_gives_a_uniform_model(spark):
