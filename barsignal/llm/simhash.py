@@ -5,14 +5,15 @@ Each choice of that many blocks is a *table*, and fingerprints are joined on the
 in Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007). More blocks make more
 tables with longer keys. Their number follows the corpus so that buckets stay small; it never changes the result.
 
-Copies collapse to one fingerprint before the join. A crowded bucket is salted into parts, and each pair of
-parts is verified separately, which spreads the work and loses no link. Only spanning links leave a task.
+Copies collapse to one fingerprint before the join. A crowded bucket, as shared boilerplate causes, is split by the
+same principle on the bits that still vary in it, for as long as that saves comparisons. What remains crowded is
+salted into parts, and each pair of parts is verified separately. No link is lost, and only spanning links leave a task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from barsignal.folders import materialize, storing_result
-from barsignal.functions.sql import quoted
+from barsignal.functions.sql import quoted, summarize
 from barsignal.llm.arrays import bit_counts, owners
 from barsignal.llm.batches import annotate, document_key, unused_name
 from barsignal.llm.components import component_roots
@@ -89,16 +90,8 @@ def drop_near_duplicates(
 def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Links (``a``, ``b``) that connect a stored table of distinct fingerprints just as all close pairs would."""
     masks = F.lit(np.array(table_masks(fingerprints.count(), settings.max_distance), np.uint64).view(np.int64))
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    entries = entries.selectExpr("xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint")
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    sizes = materialize(sizes.select("bucket", F.ceil(F.col("count") / settings.part_size).alias("n_parts")), "buckets")
-    parts = (
-        join_around_hot_keys(entries, sizes, ["bucket"])
-        .groupBy(F.expr("struct(bucket, n_parts, pmod(xxhash64(fingerprint), n_parts) AS part) AS id"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .select("id.*", "members")
-    )
+    entries = _into_buckets(fingerprints.select("fingerprint", F.lit(0).alias("bucket"), masks.alias("masks")))
+    parts = _bucket_parts(entries.drop("parent"), settings)
     lower = parts.selectExpr("bucket", "part AS low", "explode(sequence(part, n_parts - 1)) AS high", "members AS a")
     upper = parts.selectExpr("bucket", "explode(sequence(0, part)) AS low", "part AS high", "members AS b")
     tiles = lower.join(upper, ["bucket", "low", "high"]).select("a", "b")
@@ -116,6 +109,42 @@ def table_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
 
 
+def _into_buckets(entries: DataFrame) -> DataFrame:
+    """Put each ``fingerprint`` of a ``bucket`` into one new bucket for each of its ``masks``."""
+    masked = entries.selectExpr("fingerprint", "bucket AS parent", "explode(masks) AS mask")
+    return masked.selectExpr("xxhash64(parent, mask, fingerprint & mask) AS bucket", "fingerprint", "parent")
+
+
+def _bucket_parts(entries: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """The ``members`` of each ``part`` of each ``bucket`` that has several, and its ``n_parts``."""
+    measures = {"size": "count(*)", "varying": "bit_or(fingerprint) ^ bit_and(fingerprint)"}
+    buckets = materialize(summarize(entries, ["bucket"], measures).where("size > 1"), "buckets")
+    crowded, deeper_parts = buckets.where(F.col("size") > settings.part_size), []
+    if not crowded.isEmpty() and not (split := _worth_splitting(entries, crowded, settings.max_distance)).isEmpty():
+        deeper = _into_buckets(join_around_hot_keys(entries, split, ["bucket"])).drop("parent")
+        deeper_parts = [_bucket_parts(materialize(deeper, "entries"), settings)]
+        buckets = buckets.join(split, "bucket", "anti")
+    n_parts = buckets.select("bucket", F.ceil(F.col("size") / settings.part_size).alias("n_parts"))
+    parts = (
+        join_around_hot_keys(entries, n_parts, ["bucket"])
+        .groupBy(F.expr("struct(bucket, n_parts, pmod(xxhash64(fingerprint), n_parts) AS part) AS id"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .select("id.*", "members")
+    )
+    return reduce(DataFrame.union, deeper_parts, parts)
+
+
+def _worth_splitting(entries: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """The buckets whose comparisons are at least halved by new blocks of their varying bits, with these ``masks``."""
+    bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
+    masks = f"""transform(sequence(0, {max_distance}), block -> aggregate(
+        filter({bits}, (bit, i) -> i % {max_distance + 1} = block), 0L, (mask, bit) -> mask | shiftleft(1L, bit)))"""
+    crowded = crowded.selectExpr("bucket", "size", f"{masks} AS masks")
+    sizes = _into_buckets(join_around_hot_keys(entries, crowded, ["bucket"])).groupBy("parent", "bucket").count()
+    costs = sizes.groupBy(F.col("parent").alias("bucket")).agg(F.sum(F.pow("count", 2)).alias("cost"))
+    return materialize(crowded.join(costs, "bucket").where("2 * cost <= pow(size, 2)"), "split-buckets")
+
+
 @storing_result
 def _groups(docs: DataFrame, settings: SimHashSettings, id_col: str, text_col: str) -> DataFrame:
     """A stored table of each row's ``key``, id and fingerprint, with key and id of the ``first`` in its group."""

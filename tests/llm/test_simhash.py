@@ -62,6 +62,20 @@ def test_close_fingerprints_agree_in_some_table(n_fingerprints, max_distance):
         assert any(not difference & mask for mask in masks)
 
 
+def test_a_crowded_bucket_of_distant_fingerprints_is_split_and_loses_no_link(spark):
+    random, settings = Random(34), SimHashSettings(part_size=100)
+    shared = table_masks(0, 4)[0]
+    free_bits = [bit for bit in range(63) if not shared >> bit & 1]
+    originals = [random.getrandbits(63) & ~shared for _ in range(300)]
+    edited = [value ^ sum(1 << bit for bit in random.sample(free_bits, 4)) for value in originals]
+    values = sorted({*originals, *edited})
+    fingerprints = spark.createDataFrame([(value, 0) for value in values], "fingerprint bigint, bucket bigint")
+    assert simhash._bucket_parts(fingerprints, settings).selectExpr("max(n_parts * size(members))").first()[0] < 20
+
+    expected = {value: values[first] for value, first in zip(values, components(values, 4)) if value != values[first]}
+    assert dict(component_roots(simhash.close_links(fingerprints, settings)).collect()) == expected
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = (prose(Random(seed), 40) for seed in range(3))
     rows = [(5, a), (2, a), (2, a), (None, a), (2, b), (None, c), (None, c), (8, None), (9, "")]
