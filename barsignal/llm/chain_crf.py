@@ -114,7 +114,7 @@ def _propagate(step: np.ndarray, potentials: np.ndarray, restarts: np.ndarray, f
     """Messages in proportion to a token's potentials times ``step @`` the last message, or ``fresh`` at a restart.
 
     The stream is folded into short lanes that advance together. Each starts from the end of the lane before
-    it, which at first is a guess, so the sweep goes round until nothing changes. A chain soon forgets its
+    it, which at first is a guess, so the sweep repeats until nothing changes. A chain soon forgets its
     start, so that takes little more than one sweep, even for a single very long sequence.
     """
     n_tags, n_tokens = potentials.shape

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignal.folders import materialize
-from barsignal.llm.arrays import changes, lists_by_owner, offsets_of, owners, ranges
+from barsignal.llm.arrays import changes, lists_by_owner, offsets_of, ranges
 from barsignal.llm.batches import annotate, chunks, text_bytes, unused_name
 from barsignal.llm.shipping import with_library
 from barsignal.llm.word_suffix_array import WordSuffixArray

@@ -65,7 +65,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings(), p
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 128, block_rows: int = 16_384
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 192, block_rows: int = 16_384
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, or all if there are fewer, never that with the query's own id.
 

@@ -23,7 +23,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsignal.folders import materialize, scratch_folder, storing_result
@@ -93,14 +93,19 @@ def remove_repeats(
         .select(key, F.expr(_MERGED_SPANS).alias(spans))
     )
     removed = F.coalesce(spans, F.array())
-    text = text_bytes(text_col)
-    kept_starts, kept_ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.length(text))
-    parts = F.zip_with(kept_starts, kept_ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
-    kept = F.concat_ws("", parts)
+    # As a lambda's argument, the text is fetched from its row once rather than once per span.
+    kept = F.transform(F.array(text_bytes(text_col)), lambda text: _without(text, removed))[0]
     added = {"removed_spans": removed, "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
     return keyed.join(per_document, key, "left").withColumns(added).drop(key, spans)
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """The bytes between the spans, as a string that may not be valid UTF-8."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
+    return F.concat_ws("", parts)
+
+
 # No span lies inside another, so a span opens a run unless it touches the one just before.
 _MERGED_SPANS = """zip_with(
     filter(found, (span, i) -> coalesce(span.start > get(found, i - 1).end, true)),

@@ -18,8 +18,9 @@ from barsignal.llm import (
 )
 from barsignal.llm.personal_data_examples import starter_examples
 from barsignal.small_tables import small_table
-from tests.llm.support import prose
+from tests.llm.support import documents, prose
 from tests.support import assert_rows
+from tests.test_lost_executors import lose_shuffle_outputs
 
 #: Names that the operators use for results and for their own work.
 CLASHING = (
@@ -80,3 +81,12 @@ def test_an_empty_table_gives_an_empty_table(odd_documents, column):
 def test_a_table_of_only_null_texts_gets_results(odd_documents, column):
     (row,) = OPERATORS[column](odd_documents.where("text IS NULL")).select(column).collect()
     assert row[0] is not None
+
+
+@pytest.mark.parametrize("operator", [repeats.remove_repeats, simhash.drop_near_duplicates], ids=["repeats", "simhash"])
+def test_results_survive_the_loss_of_all_shuffle_outputs(spark, operator):
+    random = Random(33)
+    result = operator(documents(spark, [prose(random, 40) for _ in range(20)] * 3))
+    before = result.toArrow()
+    lose_shuffle_outputs(spark)
+    assert_rows(result, before)
