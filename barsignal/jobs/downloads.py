@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.folders import scratch_scope, store
-from barsignal.functions.sql import derive, project
+from barsignal.functions.sql import derive, project, summarize
 from barsignal.operators.bars import BAR_VALUES
 from barsignal.operators.csv_headings import file_layouts, headed_rows, pick_columns
 from barsignal.operators.csv_lines import classify_lines, reject_report
@@ -56,7 +56,8 @@ def as_price_bars(csv_bars: DataFrame) -> DataFrame:
 def validate_lines(lines: DataFrame, out: str) -> DataFrame:
     """Check lines without loading them: quarantine the bad ones and return the ``reject_report``.
 
-    The quarantine is ``out/kind=malformed``, with each line's file, number and text.
+    The quarantine is ``out/kind=malformed``, with each line's file, number and text. Good lines are only counted.
     """
-    verdicts = project(checked_lines(lines), "file_name", "line_no", "line_text", "kind")
-    return reject_report(store(verdicts, out, partition_by=["kind"]))
+    verdicts = derive(checked_lines(lines), {"line_no": "if(kind = 'good', NULL, line_no)"})
+    counted = summarize(verdicts, ["file_name", "line_no", "line_text", "kind"], {"n_lines": "count(*)"})
+    return reject_report(store(counted, out, partition_by=["kind"]), weight="n_lines")

@@ -83,11 +83,11 @@ def classify_lines(lines: DataFrame, layout: Sequence[CsvColumn] = BAR_CSV) -> D
     return derive(rows, {c.name: f"if(kind = 'good', {quoted(c.name)}, NULL)" for c in layout})
 
 
-def reject_report(classified: DataFrame) -> DataFrame:
-    """Per file, its lines counted by kind, and the number of its first malformed line."""
-    counts = {f"n_{kind}": f"count_if(kind = '{kind}')" for kind in LINE_KINDS}
+def reject_report(classified: DataFrame, weight: str = "1") -> DataFrame:
+    """Per file, its lines counted by kind, and the number of its first malformed line. A row is ``weight`` lines."""
+    counts = {f"n_{kind}": f"sum(if(kind = '{kind}', {weight}, 0))" for kind in LINE_KINDS}
     first_bad = "min(line_no) FILTER (WHERE kind = 'malformed')"
-    return summarize(classified, ["file_name"], {"n_lines": "count(*)", **counts, "first_bad_line": first_bad})
+    return summarize(classified, ["file_name"], {"n_lines": f"sum({weight})", **counts, "first_bad_line": first_bad})
 
 
 def ingest_report(classified: DataFrame) -> DataFrame:
