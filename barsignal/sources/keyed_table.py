@@ -62,7 +62,7 @@ class KeyedTable:
             Otherwise the latest commit wins. Only tables without a version support deletes.
         partitioning: How the rows are partitioned, if at all. It must stay the same for the table's life.
         max_change_sets: A partition with this many commits of changes is compacted, to keep reads fast.
-        keep_commits: How many commit numbers back the table can still be read. What only older states need
+        keep_commits: How many commits back the table can still be read. What only older states need
             is removed, provided that this object wrote it; see ``unused_folders`` for the rest.
     """
 
@@ -122,6 +122,7 @@ class KeyedTable:
         ``within`` holds values of some key columns, perhaps with ``PART``, and narrows the result to them.
         If they determine partitions, no other partition is read.
         """
+        self._refuse_expired(as_of)
         layers = self._layers(as_of)
         if within is None or not layers:
             return self._merged(layers.values())
@@ -133,6 +134,7 @@ class KeyedTable:
 
     def written_by(self, number: int) -> DataFrame:
         """The rows that a complete commit brought."""
+        self._refuse_expired(number)
         for commit in self._complete_commits():
             if commit.number == number:
                 return self._visible(self._scan(self._folders(commit).values()))
@@ -143,10 +145,9 @@ class KeyedTable:
 
         Those of earlier runs are never removed by the table; that is left to the owner's retention policy.
         """
-        last = self.last_commit()
-        if last is None:
+        if not (readable := self._readable_commits()):
             return []
-        oldest = last - self.keep_commits
+        oldest, last = readable[0], readable[-1]
         needed, unused = set(chain.from_iterable(self._layers(oldest).values())), []
         for commit in self._all_commits(last):
             folders = self._folders(commit)
@@ -158,6 +159,14 @@ class KeyedTable:
         snapshots = [commit.path for commit in self._complete_commits(oldest) if commit.kind == "snapshot"]
         return [folder for folder in unused if folder not in snapshots[-1:]]
 
+    def _readable_commits(self) -> list[int]:
+        return sorted({commit.number for commit in self._complete_commits()})[-self.keep_commits - 1 :]
+
+    def _refuse_expired(self, number: int | None) -> None:
+        readable = [] if number is None else self._readable_commits()
+        if len(readable) > self.keep_commits and number < readable[0]:
+            raise LookupError(f"{self.path} can only be read as of commit {readable[0]} or later, not {number}")
+
     def _is_new(self, number: int) -> bool:
         last = self.last_commit()
         if last is None or number > last:

@@ -14,7 +14,7 @@ from barsignal.streaming.base import MergingJob
 from barsignal.training.likelihood import MaxLikelihood, Prior
 from barsignal.training.passes import Objective, train
 
-# Ids rise with time, so a batch meets few of these ranges. They wrap round to bound the number of partitions.
+# Ids rise with time, so a batch meets few of these ranges. They wrap around to bound the number of partitions.
 _BY_ID_RANGE = Partitioning("example_id", f"pmod(example_id DIV {1 << 26}, 1024)")
 
 

@@ -119,6 +119,8 @@ def test_compaction_rewrites_only_crowded_partitions_and_storage_stays_bounded(s
     assert [folder.parent.name[:12] for folder in tmp_path.glob("*/part=98")] == ["0" * 12]
     assert dict(open_table().read().collect()) == {"a": 9, "b": 0}
     assert table.unused_folders() == []
+    with pytest.raises(LookupError, match="commit 8 or later"):
+        table.read(as_of=7)
 
     # Another run only reports what it finds superseded.
     inherited, later_run = set(tmp_path.iterdir()), open_table()
