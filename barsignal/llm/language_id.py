@@ -67,7 +67,8 @@ def train_filters(
 
     A language contains an n-gram that makes up at least ``min_share`` of its n-grams, which bounds the load
     of its filter, unless that n-gram is over ``max_lead`` times as frequent in another language. So quotations
-    and mislabelled documents don't leak into a filter however large the corpus is.
+    and mislabelled documents don't leak into a filter however large the corpus is. More than
+    ``MAX_LANGUAGES`` languages are refused.
     """
     labelled = docs.select(F.expr(f"string({quoted(lang_col)}) AS lang"), text_bytes(text_col).alias("text")).dropna()
     counts = with_library(labelled).mapInArrow(partial(_count_ngrams, orders), "lang string, ngram bigint, n bigint")
