@@ -5,10 +5,12 @@ return the columns that they were given. Null and empty texts are kept, though a
 one of them remains, with no tokens. So does one copy of a repeated row. An empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.folders import materialize, new_folder, scratch_scope, store
+from barsignal.folders import children, new_folder, scratch_scope, store, storing_result
 from barsignal.llm import decontamination, pieces, secret_scan, simhash, toxicity
 from barsignal.llm.batches import unused_name
 from barsignal.llm.tables import read_table, spread
@@ -54,11 +56,32 @@ STAGES = [
 ]
 
 
-@scratch_scope()
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again; the last stays."""
-    docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir), f"corpus-{name}")
-    name, stage = STAGES[-1]
-    return store(stage(spark, docs, data_dir), new_folder(spark, f"corpus-{name}"))
+def run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Each is removed once the next is stored. The last stays, as a new table at ``out`` or else in the shared folder.
+    """
+
+    def corpus(n_stages: int) -> DataFrame:
+        docs = storing_result(corpus)(n_stages - 1) if n_stages > 1 else read_table(spark, data_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return stage(spark, docs, data_dir)
+
+    with scratch_scope():
+        return store(corpus(len(STAGES)), out or new_folder(spark, "corpus-tokens"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and say how much it kept."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into training tokens.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="where to write; an existing table is never overwritten")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    if children(spark, args.out):
+        parser.error(f"{args.out} already holds files; choose a new folder")
+    run(spark, args.data_dir, args.out).selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
