@@ -27,11 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsignal.folders import materialize, scratch_folder, storing_result
+from barsignal.functions.sql import project, summarize
 from barsignal.llm.arrays import changes, mix, offsets_of, ranges, true_runs
 from barsignal.llm.batches import chunks, document_key, text_bytes, unused_name
 from barsignal.llm.induced_sort import sort_suffixes
 from barsignal.llm.shipping import with_library
 from barsignal.llm.spill import BucketQueue, Tape, Workspace
+from barsignal.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
 
 _PASSAGE = "doc bigint, digest bigint, start bigint, text binary"
 _BLOCK = "pieces binary, n_bytes bigint"
@@ -148,14 +150,25 @@ def _blocks(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     return materialize(packed.withColumn("block", F.monotonically_increasing_id()), "repeats-blocks")
 
 
+def _anchor_totals(blocks: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Per ``block`` and ``anchor``, that anchor's ``total`` in the corpus and the ``home`` to which it is sent."""
+    anchors = blocks.mapInArrow(partial(_count_anchors, settings), "anchor bigint, block bigint, piece int, n int")
+    totals = {"total": "sum(n)", "home": "min(xxhash64(block, piece))"}
+    in_one_shuffle = {name: f"{formula} OVER (PARTITION BY anchor)" for name, formula in totals.items()}
+    # An anchor has one row per block however often it occurs there, so it takes very many blocks to make one hot.
+    if blocks.count() > HOT_KEY_ROWS:
+        anchors = materialize(anchors, "repeats-all-anchors")
+        if hot := find_hot_keys(anchors, ["anchor"], HOT_KEY_ROWS):
+            summed = F.broadcast(summarize(hot.only(anchors), ["anchor"], totals))
+            in_place = anchors.select("block", "anchor").join(summed, "anchor")
+            return project(hot.without(anchors), "block", "anchor", **in_one_shuffle).unionByName(in_place)
+    return project(anchors, "block", "anchor", **in_one_shuffle)
+
+
 def _candidates(blocks: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The passages whose anchors recur, each with its ``route`` and whether that ``is_salted``."""
-    # An anchor has one row per block however often it occurs there, like a partial aggregate.
-    anchors = blocks.mapInArrow(partial(_count_anchors, settings), "anchor bigint, block bigint, piece int, n int")
-    same_anchor = Window.partitionBy("anchor")
-    total, home = F.sum("n").over(same_anchor), F.min(F.xxhash64("block", "piece")).over(same_anchor)
     recurring = (
-        anchors.select("block", "anchor", total.alias("total"), home.alias("home"))
+        _anchor_totals(blocks, settings)
         .where("total > 1")
         .groupBy("block")
         .agg(F.collect_list(F.struct("anchor", "total", "home")).alias("recurring"))

@@ -54,6 +54,12 @@ def test_exactly_the_repeated_bytes_go(spark, settings):
         assert sum(edges[1::2]) - sum(edges[::2]) == len((text or "").encode()) - len(kept)
 
 
+def test_anchors_that_occur_in_very_many_blocks_are_counted_alike(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_KEY_ROWS", 2)
+    texts = tangled_corpus()
+    assert by_id(remove_repeats(documents(spark, texts, partitions=6)), "kept_bytes") == kept_by_brute_force(texts, 100)
+
+
 def test_matches_never_cross_documents_and_need_the_full_length(spark):
     texts = ["abc", "def", "abcdef", "xabcdx", "abcdeé", "-bcdeè"]
     result = remove_repeats(documents(spark, texts), RepeatSettings(min_bytes=5))
