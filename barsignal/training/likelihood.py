@@ -103,7 +103,9 @@ class MaxLikelihood:
         self.objective = replace(objective, finds_sizes=True)
         surface = yield starts
         self.start_loss = float(surface.losses[0])
-        typical, largest = surface.typical_sizes, surface.largest_sizes
+        # Rows that dwarf all earlier ones are outliers even among themselves, and the prior must not overflow.
+        earlier, largest = np.sqrt(self._prior.curvature.diagonal()[:-1]), surface.largest_sizes
+        typical = np.where(earlier > 0, surface.typical_sizes.clip(earlier / _MAX_SIZE, earlier), surface.typical_sizes)
 
         exact = objective
         if largest.max() > _MAX_SIZE or typical.min() < 1 / _MAX_SIZE:
@@ -132,7 +134,7 @@ class MaxLikelihood:
         centre, firmness = self._prior.point * units, self._prior.curvature / units / units[:, None] / self.n_rows
         if surface is None:
             surface = yield [start * units for start in starts]
-        cost, loss, point, curvature = np.inf, np.inf, surface.points[0], firmness
+        cost, loss, point, hessian = np.inf, np.inf, surface.points[0], 0 * firmness
         gradient = step = np.zeros(len(units))
         while True:
             offsets = surface.points - centre
@@ -141,15 +143,16 @@ class MaxLikelihood:
             best = np.where(np.isnan(costs), np.inf, costs).argmin()
             if costs[best] < cost:
                 cost, loss, point = costs[best], float(surface.losses[best]), surface.points[best]
-                gradient, curvature = surface.gradients[best] + pulls[best], firmness + surface.hessians[best]
-                step = self._newton_step(gradient, curvature)
+                gradient, hessian = surface.gradients[best] + pulls[best], surface.hessians[best]
+                step = self._newton_step(gradient, firmness + hessian)
             else:
                 # Every size overshot, so go on below the smallest.
                 step = step * _STEP_SIZES.min() / (2 * _STEP_SIZES.max())
             promised_gain = -step @ gradient / 2
             if not promised_gain > self._tolerance or self.n_iterations >= last_iteration:
                 bounded = np.minimum(units, _MAX_SIZE)
-                return _Optimum(point / units, self.n_rows * curvature * np.outer(bounded, bounded), loss)
+                curvature = self._prior.curvature + self.n_rows * hessian * np.outer(bounded, bounded)
+                return _Optimum(point / units, curvature, loss)
             self.n_iterations += 1
             surface = yield list(point + np.outer(_STEP_SIZES, step))
 

@@ -17,7 +17,7 @@ from barsignal.training import descent, passes, per_series
 from barsignal.training.descent import GradientDescent, balanced_objective, fit_descent
 from barsignal.training.epochs import DescentSettings
 from barsignal.training.experiments import walk_forward
-from barsignal.training.likelihood import MaxLikelihood, fit_lbfgs, fit_max_likelihood
+from barsignal.training.likelihood import MaxLikelihood, Prior, fit_lbfgs, fit_max_likelihood
 from barsignal.training.passes import Objective, train
 from barsignal.training.per_series import fit_per_series
 from barsignal.training.resumable import ResumableDescent
@@ -228,6 +228,17 @@ def test_outliers_on_both_sides_pin_one_weight_and_leave_the_others_free(spark):
     assert fits_with_outliers(spark, x, y, additions) == pytest.approx([lowest] * 6, abs=2e-6)
 
 
+def test_a_batch_of_one_tiny_or_huge_row_leaves_later_batches_room_to_learn(spark):
+    x, y = noisy_sample(2000)
+    lone_rows = [(np.array([[-size, size, 0, 0, 0]]), np.ones(1)) for size in (1e-300, 1e160)]
+    prior = Prior(np.zeros(6), np.eye(6))
+    for batch in [(x[:100], y[:100]), *lone_rows, (x[100:], y[100:])]:
+        train(examples_of(spark, *batch).coalesce(1), [fit := MaxLikelihood(prior=prior)])
+        prior = fit.posterior
+    equal_weights = np.column_stack([x[:, 0] + x[:, 1], x[:, 2:]])
+    assert fit.loss == pytest.approx(lowest_loss(equal_weights[100:], y[100:]), abs=1e-3)
+
+
 def test_all_three_solvers_agree_on_easy_data(spark):
     examples = examples_of(spark, *noisy_sample(2000))
     assert fit_lbfgs(examples).weights == pytest.approx(fit_max_likelihood(examples).model.weights, abs=1e-4)
