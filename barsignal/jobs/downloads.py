@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barsignal.folders import scratch_scope, store
 from barsignal.functions.sql import derive, project, summarize
 from barsignal.operators.bars import BAR_VALUES
-from barsignal.operators.csv_headings import file_layouts, headed_rows, pick_columns
+from barsignal.operators.csv_headings import headed_rows, pick_columns, with_column_types
 from barsignal.operators.csv_lines import classify_lines, reject_report
-from barsignal.operators.lookups import Lookup
 from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, read_csv_lines
 
 
@@ -39,8 +38,7 @@ def load_by_heading(
     all cells, from which ``csv_headings.file_table`` gives any file under its own headings and types.
     """
     rows = store(headed_rows(read_csv_lines(spark, csv_folder, symbol_pattern)), f"{out}/rows")
-    bars = pick_columns(rows).drop("headings", "cells")
-    return store(Lookup(file_layouts(rows), ["file_name"]).attach(bars), f"{out}/bars")
+    return store(pick_columns(with_column_types(rows)).drop("headings", "cells"), f"{out}/bars")
 
 
 def as_price_bars(csv_bars: DataFrame) -> DataFrame:

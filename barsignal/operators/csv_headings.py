@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from barsignal.folders import materialize
 from barsignal.functions.sql import derive, literal, project, quoted, summarize
 from barsignal.operators.csv_lines import BAR_CSV, COLUMN_TYPE, CsvColumn, cell_type, cells_of, is_blank, typed_cell
 from barsignal.operators.lookups import Lookup
@@ -25,7 +26,7 @@ def headed_rows(lines: DataFrame) -> DataFrame:
     """
     unmarked = f"regexp_replace(line_text, {literal(_LEADING_BYTE_ORDER_MARK)}, '')"
     headings = project(lines.where("line_no = 1"), "file_name", headings=cells_of(unmarked))
-    rows = Lookup(headings, ["file_name"]).attach(lines.where(f"line_no > 1 AND NOT {is_blank('line_text')}"))
+    rows = _per_file(headings, "headings").attach(lines.where(f"line_no > 1 AND NOT {is_blank('line_text')}"))
     # As a generator, the splitting isn't repeated for each condition of the filter.
     rows = derive(rows, {"cells": f"explode(array({cells_of('line_text')}))"}, drop=["line_text"])
     return rows.where("size(cells) = size(headings) AND cells <> headings")
@@ -40,6 +41,11 @@ def file_layouts(rows: DataFrame) -> DataFrame:
     return summarize(columns, ["file_name"], {"column_types": in_order})
 
 
+def with_column_types(rows: DataFrame) -> DataFrame:
+    """Add to stored ``headed_rows`` their file's ``column_types``."""
+    return _per_file(file_layouts(rows), "column_types").attach(rows)
+
+
 def pick_columns(rows: DataFrame, wanted: Sequence[CsvColumn] = BAR_HEADINGS) -> DataFrame:
     """Add each wanted column from the first cell under its heading; null if there is none or it is invalid."""
     cells = {c.name: f"get(cells, int(array_position(headings, {literal(c.heading)})) - 1)" for c in wanted}
@@ -58,3 +64,7 @@ def file_table(rows: DataFrame, file_name: str) -> DataFrame:
         data_type = "timestamp_ntz" if inferred == "timestamp" else inferred
         columns.append(f"CAST(nullif(cells[{place}], '') AS {data_type}) AS {quoted(heading)}")
     return own.selectExpr(*columns)
+
+
+def _per_file(table: DataFrame, texts: str) -> Lookup:
+    return Lookup(materialize(table, texts), ["file_name"], f"octet_length(concat_ws(',', file_name, {texts}))")

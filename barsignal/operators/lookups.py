@@ -12,18 +12,23 @@ from barsignal.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
 #: The most rows of a lookup table that are broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
+#: The most bytes that are broadcast of a table whose rows may be wide.
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 class Lookup:
-    """A narrow table with one row per key, computed once and then joined to large inputs.
+    """A table with one row per key, computed once and then joined to large inputs.
 
     A table of up to ``MAX_BROADCAST_ROWS`` is broadcast, so the large side isn't shuffled at all.
     Of a larger one, only the rows for the input's hot keys are broadcast; other keys are shuffled.
+    If rows may be wide, ``row_bytes`` is the formula for their size, and ``MAX_BROADCAST_BYTES`` holds too.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: str | None = None):
         self.keys = list(keys)
-        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        self._is_small = head.num_rows <= MAX_BROADCAST_ROWS
+        is_narrow = not row_bytes or (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+        head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow() if is_narrow else None
+        self._is_small = is_narrow and head.num_rows <= MAX_BROADCAST_ROWS
         if self._is_small:
             self.table = table.sparkSession.createDataFrame(head, table.schema)
         else:

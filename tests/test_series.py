@@ -160,6 +160,13 @@ def test_a_lookup_joins_alike_on_every_route(spark, mixed_rows, monkeypatch, max
     assert_rows(lookup.others(df), [row for row in mixed_rows if row[0] not in codes])
 
 
+def test_a_few_wide_rows_are_stored_rather_than_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
+    wide = spark.range(2).selectExpr("id", "repeat('x', 600) AS text")
+    assert lookups.Lookup(wide, ["id"], row_bytes="length(text)").table.inputFiles()
+    assert not lookups.Lookup(wide.limit(1), ["id"], row_bytes="length(text)").table.inputFiles()
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
 def test_only_rows_that_a_change_can_reach_are_recomputed(spark, mixed_rows, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", max_broadcast_rows)
