@@ -46,7 +46,7 @@ class GraphSettings:
     """
 
     shard_rows: int = 10_000
-    degree: int = 16
+    degree: int = 24
     build_beam: int = 64
 
     def __post_init__(self):

@@ -106,17 +106,21 @@ class SmallWorldGraph:
             layer[targets[rows]] = self._select(targets[rows], merged[rows, : sizes[rows[-1]]], width)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, limit: int) -> np.ndarray:
-        """Take candidates nearest first, but none that lies nearer to one already taken than to the node."""
+        """Take candidates nearest first, but put off any that lies nearer to one already taken than to the node.
+
+        Those put off still fill the free places, or the nodes around a hub would be linked to nothing but the hub.
+        """
         offsets = self.vectors[candidates]
         offsets -= self.vectors[nodes, None]
         between = _pairwise(offsets)
         distances = np.where(candidates == NO_NODE, np.inf, _squared_norms(offsets))
         chosen, rows = np.full((len(nodes), limit), NO_NODE), np.arange(len(nodes))
+        preferred = distances.copy()
         for place in range(limit):
-            nearest = distances.argmin(axis=1)
+            nearest = np.where(preferred.min(axis=1) < np.inf, preferred.argmin(axis=1), distances.argmin(axis=1))
             chosen[:, place] = np.where(distances[rows, nearest] < np.inf, candidates[rows, nearest], NO_NODE)
-            distances[between[rows, nearest] < distances] = np.inf
-            distances[rows, nearest] = np.inf
+            preferred[between[rows, nearest] < preferred] = np.inf
+            preferred[rows, nearest] = distances[rows, nearest] = np.inf
         return chosen
 
 

@@ -63,3 +63,12 @@ def test_a_graph_has_layers_and_works_from_its_flat_array_alone():
         assert linked and node not in linked and len(set(linked)) == len(linked)
     nodes, _ = SmallWorldGraph(vectors, 8, built.links.copy()).search(vectors[-200:], beam=10)
     assert np.mean(nodes[:, 0] == np.arange(1800, 2000)) > 0.98
+
+
+def test_vectors_that_all_lie_nearest_to_one_hub_can_still_be_found():
+    vectors = np.random.default_rng(2).normal(size=(1000, 64))
+    vectors[0] = 0
+    graph = SmallWorldGraph(vectors, degree=16)
+    graph.build(beam=64)
+    nodes, _ = graph.search(vectors[-200:], beam=64)
+    assert np.mean(nodes[:, 0] == np.arange(800, 1000)) > 0.95
