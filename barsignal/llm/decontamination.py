@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards and builds a word suffix array per shard, in which every suffix
 of every benchmark item is binary-searched. The corpus is never shuffled. The benchmark is broadcast in
-blocks of bounded size, and a benchmark of several blocks takes one pass over the corpus for each.
+blocks of bounded size, with its suffixes sorted once for all shards. One block holds some five million
+words; each further block takes another pass over the corpus.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. Items are
 told apart by their id as a string. One with a null id still contaminates, but is not listed.
@@ -11,7 +12,7 @@ told apart by their id as a string. One with a null id still contaminates, but i
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignal.folders import materialize
-from barsignal.llm.arrays import changes, lists_by_owner, offsets_of, ranges
+from barsignal.folders import own_folder, scratch_folder, store
+from barsignal.llm.arrays import changes, lists_by_owner, offsets_of, order_by, ranges
 from barsignal.llm.batches import annotate, chunks, text_bytes, unused_name
 from barsignal.llm.shipping import with_library
-from barsignal.llm.word_suffix_array import WordSuffixArray
+from barsignal.llm.word_suffix_array import Openings, WordSuffixArray
 
 _MATCH_FIELDS = ["n_words", "doc_word", "item_id", "item_word"]
 _REPORT = (
     "n_words bigint, hit_words array<int>, item_ids array<string>, "
     "longest_match struct<n_words int, doc_word int, item_id string, item_word int>"
 )
+_MAX_BLOCK_ITEMS = 1 << 20
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
 
@@ -45,7 +47,11 @@ class OverlapSettings:
 
     window: int = 10
     shard_bytes: int = 4 << 20
-    block_bytes: int = 4 << 20
+    block_bytes: int = 32 << 20
+
+    def __post_init__(self):
+        if min(self.window, self.shard_bytes, self.block_bytes) < 1:
+            raise ValueError("all settings must be positive")
 
 
 def find_contamination(
@@ -61,13 +67,13 @@ def find_contamination(
     documents clean. Repeated items count once, and repeated documents each get the same result. Texts of any
     length are searched whole. An empty table stays empty; added columns replace those of the same name.
     """
-    for number, block in enumerate(_benchmark_blocks(benchmark, settings.block_bytes)):
-        kernel = partial(_report, block, settings.window)
-        if not number:
-            docs = annotate(docs, text_col, _REPORT, kernel, settings.shard_bytes)
-            continue
-        name = unused_name()
-        stored = materialize(docs.withColumn(name, F.struct("hit_words", "item_ids", "longest_match")), "overlaps")
+    spark, kernels = docs.sparkSession, (partial(_report, block) for block in _benchmark_blocks(benchmark, settings))
+    docs, remove_last_pass = annotate(docs, text_col, _REPORT, next(kernels), settings.shard_bytes), lambda: None
+    for kernel in kernels:
+        name, (path, remove) = unused_name(), own_folder(spark, scratch_folder(spark, "overlaps"), "pass")
+        stored = store(docs.withColumn(name, F.struct("hit_words", "item_ids", "longest_match")), path)
+        remove_last_pass()
+        remove_last_pass = remove
         old, new = F.col(name)["longest_match"], F.col("longest_match")
         is_better = F.array(new["n_words"], -new["doc_word"]) > F.array(old["n_words"], -old["doc_word"])
         merged = {
@@ -97,7 +103,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, settings: OverlapSett
     schema = "item_id string, item_word bigint, n_words bigint, doc_id bigint, doc_word bigint"
     per_task = (
         with_library(texts).mapInArrow(partial(_longest_in_task, block, settings.shard_bytes), schema)
-        for block in _benchmark_blocks(benchmark, settings.block_bytes)
+        for block in _benchmark_blocks(benchmark, settings)
     )
     best = F.min_by(F.struct("n_words", "doc_id", "doc_word"), F.struct(-F.col("n_words"), "doc_id", "doc_word"))
     per_suffix = reduce(DataFrame.union, per_task).groupBy("item_id", "item_word").agg(best.alias("best"))
@@ -105,17 +111,28 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, settings: OverlapSett
 
 
 class _Items:
-    """A block of the benchmark as one sequence of word ids, with a 0 after each item."""
+    """A block of the benchmark as one sequence of word ids, with a 0 after each item.
+
+    Attributes:
+        window_at: Per suffix, how many of its words make a quotation.
+        short_items: Where those items start that are too short to have one of the ``openings``.
+    """
 
-    def __init__(self, rows: list[tuple[str | None, bytes]]):
+    def __init__(self, rows: list[tuple[str | None, bytes]], window: int):
         texts = [text for _, text in rows]
         distinct_words = dict.fromkeys(word for text in texts for word in _words(text))
         self.vocabulary = {word: number for number, word in enumerate(distinct_words, 1)}
         self.words, self.offsets = self.encode(texts)
+        lengths = np.diff(self.offsets) - 1
+        self.window = window
+        self.window_at = np.repeat(np.minimum(lengths, window).astype(np.min_scalar_type(window)), lengths + 1)
+        self.openings = Openings(self.words, window)
+        self.short_items = self.offsets[:-1][lengths < self.openings.length]
         ids = [None, *sorted({item_id for item_id, _ in rows} - {None})]
         number_of = {item_id: number for number, item_id in enumerate(ids)}
         self.ids = pa.array(ids, pa.string())
-        self.id_numbers = np.array([number_of[item_id] for item_id, _ in rows], np.int64)
+        # The extra entry lets documents without a match look up an item even in an empty benchmark.
+        self.id_numbers = np.array([*(number_of[item_id] for item_id, _ in rows), 0], np.int64)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Texts as word ids with a 0 after each, and their offsets. A word that no item has is 0 as well."""
@@ -133,54 +150,56 @@ def _locate(offsets: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.
     return text, positions - offsets[text]
 
 
-def _benchmark_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[Broadcast]:
+def _benchmark_blocks(benchmark: DataFrame, settings: OverlapSettings) -> Iterator[Broadcast]:
     """The items in one or more broadcast blocks, read one partition at a time."""
     broadcast = benchmark.sparkSession.sparkContext.broadcast
     rows, n_bytes = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), text_bytes("text")).toLocalIterator():
         size = len(text) + len(item_id or "") + 1
-        if rows and n_bytes + size > max_bytes:
-            yield broadcast(_Items(rows))
+        if rows and n_bytes + size > settings.block_bytes or len(rows) == _MAX_BLOCK_ITEMS:
+            yield broadcast(_Items(rows, settings.window))
             rows, n_bytes = [], 0
         rows.append((item_id, bytes(text)))
         n_bytes += size
-    yield broadcast(_Items(rows))
+    yield broadcast(_Items(rows, settings.window))
 
 
-def _report(block: Broadcast, window: int, texts: list[bytes]) -> list:
+def _report(block: Broadcast, texts: list[bytes]) -> list:
     items: _Items = block.value
     words, offsets = items.encode(texts)
     shard = WordSuffixArray(words)
-    item_lengths = np.diff(items.offsets)
-    window_at = np.repeat(np.minimum(item_lengths - 1, window), item_lengths)
+    starts = shard.unsearched(items.short_items), shard.find_openings(items.openings)
 
     is_hit = np.zeros(len(words), bool)
     quoted = [np.empty(0, np.int64)]
-    longest = np.zeros((len(_MATCH_FIELDS), len(texts)), np.int32)
-    for found in shard.search(items.words, complete_up_to=window):
-        found = found.where(window_at[found.tests] <= found.length)
+    # Of equally long matches, that with the lowest place wins: ``doc_word * 2**32`` plus the test suffix.
+    longest, places = np.zeros((2, len(texts)), np.int64)
+    for found in chain.from_iterable(shard.search(items.words, start, items.window) for start in starts):
+        found = found.where(items.window_at[found.tests] <= found.length)
         phrase_of_test, phrase, position = shard.occurrences(found)
-        item, item_word = _locate(items.offsets, found.tests)
         doc, doc_word = _locate(offsets, position)
-        if found.length <= window:
+        if found.length <= items.window:
             for step in range(found.length):
                 is_hit[position + step] = True
+            item, _ = _locate(items.offsets, found.tests)
             quoted.append(_joined_by_phrase(phrase, doc, phrase_of_test, items.id_numbers[item]))
-        by_position = np.argsort(position)
+        by_position = order_by(position)
         earliest = by_position[changes(doc[by_position])]
         test = np.unique(phrase_of_test, return_index=True)[1][phrase[earliest]]
-        longest[0, doc[earliest]] = found.length
-        longest[1:, doc[earliest]] = doc_word[earliest], items.id_numbers[item[test]], item_word[test]
+        doc, place = doc[earliest], doc_word[earliest] * 2**32 + found.tests[test]
+        wins = (found.length > longest[doc]) | (found.length == longest[doc]) & (place < places[doc])
+        longest[doc[wins]], places[doc[wins]] = found.length, place[wins]
 
     hit_doc, hit_word = _locate(offsets, np.flatnonzero(is_hit))
     quoting_doc, id_number = np.divmod(np.unique(np.concatenate(quoted)), 2**32)
     has_id = id_number > 0
-    match_columns = [longest[0], longest[1], items.ids.take(longest[2]), longest[3]]
+    item, item_word = _locate(items.offsets, places % 2**32)
+    match_columns = [longest, places // 2**32, items.ids.take(items.id_numbers[item]), item_word]
     return [
         np.diff(offsets) - 1,
         lists_by_owner(hit_word, hit_doc, len(texts)),
         lists_by_owner(items.ids.take(id_number[has_id]), quoting_doc[has_id], len(texts)),
-        pa.StructArray.from_arrays(match_columns, _MATCH_FIELDS, mask=pa.array(longest[0] == 0)),
+        pa.StructArray.from_arrays(match_columns, _MATCH_FIELDS, mask=pa.array(longest == 0)),
     ]
 
 
@@ -213,7 +232,7 @@ def _longest_in_task(block: Broadcast, shard_bytes: int, batches: Iterator[pa.Re
 def _longest_in_shard(shard: WordSuffixArray, tests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per test suffix, the length of its longest match and the first position that has it."""
     length, position = np.zeros((2, len(tests)), np.int64)
-    for found in shard.search(tests, complete_up_to=1):
+    for found in shard.search(tests, shard.unsearched(np.flatnonzero(tests)), complete_up_to=1):
         phrase_of_test, phrase, at = shard.occurrences(found)
         length[found.tests] = found.length
         position[found.tests] = np.minimum.reduceat(at, np.flatnonzero(changes(phrase)))[phrase_of_test]

@@ -1,13 +1,14 @@
 """A suffix array over word ids, and the binary search of many test suffixes in it."""
 
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from barsignal.llm.arrays import changes, order_by, owners, ranges
 
+_SEARCHED_AT_ONCE = 1 << 19
+
 
 class Matches(NamedTuple):
     """The test suffixes whose first ``length`` words occur, and the part of the suffix array where they do."""
@@ -17,9 +18,35 @@ class Matches(NamedTuple):
     lows: np.ndarray
     highs: np.ndarray
 
-    def where(self, mask: np.ndarray) -> "Matches":
+    def where(self, chosen: np.ndarray | slice) -> "Matches":
         """Only some of the test suffixes."""
-        return Matches(self.length, self.tests[mask], self.lows[mask], self.highs[mask])
+        return Matches(self.length, self.tests[chosen], self.lows[chosen], self.highs[chosen])
+
+
+class Openings:
+    """Test suffixes sorted by their first words, so that one binary search rules out most of them in any shard.
+
+    Attributes:
+        length: How many words fit into one integer at ``bits`` each, up to ``max_length``.
+        tests: The suffixes that have so many words.
+        keys: These words, packed.
+    """
+
+    def __init__(self, words: np.ndarray, max_length: int):
+        self.bits = int(words.max(initial=1)).bit_length()
+        self.length = min(63 // self.bits, max_length)
+        keys = self.packed(words)
+        long_enough = np.flatnonzero(keys % (1 << self.bits))
+        self.tests = long_enough[np.argsort(keys[long_enough])].astype(np.int32)
+        self.keys = keys[self.tests]
+
+    def packed(self, words: np.ndarray) -> np.ndarray:
+        """Per suffix, its first words as one integer that sorts as they do. All after a 0 count as 0."""
+        keys, is_open = np.zeros(len(words), np.int64), True
+        for offset in range(self.length):
+            word = np.roll(words, -offset) * is_open
+            keys, is_open = keys << self.bits | word, word > 0
+        return keys
 
 
 class WordSuffixArray:
@@ -40,26 +67,32 @@ class WordSuffixArray:
             self.suffixes[places] = tied[order]
             opens, compared = changes(first[order], second[order]), 2 * compared
 
-    def search(self, tests: np.ndarray, complete_up_to: int) -> Iterator[Matches]:
-        """Narrow down the range of every suffix of ``tests`` word by word, and yield the matches of each length.
+    def unsearched(self, suffixes: np.ndarray) -> Matches:
+        """Test suffixes before their first word is compared, when they still match everywhere."""
+        return Matches(0, suffixes, np.broadcast_to(0, len(suffixes)), np.broadcast_to(len(self.words), len(suffixes)))
+
+    def find_openings(self, openings: Openings) -> Matches:
+        """The test suffixes whose opening occurs."""
+        keys = openings.packed(self.words)[self.suffixes]
+        lows = keys.searchsorted(openings.keys)
+        found = np.flatnonzero(keys.take(lows, mode="clip") == openings.keys)
+        highs = keys.searchsorted(openings.keys[found], side="right")
+        tests = openings.tests[found].astype(np.int64)
+        return Matches(openings.length, tests, lows[found], highs).where(order_by(tests))
+
+    def search(self, tests: np.ndarray, start: Matches, complete_up_to: int) -> Iterator[Matches]:
+        """Narrow down the ranges of suffixes of ``tests`` word by word, and yield the matches of each length.
 
         Beyond the length ``complete_up_to``, a test suffix is left out once all its occurrences are tails
         of those of the suffix before it. A long verbatim copy then costs linear time, not quadratic.
+        To bound memory, the suffixes are taken in portions, each from the length of ``start`` on.
         """
-        live = np.flatnonzero(tests)
-        found = Matches(0, live, np.zeros_like(live), np.full_like(live, len(self.words)))
-        for length in count(1):
-            found = found.where(tests[found.tests + length - 1] > 0)
-            word = tests[found.tests + length - 1]
-            lows = self._bisect(found.lows, found.highs, length - 1, word)
-            highs = self._bisect(lows, found.highs, length - 1, word + 1)
-            stays = lows < highs
-            if length > complete_up_to:
-                stays[1:] &= (np.diff(found.tests) > 1) | ((highs - lows)[:-1] < (found.highs - found.lows)[1:])
-            found = Matches(length, found.tests, lows, highs).where(stays)
-            if not len(found.tests):
-                return
-            yield found
+        for first in range(0, len(start.tests), _SEARCHED_AT_ONCE):
+            found = start.where(slice(first, first + _SEARCHED_AT_ONCE))
+            while len(found.tests):
+                if found.length:
+                    yield found
+                found = self._extended(tests, found, may_leave_out=found.length >= complete_up_to)
 
     def occurrences(self, found: Matches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number the distinct phrases matched: each test suffix's phrase, and all (phrase, position) pairs."""
@@ -67,6 +100,17 @@ class WordSuffixArray:
         sizes = found.highs[first] - lows
         return phrase_of_test, owners(sizes), self.suffixes[ranges(lows, sizes)]
 
+    def _extended(self, tests: np.ndarray, found: Matches, may_leave_out: bool) -> Matches:
+        """The matches that are one word longer."""
+        found = found.where(tests[found.tests + found.length] > 0)
+        word = tests[found.tests + found.length]
+        lows = self._bisect(found.lows, found.highs, found.length, word)
+        highs = self._bisect(lows, found.highs, found.length, word + 1)
+        stays = lows < highs
+        if may_leave_out:
+            stays[1:] &= (np.diff(found.tests) > 1) | ((highs - lows)[:-1] < (found.highs - found.lows)[1:])
+        return Matches(found.length + 1, found.tests, lows, highs).where(stays)
+
     def _bisect(self, lows: np.ndarray, highs: np.ndarray, offset: int, word: np.ndarray) -> np.ndarray:
         """In each range, the first suffix whose word at ``offset`` is at least the given one."""
         lows, highs = lows.copy(), highs.copy()

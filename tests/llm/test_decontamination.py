@@ -2,9 +2,13 @@
 
 import re
 from random import Random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
+from barsignal import folders
+from barsignal.llm import decontamination, word_suffix_array
 from barsignal.llm.decontamination import OverlapSettings, decontaminate, find_contamination, longest_matches
 from barsignal.small_tables import small_table
 from tests.llm.support import by_id, documents
@@ -78,3 +82,23 @@ def test_ten_words_contaminate_but_not_nine_nor_ten_across_documents(spark):
     benchmark = small_table(spark, [(1, " ".join(words))], "item_id bigint, text string")
     assert by_id(decontaminate(documents(spark, texts, partitions=1), benchmark), "text") == texts[:2]
     assert by_id(decontaminate(documents(spark, texts), benchmark.limit(0)), "text") == texts
+
+
+@pytest.mark.parametrize("n_other_words", [0, 300, 70_000])
+@pytest.mark.parametrize("window", [1, 2, 8, 300])
+def test_neither_the_size_of_the_vocabulary_nor_that_of_a_portion_matters(corpus, monkeypatch, window, n_other_words):
+    texts, items = corpus
+    monkeypatch.setattr(word_suffix_array, "_SEARCHED_AT_ONCE", 7)
+    unquoted = ("other", " ".join(f"w{number}" for number in range(n_other_words)))
+    block = decontamination._Items([(item_id, (text or "").encode()) for item_id, text in (*items, unquoted)], window)
+    columns = decontamination._report(SimpleNamespace(value=block), [(text or "").encode() for text in texts])
+    found = zip(*(pa.array(column).to_pylist() for column in columns))
+    assert list(found) == [report(text, items, window) for text in texts]
+
+
+def test_a_benchmark_of_many_blocks_keeps_one_copy_of_the_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "shared_folder", lambda _: str(tmp_path))
+    benchmark = small_table(spark, [(word, word) for word in "abcd"], ITEMS)
+    kept = decontaminate(documents(spark, list("abcde")), benchmark, OverlapSettings(block_bytes=1))
+    assert by_id(kept, "text") == ["e"]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
