@@ -12,7 +12,7 @@ from barsignal.functions.sql import derive, project
 from barsignal.operators.bars import BAR_KEY, PRICES, current_bars
 from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.features import STANDARD, FeatureRecipe, feature_inputs, feature_table
-from barsignal.operators.series import after_changes, rows_before_change
+from barsignal.operators.series import after_changes, rows_around_change
 from barsignal.small_tables import doubles
 from barsignal.sources.bar_counts import BarCounts
 from barsignal.sources.keyed_table import BY_MONTH, DELETED, KeyedTable
@@ -79,7 +79,7 @@ class FeatureStore:
     def refresh(self, delivery: int) -> None:
         """Insert, update and delete the rows that a merged delivery affects. No delivery may be left out.
 
-        Only symbols with updates are read and recomputed, from just before each one's earliest update.
+        Only the months around each update are read, and only the rows whose frames hold one are recomputed.
         """
         done, previous = self.table.last_commit(), self._bars.last_commit(as_of=delivery - 1)
         if done is None or previous is not None and done < previous:
@@ -87,7 +87,7 @@ class FeatureStore:
         if done >= delivery:
             return
         steps = self.recipe.steps()
-        bars = self._counts.since_changes(delivery, self._bars, rows_before_change(steps), _stored_inputs)
+        bars = self._counts.around_changes(delivery, self._bars, rows_around_change(steps), _stored_inputs)
         rows = after_changes(bars, self._bars.written_by(delivery), STORED_SERIES, *steps)
         # Bars are never removed, so one that is still in the warm-up can't have had a row.
         changes = derive(rows.where("past_warmup"), {DELETED: f"NOT ({self.recipe.is_usable})"})

@@ -159,21 +159,23 @@ def after_changes(df: DataFrame, changed: DataFrame, spec: SeriesSpec, *steps: S
     """The rows of ``along_series`` whose values may differ after rows were added or replaced.
 
     ``df`` holds the series as they are now, and ``changed`` the keys and positions that changed.
-    Series without a change aren't touched. The others are recomputed from their earliest change on,
-    and a long one only in the blocks that a change can reach.
+    Series without a change aren't touched. In the others, only the rows within the steps' reach of a change
+    are recomputed, and of a long one only the blocks that hold such rows are shuffled.
     """
     (df, _), (changed, spec) = _keyed(df, spec), _keyed(changed.where(all_present(spec.order)), spec)
     before, after = _reach(steps)
-    since = Lookup(summarize(changed, spec.keys, {"_since": f"min({spec.position})"}), spec.keys)
-    touched = derive(since.attach(df), {"_stale": f"{spec.position} >= _since"}, drop=["_since"])
+    touched = Lookup(project(changed, *spec.keys).distinct(), spec.keys).attach(df)
     blocks = into_blocks(touched, spec, before, after, around=changed)
+    rows = blocks.rows.join(project(changed, *spec.row_key, _changed="true").distinct(), list(spec.row_key), "left")
+    rows = project(rows, *blocks.rows.columns, "_changed", _row=f"row_number() OVER ({blocks.window})")
 
-    # A row also goes stale if it looks ahead to a change, and it then needs the rows before it.
-    nearness = {
-        "_stale": f"lead(_stale, {after}, true) OVER ({blocks.window})",
-        "_needed": f"lead(_stale, {before + after}, true) OVER ({blocks.window})",
-    }
-    rows = _apply(steps, derive(blocks.rows, nearness).where("_needed"), blocks.window)
+    def sees_change(back: int, ahead: int) -> str:
+        # A frame that only grows costs one step per row, however far it reaches.
+        frame = f"{blocks.window} ROWS BETWEEN UNBOUNDED PRECEDING AND {ahead} FOLLOWING"
+        return f"max(if(_changed, _row, NULL)) OVER ({frame}) >= _row - {back}"
+
+    nearness = {"_stale": sees_change(before, after), "_needed": sees_change(before + after, before + after)}
+    rows = _apply(steps, derive(rows, nearness, drop=["_changed", "_row"]).where("_needed"), blocks.window)
     return rows.where(f"{OWNED} AND _stale").drop(*nearness, *_LAYOUT)
 
 
@@ -182,8 +184,8 @@ def rows_needed(steps: Sequence[Step]) -> int:
     return 1 + _reach(steps)[0]
 
 
-def rows_before_change(steps: Sequence[Step]) -> int:
-    """How many rows before a series' earliest change ``after_changes`` needs to see."""
+def rows_around_change(steps: Sequence[Step]) -> int:
+    """How many rows on either side of a change ``after_changes`` needs to see."""
     return sum(_reach(steps))
 
 

@@ -25,20 +25,17 @@ class BarCounts:
         """Count all bars, as of their table's commit ``number``."""
         self._counts.write_snapshot(number, _counted(bars))
 
-    def since_changes(
-        self, number: int, bars: KeyedTable, rows_before: int, narrow: Callable[[DataFrame], DataFrame]
+    def around_changes(
+        self, number: int, bars: KeyedTable, reach: int, narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Follow a commit of the bars, and return a scratch table of the symbols that it changed.
 
-        It has their bars from at least ``rows_before`` rows before each one's earliest change, in whole
-        months, and with the columns that ``narrow`` leaves. Every commit must be followed, in order.
+        It has each change with at least ``reach`` bars on either side, in whole months, and with the columns
+        that ``narrow`` leaves. Every commit must be followed, in order.
         """
         changed = materialize(_counted(bars.written_by(number)).drop("n_bars"), "changed-months")
         known = self._counts.read(as_of=number - 1).join(changed, "symbol", "semi")
-        months = known.join(derive(changed, {"is_changed": "true"}), _SYMBOL_MONTH, "full")
-        months = derive(months, {"is_earlier": "month < min(if(is_changed, month, NULL)) OVER (PARTITION BY symbol)"})
-        rows_after = "sum(if(is_earlier, n_bars, 0)) OVER (PARTITION BY symbol ORDER BY month DESC) - n_bars"
-        needed = derive(months, {"rows_after": rows_after}).where(f"NOT is_earlier OR rows_after < {rows_before}")
+        needed = _within_reach(known.join(derive(changed, {"is_changed": "true"}), _SYMBOL_MONTH, "full"), reach)
 
         rows = bars.read(number, within=project(needed, "symbol", **{PART: "month"}))
         rows = materialize(narrow(rows), "changed-series")
@@ -46,5 +43,17 @@ class BarCounts:
         return rows
 
 
+def _within_reach(months: DataFrame, reach: int) -> DataFrame:
+    """The changed months, and those that fewer than ``reach`` bars separate from one."""
+    forwards, backwards = (f"OVER (PARTITION BY symbol ORDER BY month {way})" for way in ("ASC", "DESC"))
+    months = derive(months, {"unchanged_so_far": f"sum(if(is_changed, 0, n_bars)) {forwards}"})
+    at_change = "if(is_changed, unchanged_so_far, NULL)"
+    gaps = {
+        "since_change": f"unchanged_so_far - n_bars - max({at_change}) {forwards}",
+        "until_change": f"min({at_change}) {backwards} - unchanged_so_far",
+    }
+    return derive(months, gaps).where(f"is_changed OR least(since_change, until_change) < {reach}")
+
+
 def _counted(bars: DataFrame) -> DataFrame:
     return summarize(derive(bars, {"month": BY_MONTH.formula}), _SYMBOL_MONTH, {"n_bars": "count(*)"})

@@ -8,7 +8,7 @@ from barsignal.jobs.downloads import checked_lines
 from barsignal.jobs.history import STORED_SERIES
 from barsignal.operators.bars import BAR_KEY, current_bars, finite_prices
 from barsignal.operators.csv_lines import BAR_CSV
-from barsignal.operators.series import after_changes, along_series, independent, rows_before_change
+from barsignal.operators.series import after_changes, along_series, independent, rows_around_change
 from barsignal.operators.windows import direction_label, forward_return, lead_value
 from barsignal.sources.bar_counts import BarCounts
 from barsignal.sources.keyed_table import BY_MONTH, DELETED, KeyedTable
@@ -52,8 +52,8 @@ class NewestBars(MergingJob):
 class DirectionLabels(MergingJob):
     """Labels each bar of a feed once the bar ``horizon`` rows later is known.
 
-    A late or corrected bar revises or withdraws the labels that it affects. Only the symbols in a
-    batch are read and relabelled, from just before their earliest change.
+    A late or corrected bar revises or withdraws the labels that it affects. Only the months around
+    a batch's bars are read, and only the bars that look ahead to one of them are relabelled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: int = 5):
@@ -83,7 +83,7 @@ class DirectionLabels(MergingJob):
             self._counts.start(batch, changed)
             labelled = along_series(changed, STORED_SERIES, *self._steps)
         else:
-            reach = rows_before_change(self._steps)
-            prices = self._counts.since_changes(batch, self.prices, reach, lambda rows: rows.drop("update_id"))
+            reach = rows_around_change(self._steps)
+            prices = self._counts.around_changes(batch, self.prices, reach, lambda rows: rows.drop("update_id"))
             labelled = after_changes(prices, changed, STORED_SERIES, *self._steps)
         self.labels.write_changes(batch, derive(labelled, {DELETED: "buy_label IS NULL"}))

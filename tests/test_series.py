@@ -190,7 +190,7 @@ def test_scattered_changes_to_a_long_series_redo_only_their_surroundings(spark,
 
     table = {row[:2]: row for row in shifted(rows, 9, 2)} | {row[:2]: row for row in redone}
     assert_rows(list(table.values()), shifted(rows + changes, 9, 2))
-    assert len(redone) < len(rows) / 5
+    assert len(redone) <= len(changes) * (9 + 1 + 2)
 
 
 def test_running_values_carry_from_block_to_block(spark, mixed_rows):

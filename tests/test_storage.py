@@ -169,6 +169,20 @@ def test_a_refresh_reads_only_the_months_that_its_frames_reach(spark, tmp_path):
     assert features.table.written_by(2).count() < 20
 
 
+def test_old_corrections_leave_the_months_beyond_their_reach_alone(spark, tmp_path):
+    history = PriceHistory(spark, f"{tmp_path}/history")
+    history.load(daily_bars(spark, [n for n in range(1300) if n != 30]))
+    features = FeatureStore(spark, f"{tmp_path}/features", history)
+    features.build()
+    # A late bar that shifts the warm-up, and two years on a correction.
+    near = [*range(FIRST_MONTH, FIRST_MONTH + 10), *range(FIRST_MONTH + 18, FIRST_MONTH + 35)]
+    with unreadable(tmp_path.glob("history/bars/*/part=*"), unless=near):
+        history.merge(1, daily_bars(spark, [30, 800], "update_id", version=1))
+        features.refresh(1)
+    assert_rows(features.table.read(), feature_table(history.bars.read(), spec=STORED_SERIES))
+    assert features.table.written_by(1).count() < 260
+
+
 @pytest.mark.parametrize(
     ("query", "outputs"),
     [
