@@ -10,7 +10,7 @@ can simply run again.
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from barsignal.functions.calendar import month_number
 from barsignal.functions.sql import derive, project, quoted
 from barsignal.operators.lookups import Lookup
 from barsignal.operators.versions import newest_versions
+from barsignal.session import overriding
 from barsignal.small_tables import small_table
 
 #: In a set of changes, the optional boolean column that marks a key for removal.
@@ -30,6 +31,9 @@ DELETED = "is_deleted"
 #: The name for the number of a row's partition.
 PART = "part"
 
+# Small changes to many partitions cost files rather than bytes, so Spark mustn't merge them into one task.
+_SMALL_TASKS = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
+
 _COMMIT_NAME = re.compile(r"(\d{12})-(changes|compacted|snapshot)-[0-9a-f]+")
 
 
@@ -87,6 +91,8 @@ class KeyedTable:
         self.keep_commits = max(keep_commits, 1)
         self._parts: dict[str, list[int]] = {}
         self._removers: dict[str, Callable[..., None]] = {}
+        # Committed folders never change, so the steps of a delivery can share one listing of their files.
+        self._listed = lru_cache(maxsize=8)(self._list)
 
     def last_commit(self, as_of: int | None = None) -> int | None:
         """The number of the latest complete commit (up to ``as_of``), or ``None`` without one."""
@@ -181,7 +187,8 @@ class KeyedTable:
     def _write(self, number: int, kind: str, rows: DataFrame) -> list[int]:
         """Write a commit, and return the partitions that it has rows for."""
         path, remove = own_folder(self.spark, self.path, f"{number:012d}-{kind}")
-        write(rows.hint("rebalance", PART) if self.partitioning else rows, path, partition_by=[PART])
+        with overriding(rows.sparkSession, *_SMALL_TASKS):
+            write(rows.hint("rebalance", PART) if self.partitioning else rows, path, partition_by=[PART])
         self._removers[path] = remove
         return list(self._folders(_Commit(number, kind, path)))
 
@@ -218,6 +225,9 @@ class KeyedTable:
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows of partition folders, with the ``_rank`` that decides between rows of one key."""
+        return self._listed(*sorted(folders))
+
+    def _list(self, *folders: str) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(DELETED, BooleanType())])
         rows = self.spark.read.schema(schema).parquet(*folders)
         commit_number = "bigint(substring_index(substring_index(_metadata.file_path, '/', -3), '-', 1))"
