@@ -40,7 +40,9 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     settings = DescentSettings(args.epochs, args.rate, args.l2, args.init, bold_driver=not args.fixed_rate)
     recipe, class_weights = _recipe(args.features), (args.buy_weight, args.sell_weight)
-    return report_from_csv(spark, args.csv_folder, args.out, recipe, settings, class_weights, args.threshold)
+    return report_from_csv(
+        spark, args.csv_folder, args.out, recipe, settings, class_weights, args.threshold, with_lbfgs=args.lbfgs
+    )
 
 
 def _signals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--buy-weight", type=float, default=1.0, help="factor on the loss of a buy")
     train.add_argument("--sell-weight", type=float, default=1.0, help="factor on the loss of a sell")
     train.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="buy above this probability")
+    train.add_argument("--lbfgs", action="store_true", help="also fit and test a model by Spark ML's L-BFGS solver")
     train.set_defaults(run=_train)
 
     signals = commands.add_parser("signals", help="score each symbol's newest bar with saved models")

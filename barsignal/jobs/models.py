@@ -26,6 +26,7 @@ from barsignal.sources.text_files import SYMBOL_IN_FILE_NAME, write_log
 from barsignal.training.descent import GradientDescent
 from barsignal.training.epochs import DescentSettings, DescentState
 from barsignal.training.experiments import fit_all, standard_trainers
+from barsignal.training.likelihood import fit_lbfgs
 from barsignal.training.passes import MAX_TRAINERS_PER_PASS, Objective, train
 from barsignal.training.per_series import fit_per_series
 from barsignal.training.records import history_table, training_log
@@ -67,14 +68,19 @@ def report_from_csv(
     class_weights: tuple[float, float] = (1.0, 1.0),
     threshold: float = DEFAULT_THRESHOLD,
     symbol_pattern: str = SYMBOL_IN_FILE_NAME,
+    with_lbfgs: bool = False,
 ) -> DataFrame:
     """From a folder of CSV downloads to both standard models and their test scores, which it returns.
 
     Writes ``lines`` (bars and quarantine), ``models``, ``history``, ``logs`` and ``report`` in ``out``.
+    ``with_lbfgs`` adds a third model, 'lbfgs', which Spark ML's solver fits to the same rows.
     """
     rows = model_rows(as_price_bars(load_csv_folder(spark, csv_folder, f"{out}/lines", symbol_pattern)), recipe)
     trainers = standard_trainers(settings, recipe.inputs, class_weights)
-    models = {name: replace(model, threshold=threshold) for name, model in fit_all(rows, trainers).items()}
+    models = fit_all(rows, trainers)
+    if with_lbfgs and (solved := fit_lbfgs(rows.where(IS_TRAIN), recipe.inputs)):
+        models["lbfgs"] = solved
+    models = {name: replace(model, threshold=threshold) for name, model in models.items()}
     report = store(project(compare_models(rows, models), *REPORT_COLUMNS), f"{out}/report")
 
     scores = {name: values for name, *values in project(report, "model_name", *BUY_SCORES).collect()}

@@ -9,7 +9,7 @@ from barsignal.jobs.downloads import as_price_bars
 from barsignal.operators.features import FeatureRecipe, train_test_rows
 from barsignal.training.epochs import DescentSettings
 from tests.awkward_tables import HEADER
-from tests.brute_force import arrays_of, descend, lowest_loss
+from tests.brute_force import arrays_of, confusion, descend, lowest_loss
 from tests.support import assert_rows, day
 
 
@@ -64,6 +64,21 @@ def test_training_options_reach_the_models(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/today/signals").select("model_id", "prediction"), [(1, 1), (2, 1)])
 
 
+def test_lbfgs_is_tested_and_saved_beside_the_standard_models(spark, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    write_download(downloads, "ONLY", 705)
+    main(["train", str(downloads), f"{tmp_path}/run", "--epochs", "5", "--lbfgs"])
+
+    report = {row.model_name: row for row in spark.read.parquet(f"{tmp_path}/run/report").collect()}
+    best, solved, descended = (report[name] for name in ("max_likelihood", "lbfgs", "bold_driver"))
+    assert best.train_loss - 1e-9 <= solved.train_loss < descended.train_loss - 0.1
+    rows = train_test_rows(as_price_bars(spark.read.parquet(f"{tmp_path}/run/lines/kind=good")))
+    x, y = arrays_of(rows.where("split_name = 'test'").toArrow())
+    model = spark.read.parquet(f"{tmp_path}/run/models").where("model_name = 'lbfgs'").first()
+    assert (solved.tp, solved.fp, solved.fn, solved.tn) == tuple(confusion(x @ model.weights, y))
+
+
 def test_a_used_output_folder_is_refused(spark, tmp_path, capsys):
     (tmp_path / "earlier.txt").write_text("")
     with pytest.raises(SystemExit):
