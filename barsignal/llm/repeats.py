@@ -16,14 +16,13 @@ shard then go through the same steps again, each as its own anchor, until no anc
 """
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignal.folders import materialize, scratch_folder, storing_result
@@ -34,6 +33,7 @@ from barsignal.llm.induced_sort import sort_suffixes
 from barsignal.llm.shipping import with_library
 from barsignal.llm.spill import BucketQueue, Tape, Workspace
 from barsignal.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
+from barsignal.session import overriding
 
 _PASSAGE = "doc bigint, digest bigint, start bigint, text binary"
 _BLOCK = "pieces binary, n_bytes bigint"
@@ -43,6 +43,8 @@ _SHARDS_PER_TASK = 4
 _MAX_TASKS = 200_000
 _HASHED_AT_ONCE = 1 << 16
 _HASH_FACTOR = 0x9E3779B97F4A7C15
+# Frees the shuffle files of each step once it is stored, instead of at some later garbage collection.
+_EARLY_CLEANUP = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 # In a shard's text, 0 is the end, 1 follows each passage, and bytes are moved up to make room.
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 
@@ -120,7 +122,7 @@ def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     """A stored table of the bytes that each run of repeated windows covers."""
     found = []
     while True:
-        with _dropping_shuffle_files(passages.sparkSession):
+        with overriding(passages.sparkSession, *_EARLY_CLEANUP):
             blocks = _blocks(passages, settings)
             n_shards = 1 + (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // settings.shard_bytes
             outcome = materialize(_sort_shards(_candidates(blocks, settings), n_shards, settings), "repeats-outcome")
@@ -132,18 +134,6 @@ def _repeated_spans(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
         settings = replace(settings, anchor_bytes=settings.min_bytes, max_crowd=2 * settings.max_crowd)
 
 
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each step once it is stored, instead of at some later collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _blocks(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The passages in compressed blocks. They are stored, so that their numbers outlive any executor."""
     packed = with_library(passages).mapInArrow(partial(_pack_blocks, settings.min_bytes), _BLOCK)
