@@ -3,6 +3,7 @@
 The field learns from labelled words. Where only whole documents are labelled, the words are labelled first:
 a word or word beginning that occurs in far more toxic documents than chance allows is a *cue*, and cues in
 toxic documents are the toxic words. Near copies share one vote in that, or all their words would be cues.
+The search is repeated among the toxic documents that have no cue yet, where rarer insults stand out.
 
 Forward-backward gives each word's probability of being toxic. Their sum is the expected number of toxic
 words, and a logistic curve over that number and the length turns it into the probability of the document's label.
@@ -30,6 +31,8 @@ _N_FEATURES = 1 << 19
 _TRAINING_SEQUENCE_WORDS = 64
 #: How many times likelier a cue is in a toxic document than in a clean one of the same size, at least.
 _MIN_CUE_ODDS = 10.0
+#: For each search for cues, by what factor a cue must be less likely than the best that chance would produce.
+_CUE_MARGINS = (1.0, 5.0, 5.0)
 #: So much of each word's marginal doesn't count, or slight doubts would add up over a long clean text.
 _NOISE_FLOOR = 0.02
 
@@ -136,19 +139,28 @@ def _votes(sample: _Sample) -> np.ndarray:
 
 
 def _toxic_words(sample: _Sample, is_toxic: np.ndarray) -> np.ndarray:
-    """Which words are cues in a toxic text, by a likelihood-ratio test that allows for the number of tests."""
-    votes, is_cue = _votes(sample), np.zeros(len(sample.text), bool)
+    """Which words are cues in a toxic text. A text that has one no longer votes in the next search."""
+    votes, tags = _votes(sample), np.zeros(len(sample.text), bool)
+    for margin in _CUE_MARGINS:
+        tags |= _cues(sample, is_toxic, votes, margin) & is_toxic[sample.text]
+        votes[sample.text[tags]] = 0
+    return tags
+
+
+def _cues(sample: _Sample, is_toxic: np.ndarray, votes: np.ndarray, margin: float) -> np.ndarray:
+    """Which words are cues, by a likelihood-ratio test that allows for the number of tests."""
+    is_cue = np.zeros(len(sample.text), bool)
     for hashes in sample.features[:-1]:
         values, value, text = sample.occurrences(hashes)
         toxic, clean = (np.bincount(value, (votes * own)[text], len(values)) for own in (is_toxic, ~is_toxic))
         if not toxic.any() or not clean.any():
             break
-        chance, total = toxic.sum() / (toxic.sum() + clean.sum()), toxic + clean
+        chance, total = toxic.sum() / (toxic.sum() + clean.sum()), np.maximum(toxic + clean, 1e-300)
         surprise = sum(n * np.log(np.maximum(n / total, 1e-300) / p) for n, p in ((toxic, chance), (clean, 1 - chance)))
         n_tests = np.count_nonzero(total * -np.log(chance) >= np.log(len(values)))
         is_strong = toxic * (1 - chance) >= _MIN_CUE_ODDS * clean * chance
-        is_cue |= np.isin(hashes, values[is_strong & (surprise >= np.log(max(n_tests, 20)))])
-    return is_cue & is_toxic[sample.text]
+        is_cue |= np.isin(hashes, values[is_strong & (surprise >= np.log(margin * max(n_tests, 20)))])
+    return is_cue
 
 
 def _fit(sample: _Sample, tags: np.ndarray, is_toxic: np.ndarray, toxic_share: float | None) -> ToxicityModel:

@@ -59,6 +59,16 @@ def test_new_inflections_go_but_long_texts_and_the_company_of_copied_insults_sta
     assert by_id(drop_toxic(docs, model), "text") == clean
 
 
+def test_a_rare_insult_is_learned_once_the_common_ones_explain_their_texts(spark):
+    random = Random(25)
+    examples = [(text, int(bool(spans))) for text, spans in labelled_texts(21, 400)]
+    examples += [(" vexnork ".join(prose(random, 15) for _ in range(3)), 1) for _ in range(4)]
+    labels = labels_of(spark, [(number, label) for number, (_, label) in enumerate(examples)])
+    model = train_on_documents(documents(spark, [text for text, _ in examples]), labels)
+    clean = [prose(random, 45) for _ in range(20)]
+    assert by_id(drop_toxic(documents(spark, [*clean, " vexnork ".join(clean[:3])]), model), "text") == clean
+
+
 @pytest.mark.parametrize(("labels", "n_kept"), [([], 2), ([(0, 0)], 2), ([(0, 1)], 0)])
 def test_without_both_classes_all_documents_get_the_one_that_is_known(spark, labels, n_kept):
     docs = documents(spark, ["some text", None])
