@@ -80,11 +80,13 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Keep of each of the ``near_duplicate_groups`` exactly one row, that with the smallest id, unchanged."""
-    key, copy = unused_name(), unused_name()
-    kept = _groups(docs, settings, id_col, text_col).where("key = first.key").select(F.col("key").alias(key))
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    # As a struct, the key would be cast for the join, and the texts shuffled a second time.
+    key, copy = [unused_name(), unused_name()], unused_name()
+    kept = _groups(docs, settings, id_col, text_col).where("key = first.key").select("key.*").toDF(*key)
+    fields = document_key(id_col, text_col)
+    keyed = docs.withColumns(dict(zip(key, (fields["doc"], fields["digest"]))))
     once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-    return once.join(kept.distinct(), key, "semi").drop(key, copy)
+    return once.join(kept.distinct(), key, "semi").drop(*key, copy)
 
 
 def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:

@@ -87,3 +87,15 @@ def test_a_long_shuffled_chain_and_a_star_are_each_one_component(spark):
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1100)), (7000, 7000), (None, 1)]
     roots = dict(component_roots(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([2000, *range(1001, 1100)], 1000)
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    kept = drop_near_duplicates(session.range(4).selectExpr("id AS doc_id", "string(id % 2) AS text"))
+    node, above_texts = kept._jdf.queryExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        node, above_texts = node.children().head(), [*above_texts, node.nodeName()]
+    assert above_texts.count("Exchange") == 1
+    assert by_id(kept, "text") == ["0", "1"]
