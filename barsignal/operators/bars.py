@@ -8,6 +8,7 @@ from barsignal.functions.calendar import day_of
 from barsignal.functions.numeric import finite_or_null, is_finite
 from barsignal.functions.sql import all_present, column_list, columns, derive, project, summarize
 from barsignal.operators.blocks import SeriesSpec
+from barsignal.operators.rollups import roll_up
 from barsignal.operators.versions import newest_versions
 
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
@@ -54,16 +55,10 @@ def quality_report(bars: DataFrame, late_after_hours: int = 24) -> DataFrame:
         "implausible": f"{complete} AND ({impossible})",
         "late": f"received_at > bar_time + INTERVAL {late_after_hours} HOURS",
     }
-    versions = summarize(
-        bars,
-        [*BAR_KEY, "bar_id"],
-        {"n_rows": "count(*)"} | {flag: f"bool_or({test})" for flag, test in flags.items()},
-    )
-    times = summarize(
-        versions,
-        BAR_KEY,
-        {"n_rows": "sum(n_rows)", "n_versions": "count(*)"} | {f: f"max_by({f}, bar_id)" for f in flags},
-    )
+    per_version = {"n_rows": "count(*)"} | {flag: f"bool_or({flag})" for flag in flags}
+    per_time = {"n_rows": "sum(n_rows)", "n_versions": "count(*)"} | {f: f"max_by({f}, bar_id)" for f in flags}
+    version_key = [*BAR_KEY, "bar_id"]
+    times = roll_up(project(bars, *version_key, **flags), [(version_key, per_version), (BAR_KEY, per_time)])
     return summarize(
         times,
         ["symbol"],
