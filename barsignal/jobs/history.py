@@ -5,6 +5,8 @@ running one again, after a stop or by mistake, changes nothing. Both tables are
 a delivery reads and writes only the months that it can affect.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignal.folders import scratch_scope
@@ -72,8 +74,8 @@ class FeatureStore:
         delivery, bars = self._bars.last_commit(), self._bars.read()
         if delivery is None:
             raise LookupError(f"{self._bars.path} holds no history yet")
-        self._counts.start(delivery, bars)
-        self.table.write_snapshot(delivery, feature_table(bars, self.recipe, STORED_SERIES))
+        sizes = self._counts.start(delivery, bars)
+        self.table.write_snapshot(delivery, feature_table(bars, self.recipe, replace(STORED_SERIES, sizes=sizes)))
 
     @scratch_scope()
     def refresh(self, delivery: int) -> None:
@@ -87,8 +89,8 @@ class FeatureStore:
         if done >= delivery:
             return
         steps = self.recipe.steps()
-        bars = self._counts.around_changes(delivery, self._bars, rows_around_change(steps), _stored_inputs)
-        rows = after_changes(bars, self._bars.written_by(delivery), STORED_SERIES, *steps)
+        bars, sizes = self._counts.around_changes(delivery, self._bars, rows_around_change(steps), _stored_inputs)
+        rows = after_changes(bars, self._bars.written_by(delivery), replace(STORED_SERIES, sizes=sizes), *steps)
         # Bars are never removed, so one that is still in the warm-up can't have had a row.
         changes = derive(rows.where("past_warmup"), {DELETED: f"NOT ({self.recipe.is_usable})"})
         self.table.write_changes(delivery, changes)

@@ -42,12 +42,15 @@ class SeriesSpec:
             Without it, positions must be unique.
         block_rows: Series longer than this are spread over several tasks. ``None`` promises that
             all series are short, which saves the job that measures them.
+        sizes: If the rows are counted already, a table of the keys and ``n_rows``, perhaps in several rows
+            per series. The long series are then found there, which saves a scan.
     """
 
     keys: tuple[str, ...] = ("symbol",)
     order: tuple[str, ...] = ("bar_time",)
     version: str | None = None
     block_rows: int | None = HOT_KEY_ROWS
+    sizes: DataFrame | None = None
 
     @property
     def row_key(self) -> tuple[str, ...]:
@@ -66,10 +69,10 @@ class Blocks:
     """Series laid out for window functions.
 
     Attributes:
-        rows: The input with two more columns. ``BLOCK`` rises along a long series and is null in a
+        rows: The input with two more columns. ``BLOCK`` rises along a series that is cut and is null in a
             short one. ``OWNED`` is false on the copies that only lend context to a block.
         window: The ``PARTITION BY ... ORDER BY ...`` clause to compute over.
-        has_long_series: Whether any row has a ``BLOCK``.
+        has_long_series: Whether any row may have a ``BLOCK``.
     """
 
     rows: DataFrame
@@ -82,7 +85,7 @@ def into_blocks(
 ) -> Blocks:
     """Lay out the series so that each owned row sees ``before`` earlier and ``after`` later rows.
 
-    If ``around`` holds keys and positions, only the blocks that see one of them are kept of a long series.
+    If ``around`` holds keys and positions, only the blocks that see one of them are kept of a series that is cut.
 
     Runs one small job to find the long series and, if there are any, another to choose the cuts.
     The input is read more than once, so it must be deterministic and should be cheap to read.
@@ -95,14 +98,20 @@ def into_blocks(
     if long_series:
         partition.append(BLOCK)
         cuts = _choose_cuts(long_series.only(df), spec, long_series.n_rows, before, after)
-        long_rows = _assign_blocks(long_series.only(df), spec, cuts)
+        # Long and short series share one scan, unless the long ones have versions to combine first.
+        assigned = _assign_blocks(long_series.only(df) if spec.version else df, spec, cuts)
         if around is not None:
             wanted = _assign_blocks(long_series.only(project(around, *spec.row_key)), spec, cuts)
-            long_rows = long_rows.join(F.broadcast(project(wanted, *partition).distinct()), partition, "semi")
+            wanted = F.broadcast(project(wanted, *partition, _wanted="true").distinct())
+            assigned = assigned.join(wanted, partition, "left").where(f"{BLOCK} IS NULL OR _wanted").drop("_wanted")
         if spec.version:
+            # With a block on every row, Spark skips this branch where only the short series are asked for.
+            long_rows = derive(assigned, {BLOCK: f"coalesce({BLOCK}, 0)"})
             # Only a long series can hide a huge group of versions, which no cut could divide.
             long_rows = newest_versions(long_rows, [*spec.row_key, BLOCK, OWNED], spec.version)
-        rows = long_series.without(rows).unionByName(long_rows)
+            rows = long_series.without(rows).unionByName(long_rows)
+        else:
+            rows = project(assigned, *rows.columns)
 
     window = f"PARTITION BY {column_list(partition)} ORDER BY {column_list(spec.order)}"
     if spec.version:
@@ -112,7 +121,11 @@ def into_blocks(
 
 def find_long_series(df: DataFrame, spec: SeriesSpec) -> HotKeys | None:
     """The series that are longer than a block, if any."""
-    return None if spec.block_rows is None else find_hot_keys(df, spec.keys, spec.block_rows)
+    if spec.block_rows is None:
+        return None
+    if spec.sizes is None:
+        return find_hot_keys(df, spec.keys, spec.block_rows)
+    return find_hot_keys(spec.sizes, spec.keys, spec.block_rows, count="n_rows")
 
 
 def _choose_cuts(rows: DataFrame, spec: SeriesSpec, n_rows: int, before: int, after: int) -> list[tuple]:
@@ -150,9 +163,12 @@ def _choose_cuts(rows: DataFrame, spec: SeriesSpec, n_rows: int, before: int, af
 
 
 def _assign_blocks(rows: DataFrame, spec: SeriesSpec, cut_series: list[tuple]) -> DataFrame:
-    """Send each row to its own block and, near a cut, as a copy to the block next to it."""
+    """Send each row to its own block and, near a cut, as a copy to the block next to it.
+
+    A series without cuts passes through in one piece, with a null block.
+    """
     if not cut_series:
-        return derive(rows, {BLOCK: "0", OWNED: "true"})
+        return derive(rows, {BLOCK: "int(NULL)", OWNED: "true"})
 
     # All series' cuts lie end to end in constant arrays, which are shipped once with the plan.
     # A row carries only its series' range in those arrays, never the cuts themselves.
@@ -167,7 +183,7 @@ def _assign_blocks(rows: DataFrame, spec: SeriesSpec, cut_series: list[tuple]) -
 
     position, first, end, home = map(F.expr, (spec.position, "_first", "_end", "_home"))
     rows = rows.join(F.broadcast(ranges), list(spec.keys), "left")
-    rows = derive(rows, {"_home": "coalesce(_first, 0)"})
+    rows = derive(rows, {"_home": "_first"})
     # Binary search, one projection per bit: move past every cut that starts at or before the row.
     for bit in reversed(range(max(len(series[-1]) for series in cut_series).bit_length())):
         further = home + (1 << bit)
@@ -179,8 +195,8 @@ def _assign_blocks(rows: DataFrame, spec: SeriesSpec, cut_series: list[tuple]) -
     blocks = F.sequence(
         F.when(lent_back, home - 1).otherwise(home), F.when(lent_ahead, home + 1).otherwise(home)
     )
-    rows = rows.withColumn(BLOCK, F.explode(blocks))
-    return derive(rows, {OWNED: f"{BLOCK} = _home"}, drop=["_first", "_end", "_home"])
+    rows = rows.withColumn(BLOCK, F.explode_outer(blocks))
+    return derive(rows, {OWNED: f"{BLOCK} <=> _home"}, drop=["_first", "_end", "_home"])
 
 
 def _drop_superseded(rows: DataFrame, spec: SeriesSpec, window: str) -> DataFrame:

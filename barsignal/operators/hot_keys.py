@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignal.functions.sql import project, summarize
+from barsignal.functions.sql import project, quoted, summarize
 from barsignal.small_tables import small_table, values_of
 
 #: A key with more rows than this is hot.
@@ -37,15 +37,19 @@ class HotKeys:
         return project(df.join(F.broadcast(self.values), self.values.columns, how), *df.columns)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> HotKeys | None:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, count: str | None = None) -> HotKeys | None:
     """The keys with more than about ``min_rows`` rows, or ``None`` if there are none.
 
     Sizes are estimated from a thin sample, so this costs one scan of the key columns and almost no
     shuffle. The estimate only chooses each key's route; both routes must be exact.
+    If the rows are counted already, ``df`` may hold those counts in the column ``count``, and they are added up.
     """
-    stride = max(1, min_rows // _SAMPLED_ROWS_PER_HOT_KEY)
     key_values = project(df, *keys)
-    sizes = summarize(key_values.sample(1 / stride, seed=0), keys, {"_rows": f"count(*) * {stride}"})
+    if count:
+        sizes = summarize(df, keys, {"_rows": f"sum({quoted(count)})"})
+    else:
+        stride = max(1, min_rows // _SAMPLED_ROWS_PER_HOT_KEY)
+        sizes = summarize(key_values.sample(1 / stride, seed=0), keys, {"_rows": f"count(*) * {stride}"})
     while len(found := values_of(sizes.where(f"_rows > {min_rows}").limit(MAX_HOT_KEYS + 1))) > MAX_HOT_KEYS:
         min_rows *= 8
     if not found:

@@ -207,7 +207,8 @@ def _reach(steps: Sequence[Step]) -> tuple[int, int]:
 def _keyed(df: DataFrame, spec: SeriesSpec) -> tuple[DataFrame, SeriesSpec]:
     if spec.keys:
         return df, spec
-    return derive(df, {_ONLY_SERIES: "0"}), replace(spec, keys=(_ONLY_SERIES,))
+    sizes = None if spec.sizes is None else derive(spec.sizes, {_ONLY_SERIES: "0"})
+    return derive(df, {_ONLY_SERIES: "0"}), replace(spec, keys=(_ONLY_SERIES,), sizes=sizes)
 
 
 def _apply(steps: Sequence[Step], rows: DataFrame, window: str) -> DataFrame:

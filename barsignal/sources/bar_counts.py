@@ -21,14 +21,15 @@ class BarCounts:
         by_year = Partitioning("month", "month DIV 12")
         self._counts = KeyedTable(spark, path, "symbol string, month int, n_bars bigint", _SYMBOL_MONTH, None, by_year)
 
-    def start(self, number: int, bars: DataFrame) -> None:
-        """Count all bars, as of their table's commit ``number``."""
+    def start(self, number: int, bars: DataFrame) -> DataFrame:
+        """Count all bars, as of their table's commit ``number``, and return their ``SeriesSpec.sizes``."""
         self._counts.write_snapshot(number, _counted(bars))
+        return _sizes(self._counts.read(number))
 
     def around_changes(
         self, number: int, bars: KeyedTable, reach: int, narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Follow a commit of the bars, and return a scratch table of the symbols that it changed.
+    ) -> tuple[DataFrame, DataFrame]:
+        """Follow a commit of the bars, and return a scratch table of the symbols that it changed, and its sizes.
 
         It has each change with at least ``reach`` bars on either side, in whole months, and with the columns
         that ``narrow`` leaves. Every commit must be followed, in order.
@@ -39,8 +40,9 @@ class BarCounts:
 
         rows = bars.read(number, within=project(needed, "symbol", **{PART: "month"}))
         rows = materialize(narrow(rows), "changed-series")
-        self._counts.write_changes(number, _counted(rows).join(changed, _SYMBOL_MONTH, "semi"))
-        return rows
+        counts = materialize(_counted(rows), "changed-series-counts")
+        self._counts.write_changes(number, counts.join(changed, _SYMBOL_MONTH, "semi"))
+        return rows, _sizes(counts)
 
 
 def _within_reach(months: DataFrame, reach: int) -> DataFrame:
@@ -57,3 +59,7 @@ def _within_reach(months: DataFrame, reach: int) -> DataFrame:
 
 def _counted(bars: DataFrame) -> DataFrame:
     return summarize(derive(bars, {"month": BY_MONTH.formula}), _SYMBOL_MONTH, {"n_bars": "count(*)"})
+
+
+def _sizes(counts: DataFrame) -> DataFrame:
+    return project(counts, "symbol", n_rows="n_bars")

@@ -1,5 +1,7 @@
 """Follow arriving bars: load downloads, keep the newest versions, and label them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -80,10 +82,10 @@ class DirectionLabels(MergingJob):
         self.prices.write_changes(batch, current_bars(updates, "update_id"))
         changed = self.prices.written_by(batch)
         if batch == 0:
-            self._counts.start(batch, changed)
-            labelled = along_series(changed, STORED_SERIES, *self._steps)
+            sizes = self._counts.start(batch, changed)
+            labelled = along_series(changed, replace(STORED_SERIES, sizes=sizes), *self._steps)
         else:
             reach = rows_around_change(self._steps)
-            prices = self._counts.around_changes(batch, self.prices, reach, lambda rows: rows.drop("update_id"))
-            labelled = after_changes(prices, changed, STORED_SERIES, *self._steps)
+            prices, sizes = self._counts.around_changes(batch, self.prices, reach, lambda rows: rows.drop("update_id"))
+            labelled = after_changes(prices, changed, replace(STORED_SERIES, sizes=sizes), *self._steps)
         self.labels.write_changes(batch, derive(labelled, {DELETED: "buy_label IS NULL"}))

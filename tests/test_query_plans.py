@@ -46,6 +46,12 @@ def test_a_long_series_goes_through_its_windows_only_once(plan_of, delivered):
     assert len(re.findall(r"\bExchange ", long)) <= 3
 
 
+def test_long_and_short_series_without_versions_share_one_scan(plan_of, delivered):
+    plan = plan_of(feature_table(delivered, spec=replace(BAR_SERIES, version=None, block_rows=250)))
+    assert re.search(r"hashpartitioning\(symbol#\d+, _block", plan)
+    assert plan.count("FileScan ") == 1
+
+
 def test_a_scan_reads_only_what_the_indicator_needs(spark, plan_of, awkward_dir):
     plan = plan_of(indicators.rsi(spark, awkward_dir))
     assert "ReadSchema: struct<bar_id:bigint,symbol:string,bar_time:timestamp_ntz,adj_close:double>" in plan

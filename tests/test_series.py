@@ -75,6 +75,30 @@ def test_chained_steps_reach_as_far_as_they_add_up_to(spark, mixed_rows):
     assert_rows(along_series(df, SPEC, *steps), along_series(df, replace(SPEC, block_rows=None), *steps))
 
 
+@pytest.mark.parametrize("counted", [None, {}, {"even": 400, "bunched": 302, "short": 11, None: 30, "gone": 99}])
+def test_series_without_versions_come_out_whole_whatever_their_sizes_say(spark, mixed_rows, counted):
+    df = small_table(spark, [row for series in current_series(mixed_rows) for row in series], SCHEMA)
+    sizes = None if counted is None else small_table(spark, counted.items(), "name string, n_rows bigint")
+    spec, steps = replace(SPEC, version=None, sizes=sizes), (lag_value("v", 3), lead_value("v", 2))
+    assert_rows(along_series(df, spec, *steps), shifted(mixed_rows, 3, 2))
+    assert_rows(along_series(df.limit(0), spec, *steps), [])
+
+
+def test_series_that_are_counted_already_are_not_read_to_find_the_long_ones(spark):
+    unreadable = spark.range(9).selectExpr("string(raise_error('read')) AS name", "id AS t", "id")
+    sizes = small_table(spark, [("long", 6), ("long", 5), ("short", 10)], "name string, n_rows bigint")
+    long_series = blocks.find_long_series(unreadable, replace(SPEC, sizes=sizes))
+    assert (rows_of(long_series.values), long_series.n_rows) == ([("long",)], 11)
+
+
+def test_changes_to_series_without_versions_redo_the_same_rows_in_blocks(spark, mixed_rows):
+    df = small_table(spark, [row for series in current_series(mixed_rows) for row in series], SCHEMA)
+    changed, spec, steps = df.where("t IN (2, 350)"), replace(SPEC, version=None), (lag_value("v", 9), lead_value("v"))
+    in_one_piece = after_changes(df, changed, replace(spec, block_rows=None), *steps)
+    assert_rows(after_changes(df, changed, spec, *steps), in_one_piece)
+    assert into_blocks(df, spec, 9, 1, around=changed).rows.where("t BETWEEN 100 AND 200").isEmpty()
+
+
 @pytest.mark.parametrize("block_rows", [None, 3, 50])
 def test_kept_rows_are_numbered_across_blocks(spark, mixed_rows, block_rows):
     result = row_index(small_table(spark, mixed_rows, SCHEMA), replace(SPEC, block_rows=block_rows), keep="v > 0.6")
