@@ -50,7 +50,7 @@ def spells(signals: DataFrame, spec: SeriesSpec = CALL_SERIES) -> DataFrame:
 
 def buy_cutoffs(signals: DataFrame, buy_percents: Sequence[int] = (1, 5, 10, 25, 50)) -> DataFrame:
     """Per model, the estimated probability above which only ``buy_pct`` percent of its calls lie."""
-    calls = current_calls(signals).where("probability BETWEEN 0 AND 1")
+    calls = current_calls(signals, join_on=()).where("probability BETWEEN 0 AND 1")
     quantiles = approximate_quantiles(calls, ["model_name"], "probability", [100 - p for p in buy_percents])
     return project(
         quantiles, "model_name", buy_pct="100 - quantile_pct", n_calls="n_values", cutoff="quantile_value"

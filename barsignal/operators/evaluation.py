Shuffle calls once in align_predictions

Symptom: align_predictions shuffled 53 MB for 18 MB of calls and labels.
Evidence: Calls were shuffled by model and bar to find their newest version (23 MB), then again by bar for the join (18 MB). The aggregates also sent the id along once per column.
Fix: Calls and labels are now ranked in the shuffle and sort by bar that the join needs anyway. A bar with very many calls is still combined before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 222 -> 185 s, shuffle 0.60 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 614 -> 487 s, shuffle 3.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.56 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 207 -> 193 s, shuffle 0.52 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -24,14 +24,15 @@ from barsignal.operators.versions import newest_versions
 CALL_KEY = ("model_name", *BAR_KEY)
 
 
-def current_calls(signals: DataFrame) -> DataFrame:
-    """Each model's newest call for each bar, usable or not."""
-    return newest_versions(signals, CALL_KEY, "signal_id")
+def current_calls(signals: DataFrame, join_on: Sequence[str] = BAR_KEY) -> DataFrame:
+    """Each model's newest call for each bar, usable or not, laid out for a join on ``join_on`` if there is one."""
+    return newest_versions(signals, CALL_KEY, "signal_id", join_on)
 
 
 def current_labels(examples: DataFrame) -> DataFrame:
     """The newest label of each bar, usable or not."""
-    return newest_versions(project(examples, *BAR_KEY, "example_id", "buy_label"), BAR_KEY, "example_id")
+    labels = project(examples, *BAR_KEY, "example_id", "buy_label")
+    return newest_versions(labels, BAR_KEY, "example_id", join_on=BAR_KEY)
 
 
 def align_predictions(calls: DataFrame, labels: DataFrame, on: Sequence[str] = BAR_KEY) -> DataFrame:

@@ -4,18 +4,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barsignal.functions.sql import project, quoted, summarize
+from barsignal.functions.sql import column_list, columns, derive, project, quoted, summarize
+from barsignal.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
 
 
-def newest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def newest_versions(df: DataFrame, keys: Sequence[str], version: str, join_on: Sequence[str] = ()) -> DataFrame:
     """One whole row per key: that with the highest ``version``.
 
-    Rows that agree in key and version must be copies. This is an aggregate rather than a ranking,
-    so a key with very many versions or copies shrinks in each map task before it is shuffled.
+    Rows that agree in key and version must be copies. A key with very many versions or copies
+    shrinks in each map task before it is shuffled.
+
+    This is an aggregate, unless the result is to be joined on some of the keys, named in ``join_on``. The rows
+    are then ranked in the shuffle and sort that the join needs anyway. If those aren't all the keys, their
+    columns are first scanned for hot values.
     """
+    if join_on:
+        return _ranked_for_join(df, keys, version, join_on)
     newest = {
         name: f"max_by({quoted(name)}, {quoted(version)})" for name in df.columns if name not in keys
     }
     if not newest:
         return df.distinct()
     return project(summarize(df, keys, newest), *df.columns)
+
+
+def _ranked_for_join(df: DataFrame, keys: Sequence[str], version: str, join_on: Sequence[str]) -> DataFrame:
+    other_keys = [name for name in keys if name not in join_on]
+    if other_keys:
+        # Spark ranks ahead of a shuffle only if that is by all the keys, so hot keys are combined here.
+        if hot := find_hot_keys(df, join_on, HOT_KEY_ROWS):
+            df = hot.without(df).unionByName(newest_versions(hot.only(df), keys, version))
+        df = df.repartition(*columns(join_on))
+    rank = f"row_number() OVER (PARTITION BY {column_list([*join_on, *other_keys])} ORDER BY {quoted(version)} DESC)"
+    newest = derive(df, {"_version_no": rank}).where("_version_no = 1")
+    # As in the aggregate, a row without a version gives no values.
+    values = {name: f"if({quoted(version)} IS NULL, NULL, {quoted(name)})" for name in df.columns if name not in keys}
+    return derive(newest, values, drop=["_version_no"])

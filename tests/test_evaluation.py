@@ -6,9 +6,12 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from barsignal.functions.metrics import BUY_SCORES
+from barsignal.operators import versions
+from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.blocks import SeriesSpec
 from barsignal.operators.calls import CALL_SERIES, daily_top_buys, spells
 from barsignal.operators.evaluation import (
+    CALL_KEY,
     align_predictions,
     binary_metrics,
     current_calls,
@@ -65,6 +68,19 @@ def test_an_older_version_never_stands_in_for_an_unusable_one(spark):
     assert_rows(pairs.select("signal_id", "example_id"), [(4, 4)])
 
 
+@pytest.mark.parametrize(("join_on", "hot_rows"), [(CALL_KEY, 100), (BAR_KEY, 100), (BAR_KEY, 3)])
+def test_calls_laid_out_for_a_join_keep_their_nulls_and_lose_their_copies(spark, monkeypatch, join_on, hot_rows):
+    monkeypatch.setattr(versions, "HOT_KEY_ROWS", hot_rows)
+    newest = [(2, "m", "A", day(0), 0), (4, None, "A", day(0), 1), (6, "m", None, day(0), None), (8, "m", "A", None, 1)]
+    older = [(signal_id - 1, *key, -1) for signal_id, *key, _ in newest]
+    without_id = [(None, "m", "A", day(0), 1), (None, "m", "a", day(0), 1)]
+    schema = "signal_id bigint, model_name string, symbol string, bar_time timestamp_ntz, prediction int"
+    calls = small_table(spark, (older + newest + without_id) * 2, schema)
+    for layout in (join_on, ()):
+        assert_rows(current_calls(calls, layout), [*newest, (None, "m", "a", day(0), None)])
+        assert_rows(current_calls(calls.limit(0), layout), [])
+
+
 def test_a_probability_at_the_threshold_sells_and_the_lowest_of_tied_thresholds_is_best(spark):
     pairs = small_table(spark, [(0.35, 0), (0.9, 1), (NAN, 1), (1.2, 0)], "probability double, buy_label int")
     swept = threshold_sweep(pairs, percents=[90, 30, 50, 35]).drop(*BUY_SCORES)

@@ -7,12 +7,13 @@ import pytest
 
 from barsignal.operators.bars import BAR_SERIES
 from barsignal.operators.calls import spells
+from barsignal.operators.evaluation import current_calls
 from barsignal.operators.features import feature_table, latest_inputs, train_test_rows
 from barsignal.operators.logs import epoch_records, logged_metrics, run_summaries
 from barsignal.operators.versions import newest_versions
 from barsignal.plans import bars, datasets, evaluation, indicators, scoring
 from barsignal.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 from tests.test_queries_against_sql import STATEMENTS
 
 
@@ -68,6 +69,24 @@ def test_versions_are_combined_before_the_shuffle(plan_of, delivered):
     assert re.search(r"Exchange .*\n.*HashAggregate.*partial_max_by", plan)
 
 
+def test_calls_and_labels_are_each_shuffled_and_sorted_once(spark, plan_of, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(evaluation.align_predictions(session, awkward_dir))
+    assert plan.count("Exchange ") == 2 and "Broadcast" not in plan
+    # The third sort shrinks the labels ahead of their shuffle.
+    assert plan.count("Sort ") == 3 and re.search(r"Exchange .*\n.*WindowGroupLimit .*example_id.*Partial", plan)
+
+
+def test_a_flood_of_calls_for_one_bar_is_combined_before_the_shuffle(spark, plan_of):
+    calls = spark.range(120_000).selectExpr(
+        "id AS signal_id", "string(id % 2) AS model_name", "'A' AS symbol", "least(id, 1) AS bar_time"
+    )
+    current = current_calls(calls)
+    assert re.search(r"Exchange .*\n.*HashAggregate.*partial_max_by", plan_of(current))
+    assert_rows(current, [(0, "0", "A", 0), (119_998, "0", "A", 1), (119_999, "1", "A", 1)])
+
+
 def test_ranks_are_limited_before_the_shuffle(spark, plan_of, delivered, awkward_dir):
     for df in (latest_inputs(delivered), scoring.daily_top_buys(spark, awkward_dir)):
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(df))
