Store calls and labels with one shuffle in stream_signal_metrics

Symptom: stream_signal_metrics shuffled 64 MB for 18 MB of calls and labels.
Evidence: Every row was shuffled three times: to find its newest version (23 MB), to store it by month (24 MB) and to pair it (17 MB).
Fix: Both feeds are stored as they come, and their newest versions are found in the shuffle that pairs them. Its rows are wider for that, so it starts with twice the partitions. A batch's repeats stay on disk until their month is compacted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 290 -> 282 s, shuffle 0.89 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 185 MB; at 6 GB of input CPU 778 -> 732 s, shuffle 5.42 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.66 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 291 -> 268 s, shuffle 0.77 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 126 -> 176 MB.

@@ -1,10 +1,12 @@
 """Spark settings that suit one step of a job, and not the caller's whole session."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
@@ -14,4 +16,14 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def finer_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, start shuffles with at least twice the session's partitions. Spark merges the small ones."""
+    doubled = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(_INITIAL_PARTITIONS) or 0)
+    return overriding(spark, _INITIAL_PARTITIONS, str(max(doubled, configured)))

@@ -68,6 +68,8 @@ class KeyedTable:
         max_change_sets: A partition with this many commits of changes is compacted, to keep reads fast.
         keep_commits: How many commits back the table can still be read. What only older states need
             is removed, provided that this object wrote it; see ``unused_folders`` for the rest.
+        combine: For a table with a version, a function that reduces rows to the newest of each key. With it, a
+            commit may repeat keys. They are combined when read or compacted, which spares the writer a shuffle.
     """
 
     def __init__(
@@ -80,7 +82,10 @@ class KeyedTable:
         partitioning: Partitioning | None = None,
         max_change_sets: int = 32,
         keep_commits: int = 8,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
+        if combine and not version:
+            raise ValueError("only a table with a version column can combine repeated keys")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -89,6 +94,7 @@ class KeyedTable:
         self.partitioning = partitioning
         self.max_change_sets = max_change_sets
         self.keep_commits = max(keep_commits, 1)
+        self.combine = combine
         self._parts: dict[str, list[int]] = {}
         self._removers: dict[str, Callable[..., None]] = {}
         # Committed folders never change, so the steps of a delivery can share one listing of their files.
@@ -106,7 +112,7 @@ class KeyedTable:
             self._expire()
 
     def write_changes(self, number: int, rows: DataFrame) -> None:
-        """Commit at most one change per key, unless this number is committed already."""
+        """Commit changes, at most one per key without ``combine``, unless this number is committed already."""
         if self.version and DELETED in rows.columns:
             raise ValueError("a table with a version column takes no deletes")
         if not self._is_new(number):
@@ -203,12 +209,17 @@ class KeyedTable:
                 self._parts[commit].remove(int(name.partition("=")[2]))
 
     def _merged(self, partitions: Collection[list[str]], wanted: Lookup | None = None) -> DataFrame:
-        """The current rows of partitions, each given as its folders. One with a single folder is only scanned."""
+        """The current rows of partitions, each given as its folders.
+
+        Unless keys may repeat within a commit, a partition with a single folder is only scanned.
+        """
 
         def scan(folders: Iterable[str]) -> DataFrame:
             rows = self._scan(folders)
             return project(wanted.attach(self._with_part(rows)), *rows.columns) if wanted else rows
 
+        if self.combine:
+            return self.combine(self._visible(scan(chain.from_iterable(partitions))))
         layered = [folders for folders in partitions if len(folders) > 1]
         pieces = [scan(folders[0] for folders in partitions if len(folders) == 1)]
         if layered:

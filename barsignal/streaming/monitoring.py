@@ -8,6 +8,7 @@ from barsignal.functions.sql import derive, project, summarize
 from barsignal.operators.bars import BAR_KEY
 from barsignal.operators.evaluation import CALL_KEY, align_predictions, current_calls, current_labels
 from barsignal.operators.logs import daily_run_totals
+from barsignal.session import finer_shuffles
 from barsignal.small_tables import bigints, doubles
 from barsignal.sources.keyed_table import BY_MONTH, KeyedTable
 from barsignal.streaming.base import MergingJob
@@ -21,6 +22,7 @@ class MonthlyScores(MergingJob):
 
     Either side may come first, and either may be superseded. A batch takes out of the totals what
     its bars contributed before, and adds what they contribute now; other bars aren't paired again.
+    Calls and labels are stored as they come, and their newest versions are found in the shuffle that pairs them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,8 +31,10 @@ class MonthlyScores(MergingJob):
         calls = f"model_name string, {bar}, signal_id bigint, prediction int"
         labels = f"{bar}, example_id bigint, buy_label int"
         scores = f"model_name string, month_start date, {bigints(*OUTCOMES)}, {doubles(*BUY_SCORES)}"
-        self.calls = KeyedTable(spark, f"{folder}/calls", calls, CALL_KEY, "signal_id", BY_MONTH)
-        self.labels = KeyedTable(spark, f"{folder}/labels", labels, BAR_KEY, "example_id", BY_MONTH)
+        self.calls = KeyedTable(spark, f"{folder}/calls", calls, CALL_KEY, "signal_id", BY_MONTH, combine=current_calls)
+        self.labels = KeyedTable(
+            spark, f"{folder}/labels", labels, BAR_KEY, "example_id", BY_MONTH, combine=current_labels
+        )
         self.scores = KeyedTable(spark, f"{folder}/scores", scores, _MONTH_KEY)
 
     def result(self) -> DataFrame:
@@ -41,14 +45,16 @@ class MonthlyScores(MergingJob):
         return calls.unionByName(labels, allowMissingColumns=True)
 
     def _absorb(self, messages: DataFrame, batch: int) -> None:
-        self.calls.write_changes(batch, current_calls(messages.where("signal_id IS NOT NULL")))
-        self.labels.write_changes(batch, current_labels(messages.where("example_id IS NOT NULL")))
+        self.calls.write_changes(batch, messages.where("signal_id IS NOT NULL"))
+        self.labels.write_changes(batch, messages.where("example_id IS NOT NULL"))
         if batch == 0:
             terms = _counted(align_predictions(self.calls.read(), self.labels.read()), sign=1)
         else:
             terms = project(self.scores.read(as_of=batch - 1), *_MONTH_KEY, *OUTCOMES).unionByName(self._changes(batch))
         totals = summarize(terms, _MONTH_KEY, {cell: f"sum({cell})" for cell in OUTCOMES})
-        self.scores.write_snapshot(batch, derive(totals.where("tp + fp + fn + tn > 0"), BUY_SCORES))
+        # The join's tasks also hold ids and superseded rows, so each gets fewer bars.
+        with finer_shuffles(self.spark):
+            self.scores.write_snapshot(batch, derive(totals.where("tp + fp + fn + tn > 0"), BUY_SCORES))
 
     def _changes(self, batch: int) -> DataFrame:
         """The counts of the pairs on a batch's bars as they are now, less those just before the batch."""

@@ -13,6 +13,7 @@ from barsignal import folders
 from barsignal.folders import materialize, scratch_scope, shared_folder, store
 from barsignal.jobs.history import STORED_SERIES, FeatureStore, PriceHistory
 from barsignal.operators.features import feature_table
+from barsignal.operators.versions import newest_versions
 from barsignal.plans import bars_sql, datasets_sql, training
 from barsignal.small_tables import small_table
 from barsignal.sources.keyed_table import DELETED, KeyedTable, Partitioning
@@ -104,6 +105,23 @@ def test_a_lower_version_never_overwrites_a_higher_one(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 5, "b": 7, "c": 1}
 
 
+@pytest.mark.parametrize("max_change_sets", [1, 32])
+def test_keys_that_repeat_within_a_commit_are_combined_when_read(spark, tmp_path, max_change_sets):
+    def combine(rows):
+        return newest_versions(rows, ["k"], "v")
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], "v", max_change_sets=max_change_sets, combine=combine)
+    assert_rows(table.read(), [])
+    commits = [[("a", 5), ("a", 3), ("b", 5), (None, 1), (None, 2)] * 2, [], [("a", 4), ("b", 7), ("b", 6)]]
+    for number, rows in enumerate(commits):
+        table.write_changes(number, small_table(spark, rows, SCHEMA))
+    assert_rows(table.read(as_of=0), [("a", 5), ("b", 5), (None, 2)])
+    assert_rows(table.read(), [("a", 5), ("b", 7), (None, 2)])
+    assert_rows(table.read(within=changes(spark, b=0).select("k")), [("b", 7)])
+    with pytest.raises(ValueError, match="version column"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], combine=combine)
+
+
 def test_compaction_rewrites_only_crowded_partitions_and_storage_stays_bounded(spark, tmp_path):
     def open_table():
         by_letter = Partitioning("k", "ascii(k)")

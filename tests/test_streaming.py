@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result, however their input is ordered, batched or interrupted."""
 
 import gzip
+import re
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from barsignal.operators.examples import scorable_examples
 from barsignal.operators.scoring import predict_saved
 from barsignal.plans import streams_sql
 from barsignal.plans.shared_sql import EXAMPLES
-from barsignal.sources import text_files
+from barsignal.sources import keyed_table, text_files
 from barsignal.sources.keyed_table import KeyedTable
 from barsignal.sources.tables import read_table, stream_table
 from barsignal.sources.text_files import stream_csv_lines, stream_logs, write_log
@@ -115,6 +116,37 @@ def test_a_crash_between_two_writes_of_a_batch_heals(spark, tmp_path, awkward_ro
     assert_matches_sql(job.catch_up(*feed.streams()), statement, feed.data_dir)
 
 
+def test_calls_and_labels_are_shuffled_once_to_store_and_once_to_pair_them(spark, tmp_path, awkward_dir, monkeypatch):
+    session, plans, write = spark.newSession(), {}, keyed_table.write
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def noting_plan(rows, path, **options):
+        plans[path.split("/")[-2]] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, **options)
+
+    monkeypatch.setattr(keyed_table, "write", noting_plan)
+    feeds = [stream_table(session, awkward_dir, name) for name in ("issued_signals", "labeled_examples")]
+    MonthlyScores(session, str(tmp_path)).catch_up(*feeds)
+    assert plans["calls"].count("Exchange ") == plans["labels"].count("Exchange ") == 1
+    doubled = str(2 * int(session.conf.get("spark.sql.shuffle.partitions")))
+    assert re.findall(r"hashpartitioning\(.*bar_time#\d+, (\d+)\)", plans["scores"]) == [doubled, doubled]
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") is None
+
+
+def test_repeated_superseded_and_unnumbered_rows_of_a_batch_leave_no_trace_in_the_scores(spark, tmp_path):
+    calls = [(1, "m", "A", 0), (2, "m", "A", 1), (None, "m", "A", 0), (3, None, "A", 0), (4, "m", None, 1)]
+    calls += [(5, "m", "B", 1), (6, "m", "B", None), (7, "m", "C", 1)]
+    labels = [(1, "A", 0), (2, "A", 1), (None, "A", 0), (3, None, 1), (4, "B", 1), (5, "C", 1), (6, "C", -1)]
+    tables = {
+        "issued_signals": [(*key, day(0), 0.5, prediction, day(0)) for *key, prediction in calls * 2],
+        "labeled_examples": [(*key, day(0), label, []) for *key, label in labels * 2],
+    }
+    feed = Feed(spark, tmp_path, tables, list(tables), n_parts=1)
+    feed.deliver()
+    scores = MonthlyScores(spark, str(feed.job_folder)).catch_up(*feed.streams())
+    assert_rows(scores.select("model_name", "tp", "fp", "fn", "tn"), [("m", 1, 0, 0, 0), (None, 0, 0, 1, 0)])
+
+
 def test_a_watched_folder_of_downloads_is_loaded_file_by_file(spark, tmp_path):
     inbox, job = tmp_path / "inbox", CsvIngest(spark, f"{tmp_path}/job")
     inbox.mkdir()
